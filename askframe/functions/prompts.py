@@ -43,12 +43,16 @@ def context_of(passages: Column | str) -> Column:
     return F.concat_ws("\n\n", labelled)
 
 
+def check_template(template: str) -> None:
+    missing = [slot for slot in ("{context}", "{question}") if slot not in template]
+    if missing:
+        raise ValueError(f"the prompt template lacks {' and '.join(missing)}")
+
+
 def fill_template(template: str, context: Column | str, question: Column | str) -> Column:
     """Fill the `{context}` and `{question}` slots in one pass, so that nothing in the data is read as a slot."""
+    check_template(template)
     slots = {"{context}": context, "{question}": question}
-    missing = [slot for slot in slots if slot not in template]
-    if missing:
-        raise ValueError(f"the prompt template lacks {' and '.join(missing)}")
     return F.concat_ws("", *(slots[part] if part in slots else F.lit(part) for part in _SLOT.split(template)))
 
 

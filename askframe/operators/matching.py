@@ -11,7 +11,7 @@ Both ways are exact and give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +42,7 @@ def best_matches(
     scores = [StructField(name, DoubleType()) for name in ("score", CLOSENESS)]
     schema = StructType([StructField(field.name, field.dataType) for field in fields] + scores)
 
-    winners = (ranking.k or 0) * _WINNER_BYTES
-    queries, totals = materialize_with(queries, size=F.sum(row_size(queries) + winners))
+    queries, totals = materialize_with(queries, size=F.sum(_query_size(queries, ranking)))
     if totals["size"] == 0:
         found = spark.createDataFrame([], schema).limit(0)
     elif totals["size"] <= broadcast_bytes(spark):
@@ -78,29 +77,14 @@ def _score_tiles(
     queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
 ) -> DataFrame:
     """Cut each group's queries and items into parts that fit a task, and let every two parts meet in one tile."""
-    if GROUPS in queries.columns:
-        queries = queries.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS)
-    else:
-        queries, items = queries.withColumn(GROUP, F.lit(0)), items.withColumn(GROUP, F.lit(0))
-
-    def parts(side: DataFrame, extra_bytes: int, name: str) -> DataFrame:
-        needed = F.ceil(F.sum(row_size(side) + extra_bytes) / task_bytes(side.sparkSession))
-        return side.groupBy(GROUP).agg(needed.alias(f"{name}_parts"))
-
-    query_parts = parts(queries, (ranking.k or 0) * _WINNER_BYTES, "query")
-    layout = broadcast_if_small(
-        query_parts.unionByName(parts(items, 0, "item"), allowMissingColumns=True)
-        .groupBy(GROUP)
-        .agg(F.max("query_parts").alias("query_parts"), F.max("item_parts").alias("item_parts"))
-        .dropna()
-    )
+    with_layout = _layout(queries, items, ranking)
 
     def to_tiles(side: DataFrame, identity: Sequence[str], name: str, other: str) -> DataFrame:
-        return skew_join(side, layout, GROUP).select(
+        return with_layout(side).select(
             GROUP,
             F.pmod(F.xxhash64(*identity), f"{name}_parts").alias(f"{name}_part"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-            F.struct(*side.drop(GROUP).columns).alias(name),
+            F.struct(*side.drop(GROUP, GROUPS).columns).alias(name),
         )
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,3 +99,25 @@ def _score_tiles(
         to_tiles(items, ranking.order, "item", "query"), allowMissingColumns=True
     )
     return map_groups(tiles, _TILE, score_tile, schema)
+
+
+def _layout(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Callable[[DataFrame], DataFrame]:
+    """Measure both sides. Returns what gives either side's rows their `GROUP`, `query_parts` and `item_parts`."""
+    limit = task_bytes(queries.sparkSession)
+    query_parts = F.ceil(F.sum(_query_size(queries.drop(GROUPS), ranking)) / limit).alias("query_parts")
+    item_parts = F.ceil(F.sum(row_size(items)) / limit).alias("item_parts")
+    if GROUP not in items.columns:
+        parts = queries.agg(query_parts).first().asDict() | items.agg(item_parts).first().asDict()
+        constants = {GROUP: F.lit(0)} | {name: F.lit(count or 1).cast("bigint") for name, count in parts.items()}
+        return lambda side: side.withColumns(constants)
+
+    def by_group(side: DataFrame) -> DataFrame:
+        return side.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS) if GROUPS in side.columns else side
+
+    parts = by_group(queries).groupBy(GROUP).agg(query_parts).join(items.groupBy(GROUP).agg(item_parts), GROUP)
+    parts = broadcast_if_small(parts)
+    return lambda side: skew_join(by_group(side), parts, GROUP)
+
+
+def _query_size(queries: DataFrame, ranking: Ranking) -> Column:
+    return row_size(queries) + (ranking.k or 0) * _WINNER_BYTES

@@ -130,6 +130,8 @@ def frequent_wordings(questions: DataFrame, min_share: float = 0.005, tolerance:
         .where(F.col("wording") != "")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(wording, {tracked})").alias("sketch"), F.count("*").alias("asked"))
+        # Spark cannot combine zero sketches; with a constant key there is no group when there are no questions.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("asked").alias("asked"))
     )
     most = math.ceil(1 / (min_share - tolerance))

@@ -57,8 +57,8 @@ def skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored files with a checksum in place of their bytes. Fails if there are none."""
-    return files.file_manifest(files.require_rows(read_input(spark, data_dir, "raw_files"), data_dir))
+    """List the stored files with a checksum in place of their bytes."""
+    return files.file_manifest(read_input(spark, data_dir, "raw_files"))
 
 
 def ingestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
