@@ -6,11 +6,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from askframe.operators.answering import answer_question
 from askframe.operators.search import search
 from askframe.plans.library import Library
+from askframe.session import session_builder
 from askframe.settings import Settings
 from askframe.sources.inputs import read_rows
 
@@ -41,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("askframe").setLevel(logging.INFO)
-    _run(Library(SparkSession.builder.appName("askframe").getOrCreate(), settings), options)
+    _run(Library(session_builder().getOrCreate(), settings), options)
 
 
 def _run(library: Library, options: argparse.Namespace) -> None:

@@ -1,8 +1,10 @@
 """The bridge between Spark columns and NumPy: Arrow-batched functions and conversions without Python rows."""
 
+from __future__ import annotations
+
 import re
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +110,16 @@ class WordOccurrences(NamedTuple):
     words: np.ndarray
     vocabulary: pa.Array
 
+    def only(self, is_wanted: np.ndarray) -> Self:
+        """The occurrences of the words that a mask over the vocabulary selects."""
+        kept = is_wanted[self.words]
+        return self._replace(rows=self.rows[kept], words=self.words[kept])
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a row and a word, in that order, and how often each occurs."""
+        pairs, counts = np.unique(self.rows * len(self.vocabulary) + self.words, return_counts=True)
+        return *np.divmod(pairs, len(self.vocabulary)), counts
+
 
 def word_occurrences(texts: pa.Array) -> WordOccurrences:
     """The words of `askframe.functions.text.words` for a whole batch.

@@ -1,4 +1,4 @@
-"""Expressions that turn a question's `passages` into a context, a prompt or a quoted answer.
+"""Expressions that turn a question's `passages` into a context and a prompt.
 
 Passages are an array of structs with `chunk_id`, `path` and `chunked_text`, best first.
 """
@@ -10,8 +10,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from askframe.functions.text import sentences, shared_words, words
-
 ANSWER_TEMPLATE = (
     "You help employees with company policies and roles.\n"
     "Give the source of each fact in square brackets.\n"
@@ -54,27 +52,3 @@ def fill_template(template: str, context: Column | str, question: Column | str)
     check_template(template)
     slots = {"{context}": context, "{question}": question}
     return F.concat_ws("", *(slots[part] if part in slots else F.lit(part) for part in _SLOT.split(template)))
-
-
-def quoted_answer(question: Column | str, passages: Column | str) -> Column:
-    """The sentence that shares most distinct words with the question, followed by its chunk id in square brackets.
-
-    Ties go to the better passage, then to the earlier sentence. Null without passages.
-    """
-
-    def best_for(asked: Column) -> Column:
-        def candidates(passage: Column, rank: Column) -> Column:
-            return F.transform(
-                sentences(passage["chunked_text"]),
-                lambda sentence, place: F.struct(
-                    (-shared_words(asked, sentence)).alias("fewer_words"),
-                    rank.alias("rank"),
-                    place.alias("place"),
-                    F.concat(sentence, F.lit(" ["), passage["chunk_id"], F.lit("]")).alias("answer"),
-                ),
-            )
-
-        return F.array_min(F.flatten(F.transform(passages, candidates)))["answer"]
-
-    # Passing the question's words through a one-element array finds them once per row instead of once per sentence.
-    return F.transform(F.array(words(question)), best_for)[0]

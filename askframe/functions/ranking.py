@@ -84,7 +84,7 @@ class _Leaderboard:
         self.entry_count = 0
         self.kinds = self._kinds()
         self.copies = _positions_by_code(self.kinds)
-        self.scored = np.unique(self.kinds, return_index=True)[1]
+        self.scored = self.scorer.arrange(np.unique(self.kinds, return_index=True)[1])
         self.scored_by_group = self._scored_by_group() if GROUPS in queries.column_names else None
 
     def candidates(self, items: pa.Table) -> Iterator[pa.Table]:
@@ -184,7 +184,7 @@ class _Leaderboard:
 
         for start in range(0, len(passed), _PAIRS_PER_RESCORING):
             rows, items = np.divmod(passed[start : start + _PAIRS_PER_RESCORING], len(block))
-            scores = self.scorer.exact(queries[rows], items, ratings[rows, items])
+            scores = self.scorer.exact(queries[rows], items)
             closeness = rounded(self.scorer.sign * scores)
             found = block.select(self.ranking.item_columns).take(items)
             for name, values in (("score", scores), (CLOSENESS, closeness), (_QUERY, queries[rows])):

@@ -12,7 +12,21 @@ import numpy as np
 import pyarrow as pa
 
 from askframe.functions.batches import row_bytes, to_matrix
-from askframe.functions.vectors import lengths, unit_rows
+from askframe.functions.vectors import lengths, row_products, unit_rows
+
+# Vectors count as sparse if fewer than this share of their elements are not zero, as with hashed questions.
+_SPARSE_SHARE = 0.1
+_SPARSE_ROWS_AT_ONCE = 8
+
+
+def sparse_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left @ right` for a mostly zero `left`: a few rows at a time, over only the columns that they use."""
+    product = np.empty((len(left), right.shape[1]), right.dtype)
+    for start in range(0, len(left), _SPARSE_ROWS_AT_ONCE):
+        rows = slice(start, start + _SPARSE_ROWS_AT_ONCE)
+        used = np.flatnonzero(left[rows].any(axis=0))
+        np.matmul(left[rows, used], right[used], out=product[rows])
+    return product
 
 
 class Scorer(ABC):
@@ -23,6 +37,10 @@ class Scorer(ABC):
     # Pairs that screen at or below this value do not match at all.
     no_match = -np.inf
 
+    def arrange(self, queries: np.ndarray) -> np.ndarray:
+        """These query positions in the order that is cheapest to screen."""
+        return queries
+
     @abstractmethod
     def query_prints(self) -> pa.Array:
         """A value per query that is equal only for queries that score alike."""
@@ -40,7 +58,7 @@ class Scorer(ABC):
         """Rate the queries at these positions against the block, and bound the error for each query."""
 
     @abstractmethod
-    def exact(self, queries: np.ndarray, items: np.ndarray, screened: np.ndarray) -> np.ndarray:
+    def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The true scores of the pairs at these positions."""
 
 
@@ -65,23 +83,36 @@ class VectorScorer(Scorer):
         self.item_norms = lengths(self.items)
 
     def products(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", self.queries[queries], self.items[items], dtype=np.float64)
+        return row_products(self.queries[queries], self.items[items])
 
 
 class Cosine(VectorScorer):
     """The cosine, screened in single precision. A zero vector matches nothing."""
 
+    def __init__(self, queries: pa.Table):
+        super().__init__(queries)
+        self.is_sparse = np.count_nonzero(self.queries) < _SPARSE_SHARE * self.queries.size
+
+    def arrange(self, queries: np.ndarray) -> np.ndarray:
+        """Put sparse queries that use the same popular elements next to each other."""
+        if not self.is_sparse:
+            return queries
+        used = (self.queries != 0)[queries]
+        patterns = np.packbits(used[:, np.argsort(-used.sum(axis=0))], axis=1)
+        return queries[np.lexsort(patterns.T[::-1])]
+
     def offer(self, items: pa.Table) -> None:
         super().offer(items)
-        self.directions = unit_rows(self.items).astype(np.float32)
+        self.directions = unit_rows(self.items).T.astype(np.float32, order="C" if self.is_sparse else "K")
 
     def screen(self, queries: np.ndarray) -> tuple[np.ndarray, float]:
-        ratings = unit_rows(self.queries[queries]).astype(np.float32) @ self.directions.T
+        multiply = sparse_product if self.is_sparse else np.matmul
+        ratings = multiply(unit_rows(self.queries[queries]).astype(np.float32), self.directions)
         ratings[self.query_norms[queries] == 0] = self.no_match
         ratings[:, self.item_norms == 0] = self.no_match
         return ratings, (self.items.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
-    def exact(self, queries: np.ndarray, items: np.ndarray, screened: np.ndarray) -> np.ndarray:
+    def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         return self.products(queries, items) / (self.query_norms[queries] * self.item_norms[items])
 
 
@@ -95,7 +126,7 @@ class DotProduct(VectorScorer):
         relative_error = (self.items.shape[1] + 2) * np.finfo(np.float64).eps
         return self.queries[queries] @ self.items.T, relative_error * self.query_norms[queries] * self.item_norms.max()
 
-    def exact(self, queries: np.ndarray, items: np.ndarray, screened: np.ndarray) -> np.ndarray:
+    def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         return self.products(queries, items)
 
 
@@ -114,7 +145,7 @@ class EuclideanDistance(DotProduct):
         error = relative_error * (self.query_norms[queries] + self.item_norms.max())
         return np.negative(distances, out=distances), error
 
-    def exact(self, queries: np.ndarray, items: np.ndarray, screened: np.ndarray) -> np.ndarray:
+    def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         return lengths(self.queries[queries] - self.items[items])
 
 

@@ -13,11 +13,7 @@ from askframe.functions.tokens import Measure
 SEPARATORS = ("\n\n", "\n", " ", "")
 
 
-def count_characters(pieces: list[str]) -> list[int]:
-    return list(map(len, pieces))
-
-
-def split_text(text: str, size: int, overlap: int, measure: Measure = count_characters) -> list[tuple[int, str]]:
+def split_text(text: str, size: int, overlap: int, measure: Measure = len) -> list[tuple[int, str]]:
     """The chunks of a text as `(start offset, chunk)`, without white space at their ends and without empty ones."""
     chunks = []
     for start, end in _spans(text, 0, SEPARATORS, size, overlap, measure):
@@ -36,7 +32,7 @@ def _spans(
         return
     level = next(level for level, separator in enumerate(separators) if separator in text)
     pieces = _cut_before(text, separators[level])
-    lengths = measure(pieces)
+    lengths = list(map(measure, pieces))
     starts = list(accumulate(map(len, pieces), initial=offset))
     totals = list(accumulate(lengths, initial=0))
 

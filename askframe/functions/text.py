@@ -1,4 +1,4 @@
-"""What counts as a word, a sentence and a citation, as built-in Spark expressions."""
+"""What counts as a word and a citation, as built-in Spark expressions."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ WHITE_SPACE = (
 )
 
 _WORD = r"[\p{L}\p{N}]+"
-_SENTENCE_EDGE = r"[^.!?\p{IsWhite_Space}]"
-_SENTENCE = rf"{_SENTENCE_EDGE}(?:[^.!?\n]*{_SENTENCE_EDGE})?"
 _CITATION = r"\[([^\[\]]+)\]"
 
 
@@ -36,11 +34,6 @@ def shared_words(known: Column, text: Column | str) -> Column:
     return F.size(F.array_intersect(words(text), known))
 
 
-def sentences(text: Column | str) -> Column:
-    """The non-empty stretches between `.`, `!`, `?` and line feeds, without white space at their ends."""
-    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
-
-
 def is_blank(text: Column | str) -> Column:
     return ~F.regexp_like(text, F.lit(r"\P{IsWhite_Space}"))
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column
 
 from askframe.functions.batches import batch_function, broadcast_bounded
 
-Measure = Callable[[list[str]], list[int]]
+Measure = Callable[[str], int]
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -28,7 +29,7 @@ def _ranked_byte_pairs(content: bytes, pattern: str) -> Measure:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: [len(encoding.encode(text, disallowed_special=())) for text in texts]
+    return lambda text: len(encoding.encode(text, disallowed_special=()))
 
 
 def _hugging_face(content: bytes, _pattern: str) -> Measure:
@@ -38,18 +39,22 @@ def _hugging_face(content: bytes, _pattern: str) -> Measure:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
 
 
 def _sentence_pieces(content: bytes, _pattern: str) -> Measure:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: [len(processor.encode(text)) for text in texts]
+    return lambda text: len(processor.encode(text))
 
 
 _LOADERS = {".tiktoken": _ranked_byte_pairs, ".json": _hugging_face, ".model": _sentence_pieces}
 
+# Splitting counts the same words and short lines over and over, so their counts are remembered.
+_SHORT_TEXT = 64
+_REMEMBERED_TEXTS = 2**16
+
 # The tokenizers that this Python worker has loaded, kept from one task to the next.
 _loaded: dict[tuple[str, str], Measure] = {}
 
@@ -87,7 +92,9 @@ class Vocabulary:
 
 def _load_once(identity: tuple[str, str], suffix: str, content: Callable[[], bytes]) -> Measure:
     if identity not in _loaded:
-        _loaded[identity] = _LOADERS[suffix](content(), identity[1])
+        count = _LOADERS[suffix](content(), identity[1])
+        remembered = lru_cache(_REMEMBERED_TEXTS)(count)
+        _loaded[identity] = lambda text: remembered(text) if len(text) <= _SHORT_TEXT else count(text)
     return _loaded[identity]
 
 
@@ -100,7 +107,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
 
         def count(texts: pa.Array) -> pa.Array:
             distinct = texts.fill_null("").dictionary_encode()
-            return pa.array(measure(distinct.dictionary.to_pylist()), pa.int32()).take(distinct.indices)
+            return pa.array(map(measure, distinct.dictionary.to_pylist()), pa.int32()).take(distinct.indices)
 
         return count
 

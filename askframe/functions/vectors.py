@@ -1,13 +1,16 @@
-"""Vector arithmetic, as Spark expressions for single pairs and as NumPy for blocks."""
+"""Vector arithmetic, for Spark columns and for NumPy blocks."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import batch_function, to_matrix
+
 # Scores are compared at this many decimals, so that the last bits of a sum never decide a rank.
 SCORE_DECIMALS = 6
 SCORE_STEP = 10.0**-SCORE_DECIMALS
@@ -41,25 +44,33 @@ class VectorSpace:
         return vectors.where(self.has_model() & self.has_sound_vector())
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two vector columns in double precision; null if a vector is missing or zero."""
+    return batch_function(lambda: _pairwise_cosines, "double")(left, right)
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine in double precision; null if a vector is missing or zero."""
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
+def _pairwise_cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    present = np.logical_and(lefts.is_valid(), rights.is_valid())
+    left, right = to_matrix(lefts.filter(present)), to_matrix(rights.filter(present))
+    cosines = np.full(len(present), np.nan)
+    with np.errstate(invalid="ignore"):
+        cosines[present] = row_products(left, right) / (lengths(left) * lengths(right))
+    return pa.array(cosines, mask=np.isnan(cosines))
+
+
+def vector_sum(vector: str, dimensions: int) -> Column:
+    """The aggregate that adds up the named vectors element by element, in double precision."""
+    return F.expr("array(" + ", ".join(f"sum({vector}[{place}])" for place in range(dimensions)) + ")")
 
 
-def vector_sum(vector: str, dimensions: int, weight: str = "1D") -> Column:
-    """The aggregate that adds up the named vectors element by element, each times the named weight."""
-    return F.expr("array(" + ", ".join(f"sum({vector}[{place}] * {weight})" for place in range(dimensions)) + ")")
+def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each row with its counterpart, in double precision."""
+    return np.einsum("...i,...i->...", left, right, dtype=np.float64)
 
 
 def lengths(matrix: np.ndarray) -> np.ndarray:
-    """Each row's Euclidean length in double precision."""
-    return np.sqrt(np.einsum("...i,...i->...", matrix, matrix, dtype=np.float64))
+    """Each row's Euclidean length."""
+    return np.sqrt(row_products(matrix, matrix))
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import from_matrix, map_batches, map_groups, to_matrix
@@ -16,6 +16,11 @@ from askframe.runtime import materialize
 _VALUES_PER_SLAB = 4096
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns. A report selects its fixed groups from it, so that they appear even without data."""
+    return spark.range(0, 1, 1, 1).select()
+
+
 def newest(rows: DataFrame, key: Sequence[str], sequence: Column | str) -> DataFrame:
     """Each key's row with the greatest `sequence`. Rows of a hot key are reduced before the shuffle."""
     others = [name for name in rows.columns if name not in key]

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions.prompts import ANSWER_TEMPLATE, context_of, fill_template, quoted_answer
+from askframe.functions.prompts import ANSWER_TEMPLATE, context_of, fill_template
+from askframe.functions.quoting import quoted_answer
 from askframe.functions.ranking import Ranking
 from askframe.functions.status import NO_CONTEXT, SUCCESS
 from askframe.functions.text import wording
@@ -23,7 +24,7 @@ from askframe.operators.generation import generate
 from askframe.operators.joins import fetch, skew_join
 from askframe.operators.matching import best_matches
 from askframe.operators.search import DEFAULT_HITS, retrieve
-from askframe.runtime import materialize
+from askframe.runtime import materialize, spread
 from askframe.sources.inputs import questions_frame
 
 
@@ -113,6 +114,7 @@ def find_donors(questions: DataFrame, answered: DataFrame, min_score: float) ->
     `questions` has `question_id, asked_at, embedding`, and `answered` has `question_id, answered_at`. Returns
     `question_id, donor_id, score` wherever the rounded cosine reaches `min_score`.
     """
+    questions = questions.select("question_id", "asked_at", "embedding")
     first_answers = answered.groupBy("question_id").agg(F.min("answered_at").alias("answered_at"))
     donors = _without_outdone_copies(questions.join(first_answers, "question_id")).select(
         F.col("question_id").alias("donor_id"), F.unix_micros("answered_at").alias("time"), "embedding"
@@ -128,16 +130,18 @@ def _without_outdone_copies(donors: DataFrame) -> DataFrame:
     This shrinks a much-repeated question to a few donors. One answered before it was asked does not outdo others,
     since it may itself need them.
     """
-    donors = materialize(donors)
+    donors = materialize(spread(donors).withColumn("vector_hash", F.xxhash64("embedding")))
     earliest = (
         donors.where(F.col("answered_at") >= F.col("asked_at"))
-        .groupBy("embedding")
-        .agg(F.min(F.struct("answered_at", "question_id")).alias("earliest"))
+        .groupBy("vector_hash")
+        .agg(F.min(F.struct("answered_at", "question_id", "embedding")).alias("earliest"))
     )
-    outdone = (F.col("earliest.question_id") < F.col("question_id")) & (
-        F.col("earliest.answered_at") <= F.col("answered_at")
+    outdone = (
+        (F.col("earliest.question_id") < F.col("question_id"))
+        & (F.col("earliest.answered_at") <= F.col("answered_at"))
+        & (F.col("earliest.embedding") == F.col("embedding"))
     )
-    return skew_join(donors, earliest, "embedding", "left").where(~outdone.eqNullSafe(True))
+    return skew_join(donors, earliest, "vector_hash", "left").where(~outdone.eqNullSafe(True))
 
 
 def _answered_in_time(askers: pa.Table, donors: pa.Table) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import batch_function
-from askframe.functions.splitting import count_characters, split_text
+from askframe.functions.splitting import split_text
 from askframe.functions.status import ERROR, ERROR_PREFIX, SUCCESS, describe, succeeded
 from askframe.functions.text import is_blank
 from askframe.functions.tokens import Measure, Vocabulary
@@ -49,7 +49,7 @@ class Splitter:
     def split_pages(self, pages: Column | str) -> Column:
         """`split` for an array of page texts, which are joined by line feeds. Chunks may span pages."""
         size, overlap = self.size, self.overlap
-        open_measure = self.vocabulary.opener() if self.vocabulary else lambda: count_characters
+        open_measure = self.vocabulary.opener() if self.vocabulary else lambda: len
         arrays = {"chunked_text": pa.list_(pa.string()), **dict.fromkeys(_PLACES, pa.list_(pa.int32()))}
         result_type = pa.struct({"chunker_status": pa.string(), **arrays})
 

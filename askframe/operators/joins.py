@@ -33,10 +33,22 @@ def _value_size(field: StructField) -> Column | int:
     return 8 + F.coalesce(content, F.lit(0))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a join side once, and mark it for broadcast if its measured size allows."""
-    rows, totals = materialize_with(rows, size=F.sum(row_size(rows) + _ROW_OVERHEAD_BYTES))
-    return F.broadcast(rows) if totals["size"] <= broadcast_bytes(rows.sparkSession) else rows
+class Measured:
+    """Rows computed once into the shared folder, with their `count` and the size of the given `columns` taken on the way.
+
+    Further named counts and sums are found in `totals`.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str] | None = None, **aggregates: Column):
+        size = F.sum(row_size(rows.select(*columns) if columns else rows) + _ROW_OVERHEAD_BYTES)
+        self.rows, self.totals = materialize_with(rows, _count=F.count("*"), _size=size, **aggregates)
+        self.count, self.size = self.totals.pop("_count"), self.totals.pop("_size")
+        self.is_small = self.size <= broadcast_bytes(rows.sparkSession)
+
+    def join_side(self, part: DataFrame | None = None) -> DataFrame:
+        """The rows, or a `part` made of their measured columns, marked for broadcast if the size allows."""
+        part = self.rows if part is None else part
+        return F.broadcast(part) if self.is_small else part
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,12 +70,11 @@ def fetch(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     Otherwise both sides are shuffled, with the rows of each hot key salted over as many tasks as they need.
     """
     key = [key] if isinstance(key, str) else list(key)
-    key_size = row_size(rows.select(key)) + _ROW_OVERHEAD_BYTES
-    rows, totals = materialize_with(rows, count=F.count("*"), key_bytes=F.sum(key_size))
-    if totals["key_bytes"] <= broadcast_bytes(rows.sparkSession):
-        return rows.join(table.join(F.broadcast(rows.select(key)), key, "left_semi"), key, how)
-    rows_per_task = totals["count"] * task_bytes(rows.sparkSession) // totals["key_bytes"]
-    return _salted_join(rows, table, key, how, max(rows_per_task, totals["count"] // _MAX_HOT_KEYS, 1))
+    wanted = Measured(rows, key)
+    if wanted.is_small:
+        return wanted.rows.join(table.join(wanted.join_side(wanted.rows.select(key)), key, "left_semi"), key, how)
+    rows_per_task = wanted.count * task_bytes(rows.sparkSession) // wanted.size
+    return _salted_join(wanted.rows, table, key, how, max(rows_per_task, wanted.count // _MAX_HOT_KEYS, 1))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, rows_per_salt: int) -> DataFrame:

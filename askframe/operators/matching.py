@@ -20,35 +20,32 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askframe.functions.batches import map_batches, map_groups
 from askframe.functions.ranking import CLOSENESS, GROUP, GROUPS, Ranking, best_in_task
-from askframe.operators.joins import broadcast_if_small, row_size, skew_join
-from askframe.runtime import broadcast_bytes, materialize_with, task_bytes
+from askframe.operators.joins import Measured, row_size, skew_join
+from askframe.runtime import broadcast_bytes, task_bytes
 
-# What a task spends on remembering one of a query's running winners.
-_WINNER_BYTES = 64
 _TILE = [GROUP, "query_part", "item_part"]
 
 
 def best_matches(
-    queries: DataFrame, items: DataFrame, ranking: Ranking, key: Sequence[str] = ("question_id",)
+    queries: DataFrame | Measured, items: DataFrame, ranking: Ranking, key: Sequence[str] = ("question_id",)
 ) -> DataFrame:
     """Each query's best items: `key`, `rank` from 1 (unless `ranking.k` is None), the item columns and `score`.
 
     `key` must be unique among the queries. Both sides should hold only the columns that the ranking uses. To limit
     which items a query meets, give the queries a `GROUPS` array and the items a `GROUP`.
     """
-    key = list(key)
-    spark = queries.sparkSession
-    fields = [queries.schema[name] for name in key] + [items.schema[name] for name in ranking.item_columns]
+    key, spark = list(key), items.sparkSession
+    asked = queries if isinstance(queries, Measured) else Measured(queries)
+    fields = [asked.rows.schema[name] for name in key] + [items.schema[name] for name in ranking.item_columns]
     scores = [StructField(name, DoubleType()) for name in ("score", CLOSENESS)]
     schema = StructType([StructField(field.name, field.dataType) for field in fields] + scores)
 
-    queries, totals = materialize_with(queries, size=F.sum(_query_size(queries, ranking)))
-    if totals["size"] == 0:
+    if asked.count == 0:
         found = spark.createDataFrame([], schema).limit(0)
-    elif totals["size"] <= broadcast_bytes(spark):
-        found = _scan_past_broadcast_queries(queries, items, key, ranking, schema)
+    elif asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark):
+        found = _scan_past_broadcast_queries(asked.rows, items, key, ranking, schema)
     else:
-        found = _score_tiles(queries, items, key, ranking, schema)
+        found = _score_tiles(asked.rows, items, key, ranking, schema)
 
     if ranking.k is None:
         return found.drop(CLOSENESS)
@@ -104,7 +101,7 @@ def _score_tiles(
 def _layout(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Callable[[DataFrame], DataFrame]:
     """Measure both sides. Returns what gives either side's rows their `GROUP`, `query_parts` and `item_parts`."""
     limit = task_bytes(queries.sparkSession)
-    query_parts = F.ceil(F.sum(_query_size(queries.drop(GROUPS), ranking)) / limit).alias("query_parts")
+    query_parts = F.ceil(F.sum(row_size(queries.drop(GROUPS)) + _winner_bytes(ranking)) / limit).alias("query_parts")
     item_parts = F.ceil(F.sum(row_size(items)) / limit).alias("item_parts")
     if GROUP not in items.columns:
         parts = queries.agg(query_parts).first().asDict() | items.agg(item_parts).first().asDict()
@@ -115,9 +112,10 @@ def _layout(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Callable[
         return side.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS) if GROUPS in side.columns else side
 
     parts = by_group(queries).groupBy(GROUP).agg(query_parts).join(items.groupBy(GROUP).agg(item_parts), GROUP)
-    parts = broadcast_if_small(parts)
+    parts = Measured(parts).join_side()
     return lambda side: skew_join(by_group(side), parts, GROUP)
 
 
-def _query_size(queries: DataFrame, ranking: Ranking) -> Column:
-    return row_size(queries) + (ranking.k or 0) * _WINNER_BYTES
+def _winner_bytes(ranking: Ranking) -> int:
+    """What a task spends on remembering one query's running winners."""
+    return 64 * (ranking.k or 0)

@@ -13,6 +13,7 @@ from askframe.functions.status import succeeded
 from askframe.functions.text import wording
 from askframe.functions.tokens import Vocabulary, token_count
 from askframe.functions.vectors import VectorSpace
+from askframe.operators.aggregates import one_row
 from askframe.operators.chunking import CHUNKER_STATUS, Splitter, split_documents, unique_chunks
 from askframe.operators.parsing import PARSER_STATUS, with_typed_contents
 from askframe.runtime import spread
@@ -27,7 +28,7 @@ _SKETCH_MERGE_GROUPS = 256
 def _per_folder_and_total(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate per folder of `path` and over all rows. The total row is there even if there are no rows."""
     scoped = rows.withColumn("folder", F.explode(F.array(folder_of("path"), F.lit(ALL_FOLDERS))))
-    blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(ALL_FOLDERS).alias("folder"))
+    blank = one_row(rows.sparkSession).select(F.lit(ALL_FOLDERS).alias("folder"))
     return scoped.unionByName(blank, allowMissingColumns=True).groupBy("folder").agg(*aggregates)
 
 
@@ -71,7 +72,7 @@ def chunk_size_sweep(documents: DataFrame, splitters: Sequence[Splitter], text:
     distinct = chunks.groupBy(*settings, F.unhex(F.sha2("chunk", 256)).alias("digest")).agg(
         F.count("*").alias("copies"), F.max(F.length("chunk")).alias("chars"), F.max("in_document").alias("in_document")
     )
-    every_setting = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*map(setting, splitters))))
+    every_setting = one_row(documents.sparkSession).select(F.inline(F.array(*map(setting, splitters))))
     return (
         distinct.unionByName(every_setting, allowMissingColumns=True)
         .groupBy(settings)

@@ -10,17 +10,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions.batches import batch_function, broadcast_bounded, contiguous, from_matrix, row_bytes, to_matrix
+from askframe.functions.batches import (
+    batch_function,
+    broadcast_bounded,
+    contiguous,
+    from_matrix,
+    row_bytes,
+    to_matrix,
+    value_codes,
+)
 from askframe.functions.clustering import member_sums, moved_centres, nearest_by_distance
 from askframe.functions.ranking import Ranking
 from askframe.functions.scoring import Cosine
 from askframe.functions.vectors import cosine, unit_rows
 from askframe.operators.aggregates import sum_arrays
 from askframe.operators.cells import seed_sample
-from askframe.operators.joins import fetch
-from askframe.operators.matching import best_matches
+from askframe.operators.joins import Measured, fetch
 from askframe.operators.search import DEFAULT_HITS, rank_by_score
-from askframe.runtime import materialize_with, spread
 
 _CODEWORDS = 256
 _SEED_ROWS = 4096
@@ -50,6 +56,11 @@ class Quantizer:
         shared = self.shared()
         return batch_function(lambda: lambda batch: from_matrix(_restored(batch, shared.value)), "array<float>")(codes)
 
+    def ranking(self, k: int) -> Ranking:
+        """Ranks items that have a `code` by the cosine of the vector it stands for."""
+        shared = self.shared()
+        return Ranking(k, lambda queries: _RestoredCosine(queries, shared.value))
+
     def shared(self) -> Broadcast:
         return broadcast_bounded(self.codebooks, self.codebooks.nbytes)
 
@@ -68,22 +79,22 @@ def _codeword_sums(vectors: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
     return np.stack([member_sums(part, nearest_by_distance(part, book), _CODEWORDS) for part, book in pairs])
 
 
-def learn_quantizer(vectors: DataFrame, dimensions: int, code_bytes: int = 16) -> tuple[Quantizer, DataFrame]:
-    """Learn the codebooks by k-means, all bytes in the same passes. Returns them and the rows of `chunk_id, code`."""
+def learn_quantizer(vectors: Measured, dimensions: int, code_bytes: int = 16) -> Quantizer:
+    """Learn the codebooks by k-means, from a bounded sample and then in passes over all rows that serve all bytes."""
     if dimensions % code_bytes:
         raise ValueError(f"{dimensions} elements cannot be shared evenly among {code_bytes} bytes")
-    vectors, totals = materialize_with(spread(vectors.select("chunk_id", "embedding")), count=F.count("*"))
-    quantizer = Quantizer(np.zeros((code_bytes, _CODEWORDS, dimensions // code_bytes), np.float32))
-    if totals["count"]:
-        sample = seed_sample(vectors, "chunk_id", totals["count"], _SEED_ROWS)
-        different = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        codebooks = _stretches(np.resize(different, (_CODEWORDS, dimensions)), code_bytes)
-        for _ in range(_SEED_ITERATIONS):
-            codebooks = moved_centres(codebooks, _codeword_sums(sample, codebooks))
-        quantizer = Quantizer(codebooks.astype(np.float32))
-        for _ in range(_PASSES):
-            quantizer = _improved(quantizer, vectors)
-    return quantizer, vectors.select("chunk_id", quantizer.encode("embedding").alias("code"))
+    if vectors.count == 0:
+        return Quantizer(np.zeros((code_bytes, _CODEWORDS, dimensions // code_bytes), np.float32))
+    sample = seed_sample(vectors, "chunk_id", _SEED_ROWS)
+    different = sample[np.unique(value_codes(row_bytes(sample)), return_index=True)[1]]
+    codebooks = _stretches(np.resize(different, (_CODEWORDS, dimensions)), code_bytes)
+    for _ in range(_SEED_ITERATIONS):
+        codebooks = moved_centres(codebooks, _codeword_sums(sample, codebooks))
+
+    quantizer = Quantizer(codebooks.astype(np.float32))
+    for _ in range(_PASSES):
+        quantizer = _improved(quantizer, vectors.rows)
+    return quantizer
 
 
 def _improved(quantizer: Quantizer, vectors: DataFrame) -> Quantizer:
@@ -107,19 +118,11 @@ class _RestoredCosine(Cosine):
         return items["code"]
 
 
-def compressed_search(
-    question_vectors: DataFrame,
-    codes: DataFrame,
-    quantizer: Quantizer,
-    chunk_vectors: DataFrame,
-    k: int = DEFAULT_HITS,
-    shortlist: int = 24,
+def rescore(
+    candidates: DataFrame, question_vectors: DataFrame, chunk_vectors: DataFrame, k: int = DEFAULT_HITS
 ) -> DataFrame:
-    """Choose a short list per question from the codes alone, then rank it by the true cosine of the full vectors."""
-    shared = quantizer.shared()
-    ranking = Ranking(max(shortlist, k), lambda queries: _RestoredCosine(queries, shared.value))
-    asked = question_vectors.select("question_id", "embedding")
-    candidates = best_matches(asked, spread(codes.select("chunk_id", "code")), ranking)
+    """Rank each question's short list of candidates by the true cosine of the full vectors."""
     full = chunk_vectors.select("chunk_id", F.col("embedding").alias("offered"))
-    pairs = fetch(candidates.select("question_id", "chunk_id"), full, "chunk_id").join(asked, "question_id")
+    pairs = fetch(candidates.select("question_id", "chunk_id"), full, "chunk_id")
+    pairs = pairs.join(question_vectors.select("question_id", "embedding"), "question_id")
     return rank_by_score(pairs.withColumn("score", cosine("embedding", "offered")), k)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions.text import distinct_words
-from askframe.functions.vectors import dot
 from askframe.operators.chunking import unique_chunks
 from askframe.operators.evaluation import with_cosine
 from askframe.operators.joins import fetch, skew_join
@@ -59,7 +58,7 @@ class Reranker:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Replace each pair's `features` by the `probability` that it is relevant."""
-        margin = dot("features", F.lit(list(self.weights))) + self.intercept
+        margin = self.intercept + sum(weight * F.col("features")[place] for place, weight in enumerate(self.weights))
         return pairs.withColumn("probability", 1 / (1 + F.exp(-margin))).drop("features")
 
     def rerank(self, pairs: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:

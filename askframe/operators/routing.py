@@ -23,7 +23,8 @@ def learn_prototypes(chunk_vectors: DataFrame, labelled_questions: DataFrame, di
     Chunk vectors are labelled by their `path`, question vectors by their `folder`. A repeated question counts once
     towards a centre, and a folder without chunks is never a destination.
     """
-    votes = labelled_questions.dropna(subset=["folder"]).groupBy("folder", "embedding").agg(F.count("*").alias("votes"))
+    labelled = labelled_questions.dropna(subset=["folder"])
+    votes = materialize(labelled.groupBy("folder", "embedding").agg(F.count("*").alias("votes")))
     members = chunk_vectors.select(folder_of("path").alias("folder"), "embedding").unionByName(
         votes, allowMissingColumns=True
     )

@@ -15,7 +15,7 @@ from askframe.models.embedders import DEFAULT_EMBEDDER, Embedder
 from askframe.operators.changes import chunk_changes
 from askframe.operators.chunking import unique_chunks
 from askframe.operators.embedding import Index, index_entries
-from askframe.operators.joins import fetch
+from askframe.operators.joins import Measured, skew_join
 from askframe.runtime import in_slices, materialize_with
 from askframe.sources.tables import Table
 
@@ -59,16 +59,17 @@ def sync_index(table: Table, chunks: DataFrame, embedder: Embedder = DEFAULT_EMB
 def apply_index_changes(table: Table, changes: DataFrame, chunks: DataFrame, embedder: Embedder) -> SyncReport:
     """Merge the rows of `chunk_changes` into the index in one step. `chunks` must hold the inserted ids' texts."""
     entries = open_index(table, embedder).entries
-    is_type = {name: F.col("change_type") == name for name in ("insert", "update", "delete")}
-    changes, counts = materialize_with(changes, **{name: F.count_if(test) for name, test in is_type.items()})
-    if any(counts.values()):
+    types = {"inserted": "insert", "updated": "update", "deleted": "delete"}
+    is_type = {name: F.col("change_type") == change_type for name, change_type in types.items()}
+    found = Measured(changes.drop("old_path"), **{name: F.count_if(test) for name, test in is_type.items()})
+    if found.count:
         inserted, updated, deleted = (
-            changes.where(test).select("chunk_id", F.col("new_path").alias("path")) for test in is_type.values()
+            found.rows.where(test).select("chunk_id", F.col("new_path").alias("path")) for test in is_type.values()
         )
-        added = _new_entries(table, fetch(inserted, unique_chunks(chunks).drop("path"), "chunk_id"), embedder)
-        moved = fetch(updated, entries.drop("path"), "chunk_id")
-        table.merge(added.unionByName(moved), removed=deleted)
-    report = SyncReport(counts["insert"], counts["update"], counts["delete"])
+        texts = skew_join(chunks.select("chunk_id", "chunked_text"), found.join_side(inserted), "chunk_id")
+        moved = entries.drop("path").join(found.join_side(updated), "chunk_id")
+        table.merge(_new_entries(table, unique_chunks(texts), embedder).unionByName(moved), removed=deleted)
+    report = SyncReport(**found.totals)
     log.info("synced the index at %s: %s", table.location, report)
     return report
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from askframe.functions.status import succeeded
 from askframe.operators.changes import PREVIOUS, deciding_chunk_changes, deciding_file_events, outranking
 from askframe.operators.chunking import CHUNK_KEY, CHUNKER_STATUS, Splitter, explode_chunks
-from askframe.operators.joins import broadcast_if_small
+from askframe.operators.joins import Measured
 from askframe.operators.parsing import Extractor, extract_pages, source_files
-from askframe.runtime import materialize_with
 from askframe.sources.tables import DELETED, SEQUENCE, Table
 
 
@@ -66,12 +65,10 @@ class TrackedCorpus:
 
         known = _one_row_per_file(self.table.read()).select("path", F.col("digest").alias("known"))
         compared = files.select("path", "digest").join(known, "path", "full")
-        changed, totals = materialize_with(
-            compared.where(~F.col("digest").eqNullSafe(F.col("known"))).select("path"), count=F.count("*")
-        )
-        if totals["count"]:
-            reworked = files.join(broadcast_if_small(changed), "path", "left_semi")
-            self.table.merge(self._chunk_rows(reworked), removed=changed)
+        changed = Measured(compared.where(~F.col("digest").eqNullSafe(F.col("known"))).select("path"))
+        if changed.count:
+            reworked = files.join(changed.join_side(), "path", "left_semi")
+            self.table.merge(self._chunk_rows(reworked), removed=changed.rows)
 
     def apply_events(self, events: DataFrame) -> None:
         """Apply the uploads and removals that are newer than what the table was made from."""

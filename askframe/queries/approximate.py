@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askframe.operators import cells
-from askframe.plans.learned import CellIndex, CompressedIndex
+from askframe.operators import probing
+from askframe.operators.cells import Cells, CellTree
+from askframe.plans.approximate import CellIndex, CompressedIndex
 from askframe.queries.stored_vectors import CURRENT_SPACE, chunk_vectors, question_vectors
 from askframe.runtime import scratch_path, spread
 from askframe.sources.inputs import read_input
@@ -15,13 +16,13 @@ PROBED_CELLS = 8
 PROBE_COUNTS = (1, 2, 4, 8, 16, 32, 64)
 
 
-def _in_given_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, cells.Cells]:
+def _in_given_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cells]:
     vectors = chunk_vectors(spark, data_dir).select("chunk_id", "embedding")
-    given = cells.Cells.around_first(vectors, CELL_COUNT)
+    given = Cells.around_first(vectors, CELL_COUNT)
     return given.assign(spread(vectors)), given
 
 
-def ann_join(spark: SparkSession, data_dir: str, recall: float = cells.DEFAULT_RECALL) -> DataFrame:
+def ann_join(spark: SparkSession, data_dir: str, recall: float = probing.DEFAULT_RECALL) -> DataFrame:
     """Save an index of learned cells, and find in it about the four nearest chunks for every question."""
     index = CellIndex.build(scratch_path(spark, "cell_index"), chunk_vectors(spark, data_dir))
     return index.search(question_vectors(spark, data_dir), recall=recall)
@@ -29,24 +30,26 @@ def ann_join(spark: SparkSession, data_dir: str, recall: float = cells.DEFAULT_R
 
 def cell_probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search only the cells nearest to each question, with given centres and so a repeatable result."""
-    return cells.probe_search(question_vectors(spark, data_dir), *_in_given_cells(spark, data_dir), PROBED_CELLS)
+    items, given = _in_given_cells(spark, data_dir)
+    return probing.probe_search(question_vectors(spark, data_dir), items, CellTree(given), PROBED_CELLS)
 
 
 def probe_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how recall and work grow with the number of cells searched, to choose that setting."""
-    return cells.recall_curve(question_vectors(spark, data_dir), *_in_given_cells(spark, data_dir), PROBE_COUNTS)
+    return probing.recall_curve(question_vectors(spark, data_dir), *_in_given_cells(spark, data_dir), PROBE_COUNTS)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cells of similar vectors, and save the index laid out by cell."""
-    index = CellIndex.build(scratch_path(spark, "cell_index"), chunk_vectors(spark, data_dir), CELL_COUNT)
-    return index.entries.select("chunk_id", "cell_id", "score")
+    vectors = chunk_vectors(spark, data_dir)
+    index = CellIndex.build(scratch_path(spark, "cell_index"), vectors, top_cells=CELL_COUNT, rows_per_cell=None)
+    return index.tree.top.with_cohesion(index.entries).select("chunk_id", "cell_id", "score")
 
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every document about the four others closest in meaning, to offer as further sources."""
     chunks = read_input(spark, data_dir, "doc_chunks")
-    return cells.related_documents(chunks, chunk_vectors(spark, data_dir), CURRENT_SPACE.dimensions)
+    return probing.related_documents(chunks, chunk_vectors(spark, data_dir), CURRENT_SPACE.dimensions)
 
 
 def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ TASK_BYTES_SETTING = "spark.askframe.taskBytes"
 
 # Below this many stored bytes, one more task costs more than it saves.
 MIN_TASK_BYTES = 192 * 1024
+# The size to aim for in a written file, and the usual size of a Parquet row group, which one task reads.
+FILE_BYTES = 128 * 1024**2
 
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
@@ -118,14 +120,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows from a handful of files among the cores before costly per-row work.
 
-    A table of many files already has enough tasks and is not shuffled.
+    A table of many or large files already has enough tasks and is not shuffled.
     """
     spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     files = [unquote(uri) for uri in rows.inputFiles()]
-    if 0 < len(files) < tasks:
-        tasks = min(tasks, sum(Storage(spark, file).size(file) for file in files) // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if files and tasks >= 2 * len(files) else rows
+    if not 0 < 2 * len(files) <= cores:
+        return rows
+    size = sum(Storage(spark, file).size(file) for file in files)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * max(len(files), size // FILE_BYTES) else rows
 
 
 def in_slices(rows: DataFrame, key: str, rows_per_slice: int) -> Iterator[DataFrame]:

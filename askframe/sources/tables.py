@@ -85,17 +85,19 @@ class Table:
         layers = self._layers(version)
         if not layers:
             raise FileNotFoundError(f"no table has been saved at {self.location}")
-        if len(layers) == 1:
-            return self._scan(layers[0])
-        scans = [(layer, self._scan(layer).withColumn("_version", F.lit(layer.version))) for layer in layers]
-        rows = _union([scan for _, scan in scans])
-        merges = [scan.select(*self.key, "_version") for layer, scan in scans if layer.kind == "merge"]
-        if merges:
-            last_merge = _union(merges).groupBy(*self._required_key()).agg(F.max("_version").alias("_version"))
-            overridden = [F.col(f"stored.{name}") == F.col(f"merged.{name}") for name in self.key]
-            overridden.append(F.col("stored._version") < F.col("merged._version"))
-            rows = rows.alias("stored").join(last_merge.alias("merged"), overridden, "left_anti")
-        return rows.drop("_version")
+        merges = [layer for layer in layers if layer.kind == "merge"]
+        if not merges:
+            return _union([self._scan(layer) for layer in layers])
+
+        # A row counts unless a later merge names its key, which cannot happen from the last merge on.
+        scans = {layer.version: self._scan(layer).withColumn("_version", F.lit(layer.version)) for layer in layers}
+        earlier = _union([scan for number, scan in scans.items() if number < merges[-1].version]).alias("earlier")
+        latest = [scan for number, scan in scans.items() if number >= merges[-1].version]
+        named = _union([scans[layer.version].select(*self.key, "_version") for layer in merges])
+        last_named = named.groupBy(self.key).agg(F.max("_version").alias("_version")).alias("named")
+        overridden = [F.col(f"earlier.{name}") == F.col(f"named.{name}") for name in self.key]
+        overridden.append(F.col("earlier._version") < F.col("named._version"))
+        return _union([earlier.join(last_named, overridden, "left_anti"), *latest]).drop("_version")
 
     def replace(
         self, rows: DataFrame, properties: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from askframe.models.embedders import DEFAULT_EMBEDDER, Embedder
 from askframe.operators.changes import PREVIOUS, chunk_changes, deciding_chunk_changes, outranking
 from askframe.operators.chunking import CHUNK_KEY
-from askframe.operators.joins import broadcast_if_small, skew_join
+from askframe.operators.joins import Measured, skew_join
 from askframe.plans.index import apply_index_changes, build_index
 from askframe.plans.upkeep import TrackedCorpus, seed_chunk_table
-from askframe.runtime import materialize_with
 from askframe.sources.tables import DELETED, Table
 from askframe.streaming.runs import run_batches
 
@@ -54,15 +53,16 @@ class IndexFollower:
         The index is saved before the places. After a stop between the two, the batch's changes still count as new,
         but the index already agrees with them, so nothing is embedded twice.
         """
-        changes = outranking(deciding_chunk_changes(feed), self.places.read_with_removals(), CHUNK_KEY, ["chunk_id"])
-        changes, totals = materialize_with(changes, count=F.count("*"))
-        if not totals["count"]:
+        newer = outranking(deciding_chunk_changes(feed), self.places.read_with_removals(), CHUNK_KEY, ["chunk_id"])
+        batch = Measured(newer.withColumn(PREVIOUS, F.col(PREVIOUS)["chunk_id"]), [*CHUNK_KEY, "chunk_id", PREVIOUS])
+        if not batch.count:
             return
+        changes = batch.rows
         arrived = changes.where(~F.col(DELETED))
-        gained_or_lost = F.explode(F.array_compact(F.array("chunk_id", f"{PREVIOUS}.chunk_id")))
-        touched = broadcast_if_small(changes.select(gained_or_lost.alias("chunk_id")).distinct())
+        gained_or_lost = F.explode(F.array_compact(F.array("chunk_id", PREVIOUS)))
+        touched = batch.join_side(changes.select(gained_or_lost.alias("chunk_id")).distinct())
 
-        unchanged = self.places.read().join(changes.select(*CHUNK_KEY), list(CHUNK_KEY), "left_anti")
+        unchanged = self.places.read().join(batch.join_side(changes.select(*CHUNK_KEY)), list(CHUNK_KEY), "left_anti")
         holders = skew_join(unchanged.select("chunk_id", "path"), touched, "chunk_id", "left_semi")
         indexed = self.index.read().join(touched, "chunk_id", "left_semi")
         differences = chunk_changes(indexed, holders.unionByName(arrived.select("chunk_id", "path")))

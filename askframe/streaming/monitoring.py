@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from askframe.operators.joins import broadcast_if_small, skew_join
+from askframe.operators.joins import Measured, skew_join
 from askframe.operators.replies import HTTP_OK, HTTP_THROTTLED
 from askframe.sources.tables import DELETED, Table
 from askframe.streaming.runs import run_batches
@@ -105,6 +105,6 @@ class OverdueWatch:
     def apply(self, events: DataFrame) -> None:
         """Apply one batch of `service_events`. Repeats do not change a verdict, so a batch may come twice."""
         self.events.append(events)
-        touched = broadcast_if_small(events.select("question_id").distinct())
+        touched = Measured(events.select("question_id").distinct()).join_side()
         history = skew_join(self.events.read(), touched, "question_id", "left_semi")
         self.overdue.merge(service_verdicts(history, self.deadline).withColumnRenamed("served", DELETED))

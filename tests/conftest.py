@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from askframe.plans.workspace import Workspace
 from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
+from askframe.session import session_builder
 from tests import awkward_tables, doubles
 from tests.helpers import session_settings
 
@@ -22,7 +23,8 @@ AS_IF_LARGE = {BROADCAST_BYTES_SETTING: 0, TASK_BYTES_SETTING: 6000, "spark.sql.
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -5,17 +5,20 @@ import pyarrow as pa
 import pytest
 
 from askframe.models.embedders import HashingEmbedder
+from askframe.operators import cells as cells_module
 from askframe.operators import reranking
 from askframe.operators.embedding import Index
 from askframe.operators.projection import learn_projection
-from askframe.operators.search import search
+from askframe.operators.search import knn_join, search
 from askframe.operators.word_vectors import LearnedEmbedder, learn_word_vectors
 from askframe.plans import learned
+from askframe.plans.approximate import CellIndex, CompressedIndex
 from askframe.plans.index import EmbedderMismatchError, SyncReport, build_index, embed_missing, open_index, sync_index
 from askframe.queries.stored_vectors import chunk_vectors, question_vectors
+from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
 from askframe.sources.tables import Table
 from tests.doubles import CallLog, LoggedEmbedder
-from tests.helpers import chunk_table, final_plan, frame, rows_of, stopping_before_commit
+from tests.helpers import chunk_table, final_plan, frame, rows_of, session_settings, stopping_before_commit
 
 ENTRY = ("chunk_id", "path", "chunked_text", "embedding", "norm", "model_id")
 
@@ -74,22 +77,45 @@ def test_paid_embedding_resumes_and_retries_only_what_is_missing(spark, workspac
     assert rows_of(table.read(), *ENTRY) == rows_of(Index.over(chunks).entries, *ENTRY)
 
 
-def test_a_reopened_cell_index_searches_alike_and_reads_one_cell_alone(spark, tiny_dir, tmp_path):
+@pytest.mark.parametrize(("cells", "pruning"), [(6, "PartitionFilters: [isnotnull(cell_id"), (80, "EqualTo(cell_id,2)")])
+def test_a_reopened_cell_index_searches_alike_and_reads_one_cell_alone(spark, tiny_dir, tmp_path, cells, pruning):
     location, questions = str(tmp_path), question_vectors(spark, tiny_dir)
-    built = learned.CellIndex.build(location, chunk_vectors(spark, tiny_dir), 6)
+    built = CellIndex.build(location, chunk_vectors(spark, tiny_dir), cells)
     with stopping_before_commit(Table(spark, f"{location}/entries")):
-        learned.CellIndex.build(location, chunk_vectors(spark, tiny_dir), 3)
-    reopened = learned.CellIndex.open(spark, location)
+        CellIndex.build(location, chunk_vectors(spark, tiny_dir), 3)
+    reopened = CellIndex.open(spark, location)
     assert rows_of(reopened.search(questions, probes=2)) == rows_of(built.search(questions, probes=2))
-    assert "PartitionFilters: [isnotnull(cell_id" in final_plan(reopened.cell(2))
+    assert pruning in final_plan(reopened.cell(2))
 
 
-def test_a_reopened_compressed_index_encodes_later_vectors(spark, tiny_dir, tmp_path):
-    vectors = chunk_vectors(spark, tiny_dir)
-    codes = dict(learned.CompressedIndex.build(str(tmp_path), vectors, 64).codes.read().collect())
-    reopened = learned.CompressedIndex.open(spark, str(tmp_path))
+def share_of_exact_hits(hits, questions, chunks):
+    exact = rows_of(knn_join(questions, chunks), "question_id", "chunk_id")
+    found = rows_of(hits, "question_id", "chunk_id")
+    assert len(set(found)) == len(exact)
+    return len(set(found) & set(exact)) / len(exact)
+
+
+def test_large_cells_are_split_level_by_level_and_keep_the_recall(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells_module, "_MAX_CHILDREN", 6)
+    questions, chunks = question_vectors(spark, small_dir), chunk_vectors(spark, small_dir)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: 200_000, TASK_BYTES_SETTING: 100_000}):
+        CellIndex.build(str(tmp_path), chunks, top_cells=4, rows_per_cell=12)
+    index = CellIndex.open(spark, str(tmp_path))
+
+    sizes = [row["count"] for row in index.entries.groupBy("cell_id").count().collect()]
+    assert len(index.tree.levels) == 2 and sum(sizes) == chunks.count() and np.median(sizes) <= 12
+    assert share_of_exact_hits(index.search(questions, recall=0.9), questions, chunks) >= 0.9
+
+
+@pytest.mark.parametrize("cells_from", [100, 10**6])
+def test_a_reopened_compressed_index_searches_and_encodes_later_vectors(spark, tiny_dir, tmp_path, cells_from):
+    questions, vectors = question_vectors(spark, tiny_dir), chunk_vectors(spark, tiny_dir)
+    codes = rows_of(CompressedIndex.build(str(tmp_path), vectors, 64, cells_from=cells_from).codes.read())
+    reopened = CompressedIndex.open(spark, str(tmp_path))
+    assert (reopened.tree is not None) == (cells_from == 100)
+    assert share_of_exact_hits(reopened.search(questions, vectors), questions, vectors) >= 0.9
     reopened.add(vectors.selectExpr("concat('later ', chunk_id) AS chunk_id", "embedding"))
-    assert dict(reopened.codes.read().collect()) == codes | {f"later {chunk_id}": code for chunk_id, code in codes.items()}
+    assert rows_of(reopened.codes.read()) == codes + [(f"later {chunk_id}", *rest) for chunk_id, *rest in codes]
 
 
 def test_a_projection_survives_saving(spark, tiny_dir, tmp_path):

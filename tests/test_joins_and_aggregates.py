@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.operators.aggregates import newest, running_total, sum_arrays
-from askframe.operators.joins import broadcast_if_small, fetch, skew_join
+from askframe.operators.joins import Measured, fetch, skew_join
 from askframe.operators.profiling import frequent_wordings
 from tests.helpers import final_plan, frame, rows_of, session_settings
 
@@ -47,7 +47,7 @@ def test_skew_join_is_split_where_a_plain_join_is_not(spark, as_if_large):
 
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, either_plan):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = final_plan(skewed_rows(spark, 10).join(broadcast_if_small(aggregated_table(spark)), "key"))
+        plan = final_plan(skewed_rows(spark, 10).join(Measured(aggregated_table(spark)).join_side(), "key"))
     assert ("BroadcastHashJoin" in plan) == (either_plan == "broadcast")
 
 

@@ -33,7 +33,7 @@ def test_known_splits(text, size, overlap, chunks):
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts, sizes, st.sampled_from([len, lambda piece: len(piece.encode()), lambda piece: len(piece.split())]))
 def test_split_follows_the_rule_under_any_measure(text, size_and_overlap, length):
-    chunks = split_text(text, *size_and_overlap, lambda pieces: list(map(length, pieces)))
+    chunks = split_text(text, *size_and_overlap, length)
     assert [chunk for _, chunk in chunks] == brute_force.split(text, *size_and_overlap, length)
 
 
