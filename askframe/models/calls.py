@@ -13,6 +13,10 @@ from typing import Any, NamedTuple
 from askframe.functions.status import describe
 
 
+class ModelUnusable(Exception):
+    """No call can succeed, as with a wrong address or token. Unlike other failures, this one stops the job."""
+
+
 class CallRejected(Exception):
     """The model refused this input, so trying again would not help."""
 
@@ -26,10 +30,11 @@ class CallThrottled(Exception):
 
 
 class Outcome(NamedTuple):
-    """A call's value, or the message of its last failure."""
+    """A call's value, or the message of its last failure and whether that was the input's fault."""
 
     value: Any
-    error: str | None
+    error: str | None = None
+    rejected: bool = False
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,7 @@ class CallPolicy:
             raise ValueError("attempts and calls_per_task must be at least 1")
 
     def call_each(self, function: Callable[[Any], Any], arguments: Sequence[Any]) -> list[Outcome]:
-        """One outcome per argument, in order. No failure reaches the caller as an exception."""
+        """One outcome per argument, in order."""
         call = partial(self._call, function)
         if self.calls_per_task == 1:
             return [call(argument) for argument in arguments]
@@ -55,9 +60,13 @@ class CallPolicy:
 
     def _call(self, function: Callable[[Any], Any], argument: Any, attempt: int = 1) -> Outcome:
         try:
-            return Outcome(function(argument), None)
+            return Outcome(function(argument))
+        except ModelUnusable:
+            raise
+        except CallRejected as error:
+            return Outcome(None, describe(error), rejected=True)
         except Exception as error:
-            if isinstance(error, CallRejected) or attempt == self.attempts:
+            if attempt == self.attempts:
                 return Outcome(None, describe(error))
             asked = error.seconds if isinstance(error, CallThrottled) else 0.0
         # Pauses double and are jittered, so that tasks which failed together do not return together.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,22 +37,28 @@ def embed_text(
 
 
 def _embed_in_calls(texts: pa.Array, embed: EmbedBatch, embedder: Embedder, keep_failures: bool) -> pa.Array:
-    def call(part: slice) -> np.ndarray:
-        matrix = np.asarray(embed(texts[part]), np.float32)
-        if matrix.shape != (len(texts[part]), embedder.dimensions) or not np.isfinite(matrix).all():
+    """A rejected call is halved until the texts at fault stand alone, so that they do not take the others with them."""
+
+    def call(rows: np.ndarray) -> np.ndarray:
+        matrix = np.asarray(embed(texts.slice(rows[0], len(rows))), np.float32)
+        if matrix.shape != (len(rows), embedder.dimensions) or not np.isfinite(matrix).all():
             raise ValueError(f"{embedder.model_id} must return {embedder.dimensions} finite numbers per text")
         return matrix
 
-    parts = [slice(start, start + embedder.texts_per_call) for start in range(0, len(texts), embedder.texts_per_call)]
     vectors = np.zeros((len(texts), embedder.dimensions), np.float32)
     errors = np.full(len(texts), None)
-    for part, outcome in zip(parts, embedder.policy.call_each(call, parts)):
-        if outcome.error is None:
-            vectors[part] = outcome.value
-        elif keep_failures:
-            errors[part] = outcome.error
-        else:
-            raise RuntimeError(f"embedding with {embedder.model_id} failed: {outcome.error}")
+    pending = np.array_split(np.arange(len(texts)), math.ceil(len(texts) / embedder.texts_per_call))
+    while pending:
+        calls, pending = pending, []
+        for rows, outcome in zip(calls, embedder.policy.call_each(call, calls)):
+            if outcome.error is None:
+                vectors[rows] = outcome.value
+            elif outcome.rejected and len(rows) > 1:
+                pending += np.array_split(rows, 2)
+            elif keep_failures:
+                errors[rows] = outcome.error
+            else:
+                raise RuntimeError(f"embedding with {embedder.model_id} failed: {outcome.error}")
     columns = [from_matrix(vectors), pa.array(lengths(vectors)), pa.array(errors, pa.string())]
     return pa.StructArray.from_arrays(columns, ["embedding", "norm", "error"])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from askframe.functions.batches import batch_function
 from askframe.functions.status import status_from
 from askframe.functions.tokens import Vocabulary, token_count
+from askframe.models.calls import Outcome
 from askframe.models.chat import MAX_REPLY_TOKENS, ChatModel
 from askframe.operators.aggregates import running_total
 
@@ -38,8 +39,9 @@ def generate(
 
         def reply_to(prompts: pa.Array, wanted: pa.Array) -> pa.Array:
             outcomes = iter(model.policy.call_each(call, prompts.filter(wanted).to_pylist()))
-            results = [tuple(next(outcomes)) if is_wanted else (None, None) for is_wanted in wanted.to_pylist()]
-            return pa.array(results, pa.struct({"reply": pa.string(), "error": pa.string()}))
+            results = [next(outcomes) if is_wanted else Outcome(None) for is_wanted in wanted.to_pylist()]
+            result_type = pa.struct({"reply": pa.string(), "error": pa.string()})
+            return pa.array([(result.value, result.error) for result in results], result_type)
 
         return reply_to
 

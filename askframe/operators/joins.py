@@ -72,7 +72,8 @@ def fetch(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     key = [key] if isinstance(key, str) else list(key)
     wanted = Measured(rows, key)
     if wanted.is_small:
-        return wanted.rows.join(table.join(wanted.join_side(wanted.rows.select(key)), key, "left_semi"), key, how)
+        narrowed = table.join(wanted.join_side(wanted.rows.select(key)), key, "left_semi")
+        return skew_join(wanted.rows, narrowed, key, how)
     rows_per_task = wanted.count * task_bytes(rows.sparkSession) // wanted.size
     return _salted_join(wanted.rows, table, key, how, max(rows_per_task, wanted.count // _MAX_HOT_KEYS, 1))
 

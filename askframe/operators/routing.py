@@ -21,19 +21,17 @@ def learn_prototypes(chunk_vectors: DataFrame, labelled_questions: DataFrame, di
     """Rows of `folder, embedding`: each folder's centre, and the often asked questions with their askers' choice.
 
     Chunk vectors are labelled by their `path`, question vectors by their `folder`. A repeated question counts once
-    towards a centre, and a folder without chunks is never a destination.
+    towards a centre. Only named folders that hold chunks are destinations, unless there are none.
     """
     labelled = labelled_questions.dropna(subset=["folder"])
     votes = materialize(labelled.groupBy("folder", "embedding").agg(F.count("*").alias("votes")))
-    members = chunk_vectors.select(folder_of("path").alias("folder"), "embedding").unionByName(
-        votes, allowMissingColumns=True
-    )
-    centres = materialize(
-        members.groupBy("folder")
-        .agg(vector_sum("embedding", dimensions).alias("embedding"), F.count_if(F.col("votes").isNull()).alias("chunks"))
-        .where(F.col("chunks") > 0)
-        .drop("chunks")
-    )
+    chunks = chunk_vectors.select(folder_of("path").alias("folder"), "embedding", F.lit(True).alias("has_chunks"))
+    members = chunks.union(votes.select("folder", "embedding", F.lit(False)))
+    summed = [vector_sum("embedding", dimensions).alias("embedding"), F.bool_or("has_chunks").alias("has_chunks")]
+    labels = materialize(members.groupBy("folder").agg(*summed))
+    destinations = labels.where(F.col("has_chunks") & (F.col("folder") != ""))
+    centres = (labels if destinations.isEmpty() else destinations).drop("has_chunks")
+
     agreed = skew_join(votes.where(F.col("votes") >= _MIN_AGREEING_ASKERS), centres.select("folder"), "folder")
     favourites = newest(agreed, ["embedding"], F.struct("votes", "folder"))
     return centres.unionByName(favourites.drop("votes"))

@@ -124,10 +124,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [unquote(uri) for uri in rows.inputFiles()]
+    # The list stays in the JVM unless it is short: a large table has a million files.
+    files = rows._jdf.inputFiles()
     if not 0 < 2 * len(files) <= cores:
         return rows
-    size = sum(Storage(spark, file).size(file) for file in files)
+    size = sum(Storage(spark, file).size(file) for file in map(unquote, files))
     tasks = min(cores, size // MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks >= 2 * max(len(files), size // FILE_BYTES) else rows
 

@@ -1,4 +1,4 @@
-"""Session settings that suit these jobs. They run on any session; this only makes them faster."""
+"""Session settings that suit these jobs. They run on any session; none of these changes a result."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Gathering a few passages for each of many questions should not fall back to sorting after 128 questions.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Let Spark clear its checkpoints from the shared folder once nothing uses them, which matters to long streams.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

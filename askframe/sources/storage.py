@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Storage:
     """The Hadoop file system that holds `location`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -22,13 +24,17 @@ class Storage:
         return self._system.exists(self._path(path))
 
     def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it is absent."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        # Joined inside the JVM, since every element fetched from there is a call of its own.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        listing = self._class("org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))

@@ -11,8 +11,8 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +25,26 @@ from askframe.sources.storage import Storage, literal_path
 DELETED = "_deleted"
 SEQUENCE = "_sequence"
 
-# A table is rewritten in one piece when its state is spread over more folders than this.
+# When a state is spread over this many folders, its changes are folded into one. The whole table is rewritten only
+# once they have grown to this share of it, which keeps the cost of writing in proportion to the changes.
 MAX_LAYERS = 16
+MAX_CHANGED_SHARE = 0.25
 
 _MARKER = "_commit.json"
-_COMMIT_NAME = re.compile(r"(\d{10})-(full|append|merge)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d{10})-[0-9a-f]+")
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Layer(NamedTuple):
+    """One folder of rows. If it `merges`, it overrides the earlier layers' rows for the keys that it names."""
+
     folder: str
+    merges: bool
+    schema: dict
+
+
+class _State(NamedTuple):
     version: int
-    kind: str
-    schema: StructType
+    layers: list[_Layer]
     properties: dict[str, str]
 
 
@@ -62,121 +69,133 @@ class Table:
 
     def version(self) -> int:
         """The number of finished writes; 0 for an absent table."""
-        layers = self._layers()
-        return layers[-1].version if layers else 0
+        return self._state().version
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def properties(self) -> dict[str, str]:
         """What the last `replace` recorded about the table."""
-        layers = self._layers()
-        return layers[-1].properties if layers else {}
+        return self._state().properties
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or as of an earlier version. Later writes do not change the returned frame."""
-        rows = self.read_with_removals(version)
-        if DELETED in rows.columns:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.drop(DELETED, SEQUENCE)
+        return _live(self.read_with_removals(version))
 
     def read_with_removals(self, version: int | None = None) -> DataFrame:
         """`read`, plus the bookkeeping columns and the rows that stand for removed keys."""
-        layers = self._layers(version)
+        layers = self._state(version).layers
         if not layers:
             raise FileNotFoundError(f"no table has been saved at {self.location}")
-        merges = [layer for layer in layers if layer.kind == "merge"]
-        if not merges:
-            return _union([self._scan(layer) for layer in layers])
-
-        # A row counts unless a later merge names its key, which cannot happen from the last merge on.
-        scans = {layer.version: self._scan(layer).withColumn("_version", F.lit(layer.version)) for layer in layers}
-        earlier = _union([scan for number, scan in scans.items() if number < merges[-1].version]).alias("earlier")
-        latest = [scan for number, scan in scans.items() if number >= merges[-1].version]
-        named = _union([scans[layer.version].select(*self.key, "_version") for layer in merges])
-        last_named = named.groupBy(self.key).agg(F.max("_version").alias("_version")).alias("named")
-        overridden = [F.col(f"earlier.{name}") == F.col(f"named.{name}") for name in self.key]
-        overridden.append(F.col("earlier._version") < F.col("named._version"))
-        return _union([earlier.join(last_named, overridden, "left_anti"), *latest]).drop("_version")
+        return self._combine(layers)
 
     def replace(
         self, rows: DataFrame, properties: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create the table, or replace its rows and schema at the same location. Returns the rows read back."""
-        self._commit("full", rows, dict(properties or {}), partition_by)
-        return self.read()
+        state = self._commit(_State(self.version(), [], dict(properties or {})), rows, partition_by=partition_by)
+        return _live(self._combine(state.layers))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        self._add_layer("append", rows)
+        self._tidy(self._commit(self._state(), rows))
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """In one step, drop the stored rows of every key in `rows` or `removed` and add `rows`."""
-        key = self._required_key()
+        state = self._state()
+        if not self.key:
+            raise ValueError(f"the table at {self.location} needs a key for merges")
         if removed is not None:
-            rows = _union([rows, removed.select(*key, F.lit(True).alias(DELETED))])
-        self._add_layer("merge", rows)
+            rows = _union([rows, removed.select(*self.key, F.lit(True).alias(DELETED))])
+        self._tidy(self._commit(state, rows, merges=bool(state.layers)))
 
     def compact(self) -> None:
         """Rewrite the table in one piece. Removals with a sequence stay, since they must outrank late changes."""
         rows = self.read_with_removals()
-        self._commit("full", rows if SEQUENCE in rows.columns else self.read(), self.properties())
+        self._commit(self._state()._replace(layers=[]), rows if SEQUENCE in rows.columns else _live(rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer needs, for a retention job to clear."""
-        layers = self._layers()
-        oldest = layers[0].version if layers else 0
-        return [folder for folder, version, _ in self._folders() if version < oldest]
+        state = self._state()
+        unneeded = {name for number, name in self._folders() if number <= state.version}
+        return sorted(f"{self.location}/{name}" for name in unneeded - {layer.folder for layer in state.layers})
+
+    def _folders(self) -> list[tuple[int, str]]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._storage.names(self.location)))
+        return [(int(match[1]), match[0]) for match in matches]
+
+    def _state(self, version: int | None = None) -> _State:
+        for number, folder in reversed(self._folders()):
+            marker = f"{self.location}/{folder}/{_MARKER}"
+            if (version is None or number <= version) and self._storage.exists(marker):
+                saved = json.loads(self._storage.read(marker))
+                self.key = self.key or saved["key"]
+                return _State(number, [_Layer(**layer) for layer in saved["layers"]], saved["properties"])
+        return _State(0, [], {})
+
+    def _combine(self, layers: list[_Layer]) -> DataFrame:
+        scans = [self._scan(layer) for layer in layers]
+        merging = [place for place, layer in enumerate(layers) if layer.merges and place > 0]
+        if not merging:
+            return _union(scans)
 
-    def _required_key(self) -> list[str]:
-        if not self.key:
-            raise ValueError(f"the table at {self.location} needs a key for merges")
-        return self.key
-
-    def _folders(self) -> list[tuple[str, int, str]]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._storage.names(self.location)))
-        return [(f"{self.location}/{match[0]}", int(match[1]), match[2]) for match in matches]
-
-    def _layers(self, up_to: int | None = None) -> list[_Commit]:
-        """The finished writes that make up a state, oldest first: the last full one and all after it."""
-        layers = []
-        for folder, version, kind in reversed(self._folders()):
-            if (up_to is None or version <= up_to) and self._storage.exists(f"{folder}/{_MARKER}"):
-                marker = json.loads(self._storage.read(f"{folder}/{_MARKER}"))
-                schema = StructType.fromJson(marker["schema"])
-                layers.append(_Commit(folder, version, kind, schema, marker["properties"]))
-                self.key = self.key or marker["key"]
-                if kind == "full":
-                    break
-        return layers[::-1]
-
-    def _scan(self, commit: _Commit) -> DataFrame:
-        return self.spark.read.schema(commit.schema).parquet(literal_path(commit.folder))
-
-    def _add_layer(self, kind: str, rows: DataFrame) -> None:
-        layers = self._layers()
-        if not layers:
-            self._commit("full", rows, {})
+        # A row counts unless a later merge names its key, which cannot happen from the last merge on.
+        scans = [scan.withColumn("_layer", F.lit(place)) for place, scan in enumerate(scans)]
+        earlier, latest = _union(scans[: merging[-1]]).alias("earlier"), scans[merging[-1] :]
+        named = _union([scans[place].select(*self.key, "_layer") for place in merging])
+        last_named = named.groupBy(self.key).agg(F.max("_layer").alias("_layer")).alias("named")
+        overridden = [F.col(f"earlier.{name}") == F.col(f"named.{name}") for name in self.key]
+        overridden.append(F.col("earlier._layer") < F.col("named._layer"))
+        return _union([earlier.join(last_named, overridden, "left_anti"), *latest]).drop("_layer")
+
+    def _scan(self, layer: _Layer) -> DataFrame:
+        path = literal_path(f"{self.location}/{layer.folder}")
+        return self.spark.read.schema(StructType.fromJson(layer.schema)).parquet(path)
+
+    def _commit(self, onto: _State, rows: DataFrame, merges: bool = False, partition_by: Sequence[str] = ()) -> _State:
+        folder = f"{onto.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.location}/{folder}", mode="errorifexists", partitionBy=list(partition_by))
+        layers = [*onto.layers, _Layer(folder, merges, rows.schema.jsonValue())]
+        saved = {"key": self.key, "properties": onto.properties, "layers": [layer._asdict() for layer in layers]}
+        self._storage.create(f"{self.location}/{folder}/{_MARKER}", json.dumps(saved).encode())
+        if self.name:
+            self._publish(layers)
+        return _State(onto.version + 1, layers, onto.properties)
+
+    def _tidy(self, state: _State) -> None:
+        if len(state.layers) < MAX_LAYERS:
             return
-        self._commit(kind, rows, layers[-1].properties)
-        # The catalog can only point at one folder, so a named table is kept in one piece.
-        if self.name or len(layers) >= MAX_LAYERS:
+        base, *changes = state.layers
+        base_size, *change_sizes = (self._storage.size(f"{self.location}/{layer.folder}") for layer in state.layers)
+        if sum(change_sizes) > MAX_CHANGED_SHARE * base_size or len({layer.merges for layer in changes}) > 1:
             self.compact()
-
-    def _commit(self, kind: str, rows: DataFrame, properties: dict[str, str], partition_by: Sequence[str] = ()) -> None:
-        folder = f"{self.location}/{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
-        marker = {"schema": rows.schema.jsonValue(), "key": self.key, "properties": properties}
-        self._storage.create(f"{folder}/{_MARKER}", json.dumps(marker).encode())
-        if self.name and kind == "full":
-            self._publish(folder, rows.columns)
-
-    def _publish(self, folder: str, columns: list[str]) -> None:
-        name = ".".join(map(_quoted, self.name.split(".")))
-        shown = ", ".join(_quoted(column) for column in columns if column not in (DELETED, SEQUENCE))
-        source = _quoted(literal_path(self._storage.qualified(folder)))
-        live = f" WHERE {DELETED} IS NOT TRUE" if DELETED in columns else ""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM parquet.{source}{live}")
+        else:
+            self._commit(state._replace(layers=[base]), self._combine(changes), changes[0].merges)
+
+    def _publish(self, layers: list[_Layer]) -> None:
+        """Point the catalog name at this state, as a view, so that no catalog command can delete the files."""
+        columns = [StructType.fromJson(layer.schema).names for layer in layers]
+        every = list(dict.fromkeys([name for names in columns for name in names] + [DELETED]))
+        scans = []
+        for place, (layer, own) in enumerate(zip(layers, columns)):
+            values = ", ".join(f"{_quoted(name) if name in own else 'NULL'} AS {_quoted(name)}" for name in every)
+            source = _quoted(literal_path(self._storage.qualified(f"{self.location}/{layer.folder}")))
+            scans.append(f"SELECT {values}, {place} AS _layer, {layer.merges} AS _merges FROM parquet.{source}")
+        shown = ", ".join(_quoted(name) for name in every if name not in (DELETED, SEQUENCE))
+        same_key = "".join(f" AND later.{name} = stored.{name}" for name in map(_quoted, self.key))
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {".".join(map(_quoted, self.name.split(".")))} AS
+            WITH layers AS ({" UNION ALL ".join(scans)})
+            SELECT {shown} FROM layers stored
+            ANTI JOIN layers later ON later._merges AND later._layer > stored._layer{same_key}
+            WHERE {DELETED} IS NOT TRUE"""
+        )
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    if DELETED in rows.columns:
+        rows = rows.where(~F.col(DELETED).eqNullSafe(True))
+    return rows.drop(DELETED, SEQUENCE)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

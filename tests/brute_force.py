@@ -21,6 +21,16 @@ def words(text: str | None) -> list[str]:
     return regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
 
 
+def stripped(text: str) -> str:
+    return regex.sub(r"\A\p{White_Space}+|\p{White_Space}+\Z", "", text)
+
+
+def quoted_answer(question: str | None, passages: Sequence[tuple[str, str]]) -> str | None:
+    sentences = [(stripped(part), chunk_id) for chunk_id, text in passages for part in re.split(r"[.!?\n]", text)]
+    answers = [(len(set(words(text)) & set(words(question))), f"{text} [{name}]") for text, name in sentences if text]
+    return max(answers, key=lambda answer: answer[0], default=(0, None))[1]
+
+
 @cache
 def token_counter(vocabulary: str) -> Callable[[str], int]:
     lines = Path(os.environ["TOKENIZER_DIR"], f"{vocabulary}.tiktoken").read_text().splitlines()
@@ -48,8 +58,7 @@ def split(text: str, size: int = 1024, overlap: int = 256, length: Callable[[str
             window.append(piece)
         return [*emitted, "".join(window)]
 
-    edges = regex.compile(r"\A\p{White_Space}+|\p{White_Space}+\Z")
-    return list(filter(None, (edges.sub("", window) for window in windows(text, ["\n\n", "\n", " ", ""]))))
+    return list(filter(None, map(stripped, windows(text, ["\n\n", "\n", " ", ""]))))
 
 
 def pdf_pages(content: bytes | None) -> list[str] | None:

@@ -13,8 +13,9 @@ from askframe.functions.batches import from_matrix
 from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import scorer_for
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
+from askframe.runtime import BROADCAST_BYTES_SETTING
 from tests.comparison import assert_same_table, connect
-from tests.helpers import final_plan
+from tests.helpers import final_plan, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
@@ -109,6 +110,12 @@ def test_tiles_and_batch_borders_change_no_result(spark, either_plan, awkward_di
         assert_same_table(job(spark, awkward_dir).toArrow(), duck.sql(statement).to_arrow_table())
 
 
+def test_searching_only_essential_words_changes_no_result(spark, small_dir):
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: 0}), connect(small_dir) as duck:
+        expected = duck.sql(retrieval_sql.KEYWORD_SEARCH_SQL).to_arrow_table()
+        assert_same_table(retrieval.keyword_search(spark, small_dir).toArrow(), expected)
+
+
 def test_the_plan_has_no_product_and_reads_only_what_it_needs(spark, either_plan, tiny_dir):
     plan = final_plan(retrieval.knn_join(spark, tiny_dir))
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from askframe.functions.batches import word_occurrences
 from askframe.functions.text import words
-from askframe.models.calls import CallPolicy
+from askframe.models.calls import CallPolicy, CallRejected, ModelUnusable
 from askframe.models.embedders import HashingEmbedder
 from askframe.models.hosted import HostedChatModel, HostedEmbedder, HttpEndpoint
 from askframe.operators.embedding import embed_text
@@ -54,6 +54,23 @@ def test_a_failing_embedder_fails_the_job_unless_failures_are_kept(spark, tmp_pa
         embed_text(texts, "text", embedder).collect()
 
 
+def test_a_rejected_text_does_not_take_the_rest_of_its_call_with_it(spark):
+    class Picky(HashingEmbedder):
+        def open(self):
+            embed = super().open()
+
+            def picky(texts):
+                if "13" in texts.to_pylist():
+                    raise CallRejected("too unlucky")
+                return embed(texts)
+
+            return picky
+
+    texts = spark.range(0, 50, 1, 1).selectExpr("CAST(id AS string) AS text")
+    failed = embed_text(texts, "text", Picky(), keep_failures=True).where("norm = 0 OR error IS NOT NULL")
+    assert rows_of(failed, "text", "error") == [("13", "too unlucky")]
+
+
 def test_a_failed_call_is_retried_and_costs_one_row(spark, tmp_path):
     log = CallLog(tmp_path)
     prompts = frame(spark, [("a",), ("bad",), ("c",)], "prompt string")
@@ -120,9 +137,12 @@ def test_hosted_chat_gives_up(service, responses, message):
     assert chat_outcome() == (None, message) and not service.responses
 
 
-def test_a_missing_token_fails_the_task_rather_than_every_row():
-    with pytest.raises(KeyError, match="UNSET_BY_TEST"):
-        HostedChatModel(HttpEndpoint(ENDPOINT.url, "UNSET_BY_TEST"), "chat-1").open()
+def test_a_missing_or_wrong_token_fails_the_job_rather_than_every_row(service):
+    with pytest.raises(ModelUnusable, match="UNSET_BY_TEST"):
+        chat_outcome(HttpEndpoint(ENDPOINT.url, "UNSET_BY_TEST"))
+    service.responses.append(401)
+    with pytest.raises(ModelUnusable, match="HTTP 401"):
+        chat_outcome()
 
 
 def test_hosted_embedder_keeps_the_order_and_skips_blanks(service):

@@ -47,8 +47,8 @@ def test_a_stopped_write_leaves_the_old_state(spark, table):
     assert rows_of(table.read()) == [(1, "old"), (2, "new")] and table.version() == 2
 
 
-def test_many_merges_are_compacted_without_deleting_anything(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+def test_many_large_merges_rewrite_the_table_without_deleting_anything(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
     table.replace(frame(spark, [(1, "a"), (2, "b")], PAIR), {"maker": "test"})
     table.merge(frame(spark, [], PAIR), removed=frame(spark, [(1,)], "id int"))
     table.merge(frame(spark, [(3, "c")], PAIR))
@@ -57,12 +57,22 @@ def test_many_merges_are_compacted_without_deleting_anything(spark, table, monke
     assert rows_of(table.read(version=1)) == [(1, "a"), (2, "b")]
 
 
+def test_many_small_merges_are_folded_without_rewriting_the_rest(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
+    base = table.replace(spark.range(5000).selectExpr("CAST(id AS int)", "md5(CAST(id AS string)) AS value"))
+    table.merge(frame(spark, [(1, "a"), (2, "b")], PAIR), removed=frame(spark, [(0,)], "id int"))
+    table.merge(frame(spark, [(2, "c")], PAIR))
+    assert rows_of(table.read().where("id < 3")) == [(1, "a"), (2, "c")] and table.read().count() == 4999
+    assert len(table.superseded_folders()) == 2 and set(base.inputFiles()) < set(table.read().inputFiles())
+
+
 def test_a_named_table_follows_its_writes_in_the_catalog(spark, tmp_path):
     table = Table(spark, str(tmp_path / "named table"), ["id"], "default.named_by_test")
     table.replace(frame(spark, [(1,)], "id int"))
     table.replace(frame(spark, [(1, "a"), (2, "b")], PAIR))
     table.merge(frame(spark, [(3, "c")], PAIR), removed=frame(spark, [(1,)], "id int"))
-    assert rows_of(spark.table("named_by_test")) == [(2, "b"), (3, "c")]
+    table.append(frame(spark, [(3, "d", 0.5)], f"{PAIR}, extra double"))
+    assert rows_of(spark.table("named_by_test")) == [(2, "b", None), (3, "c", None), (3, "d", 0.5)]
 
 
 def test_merging_needs_a_key(spark, tmp_path):
