@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from askframe.operators.answering import answer_question
 from askframe.operators.search import search
 from askframe.plans.library import Library
-from askframe.session import session_builder
+from askframe.session import command_session
 from askframe.settings import Settings
 from askframe.sources.inputs import read_rows
 
@@ -20,6 +19,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("ingest", help="load, parse and chunk the source folder")
     commands.add_parser("index", help="build the index, or sync it with the chunk table")
+    commands.add_parser("refresh", help="answer again the saved questions whose hits changed with the index")
     commands.add_parser("extract", help="ask the configured fields of every new or changed document")
     commands.add_parser("search", help="show the best chunks for one question").add_argument("question")
     commands.add_parser("ask", help="answer one question").add_argument("question")
@@ -38,9 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = Settings.from_yaml(options.config)
     except (OSError, ValueError, ImportError) as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("askframe").setLevel(logging.INFO)
-    _run(Library(session_builder().getOrCreate(), settings), options)
+    _run(Library(command_session(), settings), options)
 
 
 def _run(library: Library, options: argparse.Namespace) -> None:
@@ -50,6 +48,8 @@ def _run(library: Library, options: argparse.Namespace) -> None:
             print(library.ingest())
         case "index":
             library.update_index()
+        case "refresh":
+            print(f"answered {library.refresh_answers()} questions again")
         case "extract":
             library.extract().show(truncate=60)
         case "search":

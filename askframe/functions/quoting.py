@@ -23,7 +23,8 @@ def quoted_answer(question: str, passages: str) -> Column:
 
     def quote(*columns: pa.Array) -> pa.Array:
         starts = range(0, len(columns[0]), _ROWS_AT_ONCE)
-        return pa.concat_arrays([_quote(*(column.slice(start, _ROWS_AT_ONCE) for column in columns)) for start in starts])
+        parts = ([column.slice(start, _ROWS_AT_ONCE) for column in columns] for start in starts)
+        return pa.concat_arrays([_quote(*part) for part in parts])
 
     return batch_function(lambda: quote, "string")(question, f"{passages}.chunk_id", f"{passages}.chunked_text")
 

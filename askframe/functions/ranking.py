@@ -77,36 +77,39 @@ class _Leaderboard:
     def __init__(self, queries: pa.Table, ranking: Ranking):
         self.queries = queries
         self.ranking = ranking
+        self.tie_order = [(name, "ascending") for name in ranking.order]
         self.scorer = ranking.scorer(queries)
         self.least = -np.inf if ranking.min_score is None else self.scorer.sign * ranking.min_score
+        # The closeness below which an item can no longer be among a query's best.
         self.floors = np.full(len(queries), self.least)
         self.entries: list[pa.Table] = []
         self.entry_count = 0
         self.kinds = self._kinds()
         self.copies = _positions_by_code(self.kinds)
-        self.scored = self.scorer.arrange(np.unique(self.kinds, return_index=True)[1])
-        self.scored_by_group = self._scored_by_group() if GROUPS in queries.column_names else None
+        self.originals = self.scorer.arrange(np.unique(self.kinds, return_index=True)[1])
+        self.originals_by_group = self._originals_by_group() if GROUPS in queries.column_names else None
 
     def candidates(self, items: pa.Table) -> Iterator[pa.Table]:
         """The pairs with these items that can still be among their query's best."""
         for queries, block in self._meetings(items):
-            block = self._without_spare_copies(block.sort_by([(name, "ascending") for name in self.ranking.order]))
+            block = self._without_spare_copies(block.sort_by(self.tie_order))
             self.scorer.offer(block)
             segments = self._segments(block)
             step = max(1, _PAIRS_PER_PRODUCT // len(block))
             for start in range(0, len(queries), step):
-                yield from self._contenders(queries[start : start + step], block, segments)
+                yield from self._scored(*self._screened(queries[start : start + step], block, segments), block)
 
     def enter(self, found: pa.Table) -> None:
+        """Remember candidates, and cut them down to the leaders whenever they have piled up."""
         self.entries.append(found)
         self.entry_count += len(found)
-        if self.entry_count > 3 * self.ranking.k * len(self.scored) + _PAIRS_PER_RESCORING:
+        if self.entry_count > 3 * self.ranking.k * len(self.originals) + _PAIRS_PER_RESCORING:
             self.entries = [self.leaders()]
             self.entry_count = len(self.entries[0])
 
     def leaders(self) -> pa.Table:
         """The k best entries per query. Raises each query's floor to its k-th."""
-        order = [(_QUERY, "ascending"), (CLOSENESS, "descending"), *((name, "ascending") for name in self.ranking.order)]
+        order = [(_QUERY, "ascending"), (CLOSENESS, "descending"), *self.tie_order]
         entries = pa.concat_tables(self.entries).combine_chunks().sort_by(order)
         if self.ranking.distinct:
             pairs = entries[_QUERY].to_numpy() * len(entries) + value_codes(entries[self.ranking.order[0]])
@@ -129,6 +132,7 @@ class _Leaderboard:
             yield from pa.table(asked.columns + hits.columns, asked.column_names + hits.column_names).to_batches()
 
     def _kinds(self) -> np.ndarray:
+        """A number per query that is equal for queries that must get the same hits."""
         if self.ranking.allowed:
             return np.arange(len(self.queries))
         kinds = value_codes(self.scorer.query_prints())
@@ -138,19 +142,19 @@ class _Leaderboard:
             kinds = value_codes(pa.array(kinds * len(kinds) + value_codes(pc.binary_join(numbered, " "))))
         return kinds
 
-    def _scored_by_group(self) -> dict[object, np.ndarray]:
-        groups = contiguous(self.queries[GROUPS]).take(self.scored)
-        askers = self.scored[groups.value_parent_indices().to_numpy()]
+    def _originals_by_group(self) -> dict[object, np.ndarray]:
+        groups = contiguous(self.queries[GROUPS]).take(self.originals)
+        askers = self.originals[groups.value_parent_indices().to_numpy()]
         return {group: askers[positions] for group, positions in _positions_by_value(groups.flatten())}
 
     def _meetings(self, items: pa.Table) -> Iterator[tuple[np.ndarray, pa.Table]]:
         """Pair the items of each group with the queries that search it."""
-        if self.scored_by_group is not None:
+        if self.originals_by_group is not None:
             for group, positions in _positions_by_value(contiguous(items[GROUP])):
-                if group in self.scored_by_group:
-                    yield self.scored_by_group[group], items.take(positions)
+                if group in self.originals_by_group:
+                    yield self.originals_by_group[group], items.take(positions)
         elif len(items):
-            yield self.scored, items
+            yield self.originals, items
 
     def _without_spare_copies(self, block: pa.Table) -> pa.Table:
         """Equal items always tie, so only the first k of them can win."""
@@ -169,29 +173,47 @@ class _Leaderboard:
             starts = np.flatnonzero(np.diff(value_codes(block[self.ranking.order[0]]), prepend=-1))
         return starts[:: max(1, len(starts) // (6 * (self.ranking.k or 1)))]
 
-    def _contenders(self, queries: np.ndarray, block: pa.Table, segments: np.ndarray) -> Iterator[pa.Table]:
-        ratings, error = self.scorer.screen(queries)
+    def _screened(self, queries: np.ndarray, block: pa.Table, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The query and item positions of the pairs whose rating does not rule them out. Raises the queries' floors."""
+        scorer, k = self.scorer, self.ranking.k
+        ratings, error = scorer.screen(queries)
         if self.ranking.allowed:
-            np.putmask(ratings, ~self.ranking.allowed(self.queries.take(queries), block), self.scorer.no_match)
-        k = self.ranking.k
+            np.putmask(ratings, ~self.ranking.allowed(self.queries.take(queries), block), scorer.no_match)
+        maxima = np.maximum.reduceat(ratings, segments, axis=1)
         if k is not None and len(segments) >= k:
             # The k-th greatest of the stretches' maxima is reached by k items, so nothing below it can win.
-            maxima = np.maximum.reduceat(ratings, segments, axis=1)
             reached = np.partition(maxima, -k, axis=1)[:, -k].astype(np.float64) - error
-            self.floors[queries] = np.maximum(self.floors[queries], reached)
-        cuts = np.maximum(self.floors[queries] - error - 2 * SCORE_STEP, self.scorer.no_match)
-        passed = np.flatnonzero(ratings > cuts.astype(ratings.dtype)[:, None])
-
-        for start in range(0, len(passed), _PAIRS_PER_RESCORING):
-            rows, items = np.divmod(passed[start : start + _PAIRS_PER_RESCORING], len(block))
-            scores = self.scorer.exact(queries[rows], items)
+            self.floors[queries] = np.maximum(self.floors[queries], scorer.closeness_of(reached))
+        lowest = scorer.rating_of(self.floors[queries] - 2 * SCORE_STEP) - error
+        cuts = np.maximum(lowest, scorer.no_match).astype(ratings.dtype)[:, None]
+
+        # The more items a task has seen, the fewer queries find anything in the next block.
+        hopeful = (maxima > cuts).any(axis=1)
+        if 2 * hopeful.sum() < len(queries):
+            queries, ratings, cuts = queries[hopeful], ratings[hopeful], cuts[hopeful]
+        rows, items = np.divmod(_true_places(ratings > cuts), len(block))
+        return queries[rows], items
+
+    def _scored(self, queries: np.ndarray, items: np.ndarray, block: pa.Table) -> Iterator[pa.Table]:
+        """These pairs with their item columns and exact scores, without those below the ranking's minimum."""
+        for start in range(0, len(queries), _PAIRS_PER_RESCORING):
+            pairs = slice(start, start + _PAIRS_PER_RESCORING)
+            scores = self.scorer.exact(queries[pairs], items[pairs])
             closeness = rounded(self.scorer.sign * scores)
-            found = block.select(self.ranking.item_columns).take(items)
-            for name, values in (("score", scores), (CLOSENESS, closeness), (_QUERY, queries[rows])):
+            found = block.select(self.ranking.item_columns).take(items[pairs])
+            for name, values in (("score", scores), (CLOSENESS, closeness), (_QUERY, queries[pairs])):
                 found = found.append_column(name, pa.array(values))
             yield found if self.ranking.min_score is None else found.filter(closeness >= self.least)
 
 
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """`np.flatnonzero` for a mask that is almost all false. It is faster for looking at eight values at a time."""
+    packed = np.packbits(mask)
+    filled = np.flatnonzero(packed != 0)
+    byte, bit = np.nonzero(np.unpackbits(packed[filled, None], axis=1))
+    return 8 * filled[byte] + bit
+
+
 def _positions_by_code(codes: np.ndarray) -> pa.ListArray:
     return to_lists(np.argsort(codes, kind="stable"), np.bincount(codes))
 

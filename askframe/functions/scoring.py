@@ -16,27 +16,45 @@ from askframe.functions.vectors import lengths, row_products, unit_rows
 
 # Vectors count as sparse if fewer than this share of their elements are not zero, as with hashed questions.
 _SPARSE_SHARE = 0.1
+# A sparse product works on this many rows and columns at a time, which stay in the processor's cache.
 _SPARSE_ROWS_AT_ONCE = 8
+_SPARSE_COLUMNS_AT_ONCE = 2048
 
 
 def sparse_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """`left @ right` for a mostly zero `left`: a few rows at a time, over only the columns that they use."""
-    product = np.empty((len(left), right.shape[1]), right.dtype)
+    """`left @ right` for a mostly zero `left`: a few rows at a time, over only the elements that they use."""
+    row_groups = []
     for start in range(0, len(left), _SPARSE_ROWS_AT_ONCE):
         rows = slice(start, start + _SPARSE_ROWS_AT_ONCE)
         used = np.flatnonzero(left[rows].any(axis=0))
-        np.matmul(left[rows, used], right[used], out=product[rows])
+        row_groups.append((rows, used, left[rows, used]))
+
+    product = np.empty((len(left), right.shape[1]), right.dtype)
+    for start in range(0, right.shape[1], _SPARSE_COLUMNS_AT_ONCE):
+        columns = slice(start, start + _SPARSE_COLUMNS_AT_ONCE)
+        for rows, used, values in row_groups:
+            np.matmul(values, right[used, columns], out=product[rows, columns])
     return product
 
 
 class Scorer(ABC):
-    """Made once per task from the queries; `offer` then gives it one block of items after the other."""
+    """Made once per task from the queries; `offer` then gives it one block of items after the other.
 
-    # 1 if a greater score is better, -1 if a smaller one is. `screen` always returns sign * score.
+    A pair's *closeness* is its score, signed so that greater is better. Its *rating* is what `screen` estimates:
+    the closeness itself, or a cheaper value that rises with it.
+    """
+
+    # 1 if a greater score is better, -1 if a smaller one is.
     sign = 1
-    # Pairs that screen at or below this value do not match at all.
+    # Pairs rated at or below this value do not match at all.
     no_match = -np.inf
 
+    def rating_of(self, closeness: np.ndarray) -> np.ndarray:
+        return closeness
+
+    def closeness_of(self, ratings: np.ndarray) -> np.ndarray:
+        return ratings
+
     def arrange(self, queries: np.ndarray) -> np.ndarray:
         """These query positions in the order that is cheapest to screen."""
         return queries
@@ -131,19 +149,28 @@ class DotProduct(VectorScorer):
 
 
 class EuclideanDistance(DotProduct):
-    """The distance, screened through dot products and then taken from the differences, which cancel no digits."""
+    """The distance, taken from the differences, which cancel no digits.
+
+    Its negated square, `2 q.x - q.q - x.x`, serves as the rating, because one matrix product yields that.
+    """
 
     sign = -1
 
+    def rating_of(self, closeness: np.ndarray) -> np.ndarray:
+        return -np.square(closeness)
+
+    def closeness_of(self, ratings: np.ndarray) -> np.ndarray:
+        return -np.sqrt(np.maximum(-ratings, 0))
+
+    def offer(self, items: pa.Table) -> None:
+        super().offer(items)
+        self.extended_items = np.column_stack([2 * self.items, -np.ones(len(items)), -(self.item_norms**2)]).T
+
     def screen(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        squares, _ = super().screen(queries)
-        squares *= -2
-        squares += self.item_norms**2
-        squares += self.query_norms[queries, None] ** 2
-        distances = np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
-        relative_error = np.sqrt((self.items.shape[1] + 2) * np.finfo(np.float64).eps)
-        error = relative_error * (self.query_norms[queries] + self.item_norms.max())
-        return np.negative(distances, out=distances), error
+        norms = self.query_norms[queries]
+        extended = np.column_stack([self.queries[queries], norms**2, np.ones(len(queries))])
+        relative_error = 2 * (extended.shape[1] + 2) * np.finfo(np.float64).eps
+        return extended @ self.extended_items, relative_error * (norms + self.item_norms.max()) ** 2
 
     def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         return lengths(self.queries[queries] - self.items[items])

@@ -5,9 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +22,38 @@ MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How both vocabularies above cut text before they merge bytes.
 BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Under that pattern no token reaches across the start of a space that precedes a word.
+_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+
+# The same words and short lines are counted over and over, so their counts are remembered, up to these bounds.
+_SHORT_TEXT = 64
+_REMEMBERED_TEXTS = 2**19
+
+
+class _Remembered(dict[str, int]):
+    """Token counts that are computed on first use."""
+
+    def __init__(self, count: Measure):
+        self._count = count
+
+    def __missing__(self, text: str) -> int:
+        tokens = self._count(text)
+        if len(text) <= _SHORT_TEXT:
+            if len(self) >= _REMEMBERED_TEXTS:
+                self.clear()
+            self[text] = tokens
+        return tokens
+
+
+def _word_by_word(count: Measure) -> Measure:
+    """Count a text as the sum of its words' remembered counts, which is exact under `BYTE_PAIR_PATTERN`."""
+    first_words, later_words = _Remembered(count), _Remembered(lambda word: count(" " + word))
+
+    def measure(text: str) -> int:
+        first, *later = _SPACE_BEFORE_WORD.split(text)
+        return first_words[first] + sum(map(later_words.__getitem__, later))
+
+    return measure
 
 
 def _ranked_byte_pairs(content: bytes, pattern: str) -> Measure:
@@ -29,32 +61,44 @@ def _ranked_byte_pairs(content: bytes, pattern: str) -> Measure:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: len(encoding.encode(text, disallowed_special=()))
+
+    def count(text: str) -> int:
+        return len(encoding.encode(text, disallowed_special=()))
+
+    return _word_by_word(count) if pattern == BYTE_PAIR_PATTERN else _Remembered(count).__getitem__
 
 
 def _hugging_face(content: bytes, _pattern: str) -> Measure:
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+    def count(text: str) -> int:
+        return len(tokenizer.encode(text, add_special_tokens=False))
+
+    cutter = tokenizer.pre_tokenizer
+    cuts_by_pattern_alone = (
+        isinstance(cutter, pre_tokenizers.ByteLevel)
+        and cutter.use_regex
+        and not cutter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+    return _word_by_word(count) if cuts_by_pattern_alone else _Remembered(count).__getitem__
 
 
 def _sentence_pieces(content: bytes, _pattern: str) -> Measure:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda text: len(processor.encode(text))
+    return _Remembered(lambda text: len(processor.encode(text))).__getitem__
 
 
 _LOADERS = {".tiktoken": _ranked_byte_pairs, ".json": _hugging_face, ".model": _sentence_pieces}
 
-# Splitting counts the same words and short lines over and over, so their counts are remembered.
-_SHORT_TEXT = 64
-_REMEMBERED_TEXTS = 2**16
-
 # The tokenizers that this Python worker has loaded, kept from one task to the next.
 _loaded: dict[tuple[str, str], Measure] = {}
 
@@ -92,9 +136,7 @@ class Vocabulary:
 
 def _load_once(identity: tuple[str, str], suffix: str, content: Callable[[], bytes]) -> Measure:
     if identity not in _loaded:
-        count = _LOADERS[suffix](content(), identity[1])
-        remembered = lru_cache(_REMEMBERED_TEXTS)(count)
-        _loaded[identity] = lambda text: remembered(text) if len(text) <= _SHORT_TEXT else count(text)
+        _loaded[identity] = _LOADERS[suffix](content(), identity[1])
     return _loaded[identity]
 
 

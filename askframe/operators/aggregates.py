@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import from_matrix, map_batches, map_groups, to_matrix
-from askframe.runtime import materialize
+from askframe.runtime import in_long_tasks, materialize
 
 _VALUES_PER_SLAB = 4096
 
@@ -64,7 +64,8 @@ def sum_arrays(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray
             total += to_matrix(batch["sums"]).sum(axis=0)
         yield pa.record_batch({"slab": batch["slab"][:1], "sums": from_matrix(total)})
 
-    summed = map_groups(map_batches(rows, sum_in_task, schema), ["slab"], sum_of_tasks, schema).toArrow()
+    task_sums = map_batches(in_long_tasks(rows), sum_in_task, schema)
+    summed = map_groups(task_sums, ["slab"], sum_of_tasks, schema).toArrow()
     result = np.zeros((slabs, width))
     if len(summed):
         result[summed["slab"].to_numpy()] = to_matrix(summed["sums"])

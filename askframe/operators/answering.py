@@ -66,8 +66,14 @@ def answer_questions(
 
     Each question is answered from its k best chunks. `prompting` takes the options of `answer_from_passages`.
     """
-    hits = fetch(retrieve(questions, index, k), index.entries.select("chunk_id", "path", "chunked_text"), "chunk_id")
-    return answer_from_passages(with_passages(questions, hits), model, parallelism, **prompting)
+    hits = retrieve(questions, index, k)
+    return answer_from_hits(questions, hits, index, model=model, parallelism=parallelism, **prompting)
+
+
+def answer_from_hits(questions: DataFrame, hits: DataFrame, index: Index, **options: Any) -> DataFrame:
+    """`answer_from_passages` for hits that any search found. Only the texts of those chunks are fetched."""
+    texts = fetch(hits, index.entries.select("chunk_id", "path", "chunked_text"), "chunk_id")
+    return answer_from_passages(with_passages(questions, texts), **options)
 
 
 def answer_list(questions: Sequence[str], index: Index, model: ChatModel | None = None, **options: Any) -> DataFrame:

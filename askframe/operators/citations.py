@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions.text import citations, distinct_words, without_citations, words
 from askframe.operators.chunking import unique_chunks
+from askframe.operators.contexts import first_places
 from askframe.operators.joins import fetch, skew_join
 
+_PAGES = ("first_page", "last_page")
+
 
 def extract_citations(answers: DataFrame) -> DataFrame:
     """One row per answer and distinct `citation`, which is `supported` if it is among the sources.
@@ -54,6 +57,26 @@ def cited_documents(answers: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
+def cite_pages(answers: DataFrame, paged_chunks: DataFrame) -> DataFrame:
+    """Rewrite each supported citation as one that a reader can look up, such as `[people/leave.pdf, pp. 3-4]`.
+
+    `paged_chunks` comes from `chunk_pages`. A chunk that occurs in several places is cited by its first.
+    """
+    cited = answers.select("question_id", F.explode(F.array_intersect(citations("answer"), "sources")))
+    places = fetch(cited.toDF("question_id", "chunk_id"), first_places(paged_chunks, *_PAGES), "chunk_id")
+    on_one_page = F.format_string("[%s, p. %d]", "path", "first_page")
+    on_several = F.format_string("[%s, pp. %d-%d]", "path", *_PAGES)
+    label = F.when(F.col("first_page") == F.col("last_page"), on_one_page).otherwise(on_several)
+    rewrite = F.struct(F.format_string("[%s]", "chunk_id").alias("old"), label.alias("new"))
+    rewrites = places.groupBy("question_id").agg(F.collect_list(rewrite).alias("_rewrites"))
+
+    def rewritten(answer: Column, rewrite: Column) -> Column:
+        return F.replace(answer, rewrite["old"], rewrite["new"])
+
+    answer = F.coalesce(F.aggregate("_rewrites", "answer", rewritten), "answer")
+    return answers.join(rewrites, "question_id", "left").withColumn("answer", answer).drop("_rewrites")
+
+
 def stale_answers(answers: DataFrame, lost_ids: DataFrame) -> DataFrame:
     """The answers with a source among `lost_ids`: how many `lost_chunks`, and whether the answer `cites_lost`."""
     key = answers.drop("answer", "sources").columns

@@ -29,7 +29,15 @@ def logged_hits(replies: DataFrame, entries: DataFrame) -> DataFrame:
 def ranked_passages(only_where: Column | None = None) -> Column:
     """The aggregate that gathers a short list of hits into `passages`, best first."""
     passage = F.struct("rank", "chunk_id", "path", "chunked_text")
-    return F.sort_array(F.collect_list(passage if only_where is None else F.when(only_where, passage))).alias("passages")
+    if only_where is not None:
+        passage = F.when(only_where, passage)
+    return F.sort_array(F.collect_list(passage)).alias("passages")
+
+
+def ranked_sources(hits: DataFrame) -> DataFrame:
+    """One row per `question_id` with hits: its `sources`, the chunk ids by rank."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "chunk_id")))
+    return hits.groupBy("question_id").agg(in_order["chunk_id"].alias("sources"))
 
 
 def with_passages(questions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -70,9 +78,9 @@ def within_budget(questions: DataFrame, hits: DataFrame, vocabulary: Vocabulary,
     return joined.withColumn("sources", F.coalesce("sources", F.array())).fillna(0, ["tokens", "dropped"])
 
 
-def first_places(chunks: DataFrame) -> DataFrame:
-    """Where each `chunk_id` first occurs: its smallest `path` and there its smallest `chunk_pos`."""
-    first = F.min(F.struct("path", "chunk_pos")).alias("first")
+def first_places(chunks: DataFrame, *others: str) -> DataFrame:
+    """Where each `chunk_id` first occurs: its smallest `path` and `chunk_pos`, with that row's `others` columns."""
+    first = F.min(F.struct("path", "chunk_pos", *others)).alias("first")
     return chunks.groupBy("chunk_id").agg(first).select("chunk_id", "first.*")
 
 

@@ -72,11 +72,13 @@ def index_entries(chunks: DataFrame, embedder: Embedder, keep_failures: bool = F
 class Index:
     """Entries of `chunk_id, path, chunked_text, embedding`, and the embedder that questions must go through.
 
-    `shortcut`, if given, replaces the exact search: it maps question vectors and k to ranked hits.
+    `version` is that of the saved table, and 0 for an unsaved index. `shortcut`, if given, replaces the exact search:
+    it maps question vectors and k to ranked hits.
     """
 
     entries: DataFrame
     embedder: Embedder
+    version: int = 0
     shortcut: Callable[[DataFrame, int], DataFrame] | None = None
 
     @classmethod

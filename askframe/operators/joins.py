@@ -34,7 +34,7 @@ def _value_size(field: StructField) -> Column | int:
 
 
 class Measured:
-    """Rows computed once into the shared folder, with their `count` and the size of the given `columns` taken on the way.
+    """Rows computed once into the shared folder, with their `count` and the `size` of `columns` taken on the way.
 
     Further named counts and sums are found in `totals`.
     """

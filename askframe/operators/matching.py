@@ -4,16 +4,19 @@ Pairs are scored inside tasks, block by block, and never become rows: a task emi
 window merges the tasks' winners. The queries are measured first.
 
 - If they are small enough they are broadcast, and the items are scanned where they lie, without a shuffle.
-- Otherwise both sides are cut into tiles of a bounded size. A hot group simply gets more tiles.
+- Otherwise both sides are cut into tiles of a bounded size. A hot group gets more tiles, and a heap of equal items is
+  cut to the k that can win before anything is repeated.
 
 Both ways are exact and give the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -21,9 +24,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from askframe.functions.batches import map_batches, map_groups
 from askframe.functions.ranking import CLOSENESS, GROUP, GROUPS, Ranking, best_in_task
 from askframe.operators.joins import Measured, row_size, skew_join
-from askframe.runtime import broadcast_bytes, task_bytes
+from askframe.runtime import broadcast_bytes, in_long_tasks, materialize, task_bytes
 
 _TILE = [GROUP, "query_part", "item_part"]
+# If the queries search no more groups than this, the groups are named in a filter that reaches the items' scan.
+_MAX_NAMED_GROUPS = 48
 
 
 def best_matches(
@@ -42,10 +47,10 @@ def best_matches(
 
     if asked.count == 0:
         found = spark.createDataFrame([], schema).limit(0)
-    elif asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark):
+    elif _size_with_winners(asked, ranking) <= broadcast_bytes(spark):
         found = _scan_past_broadcast_queries(asked.rows, items, key, ranking, schema)
     else:
-        found = _score_tiles(asked.rows, items, key, ranking, schema)
+        found = _score_tiles(asked, items, key, ranking, schema)
 
     if ranking.k is None:
         return found.drop(CLOSENESS)
@@ -55,7 +60,7 @@ def best_matches(
     return top_rows(found, key, order, ranking.k).select(*key, "rank", *ranking.item_columns, "score")
 
 
-def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first k rows per key, with their `rank` from 1. Spark cuts each group to k before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -64,24 +69,27 @@ def top_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str],
 def _scan_past_broadcast_queries(
     queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
 ) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
+    asked = queries.toArrow().combine_chunks()
+    shared = queries.sparkSession.sparkContext.broadcast(asked)
     if GROUP in items.columns:
+        groups = pc.unique(pc.list_flatten(asked[GROUPS]))
+        if len(groups) <= _MAX_NAMED_GROUPS:
+            items = items.where(F.col(GROUP).isin(groups.to_pylist()))
         items = items.sortWithinPartitions(GROUP)
-    return map_batches(items, lambda batches: best_in_task(shared.value, batches, key, ranking), schema)
+    return map_batches(in_long_tasks(items), lambda batches: best_in_task(shared.value, batches, key, ranking), schema)
 
 
 def _score_tiles(
-    queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
+    queries: Measured, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
 ) -> DataFrame:
     """Cut each group's queries and items into parts that fit a task, and let every two parts meet in one tile."""
-    with_layout = _layout(queries, items, ranking)
 
     def to_tiles(side: DataFrame, identity: Sequence[str], name: str, other: str) -> DataFrame:
-        return with_layout(side).select(
+        return side.select(
             GROUP,
             F.pmod(F.xxhash64(*identity), f"{name}_parts").alias(f"{name}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
-            F.struct(*side.drop(GROUP, GROUPS).columns).alias(name),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts").cast("bigint") - 1)).alias(f"{other}_part"),
+            F.struct(*side.drop(GROUP, "query_parts", "item_parts").columns).alias(name),
         )
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,28 +100,47 @@ def _score_tiles(
         if any(map(len, asked)):
             yield from best_in_task(pa.Table.from_batches(asked).combine_chunks(), offered, key, ranking)
 
-    tiles = to_tiles(queries, key, "query", "item").unionByName(
-        to_tiles(items, ranking.order, "item", "query"), allowMissingColumns=True
+    count_parts = _parts_per_group if GROUP in items.columns else _parts_in_all
+    query_side, item_side = count_parts(queries, items, ranking)
+    tiles = to_tiles(query_side, key, "query", "item").unionByName(
+        to_tiles(item_side, ranking.order, "item", "query"), allowMissingColumns=True
     )
     return map_groups(tiles, _TILE, score_tile, schema)
 
 
-def _layout(queries: DataFrame, items: DataFrame, ranking: Ranking) -> Callable[[DataFrame], DataFrame]:
-    """Measure both sides. Returns what gives either side's rows their `GROUP`, `query_parts` and `item_parts`."""
-    limit = task_bytes(queries.sparkSession)
-    query_parts = F.ceil(F.sum(row_size(queries.drop(GROUPS)) + _winner_bytes(ranking)) / limit).alias("query_parts")
-    item_parts = F.ceil(F.sum(row_size(items)) / limit).alias("item_parts")
-    if GROUP not in items.columns:
-        parts = queries.agg(query_parts).first().asDict() | items.agg(item_parts).first().asDict()
-        constants = {GROUP: F.lit(0)} | {name: F.lit(count or 1).cast("bigint") for name, count in parts.items()}
-        return lambda side: side.withColumns(constants)
+def _parts_in_all(queries: Measured, items: DataFrame, ranking: Ranking) -> tuple[DataFrame, DataFrame]:
+    """Both sides as one `GROUP`, with the `query_parts` and `item_parts` that their sizes call for."""
+    limit, offered = task_bytes(items.sparkSession), Measured(items)
+    layout = {
+        GROUP: F.lit(0),
+        "query_parts": F.lit(math.ceil(_size_with_winners(queries, ranking) / limit)),
+        "item_parts": F.lit(math.ceil(offered.size / limit) or 1),
+    }
+    return queries.rows.withColumns(layout), offered.rows.withColumns(layout)
+
+
+def _parts_per_group(queries: Measured, items: DataFrame, ranking: Ranking) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a row per `GROUP` that they have in common, and that group's `query_parts` and `item_parts`."""
+    limit = task_bytes(items.sparkSession)
+    asked = queries.rows.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS)
+    offered = materialize(_without_spare_copies(items, ranking))
+    query_parts = F.ceil(F.sum(row_size(asked) + _winner_bytes(ranking)) / limit).alias("query_parts")
+    item_parts = F.ceil(F.sum(row_size(offered)) / limit).alias("item_parts")
+    layout = Measured(asked.groupBy(GROUP).agg(query_parts).join(offered.groupBy(GROUP).agg(item_parts), GROUP))
+    return skew_join(asked, layout.join_side(), GROUP), skew_join(offered, layout.join_side(), GROUP)
+
+
+def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
+    """Items of one group that are scored on equal values always tie, so only the first k of them can win."""
+    if ranking.k is None or ranking.allowed or (ranking.distinct and len(ranking.order) > 1):
+        return items
+    scored_on = items.drop(*ranking.item_columns).columns
+    # The hash comes first only to spare the sort most comparisons of whole vectors.
+    return top_rows(items, [F.xxhash64(*scored_on), *scored_on], ranking.order, ranking.k).drop("rank")
 
-    def by_group(side: DataFrame) -> DataFrame:
-        return side.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS) if GROUPS in side.columns else side
 
-    parts = by_group(queries).groupBy(GROUP).agg(query_parts).join(items.groupBy(GROUP).agg(item_parts), GROUP)
-    parts = Measured(parts).join_side()
-    return lambda side: skew_join(by_group(side), parts, GROUP)
+def _size_with_winners(queries: Measured, ranking: Ranking) -> int:
+    return queries.size + queries.count * _winner_bytes(ranking)
 
 
 def _winner_bytes(ranking: Ranking) -> int:

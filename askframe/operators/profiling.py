@@ -33,7 +33,7 @@ def _per_folder_and_total(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def ingestion_report(staged: DataFrame, splitter: Splitter) -> DataFrame:
-    """Per `folder`, and for the whole run as `/`: the `files`, `parse_errors`, `parsed`, `split_errors` and `chunks`."""
+    """Per `folder`, and for the whole run as `/`: `files`, `parse_errors`, `parsed`, `split_errors` and `chunks`."""
     parsed = succeeded(PARSER_STATUS)
     documents = with_typed_contents(staged, "parsing.doc_parsed_contents").select(
         "path", parsed.alias("parsed"), F.when(parsed, F.col("parsed_content")).alias("parsed_content")

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from askframe.functions.batches import (
     batch_function,
@@ -22,11 +21,10 @@ from askframe.functions.batches import (
 from askframe.functions.clustering import member_sums, moved_centres, nearest_by_distance
 from askframe.functions.ranking import Ranking
 from askframe.functions.scoring import Cosine
-from askframe.functions.vectors import cosine, unit_rows
+from askframe.functions.vectors import unit_rows
 from askframe.operators.aggregates import sum_arrays
 from askframe.operators.cells import seed_sample
-from askframe.operators.joins import Measured, fetch
-from askframe.operators.search import DEFAULT_HITS, rank_by_score
+from askframe.operators.joins import Measured
 
 _CODEWORDS = 256
 _SEED_ROWS = 4096
@@ -100,7 +98,11 @@ def learn_quantizer(vectors: Measured, dimensions: int, code_bytes: int = 16) ->
 def _improved(quantizer: Quantizer, vectors: DataFrame) -> Quantizer:
     shared = quantizer.shared()
     shape = (*quantizer.codebooks.shape[:2], quantizer.codebooks.shape[2] + 1)
-    sums = sum_arrays(vectors.select("embedding"), lambda batch: _codeword_sums(to_matrix(batch[0]), shared.value), shape)
+
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
+        return _codeword_sums(to_matrix(batch["embedding"]), shared.value)
+
+    sums = sum_arrays(vectors.select("embedding"), sums_of, shape)
     return Quantizer(moved_centres(quantizer.codebooks, sums).astype(np.float32))
 
 
@@ -116,13 +118,3 @@ class _RestoredCosine(Cosine):
 
     def item_prints(self, items: pa.Table) -> pa.Array:
         return items["code"]
-
-
-def rescore(
-    candidates: DataFrame, question_vectors: DataFrame, chunk_vectors: DataFrame, k: int = DEFAULT_HITS
-) -> DataFrame:
-    """Rank each question's short list of candidates by the true cosine of the full vectors."""
-    full = chunk_vectors.select("chunk_id", F.col("embedding").alias("offered"))
-    pairs = fetch(candidates.select("question_id", "chunk_id"), full, "chunk_id")
-    pairs = pairs.join(question_vectors.select("question_id", "embedding"), "question_id")
-    return rank_by_score(pairs.withColumn("score", cosine("embedding", "offered")), k)

@@ -43,7 +43,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """
     content = _member("choices[0].message.content", "STRING")
     delivered = F.col("http_status").eqNullSafe(HTTP_OK)
-    read = spread(replies).withColumn("_body", _strict_json("response")).withColumn("answer", F.when(delivered, content))
+    bodies = spread(replies).withColumn("_body", _strict_json("response"))
+    read = bodies.withColumn("answer", F.when(delivered, content))
     answered = F.col("answer").isNotNull()
     columns = {
         "status": F.when(answered, SUCCESS).when(delivered, BAD_REPLY).otherwise(HTTP_ERROR),
@@ -67,7 +68,8 @@ def answer_sequence(requested_at: Column, reply_id: Column) -> Column:
 
 def deciding_calls(calls: DataFrame) -> DataFrame:
     """Each question's latest successful parsed call or, if it has none, its latest call, with its `SEQUENCE`."""
-    kept = calls.select("question_id", "reply_id", "requested_at", "status", "answer", F.col("context_ids").alias("sources"))
+    sources = F.col("context_ids").alias("sources")
+    kept = calls.select("question_id", "reply_id", "requested_at", "status", "answer", sources)
     sequence = answer_sequence(F.col("requested_at"), F.col("reply_id"))
     return newest(kept.withColumn(SEQUENCE, sequence), ["question_id"], SEQUENCE)
 

@@ -1,4 +1,4 @@
-"""Telling which folder a question belongs to, by the nearest of a few learned prototypes."""
+"""Telling which folder a question belongs to: where its earlier askers searched, or else the nearest folder centre."""
 
 from __future__ import annotations
 
@@ -13,12 +13,9 @@ from askframe.operators.joins import skew_join
 from askframe.operators.matching import best_matches
 from askframe.runtime import materialize
 
-# A question becomes a prototype of its own once this many askers have chosen the same folder for it.
-_MIN_AGREEING_ASKERS = 3
 
-
-def learn_prototypes(chunk_vectors: DataFrame, labelled_questions: DataFrame, dimensions: int) -> DataFrame:
-    """Rows of `folder, embedding`: each folder's centre, and the often asked questions with their askers' choice.
+def learn_routes(chunk_vectors: DataFrame, labelled_questions: DataFrame, dimensions: int) -> DataFrame:
+    """Rows of `folder, embedding, is_centre`: each folder's centre, and each known question with its askers' choice.
 
     Chunk vectors are labelled by their `path`, question vectors by their `folder`. A repeated question counts once
     towards a centre. Only named folders that hold chunks are destinations, unless there are none.
@@ -32,13 +29,16 @@ def learn_prototypes(chunk_vectors: DataFrame, labelled_questions: DataFrame, di
     destinations = labels.where(F.col("has_chunks") & (F.col("folder") != ""))
     centres = (labels if destinations.isEmpty() else destinations).drop("has_chunks")
 
-    agreed = skew_join(votes.where(F.col("votes") >= _MIN_AGREEING_ASKERS), centres.select("folder"), "folder")
-    favourites = newest(agreed, ["embedding"], F.struct("votes", "folder"))
-    return centres.unionByName(favourites.drop("votes"))
+    valid_votes = skew_join(votes, centres.select("folder"), "folder")
+    choices = newest(valid_votes, ["embedding"], F.struct("votes", "folder")).drop("votes")
+    return centres.withColumn("is_centre", F.lit(True)).unionByName(choices.withColumn("is_centre", F.lit(False)))
 
 
-def route(question_vectors: DataFrame, prototypes: DataFrame) -> DataFrame:
-    """Replace each question's `embedding` by the `predicted_folder`, that of the prototype with the greatest cosine."""
-    key = question_vectors.drop("embedding").columns
-    labelled = prototypes.select(F.col("folder").alias("predicted_folder"), "embedding")
-    return best_matches(question_vectors, labelled, Ranking(1, order=("predicted_folder",)), key).drop("rank", "score")
+def route(question_vectors: DataFrame, routes: DataFrame) -> DataFrame:
+    """Replace each question's `embedding` by the `predicted_folder`."""
+    centres = routes.where("is_centre").select(F.col("folder").alias("_nearest"), "embedding")
+    choices = routes.where(~F.col("is_centre")).select(F.col("folder").alias("_chosen"), "embedding")
+    asked = skew_join(question_vectors, choices, "embedding", "left")
+    routed = best_matches(asked, centres, Ranking(1, order=("_nearest",)), asked.drop("embedding").columns)
+    predicted = F.coalesce("_chosen", "_nearest").alias("predicted_folder")
+    return routed.select(*question_vectors.drop("embedding").columns, predicted)

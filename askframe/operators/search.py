@@ -17,12 +17,12 @@ from askframe.functions.batches import batch_function, places_in_runs, to_lists,
 from askframe.functions.paths import ALL_FOLDERS, folder_of
 from askframe.functions.ranking import GROUP, GROUPS, Ranking
 from askframe.functions.scoring import scorer_for
-from askframe.functions.vectors import SCORE_DECIMALS, rounded, unit_rows
+from askframe.functions.vectors import SCORE_DECIMALS, cosine, rounded, unit_rows
 from askframe.operators.chunking import document_chunk_ids
 from askframe.operators.embedding import Index, embed_text
 from askframe.operators.joins import fetch, skew_join
 from askframe.operators.matching import best_matches, top_rows
-from askframe.runtime import spread
+from askframe.runtime import materialize, spread
 from askframe.sources.inputs import questions_frame
 
 DEFAULT_HITS = 4
@@ -43,7 +43,10 @@ def knn_join(
 
 def retrieve(questions: DataFrame, index: Index, k: int = DEFAULT_HITS, metric: str = "cosine") -> DataFrame:
     """Embed each `question` and find its k best entries of the index: `question_id, rank, chunk_id, score`."""
-    vectors = embed_questions(questions, index)
+    return _search_index(embed_questions(questions, index), index, k, metric)
+
+
+def _search_index(vectors: DataFrame, index: Index, k: int, metric: str = "cosine") -> DataFrame:
     if index.shortcut and metric == "cosine":
         return index.shortcut(vectors, k)
     return best_matches(vectors, index.entries.select("chunk_id", "embedding"), Ranking(k, scorer_for(metric)))
@@ -115,6 +118,32 @@ def rank_by_score(pairs: DataFrame, k: int) -> DataFrame:
     return top_rows(pairs, ["question_id"], order, k).select("question_id", "rank", "chunk_id", "score")
 
 
+def rescore(
+    candidates: DataFrame, question_vectors: DataFrame, chunk_vectors: DataFrame, k: int = DEFAULT_HITS
+) -> DataFrame:
+    """Rank each question's short list of candidates by the true cosine of the full vectors."""
+    offered = spread(chunk_vectors.select("chunk_id", F.col("embedding").alias("offered")))
+    pairs = fetch(candidates.select("question_id", "chunk_id"), offered, "chunk_id")
+    pairs = pairs.join(question_vectors.select("question_id", "embedding"), "question_id")
+    return rank_by_score(pairs.withColumn("score", cosine("embedding", "offered")), k)
+
+
+def update_hits(answered: DataFrame, index: Index, new_entries: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
+    """`retrieve` for questions whose `sources` were their k hits before the index gained `new_entries` and lost others.
+
+    While all of a question's sources remain, only a new entry can displace one. So just the questions that lost a
+    source search the whole index again.
+    """
+    vectors = materialize(embed_questions(answered, index))
+    former = answered.select("question_id", F.explode("sources").alias("chunk_id"))
+    lost = materialize(skew_join(former, index.entries.select("chunk_id"), "chunk_id", "left_anti"))
+    affected, intact = (vectors.join(lost, "question_id", how) for how in ("left_semi", "left_anti"))
+
+    rivals = rescore(former, intact, index.entries, k).unionByName(knn_join(intact, new_entries, k))
+    defended = rank_by_score(rivals.repartition("question_id").dropDuplicates(["question_id", "chunk_id"]), k)
+    return defended.unionByName(_search_index(affected, index, k))
+
+
 def fuse_rankings(first: DataFrame, *others: DataFrame, k: int = DEFAULT_HITS, damping: int = 60) -> DataFrame:
     """Reciprocal rank fusion (Cormack et al., 2009): a chunk earns `1 / (damping + rank)` in each list of hits."""
     hits = first.select("question_id", "chunk_id", "rank")

@@ -44,11 +44,12 @@ def build_index(table: Table, chunks: DataFrame, embedder: Embedder = DEFAULT_EM
 
 def open_index(table: Table, embedder: Embedder = DEFAULT_EMBEDDER) -> Index:
     """The saved index, ready to search, provided that this embedder made it."""
-    entries = table.read()
+    version = table.version()
+    entries = table.read(version)
     maker = table.properties().get("model_id")
     if maker != embedder.model_id:
         raise EmbedderMismatchError(f"the index at {table.location} was made by {maker}, not by {embedder.model_id}")
-    return Index(entries, embedder)
+    return Index(entries, embedder, version)
 
 
 def sync_index(table: Table, chunks: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> SyncReport:
@@ -67,8 +68,10 @@ def apply_index_changes(table: Table, changes: DataFrame, chunks: DataFrame, emb
             found.rows.where(test).select("chunk_id", F.col("new_path").alias("path")) for test in is_type.values()
         )
         texts = skew_join(chunks.select("chunk_id", "chunked_text"), found.join_side(inserted), "chunk_id")
-        moved = entries.drop("path").join(found.join_side(updated), "chunk_id")
-        table.merge(_new_entries(table, unique_chunks(texts), embedder).unionByName(moved), removed=deleted)
+        upserted = _new_entries(table, unique_chunks(texts), embedder)
+        if found.totals["updated"]:
+            upserted = upserted.unionByName(entries.drop("path").join(found.join_side(updated), "chunk_id"))
+        table.merge(upserted, removed=deleted)
     report = SyncReport(**found.totals)
     log.info("synced the index at %s: %s", table.location, report)
     return report

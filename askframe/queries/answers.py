@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from askframe.functions.status import outcome_of
 from askframe.models.chat import ChatModel, EchoModel
-from askframe.operators import answering, extraction
+from askframe.operators import answering, extraction, parsing
 from askframe.operators.changes import apply_feed
+from askframe.operators.chunking import Splitter, chunk_pages
+from askframe.operators.citations import cite_pages
 from askframe.operators.embedding import Index
 from askframe.operators.generation import generate
 from askframe.operators.profiling import frequent_wordings
 from askframe.operators.replies import successful_calls
 from askframe.plans import answers
+from askframe.plans.approximate import searched_by_cells
 from askframe.plans.findings import refresh_findings
+from askframe.plans.index import build_index, open_index, sync_index
 from askframe.plans.workspace import Workspace
 from askframe.queries.stored_vectors import questions_with_vectors
+from askframe.runtime import materialize
 from askframe.sources.inputs import read_input
 
 SINGLE_QUESTION = "Which budget does the Head of Treasury review?"
@@ -28,6 +33,7 @@ QUESTION_LIST = (
     "How many hours of training do new hires complete?",
 )
 NEARLY_IDENTICAL = 0.95
+ANSWERING_RECALL = 0.9
 RECORD_COLUMNS = {
     "effective_date": "date",
     "accountable_owner": "text",
@@ -52,8 +58,24 @@ def _fields(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def answer_questions(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
     """Answer every question from its four best chunks, with sources, and save the answers."""
-    answered = answering.answer_questions(_questions(spark, data_dir), _index(spark, data_dir), model)
-    return Workspace.scratch(spark).table("answers").replace(answered)
+    table = Workspace.scratch(spark).table("answers")
+    return answers.save_answers(table, _questions(spark, data_dir), _index(spark, data_dir), model=model)
+
+
+def answer_questions_by_cells(spark: SparkSession, data_dir: str, recall: float = ANSWERING_RECALL) -> DataFrame:
+    """Answer every question from the nearby cells of a saved index, for libraries too large to score in full."""
+    workspace = Workspace.scratch(spark)
+    table = workspace.table("index")
+    build_index(table, read_input(spark, data_dir, "doc_chunks"))
+    index = searched_by_cells(open_index(table), f"{table.location}_cells", recall)
+    return answers.save_answers(workspace.table("answers"), _questions(spark, data_dir), index)
+
+
+def answer_with_page_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question from the stored PDF and text files, citing file and page so that a reader can check."""
+    files = parsing.source_files(read_input(spark, data_dir, "raw_files"), parsing.ALL_FILES).select("path", "content")
+    chunks = materialize(chunk_pages(parsing.extract_pages(files).drop("parser_status"), Splitter()))
+    return cite_pages(materialize(answering.answer_questions(_questions(spark, data_dir), Index.over(chunks))), chunks)
 
 
 def answer_one_question(spark: SparkSession, data_dir: str, question: str = SINGLE_QUESTION) -> DataFrame:
@@ -69,7 +91,8 @@ def answer_question_list(spark: SparkSession, data_dir: str, questions: Sequence
 def answer_from_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a question table straight from a table of document texts, with no files or tokenizer."""
     documents = read_input(spark, data_dir, "documents").select(F.col("doc_id").cast("string").alias("path"), "text")
-    return answering.answer_from_texts(read_input(spark, data_dir, "benchmark").toDF("question_id", "question"), documents)
+    questions = read_input(spark, data_dir, "benchmark").toDF("question_id", "question")
+    return answering.answer_from_texts(questions, documents)
 
 
 def answer_repeated_questions_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +124,17 @@ def resume_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("question_id", "answer", "status", origin.alias("origin"))
 
 
+def refresh_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all answers, sync the index with the change feed, and answer again only where the hits changed."""
+    chunks, workspace = read_input(spark, data_dir, "doc_chunks"), Workspace.scratch(spark)
+    index, table = workspace.table("index"), workspace.table("answers")
+    build_index(index, chunks)
+    answers.save_answers(table, _questions(spark, data_dir), open_index(index))
+    sync_index(index, apply_feed(chunks, read_input(spark, data_dir, "chunk_feed")))
+    reworked = answers.refresh_answers(table, open_index(index)).withColumn("reworked", F.lit(True))
+    return table.read().join(reworked, "question_id", "left").fillna(False, ["reworked"])
+
+
 def generate_replies(spark: SparkSession, data_dir: str, model: ChatModel = EchoModel()) -> DataFrame:
     """Send every question to a chat model as it is, without retrieval, and save the replies and failures."""
     replies = generate(_questions(spark, data_dir), model, prompt="question")

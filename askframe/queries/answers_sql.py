@@ -88,10 +88,19 @@ SELECT question_id, coalesce(kept.answer, fresh.answer) AS answer, coalesce(kept
 FROM ({ANSWER_QUESTIONS_SQL}) fresh LEFT JOIN (FROM deciding_calls WHERE status = 'SUCCESS') kept USING (question_id)
 """
 
+REFRESH_ANSWERS_SQL = f"""
+WITH {AFTER_FEED}
+SELECT later.*, later.sources <> earlier.sources AS reworked
+FROM (WITH {_answered("SELECT question_id, question FROM questions", "after_feed")} FROM answered) later
+JOIN ({ANSWER_QUESTIONS_SQL}) earlier USING (question_id)
+"""
+
 GENERATE_REPLIES_SQL = f"""
 SELECT question_id, if(len(pieces) > 0, array_to_string(pieces[1:200], ' '), NULL) AS reply,
        if(len(pieces) > 0, 'SUCCESS', 'ERROR') AS status
-FROM (SELECT *, list_filter(regexp_split_to_array(question, '{WHITE_SPACE}+'), lambda p: p <> '') AS pieces FROM questions)
+FROM (
+    SELECT *, list_filter(regexp_split_to_array(question, '{WHITE_SPACE}+'), lambda p: p <> '') AS pieces FROM questions
+)
 """
 
 EXTRACT_PER_DOCUMENT_SQL = _findings("doc_chunks")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askframe.operators import probing
 from askframe.operators.cells import Cells, CellTree
+from askframe.operators.changes import apply_feed
 from askframe.plans.approximate import CellIndex, CompressedIndex
+from askframe.plans.index import build_index, open_index, sync_index
+from askframe.plans.workspace import Workspace
 from askframe.queries.stored_vectors import CURRENT_SPACE, chunk_vectors, question_vectors
 from askframe.runtime import scratch_path, spread
 from askframe.sources.inputs import read_input
@@ -46,6 +49,16 @@ def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.tree.top.with_cohesion(index.entries).select("chunk_id", "cell_id", "score")
 
 
+def sync_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the text index out by cell, apply the change feed, and sync the cells without learning them again."""
+    chunks = read_input(spark, data_dir, "doc_chunks")
+    index, location = Workspace.scratch(spark).table("index"), scratch_path(spark, "cell_index")
+    build_index(index, chunks)
+    CellIndex.following(location, open_index(index))
+    sync_index(index, apply_feed(chunks, read_input(spark, data_dir, "chunk_feed")))
+    return CellIndex.following(location, open_index(index)).entries.select("chunk_id", "cell_id")
+
+
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every document about the four others closest in meaning, to offer as further sources."""
     chunks = read_input(spark, data_dir, "doc_chunks")

@@ -28,7 +28,8 @@ searched AS (FROM pairs JOIN settings ON probe <= probes),
 exact AS ({top("FROM pairs", 4)}),
 matched AS (
     SELECT probes, count(*) AS hits
-    FROM ({top("FROM searched", 4, "probes, question_id")}) SEMI JOIN exact USING (question_id, chunk_id) GROUP BY probes
+    FROM ({top("FROM searched", 4, "probes, question_id")}) SEMI JOIN exact USING (question_id, chunk_id)
+    GROUP BY probes
 )
 SELECT probes, coalesce(scored, 0) AS candidate_pairs, coalesce(hits, 0) AS found,
        coalesce(hits, 0) / (SELECT nullif(count(*), 0) FROM exact) AS recall

@@ -19,7 +19,8 @@ FROM ({character_chunks(text_files("raw_files"))}) JOIN ({text_files("raw_files"
 CHUNK_SIZE_SWEEP_SQL = " UNION ALL ".join(
     f"""
     SELECT {size} AS chunk_size, {overlap} AS chunk_overlap, count(*) AS chunks,
-           count(DISTINCT chunked_text) AS distinct_chunks, coalesce(sum(length(chunked_text)), 0)::BIGINT AS total_chars,
+           count(DISTINCT chunked_text) AS distinct_chunks,
+           coalesce(sum(length(chunked_text)), 0)::BIGINT AS total_chars,
            coalesce(length(string_agg(DISTINCT chunked_text, '')), 0) AS distinct_chars,
            coalesce(max(chunk_pos) + 1, 0)::BIGINT AS max_chunks
     FROM ({character_chunks(PARSED_TEXTS, size, overlap)})"""

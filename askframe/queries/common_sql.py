@@ -24,7 +24,8 @@ offered AS (
     SELECT chunk_id, embedding::DOUBLE[] AS vector FROM chunk_vectors WHERE model_id = 'enc-2' AND {SOUND_VECTOR}
 )"""
 
-STORED_COSINES = "SELECT question_id, chunk_id, list_cosine_similarity(a.vector, o.vector) AS score FROM asked a, offered o"
+STORED_COSINES = """
+SELECT question_id, chunk_id, list_cosine_similarity(a.vector, o.vector) AS score FROM asked a, offered o"""
 
 CHANGE_STRENGTH = "list_position(['delete', 'insert', 'update_postimage'], change_type)"
 
@@ -96,7 +97,9 @@ def unique_chunks(chunks: str) -> str:
 
 def top(scored: str, k: int, key: str = "question_id", order: str = "round(score, 6) DESC, chunk_id") -> str:
     """The first k rows per key of a query with a `score`, with their `rank`."""
-    return f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order})::INT AS rank FROM ({scored}) QUALIFY rank <= {k}"
+    return f"""
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order})::INT AS rank
+    FROM ({scored}) QUALIFY rank <= {k}"""
 
 
 def hashed_vectors(table: str, key: str, text: str) -> str:
@@ -132,7 +135,8 @@ def hashed_hits(questions: str, entries: str) -> str:
 def quoted_answers(questions: str, hits: str, key: str = "question_id") -> str:
     """The questions' columns plus `answer, sources, status`, quoting from hits that have `chunked_text`."""
     return rf"""
-    SELECT {questions}.*, answer, coalesce(sources, []) AS sources, if(sources IS NULL, 'NO_CONTEXT', 'SUCCESS') AS status
+    SELECT {questions}.*, answer, coalesce(sources, []) AS sources,
+           if(sources IS NULL, 'NO_CONTEXT', 'SUCCESS') AS status
     FROM {questions}
     LEFT JOIN (SELECT {key}, list(chunk_id ORDER BY rank) AS sources FROM {hits} GROUP BY {key}) USING ({key})
     LEFT JOIN (

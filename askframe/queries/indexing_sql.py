@@ -44,7 +44,8 @@ APPLY_CHUNK_FEED_SQL = f"WITH {AFTER_FEED} SELECT * FROM after_feed"
 CHUNK_CHANGES_SQL = f"""
 WITH {_SNAPSHOTS}
 SELECT chunk_id,
-       CASE WHEN earlier.path IS NULL THEN 'insert' WHEN later.path IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN earlier.path IS NULL THEN 'insert' WHEN later.path IS NULL THEN 'delete' ELSE 'update' END
+           AS change_type,
        earlier.path AS old_path, later.path AS new_path
 FROM earlier FULL JOIN later USING (chunk_id) WHERE earlier.path IS DISTINCT FROM later.path
 """
@@ -56,7 +57,8 @@ turns AS (
     QUALIFY chunk_id IS DISTINCT FROM lag(chunk_id) OVER (PARTITION BY path, chunk_pos ORDER BY version)
 )
 SELECT path, chunk_pos, version AS from_version,
-       (SELECT min(b.version) FROM turns b WHERE b.path = a.path AND b.chunk_pos = a.chunk_pos AND b.version > a.version)
+       (SELECT min(b.version) FROM turns b
+        WHERE b.path = a.path AND b.chunk_pos = a.chunk_pos AND b.version > a.version)
            AS to_version,
        chunk_id
 FROM turns a WHERE chunk_id IS NOT NULL
@@ -68,7 +70,9 @@ held AS (
     SELECT version, coalesce(list_distinct(list(chunk_id)), []) AS ids
     FROM versions LEFT JOIN states USING (version) GROUP BY version
 ),
-paired AS (SELECT version AS commit_version, ids, coalesce(lag(ids) OVER (ORDER BY version), []) AS ids_before FROM held)
+paired AS (
+    SELECT version AS commit_version, ids, coalesce(lag(ids) OVER (ORDER BY version), []) AS ids_before FROM held
+)
 SELECT commit_version, feed_rows, len(ids) - len(list_intersect(ids, ids_before)) AS ids_added,
        len(ids_before) - len(list_intersect(ids, ids_before)) AS ids_removed, len(ids) AS index_size
 FROM paired
@@ -84,6 +88,7 @@ SELECT chunk_id,
             WHEN NOT {SOUND_VECTOR} THEN 'broken_vector'
             WHEN NOT list_contains(c.paths, v.path) THEN 'wrong_path' END AS problem,
        v.path AS indexed_path, list_min(c.paths) AS table_path
-FROM (SELECT chunk_id, list(path) AS paths FROM doc_chunks GROUP BY chunk_id) c FULL JOIN chunk_vectors v USING (chunk_id)
+FROM (SELECT chunk_id, list(path) AS paths FROM doc_chunks GROUP BY chunk_id) c
+FULL JOIN chunk_vectors v USING (chunk_id)
 WHERE problem IS NOT NULL
 """

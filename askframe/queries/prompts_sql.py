@@ -12,7 +12,8 @@ listed AS (
     FROM (SELECT question_id, unnest(context_ids) AS chunk_id, generate_subscripts(context_ids, 1) AS place FROM latest)
     GROUP BY ALL
 )
-SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY place)::INT AS rank, chunk_id, path, chunked_text
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY place)::INT AS rank,
+       chunk_id, path, chunked_text
 FROM listed JOIN ({unique_chunks("doc_chunks")}) USING (chunk_id)
 """
 

@@ -22,7 +22,8 @@ def _logged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw responses into answers with a status and token usage, and set the unreadable ones aside."""
     calls = triage_replies(Table.scratch(spark, "unreadable_replies"), read_input(spark, data_dir, "model_replies"))
-    return calls.select("reply_id", "question_id", "status", "answer", "truncated", "prompt_tokens", "completion_tokens")
+    usage = ("prompt_tokens", "completion_tokens")
+    return calls.select("reply_id", "question_id", "status", "answer", "truncated", *usage)
 
 
 def upsert_answers(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

@@ -6,7 +6,10 @@ PARSE_MODEL_REPLIES_SQL = f"""
 WITH {PARSED_CALLS} SELECT reply_id, question_id, status, answer, truncated, prompt_tokens, completion_tokens FROM calls
 """
 
-UPSERT_ANSWERS_SQL = f"WITH {PARSED_CALLS} SELECT question_id, reply_id, requested_at, status, answer FROM deciding_calls"
+UPSERT_ANSWERS_SQL = f"""
+WITH {PARSED_CALLS}
+SELECT question_id, reply_id, requested_at, status, answer FROM deciding_calls
+"""
 
 EXTRACT_CITATIONS_SQL = f"""
 WITH {PARSED_CALLS}
@@ -47,7 +50,8 @@ WHERE supported GROUP BY path
 
 STALE_ANSWERS_SQL = f"""
 WITH {PARSED_CALLS}, {AFTER_FEED}, lost AS (SELECT chunk_id FROM doc_chunks EXCEPT SELECT chunk_id FROM after_feed)
-SELECT question_id, reply_id, count(*)::INT AS lost_chunks, bool_or(contains(answer, '[' || chunk_id || ']')) AS cites_lost
+SELECT question_id, reply_id, count(*)::INT AS lost_chunks,
+       bool_or(contains(answer, '[' || chunk_id || ']')) AS cites_lost
 FROM deciding_calls JOIN lost ON list_contains(context_ids, chunk_id)
 WHERE status = 'SUCCESS' GROUP BY question_id, reply_id
 """

@@ -28,8 +28,10 @@ TASK_BYTES_SETTING = "spark.askframe.taskBytes"
 
 # Below this many stored bytes, one more task costs more than it saves.
 MIN_TASK_BYTES = 192 * 1024
-# The size to aim for in a written file, and the usual size of a Parquet row group, which one task reads.
-FILE_BYTES = 128 * 1024**2
+# The usual size of a Parquet row group, which one task reads.
+ROW_GROUP_BYTES = 128 * 1024**2
+# With this many tasks per core, a slow or lost one costs only a small part of a stage's time.
+TASKS_PER_CORE = 4
 
 _applications_with_package: set[str] = set()
 _shipping = threading.Lock()
@@ -130,7 +132,18 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     size = sum(Storage(spark, file).size(file) for file in map(unquote, files))
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * max(len(files), size // FILE_BYTES) else rows
+    return rows.repartition(tasks) if tasks >= 2 * max(len(files), size // ROW_GROUP_BYTES) else rows
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Join partitions without a shuffle, for work where each task emits a summary of a fixed size.
+
+    The summaries then grow with the cluster, not with the table. An elastic cluster may have few cores yet when a job
+    is planned, so the session's number of shuffle partitions is a lower bound.
+    """
+    spark = rows.sparkSession
+    planned = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, planned))
 
 
 def in_slices(rows: DataFrame, key: str, rows_per_slice: int) -> Iterator[DataFrame]:
@@ -142,7 +155,7 @@ def in_slices(rows: DataFrame, key: str, rows_per_slice: int) -> Iterator[DataFr
     elif slices > 1:
         folder = scratch_path(rows.sparkSession, "slices")
         numbered = rows.withColumn("slice_number", F.pmod(F.xxhash64(key), F.lit(slices)))
-        numbered.repartition("slice_number").write.partitionBy("slice_number").parquet(folder)
+        numbered.hint("rebalance", "slice_number").write.partitionBy("slice_number").parquet(folder)
         saved = rows.sparkSession.read.schema(numbered.schema).parquet(literal_path(folder))
         for number in range(slices):
             yield saved.where(F.col("slice_number") == number).drop("slice_number")

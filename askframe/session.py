@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,8 +17,31 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans hold prompts and questions, which should not be served on an open port. The event log has the timings.
+    "spark.ui.enabled": "false",
 }
 
 
 def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings, to add one's own to."""
     return SparkSession.builder.appName("askframe").config(map=RECOMMENDED_SETTINGS)
+
+
+def command_session() -> SparkSession:
+    """The session for a run from the command line, which also shows the jobs' reports."""
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("askframe").setLevel(logging.INFO)
+    return session_builder().getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a SQL setting this value for the work started inside, unless the session has chosen one itself."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

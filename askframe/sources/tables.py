@@ -75,7 +75,7 @@ class Table:
         return self.version() > 0
 
     def properties(self) -> dict[str, str]:
-        """What the last `replace` recorded about the table."""
+        """What the last `replace` and the merges since have recorded about the table."""
         return self._state().properties
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -100,9 +100,12 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self._tidy(self._commit(self._state(), rows))
 
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """In one step, drop the stored rows of every key in `rows` or `removed` and add `rows`."""
+    def merge(
+        self, rows: DataFrame, removed: DataFrame | None = None, properties: Mapping[str, str] | None = None
+    ) -> None:
+        """In one step, drop the stored rows of every key in `rows` or `removed`, add `rows` and set `properties`."""
         state = self._state()
+        state.properties.update(properties or {})
         if not self.key:
             raise ValueError(f"the table at {self.location} needs a key for merges")
         if removed is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -28,4 +29,4 @@ def answer_arriving_questions(
     questions: DataFrame, index: Index, answers: Table, checkpoint: str, interval: str | None = None, **options: Any
 ) -> StreamingQuery:
     """Give every `question_id` of a stream exactly one row in the answer table, however often or late it arrives."""
-    return run_batches(questions, lambda batch: append_new_answers(answers, batch, index, **options), checkpoint, interval)
+    return run_batches(questions, partial(append_new_answers, answers, index=index, **options), checkpoint, interval)

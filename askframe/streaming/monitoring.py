@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askframe.operators.joins import Measured, skew_join
 from askframe.operators.replies import HTTP_OK, HTTP_THROTTLED
+from askframe.session import default_setting
 from askframe.sources.tables import DELETED, Table
 from askframe.streaming.runs import run_batches
 
@@ -50,22 +49,10 @@ def watch_model_health(
     """
     if max_lateness:
         replies = replies.withWatermark("requested_at", max_lateness)
-    with _state_on_disk(replies.sparkSession):
+    with default_setting(replies.sparkSession, _STATE_STORE_SETTING, _ROCKS_DB):
         return run_batches(hourly_health(replies), health.merge, checkpoint, interval, output_mode="update")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside keep their state in RocksDB, unless the session has chosen a store itself."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKS_DB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def service_events(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Questions and calls as one narrow log: a row has either an `asked_at` or a `reply_id`."""
     calls = replies.select("question_id", "reply_id", "requested_at", "http_status")
@@ -73,7 +60,7 @@ def service_events(questions: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def service_verdicts(events: DataFrame, deadline: timedelta) -> DataFrame:
-    """For each question: whether a call within the deadline `served` it, and otherwise its `failed_calls` in that time."""
+    """For each question: whether a call within the deadline `served` it, or else its `failed_calls` until then."""
     asked = events.dropna(subset=["asked_at"]).groupBy("question_id").agg(F.min("asked_at").alias("asked_at"))
     timely = F.col("requested_at").between(F.col("asked_at"), F.col("asked_at") + F.lit(deadline))
     return (
@@ -99,7 +86,10 @@ class OverdueWatch:
     events: Table
     deadline: timedelta = timedelta(minutes=10)
 
-    def watch(self, questions: DataFrame, replies: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def watch(
+        self, questions: DataFrame, replies: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Follow both streams, continuing from the last run with this `checkpoint`."""
         return run_batches(service_events(questions, replies), self.apply, checkpoint, interval)
 
     def apply(self, events: DataFrame) -> None:

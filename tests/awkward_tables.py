@@ -16,7 +16,8 @@ from askframe.sources.inputs import SCHEMAS
 from tests import pdf_files
 from tests.helpers import arrow_table, at, md5
 
-WORDS = "the head of treasury payroll budget review payment due training hours Éclair straße ﬁle x² ½ данные 文書 𝒜".split()
+WORDS = "the head of treasury payroll budget review payment due training hours".split()
+WORDS += "Éclair straße ﬁle x² ½ данные 文書 𝒜".split()
 NOTICE = "All rights reserved. Which law governs disputes is the law of the sea."
 ODD_TEXTS = [
     "* * *",
@@ -106,7 +107,8 @@ def _chunks(dice: random.Random) -> dict[str, list[tuple]]:
     for number in range(150):
         place = places[0] if number % 3 == 0 else dice.choice([*places, ("new/n.pdf", 0), ("single/2.pdf", 0)])
         kind = dice.choice(["insert", "delete", "delete", "update_preimage", "update_postimage", "other"])
-        text, version = dice.choice([*texts[:30], NOTICE, *(f"new payroll text {n}" for n in range(9))]), dice.randint(1, 12)
+        text = dice.choice([*texts[:30], NOTICE, *(f"new payroll text {n}" for n in range(9))])
+        version = dice.randint(1, 12)
         feed[place, kind, version] = (*place, text, md5(text), kind, version, at(version), at(dice.randrange(9000)))
     unusual = [
         ("single/0.pdf", 0, ODD_TEXTS[0], md5(ODD_TEXTS[0]), "delete", 3, at(3), at(3)),
@@ -133,10 +135,13 @@ def _responses(dice: random.Random, ids: list[str]) -> list[str | None]:
         return json.dumps({"choices": [{"message": {"content": content}, "finish_reason": reason}], "usage": usage})
 
     a, b, c = ids
-    cited = f"{_prose(dice, 6)} [{a}][{b}] [{a}]\n\n[[{c}]] law [ {a} ] [] [{b.upper()}] [unknown] [{c}\n[{a}]\n* [x\ny]"
+    cited = f"{_prose(dice, 6)} [{a}][{b}] [{a}]\n\n"
+    cited += f"[[{c}]] law [ {a} ] [] [{b.upper()}] [unknown] [{c}\n[{a}]\n* [x\ny]"
     damaged = [body(cited)[:-2], body(cited) + " trailing", body(cited) + "]", "<html>", "", "[]", "null", None]
-    mistyped = [body(None), body(12), body({"a": 1}), body("", "length", {"prompt_tokens": "7", "completion_tokens": 1.5})]
-    return [*[body(cited), body(cited, "length")] * 9, body('no "citation" \\ é'), '{"choices": []}', *damaged, *mistyped]
+    mistyped_usage = {"prompt_tokens": "7", "completion_tokens": 1.5}
+    mistyped = [body(None), body(12), body({"a": 1}), body("", "length", mistyped_usage)]
+    usual = [body(cited), body(cited, "length")] * 9
+    return [*usual, body('no "citation" \\ é'), '{"choices": []}', *damaged, *mistyped]
 
 
 def _questions(dice: random.Random, chunk_ids: list[str]) -> dict[str, list[tuple]]:
@@ -147,7 +152,8 @@ def _questions(dice: random.Random, chunk_ids: list[str]) -> dict[str, list[tupl
 
     replies = []
     for number in range(120):
-        question_id, _, _, asked_at, _ = questions[12] if number % 3 == 0 else dice.choice([*questions, (999, 0, 0, at(0), 0)])
+        never_asked = (999, None, None, at(0), None)
+        question_id, _, _, asked_at, _ = questions[12] if number % 3 == 0 else dice.choice([*questions, never_asked])
         ids = [md5(NOTICE), *dice.sample(chunk_ids, 2)]
         context = dice.choice([ids, ids, ids[::-1], [None, ids[1], "unknown", ids[1], ids[0]], [], None])
         requested_at = asked_at + (at(dice.choice([-1, 0, 5, 10, 10.001, 70])) - at(0))
@@ -157,7 +163,9 @@ def _questions(dice: random.Random, chunk_ids: list[str]) -> dict[str, list[tupl
         replies.append((number, *call, responses[number % len(responses)]))
 
     labelled = [md5(NOTICE), md5(NOTICE.upper()), "unknown", *chunk_ids[:12]]
-    labels = [(dice.randrange(-4, 30), dice.choice(labelled), dice.choice([0, 0, 1, None, 2]), at(n)) for n in range(300)]
+    labels = [
+        (dice.randrange(-4, 30), dice.choice(labelled), dice.choice([0, 0, 1, None, 2]), at(n)) for n in range(300)
+    ]
     return {"questions": questions, "model_replies": replies + replies[:10], "relevance_labels": labels}
 
 

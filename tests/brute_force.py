@@ -72,7 +72,8 @@ def pdf_pages(content: bytes | None) -> list[str] | None:
         body = content[offsets[int(re.search(rb"/Contents (\d+)", content[offsets[int(kid)] :])[1])] :]
         head, _, rest = body.partition(b"stream\n")
         data = rest[: int(re.search(rb"/Length (\d+)", head)[1])]
-        shows = re.findall(rb"\[(.*?)\] TJ|(\((?:\\.|[^\\)])*\)) Tj", zlib.decompress(data) if b"Flate" in head else data)
+        data = zlib.decompress(data) if b"Flate" in head else data
+        shows = re.findall(rb"\[(.*?)\] TJ|(\((?:\\.|[^\\)])*\)) Tj", data)
         lines = [b"".join(re.findall(rb"\(((?:\\.|[^\\)])*)\)", b"".join(show))) for show in shows]
         pages.append(re.sub(rb"\\(.)", rb"\1", b"\n".join(lines)).decode("cp1252"))
     return pages

@@ -40,7 +40,8 @@ def spark() -> SparkSession:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Runs a test twice: with the plans for small sides and with those for large ones, both in tiny Arrow batches."""
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37} | (AS_IF_LARGE if request.param == "shuffled" else {})
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}
+    settings = tiny_batches | (AS_IF_LARGE if request.param == "shuffled" else {})
     with session_settings(spark, settings):
         yield request.param
 

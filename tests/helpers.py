@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,12 +67,31 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def _explained(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue().partition("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
-    with redirect_stdout(io.StringIO()) as output:
-        result.explain()
-    return output.getvalue().partition("== Initial Plan ==")[0]
+    return _explained(result)
+
+
+def every_plan(job: Callable[[], DataFrame]) -> str:
+    """The physical plans of a job's result and of all that it checkpoints on the way."""
+    checkpoint, plans = ClassicDataFrame.checkpoint, []
+
+    def noting_checkpoint(rows: DataFrame) -> DataFrame:
+        saved = checkpoint(rows)
+        plans.append(_explained(rows))
+        return saved
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", noting_checkpoint)
+        plans.append(final_plan(job()))
+    return "\n".join(plans)
 
 
 @contextmanager

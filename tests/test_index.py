@@ -77,7 +77,9 @@ def test_paid_embedding_resumes_and_retries_only_what_is_missing(spark, workspac
     assert rows_of(table.read(), *ENTRY) == rows_of(Index.over(chunks).entries, *ENTRY)
 
 
-@pytest.mark.parametrize(("cells", "pruning"), [(6, "PartitionFilters: [isnotnull(cell_id"), (80, "EqualTo(cell_id,2)")])
+@pytest.mark.parametrize(
+    ("cells", "pruning"), [(6, "PartitionFilters: [isnotnull(cell_id"), (80, "EqualTo(cell_id,2)")]
+)
 def test_a_reopened_cell_index_searches_alike_and_reads_one_cell_alone(spark, tiny_dir, tmp_path, cells, pruning):
     location, questions = str(tmp_path), question_vectors(spark, tiny_dir)
     built = CellIndex.build(location, chunk_vectors(spark, tiny_dir), cells)
@@ -107,6 +109,36 @@ def test_large_cells_are_split_level_by_level_and_keep_the_recall(spark, small_d
     assert share_of_exact_hits(index.search(questions, recall=0.9), questions, chunks) >= 0.9
 
 
+@pytest.mark.parametrize("rows_per_cell", [None, 8])
+def test_synced_cells_hold_exactly_the_new_ids_and_move_no_entry(spark, tiny_dir, tmp_path, rows_per_cell):
+    questions, vectors = question_vectors(spark, tiny_dir), chunk_vectors(spark, tiny_dir)
+    old, new = vectors.where("chunk_id < 'c'"), vectors.where("chunk_id > '4'")
+    cells = CellIndex.build(str(tmp_path), old, top_cells=4, rows_per_cell=rows_per_cell)
+    staying = set(rows_of(cells.entries.where("chunk_id > '4'"), "chunk_id", "cell_id"))
+    cells.sync(new)
+    assert rows_of(cells.entries, "chunk_id", "embedding") == rows_of(new, "chunk_id", "embedding")
+    assert staying < set(rows_of(cells.entries, "chunk_id", "cell_id"))
+    assert rows_of(cells.search(questions, probes=1000)) == rows_of(knn_join(questions, new))
+
+
+def test_cells_follow_an_index_and_are_learned_again_once_it_has_doubled(spark, workspace, tmp_path):
+    def cells_after_growing_to(count):
+        chunks = chunk_table(spark, {"a": ["* * *", *(f"text {number}" for number in range(count))]})
+        if not build_index(table, chunks):
+            sync_index(table, chunks)
+        cells = CellIndex.following(str(tmp_path / "cells"), open_index(table))
+        assert cells.entries.count() == count
+        return cells.table.version(), cells.table.properties()["learned_rows"]
+
+    table = workspace.table("index")
+    assert [cells_after_growing_to(count) for count in (5, 5, 10, 11)] == [(1, "5"), (1, "5"), (2, "5"), (3, "11")]
+
+
+def test_a_few_questions_read_only_the_cells_they_probe(spark, tiny_dir, tmp_path):
+    cells = CellIndex.build(str(tmp_path), chunk_vectors(spark, tiny_dir), top_cells=80)
+    assert "In(cell_id" in final_plan(cells.search(question_vectors(spark, tiny_dir), probes=2))
+
+
 @pytest.mark.parametrize("cells_from", [100, 10**6])
 def test_a_reopened_compressed_index_searches_and_encodes_later_vectors(spark, tiny_dir, tmp_path, cells_from):
     questions, vectors = question_vectors(spark, tiny_dir), chunk_vectors(spark, tiny_dir)
@@ -135,8 +167,12 @@ def test_a_saved_reranker_orders_later_hits(spark, tmp_path):
 
 
 def test_learned_word_vectors_relate_words_that_keep_company_and_survive_saving(spark, tmp_path):
-    topics = [["salary", "wage", "bonus", "payslip"], ["helmet", "gloves", "ladder", "hazard"], ["fare", "hotel", "visa", "taxi"]]
-    texts = [" ".join(topic[:gap] + topic[gap + 1 :]) + f" filler{n}" for topic in topics for n in range(12) for gap in [n % 4]]
+    topics = [
+        ["salary", "wage", "bonus", "payslip"],
+        ["helmet", "gloves", "ladder", "hazard"],
+        ["fare", "hotel", "visa", "taxi"],
+    ]
+    texts = [" ".join([*topic[: n % 4], *topic[n % 4 + 1 :], f"filler{n}"]) for topic in topics for n in range(12)]
     model = learn_word_vectors(chunk_table(spark, {"a": texts}))
     table = Table(spark, str(tmp_path))
     learned.save_word_vectors(table, model)

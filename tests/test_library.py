@@ -12,6 +12,7 @@ from askframe.cli import main
 from askframe.models.calls import CallPolicy
 from askframe.models.embedders import HashingEmbedder
 from askframe.models.hosted import HostedChatModel, HostedEmbedder
+from askframe.queries import catalogue, ingestion
 from askframe.sources.inputs import questions_frame
 from tests import pdf_files
 from tests.helpers import rows_of, write_files
@@ -50,13 +51,34 @@ def test_the_commands_take_a_folder_to_answers_and_records(spark, configure, tmp
     main([config, "search", "leave"])
     assert "people/leave.pdf" in capsys.readouterr().out
 
+    write_files(tmp_path / "source", {"people/new.pdf": pdf_files.from_pages(["How much leave do staff get? 31."])})
+    for command in ("ingest", "index", "refresh"):
+        main([config, command])
+    assert capsys.readouterr().out.endswith("answered 1 questions again\n")
+    assert rows_of(spark.table("cli_answers"), "top_path", "status") == [("people/new.pdf", "SUCCESS")]
+
+
+def test_ready_made_jobs_can_be_listed_and_run(spark, tiny_dir, tmp_path, capsys):
+    catalogue.main([])
+    assert "  skipped_files: Show which files" in capsys.readouterr().out
+    catalogue.main(["skipped_files", tiny_dir, "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(ingestion.skipped_files(spark, tiny_dir))
+    with pytest.raises(SystemExit):
+        catalogue.main(["no_such_job", tiny_dir])
+
+
+def test_the_readme_names_every_ready_made_job():
+    readme = (EXAMPLE.parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for topic in catalogue.TOPICS for name in catalogue.jobs_of(topic) if f"`{name}`" not in readme] == []
+
 
 def test_a_second_run_sees_changed_files_also_when_searching_by_cells(spark, configure, tmp_path):
     library = Library(spark, Settings.from_yaml(configure(recall=0.9, formats={"pdf": "simple", "text": True})))
     questions = questions_frame(spark, ["Who books travel?", None])
     assert library.run(questions).count() == 2
     write_files(tmp_path / "source", {"ops/travel.txt": b"The office books travel."})
-    assert rows_of(library.run(questions), "top_path", "status") == [(None, "NO_CONTEXT"), ("ops/travel.txt", "SUCCESS")]
+    answers = rows_of(library.run(questions), "top_path", "status")
+    assert answers == [(None, "NO_CONTEXT"), ("ops/travel.txt", "SUCCESS")]
 
 
 def test_chunks_that_a_hosted_embedder_rejects_do_not_stop_the_run(spark, configure):

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from askframe.functions import ranking as ranking_module
 from askframe.functions.batches import from_matrix
 from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
-from askframe.functions.scoring import scorer_for
+from askframe.functions.scoring import Cosine, scorer_for
+from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
-from askframe.runtime import BROADCAST_BYTES_SETTING
+from askframe.runtime import BROADCAST_BYTES_SETTING, TASKS_PER_CORE
 from tests.comparison import assert_same_table, connect
-from tests.helpers import final_plan, session_settings
+from tests.helpers import every_plan, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
@@ -110,6 +111,37 @@ def test_tiles_and_batch_borders_change_no_result(spark, either_plan, awkward_di
         assert_same_table(job(spark, awkward_dir).toArrow(), duck.sql(statement).to_arrow_table())
 
 
+def test_a_heap_of_copies_is_not_paired_with_itself(spark, as_if_large):
+    rows = spark.range(0, 900, 1, 4).selectExpr(
+        "id", f"if(id % 3 = 0, 0, id) AS {GROUP}", f"array(1F, float({GROUP})) AS embedding"
+    )
+    queries = rows.selectExpr("id AS question_id", "embedding", f"array({GROUP}) AS {GROUPS}")
+    offered = spark.sparkContext.accumulator(0)
+
+    class CountingCosine(Cosine):
+        def item_prints(self, items):
+            offered.add(len(items))
+            return super().item_prints(items)
+
+    hits = best_matches(queries, rows.withColumnRenamed("id", "chunk_id"), Ranking(2, CountingCosine))
+    expected = [(number, hit) for number in range(900) for hit in ([number] if number % 3 else [0, 3])]
+    assert rows_of(hits, "question_id", "chunk_id") == expected
+    assert offered.value < 700
+
+
+def test_the_winners_to_merge_do_not_grow_with_the_number_of_partitions(spark):
+    items = spark.range(0, 2000, 1, 1000).selectExpr("id AS chunk_id", "array(1F, float(id)) AS embedding")
+    queries = spark.range(1).selectExpr("id AS question_id", "array(1F, 0F) AS embedding")
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counting_scorer(asked):
+        tasks.add(1)
+        return Cosine(asked)
+
+    assert rows_of(best_matches(queries, items, Ranking(2, counting_scorer)), "chunk_id") == [(0,), (1,)]
+    assert tasks.value <= max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 8)
+
+
 def test_searching_only_essential_words_changes_no_result(spark, small_dir):
     with session_settings(spark, {BROADCAST_BYTES_SETTING: 0}), connect(small_dir) as duck:
         expected = duck.sql(retrieval_sql.KEYWORD_SEARCH_SQL).to_arrow_table()
@@ -117,7 +149,7 @@ def test_searching_only_essential_words_changes_no_result(spark, small_dir):
 
 
 def test_the_plan_has_no_product_and_reads_only_what_it_needs(spark, either_plan, tiny_dir):
-    plan = final_plan(retrieval.knn_join(spark, tiny_dir))
+    plan = every_plan(lambda: retrieval.knn_join(spark, tiny_dir))
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
     assert "WindowGroupLimit" in plan and "EqualNullSafe(model_id,enc-2)" in plan and "indexed_at" not in plan
     assert ("FlatMapGroupsInArrow" in plan) == (either_plan == "shuffled")

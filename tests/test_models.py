@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from askframe.functions.batches import word_occurrences
 from askframe.functions.text import words
-from askframe.models.calls import CallPolicy, CallRejected, ModelUnusable
+from askframe.models.calls import CallPolicy, CallRejected, ModelUnusable, Outcome
 from askframe.models.embedders import HashingEmbedder
 from askframe.models.hosted import HostedChatModel, HostedEmbedder, HttpEndpoint
 from askframe.operators.embedding import embed_text
@@ -120,7 +120,7 @@ def test_hosted_chat_waits_as_asked_and_sends_the_token(service, monkeypatch):
     # The token and the reply are made up for the test.
     monkeypatch.setenv("MADE_UP_TOKEN", "not-a-secret")
     service.responses += [429, 503, {"choices": [{"message": {"content": "Hi"}}]}]
-    assert chat_outcome(HttpEndpoint(ENDPOINT.url, "MADE_UP_TOKEN")) == ("Hi", None)
+    assert chat_outcome(HttpEndpoint(ENDPOINT.url, "MADE_UP_TOKEN")) == Outcome("Hi")
     assert service.pauses[0] == 7 and 1 <= service.pauses[1] <= 2
     request = service.requests[-1]
     assert request.get_header("Authorization") == "Bearer not-a-secret"
@@ -130,11 +130,15 @@ def test_hosted_chat_waits_as_asked_and_sends_the_token(service, monkeypatch):
 
 @pytest.mark.parametrize(
     ("responses", "message"),
-    [([400], "HTTP 400 made up"), ([500] * 3, "HTTP 500 made up"), ([{"choices": []}] * 3, "the response holds no reply")],
+    [
+        ([400], "HTTP 400 made up"),
+        ([500] * 3, "HTTP 500 made up"),
+        ([{"choices": []}] * 3, "the response holds no reply"),
+    ],
 )
 def test_hosted_chat_gives_up(service, responses, message):
     service.responses += responses
-    assert chat_outcome() == (None, message) and not service.responses
+    assert chat_outcome() == Outcome(None, message, rejected=responses == [400]) and not service.responses
 
 
 def test_a_missing_or_wrong_token_fails_the_job_rather_than_every_row(service):

@@ -16,7 +16,10 @@ GOOD = pdf_files.from_pages(["first page", "second page"], compressed=True)
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"a()\\%<[é’ \n", "endobj", "endstream", ") Tj"])).map("".join)), st.booleans())
+@given(
+    st.lists(st.lists(st.sampled_from([*"a()\\%<[é’ \n", "endobj", "endstream", ") Tj"])).map("".join)),
+    st.booleans(),
+)
 def test_pages_survive_being_written_and_read(pages, compressed):
     assert read_simple_pdf(pdf_files.from_pages(pages, compressed)) == pages
 
@@ -92,7 +95,8 @@ def test_a_missing_pypdf_is_reported_before_any_work(monkeypatch):
 
 
 def test_each_file_gets_its_own_extractor_and_its_own_status(spark):
-    files = [("a.pdf", GOOD), ("b.txt", b"one\f\ftwo"), ("c.txt", b"\xff"), ("d.pdf", None), ("e.png", b"x"), ("f.pdf", b"x")]
+    files = [("a.pdf", GOOD), ("b.txt", b"one\f\ftwo")]
+    files += [("c.txt", b"\xff"), ("d.pdf", None), ("e.png", b"x"), ("f.pdf", b"x")]
     staged = parse_documents(frame(spark, files, "path string, content binary"))
     contents = dict(staged.select("path", "parsing.doc_parsed_contents").collect())
     assert contents["a.pdf"] == {"num_pages": "2", "parsed_content": "first page\nsecond page"}

@@ -1,16 +1,18 @@
 """The exact jobs that SQL cannot state, because they read PDFs or count tokens."""
 
+import re
 from collections import defaultdict
 from itertools import accumulate
 
 import pytest
 
-from askframe.queries import chunking, ingestion, prompts, streams
+from askframe.queries import answers, chunking, ingestion, prompts, streams
+from askframe.queries.answers_sql import ANSWER_QUESTIONS_SQL
 from askframe.queries.common_sql import FOLDER, PARSED_TEXTS, unique_chunks
 from askframe.queries.prompts_sql import LOGGED_HITS_SQL, RENDER_PROMPTS_SQL
 from tests import brute_force
 from tests.comparison import connect
-from tests.helpers import md5, rows_of, stored_rows
+from tests.helpers import arrow_table, md5, rows_of, stored_rows
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
@@ -32,6 +34,12 @@ def token_chunks(data_dir, vocabulary):
     )
 
 
+def source_pages(file):
+    """The pages of a row with `path` and `content`; none if the file is hidden, damaged or of another type."""
+    read = {".pdf": brute_force.pdf_pages, ".txt": brute_force.text_pages}.get(file["path"][-4:])
+    return (read(file["content"]) or []) if read and brute_force.is_visible(file["path"]) else []
+
+
 def test_parse_pdf_files(spark, data_dir):
     files = [row for row in stored_rows(data_dir, "raw_files") if row["path"].endswith(".pdf")]
     pages = {row["path"]: brute_force.pdf_pages(row["content"]) for row in files}
@@ -49,14 +57,18 @@ def test_both_tokenizer_libraries_give_the_same_chunks(spark, data_dir):
 
 
 def test_split_by_multilingual_tokens(spark, data_dir):
-    assert rows_of(chunking.split_by_multilingual_tokens(spark, data_dir)) == token_chunks(data_dir, "byte_bpe_multi_50k")
+    expected = token_chunks(data_dir, "byte_bpe_multi_50k")
+    assert rows_of(chunking.split_by_multilingual_tokens(spark, data_dir)) == expected
 
 
 def test_embedding_token_volume(spark, data_dir):
     counts = defaultdict(list)
     for folder, text in select(data_dir, f"SELECT {FOLDER}, chunked_text FROM ({unique_chunks('doc_chunks')})"):
         counts[folder].append(brute_force.token_counter("byte_bpe_50k")(text))
-    expected = [(folder, len(n), sum(n), max(n), sum(each > 1024 for each in n)) for folder, n in sorted(counts.items())]
+    expected = [
+        (folder, len(sizes), sum(sizes), max(sizes), sum(size > 1024 for size in sizes))
+        for folder, sizes in sorted(counts.items())
+    ]
     assert rows_of(chunking.embedding_token_volume(spark, data_dir)) == expected
 
 
@@ -90,11 +102,29 @@ def test_schedule_model_calls(spark, data_dir):
 def test_stream_ingest_files(spark, data_dir):
     events = [row for row in stored_rows(data_dir, "file_events") if row["event_type"] in ("put", "delete")]
     latest = {row["path"]: row for row in sorted(events, key=lambda row: (row["event_time"], row["event_id"]))}
-    readers = {".pdf": brute_force.pdf_pages, ".txt": brute_force.text_pages}
     expected = [
         (path, place, md5(chunk), event["event_id"])
         for path, event in sorted(latest.items())
-        if event["event_type"] == "put" and path[-4:] in readers and brute_force.is_visible(path)
-        for place, chunk in enumerate(brute_force.split("\n".join(readers[path[-4:]](event["content"]) or [])))
+        if event["event_type"] == "put"
+        for place, chunk in enumerate(brute_force.split("\n".join(source_pages(event))))
     ]
     assert rows_of(streams.stream_ingest_files(spark, data_dir)) == expected
+
+
+def test_each_quoted_sentence_stands_on_the_pages_that_it_cites(spark, data_dir):
+    pages = {file["path"]: source_pages(file) for file in stored_rows(data_dir, "raw_files")}
+    chunks = [
+        (path, place, chunk, md5(chunk))
+        for path, texts in pages.items()
+        for place, chunk in enumerate(brute_force.split("\n".join(texts)))
+    ]
+    with connect(data_dir) as duck:
+        duck.register("doc_chunks", arrow_table(chunks, "doc_chunks"))
+        expected = sorted(duck.sql(ANSWER_QUESTIONS_SQL).fetchall())
+
+    for row, plain in zip(rows_of(answers.answer_with_page_citations(spark, data_dir)), expected, strict=True):
+        assert row[:2] + row[3:] == plain[:2] + plain[3:] and (row[2] is None) == (plain[2] is None)
+        if row[2]:
+            sentence, path, first, last = re.fullmatch(r"(?s)(.*) \[(.*), pp?\. (\d+)-?(\d*)\]", row[2]).groups()
+            assert plain[2].startswith(f"{sentence} [")
+            assert any(sentence in page for page in pages[path][int(first) - 1 : int(last or first)])

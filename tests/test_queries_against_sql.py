@@ -1,23 +1,20 @@
 """Every ready-made job whose result SQL can state returns exactly that."""
 
-import importlib
-import inspect
-import pkgutil
+import importlib.util
 
 import pytest
 
-from askframe import queries
+from askframe.queries.catalogue import TOPICS, jobs_of
 from tests.comparison import assert_same_table, connect
 
 
 def _jobs_and_statements():
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(names):
-        if f"{name}_sql" in names:
-            jobs, statements = (importlib.import_module(f"askframe.queries.{each}") for each in (name, f"{name}_sql"))
-            for job_name, job in inspect.getmembers(jobs, inspect.isfunction):
-                if job.__module__ == jobs.__name__ and hasattr(statements, f"{job_name.upper()}_SQL"):
-                    yield pytest.param(job, getattr(statements, f"{job_name.upper()}_SQL"), id=job_name)
+    for topic in TOPICS:
+        if importlib.util.find_spec(f"{topic.__name__}_sql"):
+            statements = vars(importlib.import_module(f"{topic.__name__}_sql"))
+            for name, job in jobs_of(topic).items():
+                if statement := statements.get(f"{name.upper()}_SQL"):
+                    yield pytest.param(job, statement, id=name)
 
 
 @pytest.mark.parametrize(("job", "statement"), list(_jobs_and_statements()))

@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from askframe.queries import answers, approximate, chunking, learning, retrieval
+from askframe.queries.answers_sql import ANSWER_QUESTIONS_SQL
+from askframe.queries.indexing_sql import SYNC_INDEX_SQL
 from tests.brute_force import unit, usable_vectors, words
+from tests.comparison import connect
 from tests.helpers import rows_of, stored_rows
 
 
@@ -15,6 +18,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def relevant_pairs(data_dir):
+    labels = stored_rows(data_dir, "relevance_labels")
+    return {(row["question_id"], row["chunk_id"]) for row in labels if row["relevant"] == 1}
+
+
 def share_of_right_hits(hits, query_ids, item_ids, cosines):
     """Check that every query has four well-ordered hits with true scores, and return the share as good as the exact."""
     column = {item: number for number, item in enumerate(item_ids)}
@@ -39,6 +47,27 @@ def test_full_recall_is_the_exact_result(spark, small_dir):
     assert rows_of(approximate.ann_join(spark, small_dir, recall=1.0)) == rows_of(retrieval.knn_join(spark, small_dir))
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_answering_by_cells_finds_most_sources_and_answers_alike_from_the_same_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    with connect(data_dir) as duck:
+        exact = sorted(duck.sql(ANSWER_QUESTIONS_SQL).fetchall())
+    found = rows_of(answers.answer_questions_by_cells(spark, data_dir))
+    shared = 0
+    for row, exact_row in zip(found, exact, strict=True):
+        sources, exact_sources = row[3], exact_row[3]
+        assert len(set(sources)) == len(exact_sources) and (row == exact_row or sources != exact_sources)
+        shared += len(set(sources) & set(exact_sources))
+    assert shared >= answers.ANSWERING_RECALL * sum(len(row[3]) for row in exact)
+
+
+def test_synced_cells_hold_every_current_chunk_with_words(spark, awkward_dir):
+    with connect(awkward_dir) as duck:
+        synced = duck.sql(SYNC_INDEX_SQL).fetchall()
+    expected = sorted((chunk_id,) for chunk_id, _, embedding, _ in synced if any(embedding))
+    assert rows_of(approximate.sync_index_cells(spark, awkward_dir).dropna(), "chunk_id") == expected
+
+
 def test_related_documents_are_mostly_the_nearest(spark, data_dir):
     vectors = dict(zip(*usable_vectors(data_dir, "chunk_vectors")))
     held = defaultdict(set)
@@ -78,7 +107,7 @@ def test_codes_restore_the_vectors_closely(spark, data_dir):
     ids, codes, restored = zip(*rows_of(approximate.compress_vectors(spark, data_dir)))
     assert list(ids) == chunk_ids and set(map(len, codes)) == {16}
     assert ((np.array(restored) - unit(vectors)) ** 2).sum(axis=1).mean() <= 0.15
-    assert len({(vector.tobytes(), bytes(code)) for vector, code in zip(vectors, codes)}) == len(np.unique(vectors, axis=0))
+    assert len(set(zip(map(bytes, vectors), map(bytes, codes)))) == len(np.unique(vectors, axis=0))
     assert len({(bytes(code), tuple(vector)) for code, vector in zip(codes, restored)}) == len(set(map(bytes, codes)))
 
 
@@ -98,7 +127,7 @@ def test_projection_is_orthonormal_and_keeps_the_best_variance(spark, data_dir):
 
 
 def test_reranker_beats_the_cosine_on_held_out_pairs(spark, medium_dir):
-    relevant = {(r["question_id"], r["chunk_id"]) for r in stored_rows(medium_dir, "relevance_labels") if r["relevant"] == 1}
+    relevant = relevant_pairs(medium_dir)
     questions, chunks = (dict(zip(*usable_vectors(medium_dir, name))) for name in ("question_vectors", "chunk_vectors"))
     rows = rows_of(learning.train_reranker(spark, medium_dir))
     labels = np.array([(question, chunk) in relevant for question, chunk, _ in rows])
@@ -113,19 +142,31 @@ def test_reranker_beats_the_cosine_on_held_out_pairs(spark, medium_dir):
 def test_reranker_scores_every_held_out_pair(spark, awkward_dir):
     questions = {row["question_id"] for row in stored_rows(awkward_dir, "questions") if row["question_id"] % 5 == 0}
     chunks = {row["chunk_id"] for row in stored_rows(awkward_dir, "doc_chunks")}
-    pairs = {(r["question_id"], r["chunk_id"]) for r in stored_rows(awkward_dir, "relevance_labels") if r["relevant"] in (0, 1)}
+    labels = stored_rows(awkward_dir, "relevance_labels")
+    pairs = {(row["question_id"], row["chunk_id"]) for row in labels if row["relevant"] in (0, 1)}
     rows = rows_of(learning.train_reranker(spark, awkward_dir))
     assert [row[:2] for row in rows] == sorted(pair for pair in pairs if pair[0] in questions and pair[1] in chunks)
     assert all(0 <= row[2] <= 1 for row in rows)
 
 
+def test_reranked_hits_beat_both_of_their_searches_on_held_out_questions(spark, medium_dir):
+    held_out = {pair for pair in relevant_pairs(medium_dir) if pair[0] % 5 == 0}
+    reranked, *plain = (
+        len(held_out.intersection(rows_of(job(spark, medium_dir), "question_id", "chunk_id")))
+        for job in (learning.rerank_hits, retrieval.knn_join, retrieval.keyword_search)
+    )
+    assert reranked > max(plain)
+
+
 def test_routing_is_as_accurate_as_the_nearest_folder_mean(spark, medium_dir):
-    folders = {row["chunk_id"]: row["path"].rpartition("/")[0].partition("/")[0] for row in stored_rows(medium_dir, "chunk_vectors")}
+    indexed = stored_rows(medium_dir, "chunk_vectors")
+    folders = {row["chunk_id"]: row["path"].rpartition("/")[0].partition("/")[0] for row in indexed}
     chunk_ids, chunks = usable_vectors(medium_dir, "chunk_vectors")
     labels = np.array([folders[chunk_id] for chunk_id in chunk_ids])
     names = np.unique(labels)
     question_ids, questions = usable_vectors(medium_dir, "question_vectors")
-    plain = names[(questions @ unit(np.array([chunks[labels == name].mean(axis=0) for name in names])).T).argmax(axis=1)]
+    means = np.array([chunks[labels == name].mean(axis=0) for name in names])
+    plain = names[(questions @ unit(means).T).argmax(axis=1)]
 
     ids, stated, predicted = map(np.array, zip(*rows_of(learning.route_questions(spark, medium_dir))))
     held_out = (ids % 5 == 0) & np.array([folder is not None for folder in stated])
@@ -134,7 +175,7 @@ def test_routing_is_as_accurate_as_the_nearest_folder_mean(spark, medium_dir):
 
 
 def test_learned_embedder_finds_more_relevant_chunks_than_hashing(spark, small_dir):
-    relevant = {(r["question_id"], r["chunk_id"]) for r in stored_rows(small_dir, "relevance_labels") if r["relevant"] == 1}
+    relevant = relevant_pairs(small_dir)
     learned, hashed = (
         relevant.intersection(rows_of(job(spark, small_dir), "question_id", "chunk_id"))
         for job in (learning.train_text_embedder, retrieval.retrieve_chunks)
@@ -173,7 +214,10 @@ def test_frequent_questions_are_within_their_error(spark, data_dir):
         approximate.compress_vectors,
         approximate.related_documents,
         approximate.train_index_cells,
+        approximate.sync_index_cells,
+        answers.answer_questions_by_cells,
         answers.approx_frequent_questions,
+        learning.rerank_hits,
         learning.reduce_dimensions,
         learning.route_questions,
         learning.train_reranker,

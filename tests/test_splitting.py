@@ -10,7 +10,8 @@ from askframe.operators.chunking import Splitter, chunk_pages, chunk_texts, spli
 from tests import brute_force
 from tests.helpers import frame, md5, rows_of
 
-texts = st.lists(st.sampled_from(["a", "bb", "文", "🙂", " ", "\n", "\n\n", "\r", "\xa0", "\x1f"]), max_size=60).map("".join)
+pieces = st.sampled_from(["a", "bb", "文", "🙂", " ", "\n", "\n\n", "\r", "\xa0", "\x1f"])
+texts = st.lists(pieces, max_size=60).map("".join)
 sizes = st.integers(1, 12).flatmap(lambda size: st.tuples(st.just(size), st.integers(0, size - 1)))
 
 
@@ -60,17 +61,33 @@ def test_unusable_vocabularies_are_rejected_before_any_work():
         Vocabulary(Path(__file__))
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
 def test_no_kind_of_vocabulary_knows_special_tokens(spark, name):
     rows = frame(spark, [(0, "the"), (1, "<|endoftext|></s>"), (2, ""), (3, None)], "id int, text string")
     counts = dict(rows.select("id", token_count("text", Vocabulary.named(name))).collect())
     assert (counts[0], counts[2], counts[3]) == (1, 0, 0) and counts[1] > 6
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
+def test_counting_word_by_word_equals_counting_the_whole_text(spark, name):
+    measure, whole = Vocabulary.named(name).opener()(), brute_force.token_counter(Path(name).stem)
+    parts = ["the", "'", "s", "12", ".", "文", "🙂", "x" * 70, "<|endoftext|>", *"    \n\t\x1f\x85\xa0\u180e\u3000"]
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.sampled_from(parts), max_size=30).map("".join))
+    def check(text):
+        assert measure(text) == whole(text)
+
+    check()
+
+
 def test_a_missing_text_is_an_error_row_and_equal_texts_share_an_id(spark):
     documents = frame(spark, [("a", "xx xx xx xx"), ("b", None), ("c", " ")], "path string, parsed_content string")
     assert rows_of(chunk_texts(documents, Splitter(6, 0))) == [("a", n, "xx xx", md5("xx xx")) for n in (0, 1)]
-    assert rows_of(split_errors(split_documents(documents, Splitter(6, 0)))) == [("b", "ERROR: the document has no text")]
+    errors = split_errors(split_documents(documents, Splitter(6, 0)))
+    assert rows_of(errors) == [("b", "ERROR: the document has no text")]
 
 
 def test_chunks_know_their_pages(spark):

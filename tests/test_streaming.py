@@ -1,4 +1,4 @@
-"""Each stream gets the awkward tables in three deliveries, out of order and with a stop, and must end like the batch."""
+"""Each stream gets the awkward tables in three deliveries, out of order and with a stop, and must match the batch."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +29,7 @@ def play(spark, awkward_dir, tmp_path):
                 (tmp_path / name).mkdir(exist_ok=True)
                 third = [number for number in range(len(rows)) if (number // 2 + shift) % 3 == delivery or number < 4]
                 pq.write_table(rows.take(third), tmp_path / name / f"{delivery}.parquet")
-            arguments = [*(stream_rows(spark, str(tmp_path / name), name) for name in tables), str(tmp_path / "progress")]
+            arguments = [*(stream_rows(spark, f"{tmp_path}/{name}", name) for name in tables), f"{tmp_path}/progress"]
             if delivery == 1:
                 with stopping_before_commit(stopped):
                     run(*arguments)
@@ -45,14 +45,16 @@ def assert_equals_sql(result, data_dir, statement):
 
 
 def follower_in(spark, folder, **options):
-    return IndexFollower(Table(spark, f"{folder}/index", ["chunk_id"]), Table(spark, f"{folder}/places", CHUNK_KEY), **options)
+    index, places = Table(spark, f"{folder}/index", ["chunk_id"]), Table(spark, f"{folder}/places", CHUNK_KEY)
+    return IndexFollower(index, places, **options)
 
 
 def test_index_refresh(spark, awkward_dir, tmp_path, play):
     follower = follower_in(spark, tmp_path)
     follower.start_from(read_input(spark, awkward_dir, "doc_chunks"))
     play(follower.refresh, follower.places, "chunk_feed")
-    assert_equals_sql(follower.index.read(), awkward_dir, f"SELECT * EXCLUDE (origin) FROM ({indexing_sql.SYNC_INDEX_SQL})")
+    statement = f"SELECT * EXCLUDE (origin) FROM ({indexing_sql.SYNC_INDEX_SQL})"
+    assert_equals_sql(follower.index.read(), awkward_dir, statement)
 
 
 def test_index_refresh_embeds_only_what_the_index_lacks(spark, tmp_path):
