@@ -28,22 +28,18 @@ class VectorSpace:
 
     def has_sound_vector(self) -> Column:
         """Whether `embedding` has the right length and finite elements that are not all zero. Never null."""
-        least, greatest = F.array_min("embedding"), F.array_max("embedding")
-        # `array_contains` is null, not false, when it finds nothing in an array with null elements.
-        sound = (
-            (F.size("embedding") == self.dimensions)
-            & ~F.array_contains("embedding", F.lit(float("nan")).cast("float"))
-            & (least > float("-inf"))
-            & (greatest < float("inf"))
-            & ((least != 0) | (greatest != 0))
-        )
-        return sound.eqNullSafe(True)
+        finite = F.forall("embedding", lambda element: F.abs(element) < float("inf"))
+        return ((F.size("embedding") == self.dimensions) & finite & is_not_zero("embedding")).eqNullSafe(True)
 
     def usable(self, vectors: DataFrame) -> DataFrame:
         """The rows whose `model_id` and `embedding` belong to this space."""
         return vectors.where(self.has_model() & self.has_sound_vector())
 
 
+def is_not_zero(vector: Column | str) -> Column:
+    return F.exists(vector, lambda element: element != 0)
+
+
 def cosine(left: Column | str, right: Column | str) -> Column:
     """The cosine of two vector columns in double precision; null if a vector is missing or zero."""
     return batch_function(lambda: _pairwise_cosines, "double")(left, right)

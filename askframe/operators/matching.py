@@ -26,7 +26,8 @@ from askframe.functions.ranking import CLOSENESS, GROUP, GROUPS, Ranking, best_i
 from askframe.operators.joins import Measured, row_size, skew_join
 from askframe.runtime import broadcast_bytes, in_long_tasks, materialize, task_bytes
 
-_TILE = [GROUP, "query_part", "item_part"]
+# Beyond this many tiles, a task takes several, one after the other.
+_MAX_TILE_TASKS = 2**16
 # If the queries search no more groups than this, the groups are named in a filter that reaches the items' scan.
 _MAX_NAMED_GROUPS = 48
 
@@ -85,12 +86,12 @@ def _score_tiles(
     """Cut each group's queries and items into parts that fit a task, and let every two parts meet in one tile."""
 
     def to_tiles(side: DataFrame, identity: Sequence[str], name: str, other: str) -> DataFrame:
-        return side.select(
-            GROUP,
-            F.pmod(F.xxhash64(*identity), f"{name}_parts").alias(f"{name}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts").cast("bigint") - 1)).alias(f"{other}_part"),
-            F.struct(*side.drop(GROUP, "query_parts", "item_parts").columns).alias(name),
-        )
+        own_part = F.pmod(F.xxhash64(*identity), f"{name}_parts")
+        every_other_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
+        placed = side.withColumn(f"{name}_part", own_part).withColumn(f"{other}_part", every_other_part)
+        tile = F.col("query_part") * F.col("item_parts") + F.col("item_part")
+        values = F.struct(*side.drop(GROUP, "query_parts", "item_parts").columns)
+        return placed.select(GROUP, tile.alias("tile"), values.alias(name))
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked, offered = [], []
@@ -100,23 +101,23 @@ def _score_tiles(
         if any(map(len, asked)):
             yield from best_in_task(pa.Table.from_batches(asked).combine_chunks(), offered, key, ranking)
 
-    count_parts = _parts_per_group if GROUP in items.columns else _parts_in_all
-    query_side, item_side = count_parts(queries, items, ranking)
-    tiles = to_tiles(query_side, key, "query", "item").unionByName(
-        to_tiles(item_side, ranking.order, "item", "query"), allowMissingColumns=True
-    )
-    return map_groups(tiles, _TILE, score_tile, schema)
+    def both_in_tiles(query_side: DataFrame, item_side: DataFrame) -> DataFrame:
+        item_tiles = to_tiles(item_side, ranking.order, "item", "query")
+        return to_tiles(query_side, key, "query", "item").unionByName(item_tiles, allowMissingColumns=True)
 
+    if GROUP in items.columns:
+        tiles = both_in_tiles(*_parts_per_group(queries, items, ranking))
+        return map_groups(tiles, [GROUP, "tile"], score_tile, schema)
 
-def _parts_in_all(queries: Measured, items: DataFrame, ranking: Ranking) -> tuple[DataFrame, DataFrame]:
-    """Both sides as one `GROUP`, with the `query_parts` and `item_parts` that their sizes call for."""
     limit, offered = task_bytes(items.sparkSession), Measured(items)
-    layout = {
-        GROUP: F.lit(0),
-        "query_parts": F.lit(math.ceil(_size_with_winners(queries, ranking) / limit)),
-        "item_parts": F.lit(math.ceil(offered.size / limit) or 1),
-    }
-    return queries.rows.withColumns(layout), offered.rows.withColumns(layout)
+    query_parts = math.ceil(_size_with_winners(queries, ranking) / limit)
+    item_parts = math.ceil(offered.size / limit) or 1
+    layout = {GROUP: F.lit(0), "query_parts": F.lit(query_parts), "item_parts": F.lit(item_parts)}
+    tiles = both_in_tiles(queries.rows.withColumns(layout), offered.rows.withColumns(layout))
+    # These tiles are few and equally heavy, so they are dealt out in turn; hashing would load the tasks unevenly.
+    tasks = min(query_parts * item_parts, _MAX_TILE_TASKS)
+    dealt = tiles.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+    return map_groups(dealt, ["task", "tile"], score_tile, schema)
 
 
 def _parts_per_group(queries: Measured, items: DataFrame, ranking: Ranking) -> tuple[DataFrame, DataFrame]:
@@ -135,8 +136,9 @@ def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
     if ranking.k is None or ranking.allowed or (ranking.distinct and len(ranking.order) > 1):
         return items
     scored_on = items.drop(*ranking.item_columns).columns
-    # The hash comes first only to spare the sort most comparisons of whole vectors.
-    return top_rows(items, [F.xxhash64(*scored_on), *scored_on], ranking.order, ranking.k).drop("rank")
+    # A 128-bit digest stands in for the values, which are slow to sort by.
+    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), *scored_on) for half in range(2)}
+    return top_rows(items.withColumns(digest), list(digest), ranking.order, ranking.k).select(items.columns)
 
 
 def _size_with_winners(queries: Measured, ranking: Ranking) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askframe.functions.ranking import GROUP, GROUPS, Ranking
-from askframe.functions.vectors import vector_sum
+from askframe.functions.vectors import is_not_zero, vector_sum
 from askframe.operators.aggregates import one_row
 from askframe.operators.cells import MAX_CELLS, Cells, CellTree, learn_tree
 from askframe.operators.chunking import document_chunk_ids
@@ -134,8 +134,7 @@ def related_documents(
     held = skew_join(document_chunk_ids(chunks), chunk_vectors.select("chunk_id", "embedding"), "chunk_id")
     # A cosine does not depend on scale, so the sum stands in for the mean.
     sums = held.groupBy("path").agg(vector_sum("embedding", dimensions).alias("embedding"))
-    not_zero = (F.array_min("embedding") != 0) | (F.array_max("embedding") != 0)
-    tree, documents = learn_tree(Measured(spread(sums.where(not_zero))), "path")
+    tree, documents = learn_tree(Measured(spread(sums.where(is_not_zero("embedding")))), "path")
 
     others = documents.withColumnRenamed("path", "related_path")
     with_itself = Ranking(k + 1, order=("related_path",))

@@ -16,7 +16,7 @@ from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
 from askframe.runtime import BROADCAST_BYTES_SETTING, TASKS_PER_CORE
 from tests.comparison import assert_same_table, connect
-from tests.helpers import every_plan, session_settings
+from tests.helpers import every_plan, rows_of, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
