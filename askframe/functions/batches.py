@@ -93,6 +93,13 @@ def row_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix))])
 
 
+def list_prints(lists: pa.ListArray) -> pa.Array:
+    """A binary value per list that is equal only for equal lists."""
+    codes = lists.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    offsets = codes.itemsize * np.concatenate([[0], np.cumsum(lists.value_lengths(), dtype=np.int64)])
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
+
+
 def value_codes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Number the distinct values from 0 in order of appearance, and give each row its value's number."""
     return contiguous(values).dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-from askframe.functions.vectors import rounded, unit_rows
+from askframe.functions.vectors import SCORE_STEP, score_steps, unit_rows
 
-_PAIRS_PER_PRODUCT = 2**17
+_PAIRS_PER_PRODUCT = 2**16
 _SEEDING_TRIALS = 4
 
 
@@ -25,8 +25,12 @@ def nearest_by_cosine(points: np.ndarray, centres: np.ndarray, count: int = 1) -
     """Each point's `count` nearest unit centres by rounded cosine, nearest first. Ties go to the smaller number."""
 
     def nearest(slab: np.ndarray) -> np.ndarray:
-        nearness = rounded(unit_rows(slab) @ centres.T)
-        return nearness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-nearness, kind="stable")[:, :count]
+        steps = score_steps(unit_rows(slab) @ centres.T)
+        if count == 1:
+            return steps.argmax(axis=1)[:, None]
+        # With a centre's number in its lowest digits, one integer sorts by nearness and then by number.
+        keys = np.arange(len(centres)) - len(centres) * steps.astype(np.int64)
+        return np.sort(keys)[:, :count] % len(centres)
 
     return np.concatenate([nearest(slab).astype(np.int32) for slab in _slabs(points, centres)])
 
@@ -45,12 +49,18 @@ def moved_centres(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 def spread_out_seeds(directions: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` different unit rows that lie far apart: greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
+    single = directions.astype(np.float32)
+
+    def gaps_to(rows: np.ndarray | list[int]) -> np.ndarray:
+        return np.maximum(1 - SCORE_STEP - (single @ single[rows].T).T, 0, order="C")
+
     random = np.random.default_rng(0)
     chosen = [0]
-    gaps = np.maximum(rounded(1 - directions @ directions[0]), 0)
+    gaps = gaps_to(chosen)[0]
     while len(chosen) < count and gaps.any():
-        trials = random.choice(len(directions), _SEEDING_TRIALS, p=gaps / gaps.sum())
-        outcomes = np.clip(rounded(1 - directions[trials] @ directions.T), 0, gaps)
+        cumulative = np.cumsum(gaps, dtype=np.float64)
+        trials = np.searchsorted(cumulative, random.random(_SEEDING_TRIALS) * cumulative[-1], side="right")
+        outcomes = np.minimum(gaps_to(trials), gaps)
         best = outcomes.sum(axis=1).argmin()
         chosen.append(trials[best])
         gaps = outcomes[best]

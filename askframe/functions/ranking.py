@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from askframe.functions.batches import contiguous, places_in_runs, to_lists, value_codes
+from askframe.functions.batches import contiguous, list_prints, places_in_runs, to_lists, value_codes
 from askframe.functions.scoring import Cosine, Scorer
 from askframe.functions.vectors import SCORE_STEP, rounded
 
@@ -22,6 +21,8 @@ CLOSENESS = "closeness"
 _QUERY = "_query"
 _PAIRS_PER_PRODUCT = 2**21
 _PAIRS_PER_RESCORING = 2**13
+# More segments give a tighter floor, but shorter ones than this cost more than they save.
+_ITEMS_PER_SEGMENT = 96
 
 
 @dataclass(frozen=True)
@@ -137,9 +138,8 @@ class _Leaderboard:
             return np.arange(len(self.queries))
         kinds = value_codes(self.scorer.query_prints())
         if GROUPS in self.queries.column_names:
-            groups = contiguous(self.queries[GROUPS])
-            numbered = to_lists(pa.array(value_codes(groups.flatten())).cast(pa.string()), groups.value_lengths())
-            kinds = value_codes(pa.array(kinds * len(kinds) + value_codes(pc.binary_join(numbered, " "))))
+            searched = value_codes(list_prints(contiguous(self.queries[GROUPS])))
+            kinds = value_codes(pa.array(kinds * len(kinds) + searched))
         return kinds
 
     def _originals_by_group(self) -> dict[object, np.ndarray]:
@@ -167,33 +167,38 @@ class _Leaderboard:
         return block if len(kept) == len(block) else block.take(np.sort(kept))
 
     def _segments(self, block: pa.Table) -> np.ndarray:
-        """Where to cut a sorted block into several times k stretches, none of which shares a rank with another."""
+        """Where to cut a sorted block into several times k segments, none of which shares a rank with another."""
         starts = np.arange(len(block))
         if self.ranking.distinct:
             starts = np.flatnonzero(np.diff(value_codes(block[self.ranking.order[0]]), prepend=-1))
-        return starts[:: max(1, len(starts) // (6 * (self.ranking.k or 1)))]
+        k = self.ranking.k or 1
+        count = np.clip(len(block) // _ITEMS_PER_SEGMENT, 2 * k, 6 * k)
+        return starts[:: max(1, len(starts) // count)]
 
     def _screened(self, queries: np.ndarray, block: pa.Table, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The query and item positions of the pairs whose rating does not rule them out. Raises the queries' floors."""
-        scorer, k = self.scorer, self.ranking.k
-        ratings, error = scorer.screen(queries)
+        """The query and item positions of the pairs whose rating does not rule them out."""
+        ratings, errors = self.scorer.screen(queries)
         if self.ranking.allowed:
-            np.putmask(ratings, ~self.ranking.allowed(self.queries.take(queries), block), scorer.no_match)
+            np.putmask(ratings, ~self.ranking.allowed(self.queries.take(queries), block), self.scorer.no_match)
         maxima = np.maximum.reduceat(ratings, segments, axis=1)
-        if k is not None and len(segments) >= k:
-            # The k-th greatest of the stretches' maxima is reached by k items, so nothing below it can win.
-            reached = np.partition(maxima, -k, axis=1)[:, -k].astype(np.float64) - error
-            self.floors[queries] = np.maximum(self.floors[queries], scorer.closeness_of(reached))
-        lowest = scorer.rating_of(self.floors[queries] - 2 * SCORE_STEP) - error
-        cuts = np.maximum(lowest, scorer.no_match).astype(ratings.dtype)[:, None]
+        self._raise_floors(queries, maxima, errors)
+        lowest = self.scorer.rating_of(self.floors[queries] - 2 * SCORE_STEP) - errors
+        cuts = np.maximum(lowest, self.scorer.no_match).astype(ratings.dtype)[:, None]
 
         # The more items a task has seen, the fewer queries find anything in the next block.
         hopeful = (maxima > cuts).any(axis=1)
-        if 2 * hopeful.sum() < len(queries):
+        if hopeful.mean() < 0.5:
             queries, ratings, cuts = queries[hopeful], ratings[hopeful], cuts[hopeful]
         rows, items = np.divmod(_true_places(ratings > cuts), len(block))
         return queries[rows], items
 
+    def _raise_floors(self, queries: np.ndarray, maxima: np.ndarray, errors: np.ndarray) -> None:
+        """The k-th greatest of a query's segment maxima is reached by k items, so nothing below it can win."""
+        k = self.ranking.k
+        if k is not None and maxima.shape[1] >= k:
+            reached = np.partition(maxima, -k, axis=1)[:, -k] - errors
+            self.floors[queries] = np.maximum(self.floors[queries], self.scorer.closeness_of(reached))
+
     def _scored(self, queries: np.ndarray, items: np.ndarray, block: pa.Table) -> Iterator[pa.Table]:
         """These pairs with their item columns and exact scores, without those below the ranking's minimum."""
         for start in range(0, len(queries), _PAIRS_PER_RESCORING):
@@ -215,7 +220,9 @@ def _true_places(mask: np.ndarray) -> np.ndarray:
 
 
 def _positions_by_code(codes: np.ndarray) -> pa.ListArray:
-    return to_lists(np.argsort(codes, kind="stable"), np.bincount(codes))
+    # NumPy sorts narrow integers in linear time.
+    narrow = codes.astype(np.min_scalar_type(codes.max(initial=0)))
+    return to_lists(np.argsort(narrow, kind="stable"), np.bincount(codes))
 
 
 def _positions_by_value(values: pa.Array) -> Iterator[tuple[object, np.ndarray]]:

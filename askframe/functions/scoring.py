@@ -72,7 +72,7 @@ class Scorer(ABC):
         """Make `items` the block that `screen` and `exact` work on."""
 
     @abstractmethod
-    def screen(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray | float]:
+    def screen(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rate the queries at these positions against the block, and bound the error for each query."""
 
     @abstractmethod
@@ -109,6 +109,7 @@ class Cosine(VectorScorer):
 
     def __init__(self, queries: pa.Table):
         super().__init__(queries)
+        self.query_directions = unit_rows(self.queries, np.float32)
         self.is_sparse = np.count_nonzero(self.queries) < _SPARSE_SHARE * self.queries.size
 
     def arrange(self, queries: np.ndarray) -> np.ndarray:
@@ -121,14 +122,14 @@ class Cosine(VectorScorer):
 
     def offer(self, items: pa.Table) -> None:
         super().offer(items)
-        self.directions = unit_rows(self.items).T.astype(np.float32, order="C" if self.is_sparse else "K")
+        self.directions = np.asarray(unit_rows(self.items, np.float32).T, order="C" if self.is_sparse else "K")
 
-    def screen(self, queries: np.ndarray) -> tuple[np.ndarray, float]:
+    def screen(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         multiply = sparse_product if self.is_sparse else np.matmul
-        ratings = multiply(unit_rows(self.queries[queries]).astype(np.float32), self.directions)
+        ratings = multiply(self.query_directions.take(queries, axis=0), self.directions)
         ratings[self.query_norms[queries] == 0] = self.no_match
         ratings[:, self.item_norms == 0] = self.no_match
-        return ratings, (self.items.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        return ratings, np.full(len(queries), (self.items.shape[1] + 2) * float(np.finfo(np.float32).eps))
 
     def exact(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         return self.products(queries, items) / (self.query_norms[queries] * self.item_norms[items])

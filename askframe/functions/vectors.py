@@ -69,13 +69,19 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(row_products(matrix, matrix))
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1 in double precision. Zero rows stay zero."""
+def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """The rows scaled to length 1. Zero rows stay zero."""
     norms = lengths(matrix)
-    return matrix / np.where(norms > 0, norms, 1.0)[..., None]
+    return np.divide(matrix, np.where(norms > 0, norms, 1.0)[..., None], out=np.empty(matrix.shape, dtype))
+
+
+def score_steps(scores: np.ndarray) -> np.ndarray:
+    """Scores as whole numbers of `SCORE_STEP`, with halves going away from zero as in SQL."""
+    steps = scores * 10.0**SCORE_DECIMALS
+    steps += np.copysign(0.5, steps)
+    return np.trunc(steps, out=steps)
 
 
 def rounded(scores: np.ndarray) -> np.ndarray:
-    """Scores at the precision that ranks use, with halves going away from zero as in SQL."""
-    scale = 10.0**SCORE_DECIMALS
-    return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
+    """Scores at the precision that ranks use. Adding 0 turns a negative zero into a plain one."""
+    return score_steps(scores) / 10.0**SCORE_DECIMALS + 0.0

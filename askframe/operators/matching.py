@@ -12,7 +12,6 @@ Both ways are exact and give the same rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -21,13 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from askframe.functions.batches import map_batches, map_groups
+from askframe.functions.batches import contiguous, map_batches, map_groups
 from askframe.functions.ranking import CLOSENESS, GROUP, GROUPS, Ranking, best_in_task
-from askframe.operators.joins import Measured, row_size, skew_join
-from askframe.runtime import broadcast_bytes, in_long_tasks, materialize, task_bytes
+from askframe.operators.joins import Measured
+from askframe.operators.tiling import TILE_KEY, to_tiles
+from askframe.runtime import broadcast_bytes, in_long_tasks
 
-# Beyond this many tiles, a task takes several, one after the other.
-_MAX_TILE_TASKS = 2**16
+_ITEMS_PER_BLOCK = 10_000
 # If the queries search no more groups than this, the groups are named in a filter that reaches the items' scan.
 _MAX_NAMED_GROUPS = 48
 
@@ -48,7 +47,7 @@ def best_matches(
 
     if asked.count == 0:
         found = spark.createDataFrame([], schema).limit(0)
-    elif _size_with_winners(asked, ranking) <= broadcast_bytes(spark):
+    elif asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark):
         found = _scan_past_broadcast_queries(asked.rows, items, key, ranking, schema)
     else:
         found = _score_tiles(asked, items, key, ranking, schema)
@@ -83,52 +82,18 @@ def _scan_past_broadcast_queries(
 def _score_tiles(
     queries: Measured, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
 ) -> DataFrame:
-    """Cut each group's queries and items into parts that fit a task, and let every two parts meet in one tile."""
-
-    def to_tiles(side: DataFrame, identity: Sequence[str], name: str, other: str) -> DataFrame:
-        own_part = F.pmod(F.xxhash64(*identity), f"{name}_parts")
-        every_other_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
-        placed = side.withColumn(f"{name}_part", own_part).withColumn(f"{other}_part", every_other_part)
-        tile = F.col("query_part") * F.col("item_parts") + F.col("item_part")
-        values = F.struct(*side.drop(GROUP, "query_parts", "item_parts").columns)
-        return placed.select(GROUP, tile.alias("tile"), values.alias(name))
+    is_grouped = GROUP in items.columns
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, offered = [], []
-        for batch in batches:
-            asked.append(pa.RecordBatch.from_struct_array(batch["query"].drop_null()))
-            offered.append(pa.RecordBatch.from_struct_array(batch["item"].drop_null()))
-        if any(map(len, asked)):
-            yield from best_in_task(pa.Table.from_batches(asked).combine_chunks(), offered, key, ranking)
-
-    def both_in_tiles(query_side: DataFrame, item_side: DataFrame) -> DataFrame:
-        item_tiles = to_tiles(item_side, ranking.order, "item", "query")
-        return to_tiles(query_side, key, "query", "item").unionByName(item_tiles, allowMissingColumns=True)
+        tile = pa.Table.from_batches(batches)
+        asked, offered = (pa.Table.from_struct_array(contiguous(tile[side].drop_null())) for side in ("query", "item"))
+        if len(asked):
+            blocks = (offered.sort_by(GROUP) if is_grouped else offered).to_batches(_ITEMS_PER_BLOCK)
+            yield from best_in_task(asked, blocks, key, ranking)
 
-    if GROUP in items.columns:
-        tiles = both_in_tiles(*_parts_per_group(queries, items, ranking))
-        return map_groups(tiles, [GROUP, "tile"], score_tile, schema)
-
-    limit, offered = task_bytes(items.sparkSession), Measured(items)
-    query_parts = math.ceil(_size_with_winners(queries, ranking) / limit)
-    item_parts = math.ceil(offered.size / limit) or 1
-    layout = {GROUP: F.lit(0), "query_parts": F.lit(query_parts), "item_parts": F.lit(item_parts)}
-    tiles = both_in_tiles(queries.rows.withColumns(layout), offered.rows.withColumns(layout))
-    # These tiles are few and equally heavy, so they are dealt out in turn; hashing would load the tasks unevenly.
-    tasks = min(query_parts * item_parts, _MAX_TILE_TASKS)
-    dealt = tiles.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
-    return map_groups(dealt, ["task", "tile"], score_tile, schema)
-
-
-def _parts_per_group(queries: Measured, items: DataFrame, ranking: Ranking) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a row per `GROUP` that they have in common, and that group's `query_parts` and `item_parts`."""
-    limit = task_bytes(items.sparkSession)
-    asked = queries.rows.withColumn(GROUP, F.explode(GROUPS)).drop(GROUPS)
-    offered = materialize(_without_spare_copies(items, ranking))
-    query_parts = F.ceil(F.sum(row_size(asked) + _winner_bytes(ranking)) / limit).alias("query_parts")
-    item_parts = F.ceil(F.sum(row_size(offered)) / limit).alias("item_parts")
-    layout = Measured(asked.groupBy(GROUP).agg(query_parts).join(offered.groupBy(GROUP).agg(item_parts), GROUP))
-    return skew_join(asked, layout.join_side(), GROUP), skew_join(offered, layout.join_side(), GROUP)
+    contenders = Measured(_without_spare_copies(items, ranking) if is_grouped else items)
+    tiles = to_tiles(queries, key, contenders, ranking.order, _winner_bytes(ranking))
+    return map_groups(tiles, TILE_KEY, score_tile, schema)
 
 
 def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -141,10 +106,6 @@ def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
     return top_rows(items.withColumns(digest), list(digest), ranking.order, ranking.k).select(items.columns)
 
 
-def _size_with_winners(queries: Measured, ranking: Ranking) -> int:
-    return queries.size + queries.count * _winner_bytes(ranking)
-
-
 def _winner_bytes(ranking: Ranking) -> int:
     """What a task spends on remembering one query's running winners."""
     return 64 * (ranking.k or 0)

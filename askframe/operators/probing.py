@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from askframe.functions.ranking import GROUP, GROUPS, Ranking
 from askframe.functions.vectors import is_not_zero, vector_sum
 from askframe.operators.aggregates import one_row
-from askframe.operators.cells import MAX_CELLS, Cells, CellTree, learn_tree
+from askframe.operators.cells import MAX_CELLS, Cells, CellTree, by_cell, learn_tree
 from askframe.operators.chunking import document_chunk_ids
 from askframe.operators.joins import Measured, skew_join
 from askframe.operators.matching import best_matches, top_rows
@@ -136,7 +136,7 @@ def related_documents(
     sums = held.groupBy("path").agg(vector_sum("embedding", dimensions).alias("embedding"))
     tree, documents = learn_tree(Measured(spread(sums.where(is_not_zero("embedding")))), "path")
 
-    others = documents.withColumnRenamed("path", "related_path")
+    others = by_cell(documents).withColumnRenamed("path", "related_path")
     with_itself = Ranking(k + 1, order=("related_path",))
     hits = search_with_recall(documents, others, tree, (recall * k + 1) / (k + 1), with_itself, "path")
     return top_rows(hits.where(F.col("path") != F.col("related_path")), ["path"], ["rank"], k)

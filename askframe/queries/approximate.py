@@ -69,7 +69,7 @@ def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save codes of 16 bytes for the index's vectors, and show what each restores to."""
     vectors = chunk_vectors(spark, data_dir)
     index = CompressedIndex.build(scratch_path(spark, "compressed_index"), vectors, CURRENT_SPACE.dimensions)
-    return index.codes.read().withColumn("restored", index.quantizer.restore("code"))
+    return index.restored()
 
 
 def compressed_search(spark: SparkSession, data_dir: str) -> DataFrame:

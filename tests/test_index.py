@@ -145,6 +145,7 @@ def test_a_reopened_compressed_index_searches_and_encodes_later_vectors(spark, t
     codes = rows_of(CompressedIndex.build(str(tmp_path), vectors, 64, cells_from=cells_from).codes.read())
     reopened = CompressedIndex.open(spark, str(tmp_path))
     assert (reopened.tree is not None) == (cells_from == 100)
+    assert reopened.restored().columns == ["chunk_id", "code", "restored"]
     assert share_of_exact_hits(reopened.search(questions, vectors), questions, vectors) >= 0.9
     reopened.add(vectors.selectExpr("concat('later ', chunk_id) AS chunk_id", "embedding"))
     assert rows_of(reopened.codes.read()) == codes + [(f"later {chunk_id}", *rest) for chunk_id, *rest in codes]
