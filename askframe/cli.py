@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A wrong configuration is reported before a session is started."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:

@@ -65,6 +65,7 @@ def broadcast_bounded(value: object, size: int) -> Broadcast:
 
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The column as one array."""
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 

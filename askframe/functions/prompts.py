@@ -42,6 +42,7 @@ def context_of(passages: Column | str) -> Column:
 
 
 def check_template(template: str) -> None:
+    """Reject a template that would leave out the context or the question."""
     missing = [slot for slot in ("{context}", "{question}") if slot not in template]
     if missing:
         raise ValueError(f"the prompt template lacks {' and '.join(missing)}")

@@ -181,6 +181,7 @@ _METRICS = {"cosine": Cosine, "dot": DotProduct, "l2": EuclideanDistance}
 
 
 def scorer_for(metric: str) -> type[VectorScorer]:
+    """The scorer for `cosine`, `dot` or `l2`."""
     if metric not in _METRICS:
         raise ValueError(f"the metric must be one of {', '.join(_METRICS)}, not {metric!r}")
     return _METRICS[metric]

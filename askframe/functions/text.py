@@ -35,6 +35,7 @@ def shared_words(known: Column, text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
+    """Whether the text is empty or only Unicode white space."""
     return ~F.regexp_like(text, F.lit(r"\P{IsWhite_Space}"))
 
 
@@ -44,4 +45,5 @@ def citations(text: Column | str) -> Column:
 
 
 def without_citations(text: Column | str) -> Column:
+    """The text with a space in place of each citation."""
     return F.regexp_replace(text, _CITATION, " ")

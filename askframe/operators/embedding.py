@@ -70,7 +70,7 @@ def index_entries(chunks: DataFrame, embedder: Embedder, keep_failures: bool = F
 
 @dataclass(frozen=True)
 class Index:
-    """Entries of `chunk_id, path, chunked_text, embedding`, and the embedder that questions must go through.
+    """Entries of `chunk_id, path, chunked_text, embedding, model_id`, and the embedder that questions must go through.
 
     `version` is that of the saved table, and 0 for an unsaved index. `shortcut`, if given, replaces the exact search:
     it maps question vectors and k to ranked hits.
@@ -85,3 +85,10 @@ class Index:
     def over(cls, chunks: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> Index:
         """An unsaved index, embedded while it is searched. `askframe.plans.index` saves one for repeated use."""
         return cls(index_entries(unique_chunks(chunks), embedder), embedder)
+
+    def vectors(self, *columns: str) -> DataFrame:
+        """`chunk_id`, the named columns and `embedding`. Reading an entry that another embedder made fails the job."""
+        own = F.lit(self.embedder.model_id)
+        refusal = F.raise_error(F.format_string("the index was made by %s, not by %s", "model_id", own))
+        embedding = F.when(F.col("model_id") == own, F.col("embedding")).otherwise(refusal)
+        return self.entries.select("chunk_id", *columns, embedding.alias("embedding"))

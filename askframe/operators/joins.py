@@ -46,9 +46,12 @@ class Measured:
         self.is_small = self.size <= broadcast_bytes(rows.sparkSession)
 
     def join_side(self, part: DataFrame | None = None) -> DataFrame:
-        """The rows, or a `part` made of their measured columns, marked for broadcast if the size allows."""
+        """The rows, or a `part` made of their measured columns, marked for broadcast if the size allows.
+
+        Otherwise they are marked for a shuffle, since Spark's own estimate of their size may be far too low.
+        """
         part = self.rows if part is None else part
-        return F.broadcast(part) if self.is_small else part
+        return F.broadcast(part) if self.is_small else part.hint("merge")
 
 
 def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -90,5 +93,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, ro
         .drop("_hot", "_salts")
     )
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_table = table.join(salts, key).withColumn("_salt", every_salt).drop("_salts")
-    return salted_rows.join(salted_table, [*key, "_salt"], how).drop("_salt")
+    salted_table = table.join(salts.hint("merge"), key).withColumn("_salt", every_salt).drop("_salts")
+    return salted_rows.join(salted_table.hint("merge"), [*key, "_salt"], how).drop("_salt")

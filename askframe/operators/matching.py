@@ -32,12 +32,17 @@ _MAX_NAMED_GROUPS = 48
 
 
 def best_matches(
-    queries: DataFrame | Measured, items: DataFrame, ranking: Ranking, key: Sequence[str] = ("question_id",)
+    queries: DataFrame | Measured,
+    items: DataFrame,
+    ranking: Ranking,
+    key: Sequence[str] = ("question_id",),
+    gather_groups: bool = False,
 ) -> DataFrame:
     """Each query's best items: `key`, `rank` from 1 (unless `ranking.k` is None), the item columns and `score`.
 
     `key` must be unique among the queries. Both sides should hold only the columns that the ranking uses. To limit
-    which items a query meets, give the queries a `GROUPS` array and the items a `GROUP`.
+    which items a query meets, give the queries a `GROUPS` array and the items a `GROUP`. If those groups are many,
+    small and scattered over the partitions, `gather_groups` chooses tiles even for few queries.
     """
     key, spark = list(key), items.sparkSession
     asked = queries if isinstance(queries, Measured) else Measured(queries)
@@ -45,9 +50,10 @@ def best_matches(
     scores = [StructField(name, DoubleType()) for name in ("score", CLOSENESS)]
     schema = StructType([StructField(field.name, field.dataType) for field in fields] + scores)
 
+    can_broadcast = asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark)
     if asked.count == 0:
         found = spark.createDataFrame([], schema).limit(0)
-    elif asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark):
+    elif can_broadcast and not gather_groups:
         found = _scan_past_broadcast_queries(asked.rows, items, key, ranking, schema)
     else:
         found = _score_tiles(asked, items, key, ranking, schema)
@@ -98,7 +104,7 @@ def _score_tiles(
 
 def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
     """Items of one group that are scored on equal values always tie, so only the first k of them can win."""
-    if ranking.k is None or ranking.allowed or (ranking.distinct and len(ranking.order) > 1):
+    if ranking.k is None or ranking.allowed or ranking.distinct:
         return items
     scored_on = items.drop(*ranking.item_columns).columns
     # A 128-bit digest stands in for the values, which are slow to sort by.

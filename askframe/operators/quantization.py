@@ -40,7 +40,7 @@ class Quantizer:
 
     def encode(self, vectors: Column | str) -> Column:
         """Each vector's binary code."""
-        shared = self.shared()
+        shared = self.broadcast()
 
         def encode(batch: pa.Array) -> pa.Array:
             stretches = _stretches(to_matrix(batch), len(shared.value))
@@ -51,15 +51,15 @@ class Quantizer:
 
     def restore(self, codes: Column | str) -> Column:
         """The vector that each code stands for."""
-        shared = self.shared()
+        shared = self.broadcast()
         return batch_function(lambda: lambda batch: from_matrix(_restored(batch, shared.value)), "array<float>")(codes)
 
     def ranking(self, k: int) -> Ranking:
         """Ranks items that have a `code` by the cosine of the vector it stands for."""
-        shared = self.shared()
+        shared = self.broadcast()
         return Ranking(k, lambda queries: _RestoredCosine(queries, shared.value))
 
-    def shared(self) -> Broadcast:
+    def broadcast(self) -> Broadcast:
         return broadcast_bounded(self.codebooks, self.codebooks.nbytes)
 
 
@@ -96,7 +96,7 @@ def learn_quantizer(vectors: Measured, dimensions: int, code_bytes: int = 16) ->
 
 
 def _improved(quantizer: Quantizer, vectors: DataFrame) -> Quantizer:
-    shared = quantizer.shared()
+    shared = quantizer.broadcast()
     shape = (*quantizer.codebooks.shape[:2], quantizer.codebooks.shape[2] + 1)
 
     def sums_of(batch: pa.RecordBatch) -> np.ndarray:

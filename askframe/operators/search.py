@@ -49,7 +49,7 @@ def retrieve(questions: DataFrame, index: Index, k: int = DEFAULT_HITS, metric:
 def _search_index(vectors: DataFrame, index: Index, k: int, metric: str = "cosine") -> DataFrame:
     if index.shortcut and metric == "cosine":
         return index.shortcut(vectors, k)
-    return best_matches(vectors, index.entries.select("chunk_id", "embedding"), Ranking(k, scorer_for(metric)))
+    return best_matches(vectors, index.vectors(), Ranking(k, scorer_for(metric)))
 
 
 def retrieve_entries(
@@ -59,13 +59,13 @@ def retrieve_entries(
 
     The columns travel with every task's winners, so this suits short values or few questions.
     """
-    items = index.entries.select("chunk_id", *columns, "embedding")
-    return best_matches(embed_questions(questions, index), items, Ranking(k, scorer_for(metric), carry=tuple(columns)))
+    ranking = Ranking(k, scorer_for(metric), carry=tuple(columns))
+    return best_matches(embed_questions(questions, index), index.vectors(*columns), ranking)
 
 
 def embed_questions(questions: DataFrame, index: Index) -> DataFrame:
     """The question vectors that can be compared with the index's entries."""
-    texts = questions.select("question_id", "question")
+    texts = spread(questions.select("question_id", "question"))
     return embed_text(texts, "question", index.embedder).select("question_id", "embedding")
 
 

@@ -28,6 +28,8 @@ class EmbedderMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class SyncReport:
+    """How many entries a sync embedded, moved to another path, and removed."""
+
     inserted: int
     updated: int
     deleted: int

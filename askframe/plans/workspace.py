@@ -49,6 +49,7 @@ class Workspace:
         return cls(spark, scratch_path(spark, "workspace"))
 
     def table(self, role: str) -> Table:
+        """The table with one of the roles in `TABLE_KEYS`, whether or not it exists yet."""
         name = self.names.get(role, role)
         catalog_name = f"{self.database}.{name}" if self.database else None
         return Table(self.spark, f"{self.location}/{name}", TABLE_KEYS[role], catalog_name)

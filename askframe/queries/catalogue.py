@@ -47,6 +47,7 @@ def _listing() -> str:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job and show or save its result; without arguments, list the jobs."""
     jobs = {name: job for topic in TOPICS for name, job in jobs_of(topic).items()}
     parser = argparse.ArgumentParser(prog="askframe-job", description="Run a ready-made job, or list them all.")
     parser.add_argument("job", nargs="?", help="the job to run; without one, every job is listed with its purpose")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.models.embedders import DEFAULT_EMBEDDER, Embedder
 from askframe.operators import changes, embedding, profiling
 from askframe.operators.chunking import CHUNK_KEY, unique_chunks
 from askframe.plans import index, upkeep
@@ -13,15 +14,15 @@ from askframe.queries.stored_vectors import CURRENT_SPACE
 from askframe.sources.inputs import read_input
 
 
-def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every distinct chunk and every question a vector with the offline embedder."""
+def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Give every distinct chunk and every question a vector, by default with the offline embedder."""
     chunks = unique_chunks(read_input(spark, data_dir, "doc_chunks")).select(
         F.lit("chunk").alias("kind"), F.col("chunk_id").alias("item_id"), F.col("chunked_text").alias("text")
     )
     questions = read_input(spark, data_dir, "questions").select(
         F.lit("question"), F.col("question_id").cast("string"), "question"
     )
-    return embedding.embed_text(chunks.union(questions), "text").drop("text")
+    return embedding.embed_text(chunks.union(questions), "text", embedder).drop("text")
 
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ from askframe.sources.storage import Storage, literal_path
 DELETED = "_deleted"
 SEQUENCE = "_sequence"
 
-# When a state is spread over this many folders, its changes are folded into one. The whole table is rewritten only
-# once they have grown to this share of it, which keeps the cost of writing in proportion to the changes.
+# When a state is spread over this many folders, the newest are folded into one. An older folder is only rewritten with
+# them once they have grown to this share of it, which keeps the cost of writing in proportion to the changes.
 MAX_LAYERS = 16
 MAX_CHANGED_SHARE = 0.25
 
@@ -72,6 +72,7 @@ class Table:
         return self._state().version
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return self.version() > 0
 
     def properties(self) -> dict[str, str]:
@@ -168,12 +169,15 @@ class Table:
     def _tidy(self, state: _State) -> None:
         if len(state.layers) < MAX_LAYERS:
             return
-        base, *changes = state.layers
-        base_size, *change_sizes = (self._storage.size(f"{self.location}/{layer.folder}") for layer in state.layers)
-        if sum(change_sizes) > MAX_CHANGED_SHARE * base_size or len({layer.merges for layer in changes}) > 1:
-            self.compact()
+        sizes = [self._storage.size(f"{self.location}/{layer.folder}") for layer in state.layers]
+        kept = len(sizes) - 2
+        while kept and sum(sizes[kept:]) > MAX_CHANGED_SHARE * sizes[kept - 1]:
+            kept -= 1
+        folded = state.layers[kept:]
+        if kept and len({layer.merges for layer in folded}) == 1:
+            self._commit(state._replace(layers=state.layers[:kept]), self._combine(folded), folded[0].merges)
         else:
-            self._commit(state._replace(layers=[base]), self._combine(changes), changes[0].merges)
+            self.compact()
 
     def _publish(self, layers: list[_Layer]) -> None:
         """Point the catalog name at this state, as a view, so that no catalog command can delete the files."""

@@ -30,6 +30,13 @@ def test_a_folder_without_files_fails_by_name_and_keeps_the_table(workspace, tmp
     assert rows_of(workspace.table("raw_files").read(), "path") == [("a.pdf",)]
 
 
+def test_many_small_documents_are_saved_in_few_files(spark, workspace, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    loaded = load_files(workspace, write_files(tmp_path / "source", {f"{n}.pdf": b"abc" for n in range(100 * cores)}))
+    assert loaded.count() == 100 * cores and len(loaded.inputFiles()) <= cores + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_ingestion_counts_everything_and_recovers_from_a_stop(workspace, tmp_path):
     good = pdf_files.from_pages(["aa bb", "cc"])
     files = {"a.pdf": good, "copy.pdf": good, "blank.pdf": pdf_files.from_pages([""]), "cut.pdf": good[:-20]}

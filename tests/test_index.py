@@ -9,6 +9,7 @@ from askframe.operators import cells as cells_module
 from askframe.operators import reranking
 from askframe.operators.embedding import Index
 from askframe.operators.projection import learn_projection
+from askframe.operators.routing import learn_routes, route
 from askframe.operators.search import knn_join, search
 from askframe.operators.word_vectors import LearnedEmbedder, learn_word_vectors
 from askframe.plans import learned
@@ -39,6 +40,8 @@ def test_another_embedders_index_is_refused(spark, workspace):
         open_index(table)
     with pytest.raises(EmbedderMismatchError):
         sync_index(table, chunks)
+    with pytest.raises(Exception, match="made by hashed-words-32, not by hashed-words-256"):
+        search(Index(table.read(), HashingEmbedder()), "apples").collect()
     hits = search(open_index(table, HashingEmbedder(32)), "Green pears?").collect()
     assert [(hit.rank, hit.chunked_text) for hit in hits] == [(1, "green pears"), (2, "red apples")]
 
@@ -161,12 +164,21 @@ def test_a_saved_reranker_orders_later_hits(spark, tmp_path):
     rows = [(n // 2, f"c{n % 2}", [0.0, 0.0, n % 2 + n / 100, 0.0, 1.0, 1.0], n % 2 == 1) for n in range(20)]
     pairs = frame(spark, rows, "question_id bigint, chunk_id string, features array<double>, relevant boolean")
     table = Table(spark, str(tmp_path))
-    learned.save_reranker(table, reranking.train_reranker(pairs))
+    learned.save_reranker(table, reranking.train_reranker(pairs), 0.75)
+    assert table.properties() == {"held_out_area": "0.75"}
     reranker = learned.load_reranker(table)
     assert rows_of(reranker.rerank(pairs, k=1), "chunk_id") == [("c1",)] * 10
     assert reranking.area_under_roc(reranker.score(pairs)) == 1
 
 
+def test_only_the_very_same_question_follows_its_askers_instead_of_the_nearest_folder(spark):
+    chunks = frame(spark, [("east/a", [1.0, 0.0]), ("north/b", [0.0, 1.0])], "path string, embedding array<float>")
+    votes = [(folder, [1.0, 0.25]) for folder in ("north", "north", "east", *["nowhere", None] * 3)]
+    routes = learn_routes(chunks, frame(spark, votes, "folder string, embedding array<float>"), 2)
+    later = frame(spark, [(1, [1.0, 0.25]), (2, [1.0, 0.24])], "question_id bigint, embedding array<float>")
+    assert rows_of(route(later, routes)) == [(1, "north"), (2, "east")]
+
+
 def test_learned_word_vectors_relate_words_that_keep_company_and_survive_saving(spark, tmp_path):
     topics = [
         ["salary", "wage", "bonus", "payslip"],

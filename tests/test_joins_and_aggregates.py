@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from askframe.operators.aggregates import newest, running_total, sum_arrays
 from askframe.operators.joins import Measured, fetch, skew_join
 from askframe.operators.profiling import frequent_wordings
+from askframe.runtime import BROADCAST_BYTES_SETTING
 from tests.helpers import final_plan, frame, rows_of, session_settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -51,6 +52,12 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, either_plan):
     assert ("BroadcastHashJoin" in plan) == (either_plan == "broadcast")
 
 
+def test_a_side_that_measures_large_is_not_broadcast_on_a_low_estimate(spark):
+    exploded = spark.range(1).selectExpr("explode(sequence(1L, 5000L)) AS key")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: 10_000}):
+        assert "Broadcast" not in final_plan(skewed_rows(spark, 10).join(Measured(exploded).join_side(), "key"))
+
+
 def test_newest_keeps_whole_rows(spark):
     rows = frame(spark, [(1, 1, "old"), (1, 2, None), (2, 5, "only")], "key int, version int, value string")
     assert rows_of(newest(rows, ["key"], "version")) == [(1, 2, None), (2, 5, "only")]

@@ -66,6 +66,20 @@ def test_many_small_merges_are_folded_without_rewriting_the_rest(spark, table, m
     assert len(table.superseded_folders()) == 2 and set(base.inputFiles()) < set(table.read().inputFiles())
 
 
+def test_a_large_earlier_append_is_not_rewritten_with_small_later_ones(spark, table, monkeypatch):
+    def rows(start, end):
+        return spark.range(start, end, 1, 1).selectExpr("CAST(id AS int)", "md5(CAST(id AS string)) AS value")
+
+    monkeypatch.setattr(tables, "MAX_LAYERS", 4)
+    table.append(rows(0, 5000))
+    table.append(rows(5000, 6000))
+    large_files = set(table.read().inputFiles())
+    table.append(rows(6000, 6001))
+    table.append(rows(6001, 6002))
+    assert rows_of(table.read()) == rows_of(rows(0, 6002))
+    assert len(table.superseded_folders()) == 2 and large_files < set(table.read().inputFiles())
+
+
 def test_a_named_table_follows_its_writes_in_the_catalog(spark, tmp_path):
     table = Table(spark, str(tmp_path / "named table"), ["id"], "default.named_by_test")
     table.replace(frame(spark, [(1,)], "id int"))
