@@ -62,7 +62,10 @@ def skew_join(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how:
     gives the join a partitioning of its own.
     """
     key = [key] if isinstance(key, str) else list(key)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, table))
+    # Equal values only hash alike if they have the same type, so both sides are widened as the join would do.
+    common_types = rows.select(key).union(table.select(key)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common_types))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
 
 

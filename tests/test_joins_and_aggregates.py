@@ -27,6 +27,12 @@ def test_results_equal_a_plain_join(spark, either_plan, join, how):
     assert rows_of(join(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("join", [fetch, skew_join])
+def test_keys_of_different_widths_still_match(spark, either_plan, join):
+    rows, table = skewed_rows(spark, 900).withColumn("key", F.col("key").cast("int")), aggregated_table(spark)
+    assert rows_of(join(rows, table, "key")) == rows_of(rows.join(table, "key")) != []
+
+
 def test_fetch_deals_hot_and_null_keys_over_the_tasks(spark, as_if_large):
     with session_settings(spark, NO_COALESCING):
         joined = fetch(skewed_rows(spark, 60_000), aggregated_table(spark), "key", "left")
