@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +51,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_length_refreshed(documents: DataFrame) -> DataFrame:
+    """Bring `n_chars`, if there is such a column, in line with a `text` that may have been cut."""
+    if "n_chars" not in documents.columns:
+        return documents
+    return documents.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+
+
 def attach(rows: DataFrame, key: Column, table: DataFrame, table_key: str, name: str) -> DataFrame:
     """Add the row of `table` whose `table_key` is `key` as the struct `name`, or null. Null keys match each other."""
     others = [column for column in table.columns if column != table_key]
@@ -54,6 +65,18 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, table_key: str, name:
     return rows.join(side, key.eqNullSafe(F.col(f"{name}_key")), "left").drop(f"{name}_key")
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Inside a task, hand out the rows of each value of an integer column that the partition is sorted by."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
+                yield keys[start], batch[start:stop]
+
+    return (map(itemgetter(1), group) for _, group in groupby(runs(), itemgetter(0)))
+
+
 def sum_before(rows: DataFrame, order: Sequence[str], amount: str, name: str, within: str | None = None) -> DataFrame:
     """Add the sum of `amount` over the earlier rows in `order`, starting anew for each value of `within`.
 

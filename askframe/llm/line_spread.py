@@ -60,9 +60,14 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, precision: int = 10
 
 
 def remove_widespread_lines(
-    documents: DataFrame, min_sites: int = 10, site: str = "source", keep_first: bool = False, precision: int = 10
+    documents: DataFrame,
+    min_sites: int = 10,
+    site: str = "source",
+    keep_first: bool = False,
+    precision: int = 10,
+    count_as: str | None = "n_removed_lines",
 ) -> DataFrame:
-    """Every row with the lines found on `min_sites` or more sites cut from its `text`, and `n_removed_lines` added.
+    """Every row with the lines found on `min_sites` or more sites cut from its `text`, and counted in `count_as`.
 
     Lines end at a newline and are compared without the ASCII white space around them; blank lines always stay. With
     `keep_first`, a line stays in the document with the smallest id that has it, so a widely copied text survives once.
@@ -78,10 +83,8 @@ def remove_widespread_lines(
 
     name = private_name(documents)
     places = F.col(name)["places"]
-    cleaned = {
-        "text": F.when(places.isNull(), F.col("text")).otherwise(F.array_join(_without(_lines(), places), "\n")),
-        "n_removed_lines": F.coalesce(F.array_size(places), F.lit(0)).cast("bigint"),
-    }
+    text = F.when(places.isNull(), F.col("text")).otherwise(F.array_join(_without(_lines(), places), "\n"))
+    cleaned = {"text": text} | ({count_as: F.zeroifnull(F.array_size(places)).cast("bigint")} if count_as else {})
     return attach(documents, _row_key(), cuts.hint("merge"), "row", name).withColumns(cleaned).drop(name)
 
 

@@ -49,8 +49,8 @@ class Mix:
         taken = (F.col("epochs") * F.col("size") + extra).alias("taken")
         return self._placed(documents).select("doc_id", "size", "source_size", "target", taken, "source")
 
-    def apply(self, documents: DataFrame) -> DataFrame:
-        """The mixed corpus: each row that has words, once for every `epoch` (from 0) that takes it.
+    def apply(self, documents: DataFrame, epoch_as: str | None = "epoch") -> DataFrame:
+        """The mixed corpus: each row that has words, once for every epoch that takes it, numbered from 0 in `epoch_as`.
 
         The one document per source on which the budget ends is cut after its last word within the budget. Only each
         source's cut point is joined to the documents, so texts are not shuffled while the sources can be broadcast.
@@ -58,11 +58,11 @@ class Mix:
         last = F.max(F.when(F.col("words_left") > 0, F.struct("draw", "words_left"))).alias("last")
         cuts = Measured(self._placed(documents).groupBy("source", "epochs").agg(last))
         name = private_name(documents)
-        cut = F.col(name)
+        cut, epoch = F.col(name), epoch_as or f"{name}_epoch"
         rows = attach(documents.where(whole_text().rlike(WORD)), F.col("source"), cuts.join_side(), "source", name)
 
         copies = cut["epochs"] + F.when(self._draw() < cut["last"]["draw"], 1).otherwise(0)
-        whole = rows.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
+        whole = rows.where(copies > 0).withColumn(epoch, F.explode(F.sequence(F.lit(0), copies - 1)))
 
         # Equal rows draw alike, so the budget may end on several of them.
         words = F.regexp_extract_all(whole_text(), F.lit(rf"\G[{SPACES}]*{WORD}"), 0)
@@ -72,10 +72,10 @@ class Mix:
             rows.where(self._draw() == cut["last"]["draw"])
             .withColumn(f"{name}_room", F.least(F.size(words), cut["last"]["words_left"] - earlier * F.size(words)))
             .where(room > 0)
-            .withColumns({"text": F.array_join(F.slice(words, 1, room.cast("int")), ""), "epoch": cut["epochs"]})
+            .withColumns({"text": F.array_join(F.slice(words, 1, room.cast("int")), ""), epoch: cut["epochs"]})
             .drop(f"{name}_room")
         )
-        return whole.union(partial).drop(name)
+        return whole.union(partial).drop(name, f"{name}_epoch")
 
     def _draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "doc_id", "text")

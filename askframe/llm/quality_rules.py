@@ -60,3 +60,9 @@ def apply_quality_rules(documents: DataFrame, rules: Sequence[Rule]) -> DataFram
         .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
         .drop(name)
     )
+
+
+def keep_by_quality_rules(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that `apply_quality_rules` keeps, with exactly the columns that they came with."""
+    judged = apply_quality_rules(documents.select(F.struct("*").alias("row"), "text"), rules)
+    return judged.where("kept").select("row.*")
