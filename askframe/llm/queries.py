@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.llm.graph_search import search_graph
 from askframe.llm.host_reputation import host_reputation, judge_urls
+from askframe.llm.jaccard_join import similar_groups
 from askframe.llm.lexicon_encoding import BytePairCodec
 from askframe.llm.line_spread import remove_widespread_lines
 from askframe.llm.mixing import Mix, repeating_weights
+from askframe.llm.neighbour_graph import build_graph
 from askframe.llm.quality_classifier import score_quality, train_quality_network
 from askframe.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from askframe.llm.texts import bounds, sliced_function
@@ -60,6 +63,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings in a neighbour graph, and find the 20 nearest others for every twentieth id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_graph(build_graph(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20).hits
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the fixed rules and by a decision list learned from the labels."""
     rules = learn_quality_rules(read_table(spark, data_dir, "documents"), quality_labels(spark, data_dir))
@@ -94,6 +103,11 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown_words")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and count each one's links."""
+    return similar_groups(_documents(spark, data_dir))
+
+
 def _crc32_of_lists(lists: pa.ListArray) -> pa.Array:
     ids, edges = lists.flatten().to_numpy().astype("<u4"), bounds(lists.value_lengths().to_numpy())
     return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(edges)], pa.int64())
