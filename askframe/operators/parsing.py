@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib.util
 from collections.abc import Callable, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from askframe.functions.batches import batch_function
 from askframe.functions.paths import is_hidden
-from askframe.functions.pdf import read_simple_pdf, read_with_pypdf
+from askframe.functions.pdf import MAX_STREAM_BYTES, read_simple_pdf, read_with_pypdf
 from askframe.functions.status import describe, message_of, status_from, succeeded
 from askframe.runtime import spread
 
@@ -51,9 +52,13 @@ def python_extractor(read_pages: Callable[[bytes], list[str]]) -> Extractor:
     return lambda content: batch_function(lambda: extract_batch, _EXTRACTED)(content)
 
 
-def pdf_extractor(reader: str = "simple") -> Extractor:
-    """The extractor for PDFs: the built-in `simple` reader, or `pypdf` where that package is installed."""
-    readers = {"simple": read_simple_pdf, "pypdf": read_with_pypdf}
+def pdf_extractor(reader: str = "auto", max_stream_bytes: int = MAX_STREAM_BYTES) -> Extractor:
+    """The extractor for PDFs: `pypdf`, the built-in `simple` reader, or with `auto` the first if it is installed.
+
+    The simple reader fails a file that has a content stream of more than `max_stream_bytes` once inflated.
+    """
+    readers = {"simple": partial(read_simple_pdf, max_stream_bytes=max_stream_bytes), "pypdf": read_with_pypdf}
+    readers["auto"] = readers["pypdf" if importlib.util.find_spec("pypdf") else "simple"]
     if reader not in readers:
         raise ValueError(f"the PDF reader must be one of {', '.join(readers)}, not {reader!r}")
     if reader == "pypdf" and importlib.util.find_spec("pypdf") is None:

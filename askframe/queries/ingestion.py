@@ -28,9 +28,9 @@ def _parse_outcomes(raw_files: DataFrame, formats: Mapping[str, parsing.Extracto
     )
 
 
-def parse_pdf_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_pdf_files(spark: SparkSession, data_dir: str, pdf_reader: str = "auto") -> DataFrame:
     """Extract the text of every stored PDF into the parsed table, and set failures aside."""
-    return _parse_outcomes(read_input(spark, data_dir, "raw_files"), parsing.PDF_FILES)
+    return _parse_outcomes(read_input(spark, data_dir, "raw_files"), {".pdf": parsing.pdf_extractor(pdf_reader)})
 
 
 def parse_text_files(spark: SparkSession, data_dir: str) -> DataFrame:

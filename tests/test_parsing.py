@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from askframe.functions import pdf
 from askframe.functions.pdf import read_simple_pdf, read_with_pypdf
 from askframe.operators.parsing import parse_documents, parse_errors, pdf_extractor
 from tests import pdf_files
 from tests.helpers import frame, rows_of
 
 GOOD = pdf_files.from_pages(["first page", "second page"], compressed=True)
+MAC_FONT = b"<< /Type /Font /BaseFont /Geneva /Encoding /MacRomanEncoding >>"
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -32,6 +32,10 @@ def test_pages_survive_being_written_and_read(pages, compressed):
         (b"BT (caf\\351\\t\\\nx) Tj <4869 2> Tj ET", "café\txHi "),
         (b"BT (a) Tj (b) ' 1 2 (c) \" T* T* (d) Tj ET", "a\nb\nc\nd"),
         (b"/Span << /Alt (unseen) >> BDC % (comment) Tj\nBT (seen) Tj ET EMC", "seen"),
+        (b"BT (Notice per) Tj 48 0 Td (iod is 30 days) Tj ET", "Notice period is 30 days"),
+        (b"BT 9 700 Td (a) Tj ET BT 2 0 0 2 50 700 Tm (b) Tj 2 0 0 2 50 690.5 Tm (c) Tj ET", "ab\nc"),
+        (b"q 1 0 0 1 0 9 cm BT (a) Tj ET Q BT (b) Tj ET BT 9 TL (c) ' ET BT 5 -9 Td (d) Tj ET", "a\nb\ncd"),
+        (b"BT (" + b"(" * 50 + b"\\)" + b")" * 50 + b") Tj ET", "(" * 50 + ")" * 51),
         (b"BI /W 1 ID ((( EI BT (after) Tj ET", "after"),
     ],
 )
@@ -39,20 +43,32 @@ def test_text_operators(stream, text):
     assert read_simple_pdf(pdf_files.from_streams([stream])) == [text]
 
 
-def test_nested_page_trees_and_content_arrays():
+@pytest.mark.parametrize("contents", [b"[7 0 R 6 0 R]", b" 8 0 R"])
+def test_nested_page_trees_and_content_arrays(contents):
     objects = [
         b"<< /Type /Catalog /Pages 2 0 R >>",
         b"<< /Type /Pages /Kids [4 0 R 3 0 R] >>",
         b"<< /Type /Page >>",
         b"<< /Type /Pages /Kids [5 0 R] >>",
-        b"<</Type/Page/Contents[7 0 R 6 0 R]>>",
+        b"<</Type/Page/Contents%s>>" % contents,
         b"<< /Length 9 0 R >>\nstream\n(b) Tj ET\nendstream",
         b"<< /Length 9 >>\r\nstream\r\nBT (a) Tj\r\nendstream",
+        b"[7 0 R 6 0 R]",
     ]
     assert read_simple_pdf(pdf_files.from_objects(objects)) == ["ab", ""]
 
 
-# These files are damaged on purpose.
+def page_with(stream, resource):
+    catalog, pages = b"<< /Type /Catalog /Pages 2 0 R >>", b"<< /Type /Pages /Kids [3 0 R] >>"
+    content = b"<< /Length %d >>\nstream\n%s\nendstream" % (len(stream), stream)
+    return pdf_files.from_objects([catalog, pages, b"<< /Type /Page /Contents 4 0 R >>", content, resource])
+
+
+def test_ascii_text_is_read_in_any_standard_font():
+    assert read_simple_pdf(page_with(b"BT (cafe) Tj ET", MAC_FONT)) == ["cafe"]
+
+
+# These files are damaged, or beyond the simple reader, on purpose.
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -66,6 +82,9 @@ def test_nested_page_trees_and_content_arrays():
         (GOOD.replace(b"FlateDecode", b"LZWDecode"), "pypdf"),
         (GOOD.replace(b"/Root", b"/Encrypt 9 0 R /Root"), "encrypted"),
         (pdf_files.from_streams([b"BT (never closed Tj ET"]), "unclosed"),
+        (page_with(b"/X1 Do", b"<< /Subtype /Form /Length 12 >>\nstream\nBT (a) Tj ET\nendstream"), "forms"),
+        (page_with(b"BT (caf\\216) Tj ET", MAC_FONT), "not WinAnsi"),
+        (page_with(b"BT (abc) Tj ET", b"<< /Type /Font /BaseFont /Symbol >>"), "font encodings"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -74,10 +93,9 @@ def test_unreadable_files_say_why(content, complaint):
         read_simple_pdf(content)
 
 
-def test_a_stream_may_not_inflate_without_bound(monkeypatch):
-    monkeypatch.setattr(pdf, "MAX_STREAM_BYTES", 10)
+def test_a_stream_may_not_inflate_without_bound():
     with pytest.raises(ValueError, match="too large"):
-        read_simple_pdf(GOOD)
+        read_simple_pdf(GOOD, max_stream_bytes=10)
 
 
 def test_pypdf_is_asked_for_each_page(monkeypatch):
