@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from askframe.operators.aggregates import newest, running_total
 from askframe.operators.chunking import CHUNK_KEY
+from askframe.runtime import materialize
 from askframe.sources.tables import DELETED, SEQUENCE
 
 PREVIOUS = "_previous"
@@ -75,6 +76,7 @@ def outranking(changes: DataFrame, stored: DataFrame, key: Sequence[str], previo
 
 
 def _applied(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    changes = materialize(changes)
     untouched = rows.join(changes.select(key), key, "left_anti")
     return untouched.unionByName(changes.where(~F.col(DELETED)).select(rows.columns))
 

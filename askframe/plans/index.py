@@ -47,7 +47,7 @@ def build_index(table: Table, chunks: DataFrame, embedder: Embedder = DEFAULT_EM
 def open_index(table: Table, embedder: Embedder = DEFAULT_EMBEDDER) -> Index:
     """The saved index, ready to search, provided that this embedder made it."""
     version = table.version()
-    entries = table.read(version)
+    entries = table.read()
     maker = table.properties().get("model_id")
     if maker != embedder.model_id:
         raise EmbedderMismatchError(f"the index at {table.location} was made by {maker}, not by {embedder.model_id}")
@@ -55,7 +55,10 @@ def open_index(table: Table, embedder: Embedder = DEFAULT_EMBEDDER) -> Index:
 
 
 def sync_index(table: Table, chunks: DataFrame, embedder: Embedder = DEFAULT_EMBEDDER) -> SyncReport:
-    """Make the index match the chunk table. Only ids and paths are compared, and only new ids are embedded."""
+    """Make the index match the chunk table. Only ids and paths are compared, and only new ids are embedded.
+
+    `chunks` is read twice, once for its ids and once for the new texts, so it should be cheap to read.
+    """
     return apply_index_changes(table, chunk_changes(open_index(table, embedder).entries, chunks), chunks, embedder)
 
 

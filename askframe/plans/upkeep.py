@@ -21,7 +21,8 @@ def merge_file_events(raw_files: Table, events: DataFrame) -> None:
 
     Each uploaded row notes its `origin`: whether it `updated` a stored file or was `inserted`.
     """
-    changes = outranking(deciding_file_events(events), raw_files.read_with_removals(), ["path"], previous=["path"])
+    stored = raw_files.read_with_removals(near=events)
+    changes = outranking(deciding_file_events(events), stored, ["path"], previous=["path"])
     origin = F.when(F.col(PREVIOUS).isNull(), "inserted").otherwise("updated")
     raw_files.merge(changes.withColumn("origin", origin).drop(PREVIOUS, "event_id"))
 
@@ -33,7 +34,7 @@ def seed_chunk_table(table: Table, chunks: DataFrame) -> None:
 
 def merge_chunk_feed(chunks: Table, feed: DataFrame) -> None:
     """Merge row-level changes into the saved chunk table. Late, repeated and replayed changes change nothing."""
-    chunks.merge(outranking(deciding_chunk_changes(feed), chunks.read_with_removals(), CHUNK_KEY))
+    chunks.merge(outranking(deciding_chunk_changes(feed), chunks.read_with_removals(near=feed), CHUNK_KEY))
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class TrackedCorpus:
         """Apply the uploads and removals that are newer than what the table was made from."""
         changes = deciding_file_events(source_files(events, self.formats))
         if self.table.exists():
-            changes = outranking(changes, _one_row_per_file(self.table.read_with_removals()), ["path"])
+            changes = outranking(changes, _one_row_per_file(self.table.read_with_removals(near=events)), ["path"])
         content = F.when(~F.col(DELETED), F.col("content")).alias("content")
         files = changes.select("path", "event_id", content, _digest().alias("digest"), DELETED, SEQUENCE)
         self.table.merge(self._chunk_rows(files))

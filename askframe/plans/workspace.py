@@ -18,6 +18,7 @@ TABLE_KEYS = {
     "parse_errors": ("path",),
     "chunks": CHUNK_KEY,
     "split_errors": ("path",),
+    "chunked_files": ("path",),
     "index": ("chunk_id",),
     "embedding_errors": ("chunk_id",),
     "answers": ("question_id",),
@@ -30,13 +31,15 @@ TABLE_KEYS = {
 class Workspace:
     """Tables at `<location>/<name>`, where the name is the table's role unless `names` gives another.
 
-    With a `database` (or `catalog.database`), each is also available to SQL as `<database>.<name>`.
+    With a `database` (or `catalog.database`), each is also an external table `<database>.<name>` of the catalog. With
+    several `partitions`, tables are divided by a hash of their first key column, so small changes rewrite only a share.
     """
 
     spark: SparkSession
     location: str
     database: str | None = None
     names: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
 
     def __post_init__(self) -> None:
         unknown = set(self.names) - set(TABLE_KEYS)
@@ -52,4 +55,5 @@ class Workspace:
         """The table with one of the roles in `TABLE_KEYS`, whether or not it exists yet."""
         name = self.names.get(role, role)
         catalog_name = f"{self.database}.{name}" if self.database else None
-        return Table(self.spark, f"{self.location}/{name}", TABLE_KEYS[role], catalog_name)
+        part = f"pmod(xxhash64({TABLE_KEYS[role][0]}), {self.partitions:d})" if self.partitions > 1 else None
+        return Table(self.spark, f"{self.location}/{name}", TABLE_KEYS[role], catalog_name, part)

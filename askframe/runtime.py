@@ -1,19 +1,19 @@
 """What every job needs from the session: the shared folder, cut lineage, even tasks and the code on the workers.
 
-Intermediate results go to the folder named by `spark.checkpoint.dir`, so they outlive any executor. Nothing is ever
-deleted from it here; that is left to the folder's retention rule.
+Intermediate results go to the folder named by `spark.checkpoint.dir`, so they outlive any executor. Clearing it is
+left to the folder's retention rule.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import re
 import tempfile
 import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -90,33 +90,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class Tally:
-    """Counts and sums gathered while some other action reads `rows`, which saves them a pass of their own."""
-
-    def __init__(self, rows: DataFrame, **aggregates: Column):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, *(value.alias(name) for name, value in aggregates.items()))
-
-    def totals(self) -> dict[str, int]:
-        """The figures by name, 0 where there was nothing to sum. Waits until the action has run."""
-        return {name: value or 0 for name, value in self._observation.get.items()}
-
-
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, int]]:
-    """`materialize`, also returning the named counts and sums."""
-    tally = Tally(rows, **aggregates)
-    return materialize(tally.rows), tally.totals()
+    """`materialize`, also returning the named counts and sums, taken on the way; 0 where there was nothing to sum."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, {name: value or 0 for name, value in observation.get.items()}
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep repeatable rows on the executors while several actions read them. Lost parts are computed again."""
-    already_cached = rows.is_cached
-    try:
-        yield rows if already_cached else rows.persist()
-    finally:
-        if not already_cached:
-            rows.unpersist()
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only picked from files or a checkpoint, so that reading them again repeats no work."""
+    plan = rows._jdf.queryExecution().optimizedPlan().treeString()
+    return set(re.findall(r"^\W*(\w+)", plan, re.MULTILINE)) <= {"Project", "Filter", "Relation", "LogicalRDD"}
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -147,9 +131,12 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 
 def in_slices(rows: DataFrame, key: str, rows_per_slice: int) -> Iterator[DataFrame]:
-    """Hand out all rows in slices of about the given size, for work that saves its progress after each slice."""
+    """Hand out all rows in slices of at most about the given size, for work that saves its progress after each slice.
+
+    Their number is a power of two, so that a slice meets few parts of a table that is divided by the same key's hash.
+    """
     rows, totals = materialize_with(rows, count=F.count("*"))
-    slices = math.ceil(totals["count"] / rows_per_slice)
+    slices = totals["count"] and 1 << (math.ceil(totals["count"] / rows_per_slice) - 1).bit_length()
     if slices == 1:
         yield rows
     elif slices > 1:

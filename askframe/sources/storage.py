@@ -49,6 +49,17 @@ class Storage:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def move_data_files(self, source: str, target: str) -> None:
+        """Move the files that Spark wrote into one folder to another, beside those that are there."""
+        for name in self.names(source):
+            moved = self._path(f"{source}/{name}"), self._path(f"{target}/{name}")
+            if name.startswith("part-") and not self._system.rename(*moved):
+                raise OSError(f"could not move {name} from {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Only for one that the caller named and made itself during this run."""
+        self._system.delete(self._path(folder), True)
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""

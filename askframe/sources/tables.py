@@ -1,8 +1,10 @@
-"""Saved tables on plain Parquet that can be replaced, appended to and merged into without ever being half-written.
+"""Saved Parquet tables that can be replaced and upserted into without a reader ever seeing half of a write.
 
-Every write goes to a new numbered folder below the table's location and counts only once its marker file is there, so
-a job that stops midway leaves the previous state readable. A merge writes just its own rows; reading applies them
-with one join. Folders are never changed or deleted. A table takes one writer at a time.
+New rows go to a new folder below the table's location, and a small marker file then names the folders that make up the
+table. Merges are resolved when writing, so a read is a plain scan. A table takes one writer at a time.
+
+Spark's overwrite mode is not used, because it deletes whatever a configured location holds before the new rows exist.
+Only folders that this run wrote itself are removed, once two later writes have superseded them.
 """
 
 from __future__ import annotations
@@ -11,61 +13,68 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askframe.operators.joins import Measured
 from askframe.runtime import scratch_path
+from askframe.sources.catalog import PART, publish
 from askframe.sources.storage import Storage, literal_path
 
-# Bookkeeping columns, which `read` hides: whether a row only removes its key, and how it ranks among its key's changes.
+# Columns of merged changes, which `read` hides: whether a row removes its key, and its rank among the key's changes.
 DELETED = "_deleted"
 SEQUENCE = "_sequence"
 
-# When a state is spread over this many folders, the newest are folded into one. An older folder is only rewritten with
-# them once they have grown to this share of it, which keeps the cost of writing in proportion to the changes.
-MAX_LAYERS = 16
-MAX_CHANGED_SHARE = 0.25
-
-_MARKER = "_commit.json"
-_FOLDER_NAME = re.compile(r"(\d{10})-[0-9a-f]+")
+_MARKER = "_table.json"
+_WRITE_FOLDER = re.compile(r"(\d{10})-[0-9a-f]+")
 
 
-class _Layer(NamedTuple):
-    """One folder of rows. If it `merges`, it overrides the earlier layers' rows for the keys that it names."""
+class _Folder(NamedTuple):
+    """Where one part's rows, or its removals, lie below the table's location."""
 
-    folder: str
-    merges: bool
-    schema: dict
+    path: str
+    part: int
+    removals: bool
 
 
 class _State(NamedTuple):
     version: int
-    layers: list[_Layer]
+    folders: list[_Folder]
+    schema: dict | None
     properties: dict[str, str]
 
+    def writes(self) -> set[str]:
+        return {folder.path.partition("/")[0] for folder in self.folders}
+
 
 class Table:
-    """A versioned Parquet table at `location`.
+    """A Parquet table at `location`, which with a `name` is also an ordinary external table of the session's catalog.
 
-    `key` names the columns that merges match on; a key may have several rows. With a `name`, the table can also be
-    queried through the session's catalog.
+    `key` names the columns that merges match on; a key may have several rows. `part` is an integer SQL expression that
+    divides a large table into partitions, and must agree for all rows of a key. A merge rewrites only those it touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str] = (), name: str | None = None):
-        self.spark = spark
-        self.location = str(location).rstrip("/")
-        self.key = list(key)
-        self.name = name
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        name: str | None = None,
+        part: str | None = None,
+    ):
+        self.spark, self.location = spark, str(location).rstrip("/")
+        self.key, self.name, self.part = list(key), name, part
         self._storage = Storage(spark, self.location)
+        self._saved_part = part
+        self._own_writes: list[str] = []
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str, key: Sequence[str] = ()) -> Table:
+    def scratch(cls, spark: SparkSession, label: str, key: Sequence[str] = (), part: str | None = None) -> Table:
         """A new, absent table in the shared folder."""
-        return cls(spark, scratch_path(spark, label), key)
+        return cls(spark, scratch_path(spark, label), key, part=part)
 
     def version(self) -> int:
         """The number of finished writes; 0 for an absent table."""
@@ -76,138 +85,126 @@ class Table:
         return self.version() > 0
 
     def properties(self) -> dict[str, str]:
-        """What the last `replace` and the merges since have recorded about the table."""
+        """What the last `replace` and the writes since have recorded about the table."""
         return self._state().properties
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or as of an earlier version. Later writes do not change the returned frame."""
-        return _live(self.read_with_removals(version))
-
-    def read_with_removals(self, version: int | None = None) -> DataFrame:
-        """`read`, plus the bookkeeping columns and the rows that stand for removed keys."""
-        layers = self._state(version).layers
-        if not layers:
-            raise FileNotFoundError(f"no table has been saved at {self.location}")
-        return self._combine(layers)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows; with `near`, only those in the partitions that its rows belong to."""
+        return self._scan(self._state(), near, removals=False).drop(DELETED, SEQUENCE)
 
-    def replace(
-        self, rows: DataFrame, properties: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Create the table, or replace its rows and schema at the same location. Returns the rows read back."""
-        state = self._commit(_State(self.version(), [], dict(properties or {})), rows, partition_by=partition_by)
-        return _live(self._combine(state.layers))
+    def read_with_removals(self, near: DataFrame | None = None) -> DataFrame:
+        """`read`, plus the hidden columns and the removals that came with a sequence, which late changes must face."""
+        return self._scan(self._state(), near, removals=True)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
-        self._tidy(self._commit(self._state(), rows))
+    def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> DataFrame:
+        """Create the table, or replace its rows, schema and partitioning. Returns the rows read back."""
+        before = self._state()
+        self._saved_part = self.part
+        write, folders = self._write(before, rows)
+        self._commit(before, write, folders, rows.schema, properties or {})
+        return self.read()
 
     def merge(
         self, rows: DataFrame, removed: DataFrame | None = None, properties: Mapping[str, str] | None = None
     ) -> None:
         """In one step, drop the stored rows of every key in `rows` or `removed`, add `rows` and set `properties`."""
-        state = self._state()
-        state.properties.update(properties or {})
+        before = self._state()
         if not self.key:
             raise ValueError(f"the table at {self.location} needs a key for merges")
-        if removed is not None:
-            rows = _union([rows, removed.select(*self.key, F.lit(True).alias(DELETED))])
-        self._tidy(self._commit(state, rows, merges=bool(state.layers)))
+        untouched = []
+        if before.version:
+            if removed is not None:
+                removals = removed.select(*(name for name in removed.columns if name in rows.columns))
+                rows = rows.unionByName(removals.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+            changes = Measured(rows, self.key)
+            touched = self._near(before, changes.rows)
+            untouched = sorted(set(before.folders) - set(touched))
+            stored = self._scan(before._replace(folders=touched), None, removals=True)
+            kept = stored.join(changes.join_side(changes.rows.select(self.key)), self.key, "left_anti")
+            rows = kept.select(stored.columns).unionByName(changes.rows, allowMissingColumns=True)
+        if DELETED in rows.columns:
+            rows = rows.fillna(False, [DELETED])
+            rows = rows.where(~F.col(DELETED)).drop(DELETED) if SEQUENCE not in rows.columns else rows
+        write, folders = self._write(before, rows)
+        self._commit(before, write, untouched + folders, rows.schema, before.properties | dict(properties or {}))
 
-    def compact(self) -> None:
-        """Rewrite the table in one piece. Removals with a sequence stay, since they must outrank late changes."""
-        rows = self.read_with_removals()
-        self._commit(self._state()._replace(layers=[]), rows if SEQUENCE in rows.columns else _live(rows))
+    def append(self, rows: DataFrame) -> None:
+        """Add rows of the table's columns, creating it if absent. After a stop, some of them may be there already."""
+        before = self._state()
+        write, folders = self._write(before, rows)
+        homes = {folder.part: folder.path for folder in before.folders if not folder.removals}
+        schema = StructType.fromJson(before.schema) if before.version else rows.schema
+        new_parts = [folder for folder in folders if folder.part not in homes]
+        self._commit(before, write, before.folders + new_parts, schema, before.properties)
+        for folder in set(folders) - set(new_parts):
+            self._storage.move_data_files(f"{self.location}/{folder.path}", f"{self.location}/{homes[folder.part]}")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current state no longer needs, for a retention job to clear."""
+        """Folders that the table no longer needs, for a retention job to clear."""
         state = self._state()
-        unneeded = {name for number, name in self._folders() if number <= state.version}
-        return sorted(f"{self.location}/{name}" for name in unneeded - {layer.folder for layer in state.layers})
+        older = {name for number, name in self._writes() if number < state.version}
+        return sorted(f"{self.location}/{name}" for name in older - state.writes())
 
-    def _folders(self) -> list[tuple[int, str]]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._storage.names(self.location)))
+    def _writes(self) -> list[tuple[int, str]]:
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self._storage.names(self.location)))
         return [(int(match[1]), match[0]) for match in matches]
 
-    def _state(self, version: int | None = None) -> _State:
-        for number, folder in reversed(self._folders()):
-            marker = f"{self.location}/{folder}/{_MARKER}"
-            if (version is None or number <= version) and self._storage.exists(marker):
+    def _state(self) -> _State:
+        for number, write in reversed(self._writes()):
+            marker = f"{self.location}/{write}/{_MARKER}"
+            if self._storage.exists(marker):
                 saved = json.loads(self._storage.read(marker))
-                self.key = self.key or saved["key"]
-                return _State(number, [_Layer(**layer) for layer in saved["layers"]], saved["properties"])
-        return _State(0, [], {})
-
-    def _combine(self, layers: list[_Layer]) -> DataFrame:
-        scans = [self._scan(layer) for layer in layers]
-        merging = [place for place, layer in enumerate(layers) if layer.merges and place > 0]
-        if not merging:
-            return _union(scans)
-
-        # A row counts unless a later merge names its key, which cannot happen from the last merge on.
-        scans = [scan.withColumn("_layer", F.lit(place)) for place, scan in enumerate(scans)]
-        earlier, latest = _union(scans[: merging[-1]]).alias("earlier"), scans[merging[-1] :]
-        named = _union([scans[place].select(*self.key, "_layer") for place in merging])
-        last_named = named.groupBy(self.key).agg(F.max("_layer").alias("_layer")).alias("named")
-        overridden = [F.col(f"earlier.{name}") == F.col(f"named.{name}") for name in self.key]
-        overridden.append(F.col("earlier._layer") < F.col("named._layer"))
-        return _union([earlier.join(last_named, overridden, "left_anti"), *latest]).drop("_layer")
-
-    def _scan(self, layer: _Layer) -> DataFrame:
-        path = literal_path(f"{self.location}/{layer.folder}")
-        return self.spark.read.schema(StructType.fromJson(layer.schema)).parquet(path)
-
-    def _commit(self, onto: _State, rows: DataFrame, merges: bool = False, partition_by: Sequence[str] = ()) -> _State:
-        folder = f"{onto.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{folder}", mode="errorifexists", partitionBy=list(partition_by))
-        layers = [*onto.layers, _Layer(folder, merges, rows.schema.jsonValue())]
-        saved = {"key": self.key, "properties": onto.properties, "layers": [layer._asdict() for layer in layers]}
-        self._storage.create(f"{self.location}/{folder}/{_MARKER}", json.dumps(saved).encode())
+                self.key, self._saved_part = self.key or saved["key"], saved["part"]
+                folders = [_Folder(*folder) for folder in saved["folders"]]
+                return _State(number, folders, saved["schema"], saved["properties"])
+        return _State(0, [], None, {})
+
+    def _near(self, state: _State, rows: DataFrame | None) -> list[_Folder]:
+        if rows is None or self._saved_part is None:
+            return state.folders
+        parts = {row[0] for row in rows.selectExpr(self._saved_part).distinct().collect()}
+        return [folder for folder in state.folders if folder.part in parts]
+
+    def _scan(self, state: _State, near: DataFrame | None, removals: bool) -> DataFrame:
+        if not state.version:
+            raise FileNotFoundError(f"no table has been saved at {self.location}")
+        folders = [folder for folder in self._near(state, near) if removals or not folder.removals]
+        reader = self.spark.read.schema(StructType.fromJson(state.schema))
+        return reader.parquet(*(literal_path(f"{self.location}/{folder.path}") for folder in folders))
+
+    def _write(self, before: _State, rows: DataFrame) -> tuple[str, list[_Folder]]:
+        write, levels = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}", []
+        if self._saved_part:
+            rows = rows.withColumn(PART, F.expr(self._saved_part)).hint("rebalance", PART)
+            levels.append(PART)
+        if DELETED in rows.columns:
+            rows = rows.withColumn("_removals", F.col(DELETED).cast("int"))
+            levels.append("_removals")
+        rows.write.parquet(f"{self.location}/{write}", mode="errorifexists", partitionBy=levels)
+        self._own_writes.append(write)
+
+        found = {write: {}}
+        for level in levels:
+            found = {
+                f"{path}/{name}": values | {level: int(name.partition("=")[2])}
+                for path, values in found.items()
+                for name in self._storage.names(f"{self.location}/{path}")
+                if name.startswith(f"{level}=")
+            }
+        return write, [_Folder(path, at.get(PART, 0), bool(at.get("_removals"))) for path, at in found.items()]
+
+    def _commit(
+        self, before: _State, write: str, folders: list[_Folder], schema: StructType, properties: Mapping[str, str]
+    ) -> None:
+        after = _State(before.version + 1, folders, schema.jsonValue(), dict(properties))
+        saved = after._asdict() | {"key": self.key, "part": self._saved_part}
+        self._storage.create(f"{self.location}/{write}/{_MARKER}", json.dumps(saved).encode())
         if self.name:
-            self._publish(layers)
-        return _State(onto.version + 1, layers, onto.properties)
-
-    def _tidy(self, state: _State) -> None:
-        if len(state.layers) < MAX_LAYERS:
-            return
-        sizes = [self._storage.size(f"{self.location}/{layer.folder}") for layer in state.layers]
-        kept = len(sizes) - 2
-        while kept and sum(sizes[kept:]) > MAX_CHANGED_SHARE * sizes[kept - 1]:
-            kept -= 1
-        folded = state.layers[kept:]
-        if kept and len({layer.merges for layer in folded}) == 1:
-            self._commit(state._replace(layers=state.layers[:kept]), self._combine(folded), folded[0].merges)
-        else:
-            self.compact()
-
-    def _publish(self, layers: list[_Layer]) -> None:
-        """Point the catalog name at this state, as a view, so that no catalog command can delete the files."""
-        columns = [StructType.fromJson(layer.schema).names for layer in layers]
-        every = list(dict.fromkeys([name for names in columns for name in names] + [DELETED]))
-        scans = []
-        for place, (layer, own) in enumerate(zip(layers, columns)):
-            values = ", ".join(f"{_quoted(name) if name in own else 'NULL'} AS {_quoted(name)}" for name in every)
-            source = _quoted(literal_path(self._storage.qualified(f"{self.location}/{layer.folder}")))
-            scans.append(f"SELECT {values}, {place} AS _layer, {layer.merges} AS _merges FROM parquet.{source}")
-        shown = ", ".join(_quoted(name) for name in every if name not in (DELETED, SEQUENCE))
-        same_key = "".join(f" AND later.{name} = stored.{name}" for name in map(_quoted, self.key))
-        self.spark.sql(
-            f"""CREATE OR REPLACE VIEW {".".join(map(_quoted, self.name.split(".")))} AS
-            WITH layers AS ({" UNION ALL ".join(scans)})
-            SELECT {shown} FROM layers stored
-            ANTI JOIN layers later ON later._merges AND later._layer > stored._layer{same_key}
-            WHERE {DELETED} IS NOT TRUE"""
-        )
-
-
-def _live(rows: DataFrame) -> DataFrame:
-    if DELETED in rows.columns:
-        rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-    return rows.drop(DELETED, SEQUENCE)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+            root = self._storage.qualified(self.location)
+            homes = {folder.part: f"{root}/{folder.path}" for folder in folders if not folder.removals}
+            shown = StructType([field for field in schema if field.name not in (DELETED, SEQUENCE)])
+            home = root if self._saved_part else homes.get(0, f"{root}/{write}/_removals=0")
+            publish(self.spark, self.name, shown, home, homes if self._saved_part else None)
+        for superseded in set(self._own_writes) - before.writes() - after.writes() - {write}:
+            self._storage.remove(f"{self.location}/{superseded}")
+            self._own_writes.remove(superseded)

@@ -20,7 +20,8 @@ def append_new_answers(answers: Table, questions: DataFrame, index: Index, **opt
     fresh = questions.dropDuplicates(["question_id"])
     if answers.exists():
         # Cutting the saved ids down to this batch's first lets Spark scan them without a shuffle.
-        saved = answers.read().select("question_id").join(questions.select("question_id"), "question_id", "left_semi")
+        asked = questions.select("question_id")
+        saved = answers.read(near=asked).select("question_id").join(asked, "question_id", "left_semi")
         fresh = fresh.join(saved, "question_id", "left_anti")
     answers.append(answer_questions(materialize(fresh), index, **options))
 

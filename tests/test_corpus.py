@@ -1,10 +1,12 @@
 """Loading a folder, and keeping file and chunk tables in step with changes."""
 
+from pathlib import Path
+
 import pytest
 
 from askframe.operators.changes import chunk_changes
 from askframe.operators.chunking import Splitter
-from askframe.operators.parsing import python_extractor
+from askframe.operators.parsing import TEXT_FILES, python_extractor
 from askframe.plans.corpus import CorpusReport, build_corpus, load_files
 from askframe.plans.upkeep import TrackedCorpus, merge_chunk_feed, merge_file_events, seed_chunk_table
 from askframe.sources.files import NoFilesError, scan_files
@@ -15,7 +17,7 @@ from tests.helpers import at, change, chunk_table, frame, md5, rows_of, stopping
 
 
 def test_scan_takes_visible_matching_files_at_any_depth(spark, tmp_path):
-    wanted = ["a.pdf", "sub/b c+%20&(1).pdf", "sub/deep/[x]{y}.pdf", "year=2024/d.pdf"]
+    wanted = ["a.pdf", "minutes 10:30.pdf", "sub/b c+%20&(1).pdf", "sub/deep/[x]{y}.pdf", "year=2024/d.pdf"]
     others = ["C.PDF", "d.txt", "e.pdf.bak", "_u.pdf", ".h.pdf", "_drafts/f.pdf", "_year=1/g.pdf", "_metadata.pdf"]
     folder = write_files(tmp_path / "my [library] %41", dict.fromkeys(wanted + others, b"abc") | {"zero.pdf": b""})
     files = scan_files(spark, folder + "/")
@@ -59,9 +61,27 @@ def test_ingestion_parses_each_file_once_and_shows_what_changed(workspace, tmp_p
     formats = {".txt": python_extractor(logged_reader(log))}
     build_corpus(workspace, write_files(tmp_path / "source", {"a.txt": b"one", "b.txt": b"\xff"}), Splitter(), formats)
     assert sorted(log.news()) == ["one", "\xff"]
-    build_corpus(workspace, write_files(tmp_path / "source", {"b.txt": b"two"}), Splitter(), formats)
     chunks = workspace.table("chunks")
-    assert rows_of(chunk_changes(chunks.read(version=1), chunks.read())) == [(md5("two"), "insert", None, "b.txt")]
+    before = chunks.read()
+    folder = write_files(tmp_path / "source", {"a.txt": b"one", "b.txt": b"two"})
+    assert build_corpus(workspace, folder, Splitter(), formats) == CorpusReport(2, 0, 2, 0) and log.news() == ["two"]
+    assert rows_of(chunk_changes(before, chunks.read())) == [(md5("two"), "insert", None, "b.txt")]
+
+    stored = set(Path(workspace.location).rglob("*"))
+    assert build_corpus(workspace, folder, Splitter(), formats) == CorpusReport(2, 0, 2, 0) and log.news() == []
+    assert set(Path(workspace.location).rglob("*")) == stored
+    assert build_corpus(workspace, folder, Splitter(2, 0), formats).chunks == 4
+
+
+def test_a_stopped_rerun_leaves_no_chunks_of_a_file_that_goes_meanwhile(workspace, tmp_path):
+    def ingest(name, files):
+        return build_corpus(workspace, write_files(tmp_path / name, files), Splitter(), TEXT_FILES)
+
+    ingest("first", {"a.txt": b"one"})
+    with stopping_before_commit(workspace.table("chunked_files")):
+        ingest("second", {"a.txt": b"two", "brief.txt": b"soon gone"})
+    ingest("third", {"a.txt": b"six"})
+    assert rows_of(workspace.table("chunks").read(), "path", "chunked_text") == [("a.txt", "six")]
 
 
 def test_refresh_touches_only_changed_files(spark, tmp_path):
@@ -102,12 +122,12 @@ def test_late_file_events_neither_override_nor_revive(spark, workspace):
     assert rows_of(table.read(), "path", "content", "origin") == expected
 
 
-def test_a_removal_outranks_late_changes_even_after_compaction(spark, workspace):
+def test_a_removal_outranks_late_changes_even_after_later_merges(spark, workspace):
     table = workspace.table("chunks")
     seed_chunk_table(table, chunk_table(spark, {"a": ["one", "two"]}))
     removals = [change("a", 0, "one", "delete", 5), change("a", 1, "two", "delete", 5)]
     merge_chunk_feed(table, frame(spark, removals, "chunk_feed"))
-    table.compact()
+    merge_chunk_feed(table, frame(spark, [], "chunk_feed"))
     inserts = [change("a", 0, "late", "insert", 4), change("a", 1, "new", "insert", 5)]
     merge_chunk_feed(table, frame(spark, inserts, "chunk_feed"))
     assert rows_of(table.read(), "chunk_pos", "chunked_text", "commit_version") == [(1, "new", 5)]

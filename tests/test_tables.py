@@ -1,15 +1,16 @@
+from pathlib import Path
+
 import pytest
 
-from askframe.sources import tables
 from askframe.sources.tables import Table
-from tests.helpers import frame, rows_of, stopping_before_commit
+from tests.helpers import final_plan, frame, rows_of, stopping_before_commit
 
 PAIR = "id int, value string"
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "odd [name] %20+"), ["id"])
+@pytest.fixture(params=[None, "id % 2"], ids=["whole", "in_parts"])
+def table(spark, tmp_path, request):
+    return Table(spark, str(tmp_path / "odd [name] %20+"), ["id"], part=request.param)
 
 
 def test_an_absent_table_says_so(table):
@@ -18,20 +19,22 @@ def test_an_absent_table_says_so(table):
         table.read()
 
 
-def test_replacing_changes_rows_and_schema_but_keeps_earlier_versions(spark, table):
+def test_replacing_changes_rows_and_schema_while_the_earlier_rows_are_being_read(spark, table):
     first = table.replace(frame(spark, [(1, "a")], PAIR))
     table.replace(first.selectExpr("id + 1 AS id", "true AS flag"))
     reopened = Table(spark, table.location)
     assert reopened.read().columns == ["id", "flag"] and rows_of(reopened.read()) == [(2, True)]
-    assert rows_of(first) == rows_of(reopened.read(version=1)) == [(1, "a")]
+    assert rows_of(first) == [(1, "a")]
+    assert table.replace(frame(spark, [], PAIR)).collect() == []
 
 
-def test_merges_replace_all_rows_of_a_key_in_order(spark, table):
-    table.merge(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d")], PAIR))
+def test_merges_replace_all_rows_of_a_key_in_order_and_leave_a_plain_scan(spark, table):
+    table.merge(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d")], PAIR), properties={"maker": "test"})
     table.merge(frame(spark, [(1, "e"), (4, "f")], PAIR), removed=frame(spark, [(1,), (2,), (9,)], "id int"))
     table.append(frame(spark, [(2, "back")], PAIR))
-    table.merge(frame(spark, [(4, "g"), (4, "h")], PAIR))
-    assert rows_of(Table(spark, table.location).read()) == [(1, "e"), (2, "back"), (3, "d"), (4, "g"), (4, "h")]
+    Table(spark, table.location).merge(frame(spark, [(4, "g"), (4, "h")], PAIR))
+    assert rows_of(table.read()) == [(1, "e"), (2, "back"), (3, "d"), (4, "g"), (4, "h")]
+    assert "Join" not in final_plan(table.read()) and table.properties() == {"maker": "test"}
 
 
 def test_a_stopped_write_leaves_the_old_state(spark, table):
@@ -39,54 +42,55 @@ def test_a_stopped_write_leaves_the_old_state(spark, table):
         table.replace(frame(spark, [(1, "half")], PAIR))
     assert not table.exists()
     table.replace(frame(spark, [(1, "old")], PAIR))
-    with stopping_before_commit(table):
-        table.merge(frame(spark, [(1, "lost")], PAIR))
+    for write in (table.merge, table.append):
+        with stopping_before_commit(table):
+            write(frame(spark, [(1, "lost")], PAIR))
     with pytest.raises(Exception, match="task failed"):
         table.replace(table.read().selectExpr("id", "CAST(raise_error('task failed') AS string) AS value"))
     table.merge(frame(spark, [(2, "new")], PAIR))
     assert rows_of(table.read()) == [(1, "old"), (2, "new")] and table.version() == 2
 
 
-def test_many_large_merges_rewrite_the_table_without_deleting_anything(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    table.replace(frame(spark, [(1, "a"), (2, "b")], PAIR), {"maker": "test"})
-    table.merge(frame(spark, [], PAIR), removed=frame(spark, [(1,)], "id int"))
-    table.merge(frame(spark, [(3, "c")], PAIR))
-    assert rows_of(table.read_with_removals()) == [(2, "b"), (3, "c")]
-    assert table.properties() == {"maker": "test"} and len(table.superseded_folders()) == 3
-    assert rows_of(table.read(version=1)) == [(1, "a"), (2, "b")]
-
-
-def test_many_small_merges_are_folded_without_rewriting_the_rest(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    base = table.replace(spark.range(5000).selectExpr("CAST(id AS int)", "md5(CAST(id AS string)) AS value"))
-    table.merge(frame(spark, [(1, "a"), (2, "b")], PAIR), removed=frame(spark, [(0,)], "id int"))
-    table.merge(frame(spark, [(2, "c")], PAIR))
-    assert rows_of(table.read().where("id < 3")) == [(1, "a"), (2, "c")] and table.read().count() == 4999
-    assert len(table.superseded_folders()) == 2 and set(base.inputFiles()) < set(table.read().inputFiles())
-
+def test_a_merge_rewrites_only_the_parts_it_touches_and_an_append_none(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], part="id % 2")
+    table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c")], PAIR))
+    odd_files = table.read(near=frame(spark, [(7,)], "id int")).inputFiles()
+    table.merge(frame(spark, [(4, "d")], PAIR), removed=frame(spark, [(2,)], "id int"))
+    table.append(frame(spark, [(5, "e")], PAIR))
+    assert rows_of(table.read()) == [(1, "a"), (3, "c"), (4, "d"), (5, "e")]
+    assert odd_files and set(odd_files) < set(table.read().inputFiles())
 
-def test_a_large_earlier_append_is_not_rewritten_with_small_later_ones(spark, table, monkeypatch):
-    def rows(start, end):
-        return spark.range(start, end, 1, 1).selectExpr("CAST(id AS int)", "md5(CAST(id AS string)) AS value")
 
-    monkeypatch.setattr(tables, "MAX_LAYERS", 4)
-    table.append(rows(0, 5000))
-    table.append(rows(5000, 6000))
-    large_files = set(table.read().inputFiles())
-    table.append(rows(6000, 6001))
-    table.append(rows(6001, 6002))
-    assert rows_of(table.read()) == rows_of(rows(0, 6002))
-    assert len(table.superseded_folders()) == 2 and large_files < set(table.read().inputFiles())
+def test_a_run_clears_its_own_superseded_copies_and_nothing_else(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the table's")
+    Table(spark, str(tmp_path), ["id"]).replace(frame(spark, [(0, "an earlier run")], PAIR))
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 6):
+        table.merge(frame(spark, [(number, "this run")], PAIR))
+    assert [int(Path(folder).name[:10]) for folder in table.superseded_folders()] == [1, 5]
+    assert table.read().count() == 6 and (tmp_path / "notes.txt").exists()
 
 
-def test_a_named_table_follows_its_writes_in_the_catalog(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "named table"), ["id"], "default.named_by_test")
+@pytest.mark.parametrize("part", [None, "id % 2"])
+def test_a_named_table_is_an_ordinary_external_table(spark, tmp_path, part):
+    name = f"default.named_{'parts' if part else 'whole'}"
+    table = Table(spark, str(tmp_path / "it's named"), ["id"], name, part)
     table.replace(frame(spark, [(1,)], "id int"))
     table.replace(frame(spark, [(1, "a"), (2, "b")], PAIR))
-    table.merge(frame(spark, [(3, "c")], PAIR), removed=frame(spark, [(1,)], "id int"))
-    table.append(frame(spark, [(3, "d", 0.5)], f"{PAIR}, extra double"))
-    assert rows_of(spark.table("named_by_test")) == [(2, "b", None), (3, "c", None), (3, "d", 0.5)]
+    assert rows_of(spark.table(name), "id", "value") == [(1, "a"), (2, "b")]
+    table.merge(frame(spark, [(3, "c", False, 1), (1, None, True, 1)], f"{PAIR}, _deleted boolean, _sequence int"))
+    table.append(frame(spark, [(3, "d")], PAIR))
+    assert rows_of(spark.table(name).drop("_part")) == [(2, "b"), (3, "c"), (3, "d")]
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL" and "Join" not in final_plan(spark.table(name))
+    if not part:
+        location = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+        assert rows_of(spark.read.parquet(location), "id", "value") == rows_of(spark.table(name))
+
+
+def test_a_name_that_is_not_an_external_tables_is_refused(spark, tmp_path):
+    spark.sql("CREATE VIEW default.taken AS SELECT 1 AS id")
+    with pytest.raises(ValueError, match="is taken"):
+        Table(spark, str(tmp_path), name="default.taken").replace(frame(spark, [], PAIR))
 
 
 def test_merging_needs_a_key(spark, tmp_path):
