@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from askframe.operators.chunking import Splitter
-from askframe.operators.parsing import ALL_FILES
+from askframe.operators.parsing import TEXT_FILES, pdf_extractor
 from askframe.plans.index import build_index, open_index
 from askframe.plans.upkeep import TrackedCorpus
 from askframe.plans.workspace import Workspace
@@ -14,12 +14,13 @@ from askframe.sources.inputs import read_input, stream_input
 from askframe.sources.tables import Table
 from askframe.streaming.answers import answer_arriving_questions
 from askframe.streaming.library import ingest_file_events
-from askframe.streaming.monitoring import OverdueWatch, watch_model_health
+from askframe.streaming.monitoring import HealthWatch, OverdueWatch
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str, pdf_reader: str = "auto") -> DataFrame:
     """Parse and chunk files as they are uploaded, keeping the chunk table in step with edits and removals."""
-    corpus = TrackedCorpus(Table.scratch(spark, "chunks", ["path"]), Splitter(), ALL_FILES)
+    formats = {".pdf": pdf_extractor(pdf_reader), **TEXT_FILES}
+    corpus = TrackedCorpus(Table.scratch(spark, "chunks", ["path"]), Splitter(), formats)
     ingest_file_events(stream_input(spark, data_dir, "file_events"), corpus, scratch_path(spark, "progress"))
     return corpus.chunks().select("path", "chunk_pos", "chunk_id", "event_id")
 
@@ -36,14 +37,14 @@ def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the chat model's calls, throttling, failures and latency per hour."""
-    health = Table.scratch(spark, "model_health", ["model_name", "hour_start"])
-    watch_model_health(stream_input(spark, data_dir, "model_replies"), health, scratch_path(spark, "progress"))
-    return health.read()
+    watch = HealthWatch(spark, scratch_path(spark, "model_health"))
+    watch.watch(stream_input(spark, data_dir, "model_replies"), scratch_path(spark, "progress"))
+    return watch.health.read()
 
 
 def stream_overdue_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the question stream with the call log, and list the questions not served within ten minutes."""
-    watch = OverdueWatch(Table.scratch(spark, "overdue", ["question_id"]), Table.scratch(spark, "service_events"))
+    watch = OverdueWatch(spark, scratch_path(spark, "overdue_questions"))
     questions, replies = (stream_input(spark, data_dir, table) for table in ("questions", "model_replies"))
     watch.watch(questions, replies, scratch_path(spark, "progress"))
     return watch.overdue.read()

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askframe.operators.joins import Measured, skew_join
 from askframe.operators.replies import HTTP_OK, HTTP_THROTTLED
-from askframe.session import default_setting
 from askframe.sources.tables import DELETED, Table
 from askframe.streaming.runs import run_batches
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may come any time late, so neither stream can forget. They keep their history in tables instead of in stream
+# state, divided so that a batch reads only what lies near its own rows: by UTC day, and by runs of question ids.
+_BY_DAY = "floor(unix_seconds({}) / 86400)"
+_BY_QUESTION = "pmod(question_id div {:d}, 4096)"
+_CALL = ("reply_id", "model_name", "requested_at", "http_status", "latency_ms")
 
 
 def hourly_health(replies: DataFrame) -> DataFrame:
-    """Calls, throttling, failures and latency per `model_name` and UTC `hour_start`, for a batch or a stream."""
+    """Calls, throttling, failures and latency per `model_name` and UTC `hour_start`."""
     status = F.col("http_status")
     return (
-        replies.select("reply_id", "model_name", "requested_at", "http_status", "latency_ms")
-        .dropDuplicates(["reply_id", "requested_at"])
+        replies.select(*_CALL)
+        .dropDuplicates(["reply_id"])
         .groupBy("model_name", F.window("requested_at", "1 hour"))
         .agg(
             F.count("*").alias("calls"),
@@ -39,18 +40,22 @@ def hourly_health(replies: DataFrame) -> DataFrame:
     )
 
 
-def watch_model_health(
-    replies: DataFrame, health: Table, checkpoint: str, interval: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Keep `hourly_health` of a stream current in a table keyed by `model_name, hour_start`.
+class HealthWatch:
+    """Keeps the table `health` below `location` at the `hourly_health` of all calls so far, however late they come."""
 
-    By default a call counts once however late it or its repeat arrives, so every id is remembered, on disk.
-    `max_lateness`, such as `"7 days"`, bounds that state and ignores calls that are later still.
-    """
-    if max_lateness:
-        replies = replies.withWatermark("requested_at", max_lateness)
-    with default_setting(replies.sparkSession, _STATE_STORE_SETTING, _ROCKS_DB):
-        return run_batches(hourly_health(replies), health.merge, checkpoint, interval, output_mode="update")
+    def __init__(self, spark: SparkSession, location: str):
+        key = ["model_name", "hour_start"]
+        self.health = Table(spark, f"{location}/health", key, part=_BY_DAY.format("hour_start"))
+        self.calls = Table(spark, f"{location}/calls", part=_BY_DAY.format("requested_at"))
+
+    def watch(self, replies: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Follow the call log, continuing from the last run with this `checkpoint`."""
+        return run_batches(replies.select(*_CALL), self.apply, checkpoint, interval)
+
+    def apply(self, calls: DataFrame) -> None:
+        """Count anew the days that a batch touches. Repeats count once, so a batch may come twice."""
+        self.calls.append(calls)
+        self.health.merge(hourly_health(self.calls.read(near=calls)))
 
 
 def service_events(questions: DataFrame, replies: DataFrame) -> DataFrame:
@@ -73,18 +78,25 @@ def service_verdicts(events: DataFrame, deadline: timedelta) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class OverdueWatch:
-    """Keeps the table `overdue`, keyed by `question_id`, at the questions that no call has served in time so far.
+    """Keeps the table `overdue` below `location` at the questions that no call has served in time so far.
 
     Either side may arrive days after the other, so no watermark could close a question. Instead both go to the
     `events` table, and each batch judges the questions that it touches anew. A question is listed as soon as it
     arrives and leaves the table when its call does.
     """
 
-    overdue: Table
-    events: Table
-    deadline: timedelta = timedelta(minutes=10)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        deadline: timedelta = timedelta(minutes=10),
+        ids_per_part: int = 10_000_000,
+    ):
+        part = _BY_QUESTION.format(ids_per_part)
+        self.overdue = Table(spark, f"{location}/overdue", ["question_id"], part=part)
+        self.events = Table(spark, f"{location}/events", part=part)
+        self.deadline = deadline
 
     def watch(
         self, questions: DataFrame, replies: DataFrame, checkpoint: str, interval: str | None = None
@@ -96,5 +108,5 @@ class OverdueWatch:
         """Apply one batch of `service_events`. Repeats do not change a verdict, so a batch may come twice."""
         self.events.append(events)
         touched = Measured(events.select("question_id").distinct()).join_side()
-        history = skew_join(self.events.read(), touched, "question_id", "left_semi")
+        history = skew_join(self.events.read(near=events), touched, "question_id", "left_semi")
         self.overdue.merge(service_verdicts(history, self.deadline).withColumnRenamed("served", DELETED))

@@ -12,10 +12,10 @@ from askframe.sources.inputs import read_input, stream_rows
 from askframe.sources.tables import Table
 from askframe.streaming.answers import answer_arriving_questions
 from askframe.streaming.library import IndexFollower, ingest_file_events
-from askframe.streaming.monitoring import OverdueWatch, watch_model_health
+from askframe.streaming.monitoring import HealthWatch, OverdueWatch, service_events
 from tests.comparison import assert_same_table, connect
 from tests.doubles import CallLog, LoggedEmbedder
-from tests.helpers import arrow_table, at, change, chunk_table, frame, rows_of, stopping_before_commit
+from tests.helpers import at, change, chunk_table, frame, rows_of, stopping_before_commit
 
 
 @pytest.fixture
@@ -93,29 +93,33 @@ def test_answering(spark, awkward_dir, workspace, tmp_path, play):
 
 
 def test_model_health(spark, awkward_dir, tmp_path, play):
-    health = Table(spark, f"{tmp_path}/health", ["model_name", "hour_start"])
-    play(lambda replies, progress: watch_model_health(replies, health, progress), health, "model_replies")
-    assert_equals_sql(health.read(), awkward_dir, streams_sql.STREAM_MODEL_HEALTH_SQL)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-
-
-def test_model_health_can_run_on_with_bounded_state(spark, tmp_path):
-    health = Table(spark, f"{tmp_path}/health", ["model_name", "hour_start"])
-    (tmp_path / "log").mkdir()
-    replies = stream_rows(spark, f"{tmp_path}/log", "model_replies")
-    query = watch_model_health(replies, health, f"{tmp_path}/progress", "100 milliseconds", max_lateness="1 hour")
-    try:
-        for number, minute in enumerate([0, 600, 601, 1]):
-            rows = arrow_table([(number, 1, "model", at(minute), at(601), 5, 200, [], "")], "model_replies")
-            pq.write_table(rows, tmp_path / "draft")
-            (tmp_path / "draft").rename(tmp_path / "log" / f"{number}.parquet")
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    assert rows_of(health.read(), "calls") == [(1,), (2,)]
+    watch = HealthWatch(spark, str(tmp_path))
+    play(watch.watch, watch.health, "model_replies")
+    assert_equals_sql(watch.health.read(), awkward_dir, streams_sql.STREAM_MODEL_HEALTH_SQL)
 
 
 def test_overdue_questions(spark, awkward_dir, tmp_path, play):
-    watch = OverdueWatch(Table(spark, f"{tmp_path}/overdue", ["question_id"]), Table(spark, f"{tmp_path}/events"))
+    watch = OverdueWatch(spark, str(tmp_path), ids_per_part=16)
     play(watch.watch, watch.overdue, "questions", "model_replies")
     assert_equals_sql(watch.overdue.read(), awkward_dir, streams_sql.STREAM_OVERDUE_QUESTIONS_SQL)
+
+
+def test_a_small_late_batch_reads_only_the_history_that_it_touches(spark, tmp_path):
+    def apply(questions, calls):
+        asked = frame(spark, [(number, "?", None, at(minute), at(0)) for number, minute in questions], "questions")
+        logged = frame(spark, [(*ids, "m", at(time), at(0), 5, 429, [], "") for *ids, time in calls], "model_replies")
+        health.apply(logged)
+        overdue.apply(service_events(asked, logged))
+
+    health, overdue = HealthWatch(spark, f"{tmp_path}/h"), OverdueWatch(spark, f"{tmp_path}/o", ids_per_part=100)
+    apply([(900, 50_000)], [(1, 900, 50_000)])
+    # Damaging the unrelated history on purpose makes any read of it fail.
+    unrelated = {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
+    for file in unrelated:
+        file.write_bytes(b"unreadable")
+    apply([(1, 0)], [(2, 1, 1)])
+    apply([], [(3, 1, 2), (2, 1, 1)])
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    assert rows_of(health.health.read(), "calls", "throttled") == [(1, 1), (2, 2)]
+    assert rows_of(overdue.overdue.read(), "question_id", "failed_calls") == [(1, 2), (900, 1)]
