@@ -4,10 +4,11 @@ Pairs are scored inside tasks, block by block, and never become rows: a task emi
 window merges the tasks' winners. The queries are measured first.
 
 - If they are small enough they are broadcast, and the items are scanned where they lie, without a shuffle.
-- Otherwise both sides are cut into tiles of a bounded size. A hot group gets more tiles, and a heap of equal items is
-  cut to the k that can win before anything is repeated.
+- Otherwise equal queries are reduced to one, and the items are scanned in place past one block of them after another.
+- Where queries only search some groups of items, a large batch is instead cut into tiles of a bounded size. A hot group
+  gets more tiles, and a heap of equal items is cut to the k that can win before anything is repeated.
 
-Both ways are exact and give the same rows.
+All ways are exact and give the same rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -24,9 +26,11 @@ from askframe.functions.batches import contiguous, map_batches, map_groups
 from askframe.functions.ranking import CLOSENESS, GROUP, GROUPS, Ranking, best_in_task
 from askframe.operators.joins import Measured
 from askframe.operators.tiling import TILE_KEY, to_tiles
-from askframe.runtime import broadcast_bytes, in_long_tasks
+from askframe.runtime import broadcast_bytes, in_long_tasks, in_slices, is_plain_scan, materialize
+from askframe.sources.tables import Table
 
 _ITEMS_PER_BLOCK = 10_000
+_MIN_BLOCK_ROWS = 32
 # If the queries search no more groups than this, the groups are named in a filter that reaches the items' scan.
 _MAX_NAMED_GROUPS = 48
 
@@ -44,20 +48,37 @@ def best_matches(
     which items a query meets, give the queries a `GROUPS` array and the items a `GROUP`. If those groups are many,
     small and scattered over the partitions, `gather_groups` chooses tiles even for few queries.
     """
-    key, spark = list(key), items.sparkSession
+    key = list(key)
     asked = queries if isinstance(queries, Measured) else Measured(queries)
-    fields = [asked.rows.schema[name] for name in key] + [items.schema[name] for name in ranking.item_columns]
-    scores = [StructField(name, DoubleType()) for name in ("score", CLOSENESS)]
-    schema = StructType([StructField(field.name, field.dataType) for field in fields] + scores)
-
-    can_broadcast = asked.size + asked.count * _winner_bytes(ranking) <= broadcast_bytes(spark)
     if asked.count == 0:
-        found = spark.createDataFrame([], schema).limit(0)
-    elif can_broadcast and not gather_groups:
-        found = _scan_past_broadcast_queries(asked.rows, items, key, ranking, schema)
+        found = items.sparkSession.createDataFrame([], _found_schema(asked.rows, items, key, ranking)).limit(0)
+    elif fits_one_block(asked, ranking) and not gather_groups:
+        found = _scan_past(_broadcast(asked.rows), _found_schema(asked.rows, items, key, ranking), items, key, ranking)
+    elif GROUP in items.columns:
+        found = _score_tiles(asked, items, key, ranking)
     else:
-        found = _score_tiles(asked, items, key, ranking, schema)
+        return _matches_block_by_block(asked.rows, items, key, ranking)
+    return _merged(found, key, ranking)
+
+
+def fits_one_block(queries: Measured, ranking: Ranking) -> bool:
+    """Whether the queries, with the winners that a task keeps for them, are within the broadcast limit."""
+    return queries.count <= _block_rows(queries, ranking)
+
+
+def _block_rows(queries: Measured, ranking: Ranking) -> int:
+    row_bytes = queries.size / max(queries.count, 1) + _winner_bytes(ranking)
+    return int(broadcast_bytes(queries.rows.sparkSession) / max(row_bytes, 1))
+
+
+def _found_schema(queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking) -> StructType:
+    fields = [queries.schema[name] for name in key] + [items.schema[name] for name in ranking.item_columns]
+    scores = [StructField(name, DoubleType()) for name in ("score", CLOSENESS)]
+    return StructType([StructField(field.name, field.dataType) for field in fields] + scores)
+
 
+def _merged(found: DataFrame, key: list[str], ranking: Ranking) -> DataFrame:
+    """Each query's best among the winners of all tasks."""
     if ranking.k is None:
         return found.drop(CLOSENESS)
     order = [F.desc(CLOSENESS), *ranking.order]
@@ -72,43 +93,57 @@ def top_rows(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Colum
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _scan_past_broadcast_queries(
-    queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
-) -> DataFrame:
-    asked = queries.toArrow().combine_chunks()
-    shared = queries.sparkSession.sparkContext.broadcast(asked)
+def _broadcast(queries: DataFrame) -> Broadcast:
+    return queries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
+
+
+def _scan_past(queries: Broadcast, schema: StructType, items: DataFrame, key: list[str], ranking: Ranking) -> DataFrame:
     if GROUP in items.columns:
-        groups = pc.unique(pc.list_flatten(asked[GROUPS]))
+        groups = pc.unique(pc.list_flatten(queries.value[GROUPS]))
         if len(groups) <= _MAX_NAMED_GROUPS:
             items = items.where(F.col(GROUP).isin(groups.to_pylist()))
         items = items.sortWithinPartitions(GROUP)
-    return map_batches(in_long_tasks(items), lambda batches: best_in_task(shared.value, batches, key, ranking), schema)
-
-
-def _score_tiles(
-    queries: Measured, items: DataFrame, key: list[str], ranking: Ranking, schema: StructType
-) -> DataFrame:
-    is_grouped = GROUP in items.columns
-
+    return map_batches(in_long_tasks(items), lambda batches: best_in_task(queries.value, batches, key, ranking), schema)
+
+
+def _matches_block_by_block(queries: DataFrame, items: DataFrame, key: list[str], ranking: Ranking) -> DataFrame:
+    """Only queries and winners are shuffled, each once, so the shuffle does not grow with the items."""
+    # Whether a pair is allowed may depend on the query's key, so that then tells queries apart as well.
+    scored_on = queries.columns if ranking.allowed else queries.drop(*key).columns
+    digest = _digest_of(scored_on)
+    queries, kind = queries.withColumns(digest), list(digest)
+    distinct = Measured(queries.select(*kind, *scored_on).dropDuplicates(kind))
+    items = items if is_plain_scan(items) else materialize(items)
+    schema, hits = _found_schema(distinct.rows, items, kind, ranking), Table.scratch(items.sparkSession, "hits")
+    for block in in_slices(distinct.rows, kind[0], max(_block_rows(distinct, ranking), _MIN_BLOCK_ROWS)):
+        shared = _broadcast(block)
+        hits.append(_merged(_scan_past(shared, schema, items, kind, ranking), kind, ranking))
+        shared.destroy()
+    return skew_join(queries.select(*key, *kind), hits.read().hint("merge"), kind).drop(*kind)
+
+
+def _score_tiles(queries: Measured, items: DataFrame, key: list[str], ranking: Ranking) -> DataFrame:
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         asked, offered = (pa.Table.from_struct_array(contiguous(tile[side].drop_null())) for side in ("query", "item"))
         if len(asked):
-            blocks = (offered.sort_by(GROUP) if is_grouped else offered).to_batches(_ITEMS_PER_BLOCK)
-            yield from best_in_task(asked, blocks, key, ranking)
+            yield from best_in_task(asked, offered.sort_by(GROUP).to_batches(_ITEMS_PER_BLOCK), key, ranking)
 
-    contenders = Measured(_without_spare_copies(items, ranking) if is_grouped else items)
+    contenders = Measured(_without_spare_copies(items, ranking))
     tiles = to_tiles(queries, key, contenders, ranking.order, _winner_bytes(ranking))
-    return map_groups(tiles, TILE_KEY, score_tile, schema)
+    return map_groups(tiles, TILE_KEY, score_tile, _found_schema(queries.rows, items, key, ranking))
+
+
+def _digest_of(columns: Sequence[str]) -> dict[str, Column]:
+    """A 128-bit digest that stands in for values which are slow to sort and to compare."""
+    return {f"_digest_{half}": F.xxhash64(F.lit(half), *columns) for half in range(2)}
 
 
 def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
     """Items of one group that are scored on equal values always tie, so only the first k of them can win."""
     if ranking.k is None or ranking.allowed or ranking.distinct:
         return items
-    scored_on = items.drop(*ranking.item_columns).columns
-    # A 128-bit digest stands in for the values, which are slow to sort by.
-    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), *scored_on) for half in range(2)}
+    digest = _digest_of(items.drop(*ranking.item_columns).columns)
     return top_rows(items.withColumns(digest), list(digest), ranking.order, ranking.k).select(items.columns)
 
 

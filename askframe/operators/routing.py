@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import batch_function, broadcast_bounded, contiguous, to_matrix
+from askframe.functions.clustering import nearest_by_cosine
 from askframe.functions.paths import folder_of
 from askframe.functions.ranking import Ranking
-from askframe.functions.vectors import vector_sum
+from askframe.functions.vectors import unit_rows, vector_sum
 from askframe.operators.aggregates import newest
-from askframe.operators.joins import skew_join
+from askframe.operators.joins import Measured, skew_join
 from askframe.operators.matching import best_matches
 from askframe.runtime import materialize
 
@@ -35,10 +38,27 @@ def learn_routes(chunk_vectors: DataFrame, labelled_questions: DataFrame, dimens
 
 
 def route(question_vectors: DataFrame, routes: DataFrame) -> DataFrame:
-    """Replace each question's `embedding` by the `predicted_folder`."""
-    centres = routes.where("is_centre").select(F.col("folder").alias("_nearest"), "embedding")
-    choices = routes.where(~F.col("is_centre")).select(F.col("folder").alias("_chosen"), "embedding")
+    """Replace each question's `embedding` by the `predicted_folder`.
+
+    The centres go to the questions, which are scored where they lie, unless there are too many to broadcast.
+    """
+    centres = Measured(routes.where("is_centre").select(F.col("folder").alias("_nearest"), "embedding"))
+    choices = routes.where(~F.col("is_centre")).select(F.col("folder").alias("_chosen"), "embedding").hint("merge")
     asked = skew_join(question_vectors, choices, "embedding", "left")
-    routed = best_matches(asked, centres, Ranking(1, order=("_nearest",)), asked.drop("embedding").columns)
+    if centres.count and centres.is_small:
+        routed = asked.withColumn("_nearest", _nearest_centre(centres.rows))
+    else:
+        routed = best_matches(asked, centres.rows, Ranking(1, order=("_nearest",)), asked.drop("embedding").columns)
     predicted = F.coalesce("_chosen", "_nearest").alias("predicted_folder")
     return routed.select(*question_vectors.drop("embedding").columns, predicted)
+
+
+def _nearest_centre(centres: DataFrame) -> Column:
+    known = centres.toArrow().sort_by("_nearest")
+    shared = broadcast_bounded((contiguous(known["_nearest"]), unit_rows(to_matrix(known["embedding"]))), known.nbytes)
+
+    def nearest(vectors: pa.Array) -> pa.Array:
+        folders, directions = shared.value
+        return folders.take(nearest_by_cosine(to_matrix(vectors), directions)[:, 0])
+
+    return batch_function(lambda: nearest, "string")("embedding")

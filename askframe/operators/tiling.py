@@ -1,8 +1,7 @@
 """Cutting two sides that are too large to broadcast into tiles, each of which one task can score.
 
-Both sides are cut into parts of a bounded size, and every query part meets every item part in one tile. Where queries
-only search some groups, the groups are first packed into bins, and only the parts of the same bin meet. A hot group
-simply gives its bin more parts.
+Queries search only some groups of items. The groups are packed into bins, both sides of a bin are cut into parts of a
+bounded size, and its query parts meet its item parts. Most bins are one tile; a hot group gives its bin more parts.
 """
 
 from __future__ import annotations
@@ -40,8 +39,7 @@ def to_tiles(
 
     `state_bytes` is what a task needs for each query on top of the query itself.
     """
-    lay_out = _layout_by_group if GROUP in items.rows.columns else _layout_of_all_pairs
-    layout = lay_out(queries, items, state_bytes)
+    layout = _layout_by_group(queries, items, state_bytes)
     tiles = _repeated(layout.queries, query_key, "query", "item").unionByName(
         _repeated(layout.items, item_key, "item", "query"), allowMissingColumns=True
     )
@@ -61,15 +59,6 @@ def _repeated(side: DataFrame, key: Sequence[str], name: str, other: str) -> Dat
     return placed.select("bin", tile.alias("tile"), values.alias(name))
 
 
-def _layout_of_all_pairs(queries: Measured, items: Measured, state_bytes: int) -> _Layout:
-    spark = items.rows.sparkSession
-    query_parts = math.ceil((queries.size + queries.count * state_bytes) / task_bytes(spark))
-    enough_for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / query_parts)
-    item_parts = max(math.ceil(items.size / task_bytes(spark)), enough_for_all_cores)
-    columns = {"bin": F.lit(0), "query_parts": F.lit(query_parts), "item_parts": F.lit(item_parts)}
-    return _Layout(queries.rows.withColumns(columns), items.rows.withColumns(columns), 1, query_parts * item_parts)
-
-
 def _layout_by_group(queries: Measured, items: Measured, state_bytes: int) -> _Layout:
     spark = items.rows.sparkSession
     limit = task_bytes(spark)

@@ -14,7 +14,7 @@ from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine, scorer_for
 from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
-from askframe.runtime import BROADCAST_BYTES_SETTING, TASKS_PER_CORE
+from askframe.runtime import BROADCAST_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
 from tests.comparison import assert_same_table, connect
 from tests.helpers import every_plan, rows_of, session_settings
 
@@ -106,7 +106,7 @@ def test_a_ranking_must_select_something(arguments):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_tiles_and_batch_borders_change_no_result(spark, either_plan, awkward_dir, job, statement):
+def test_blocks_tiles_and_batch_borders_change_no_result(spark, either_plan, awkward_dir, job, statement):
     with connect(awkward_dir) as duck:
         assert_same_table(job(spark, awkward_dir).toArrow(), duck.sql(statement).to_arrow_table())
 
@@ -148,8 +148,25 @@ def test_searching_only_essential_words_changes_no_result(spark, small_dir):
         assert_same_table(retrieval.keyword_search(spark, small_dir).toArrow(), expected)
 
 
-def test_the_plan_has_no_product_and_reads_only_what_it_needs(spark, either_plan, tiny_dir):
+def test_the_plan_has_no_product_and_reads_only_what_it_needs(spark, tiny_dir):
     plan = every_plan(lambda: retrieval.knn_join(spark, tiny_dir))
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "SinglePartition" not in plan
     assert "WindowGroupLimit" in plan and "EqualNullSafe(model_id,enc-2)" in plan and "indexed_at" not in plan
-    assert ("FlatMapGroupsInArrow" in plan) == (either_plan == "shuffled")
+
+
+def test_a_large_batch_meets_the_items_in_place_and_equal_queries_once(spark, as_if_large, tmp_path):
+    rows = spark.range(0, 600, 1, 2).selectExpr("id", "array(float(cos(id % 60)), float(sin(id % 60))) AS embedding")
+    rows.where("id < 60").withColumnRenamed("id", "chunk_id").coalesce(1).write.parquet(str(tmp_path / "items"))
+    asked, offered = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class CountingCosine(Cosine):
+        def offer(self, items):
+            asked.add(len(self.queries))
+            offered.add(len(items))
+            super().offer(items)
+
+    items = spark.read.parquet(str(tmp_path / "items"))
+    hits = best_matches(rows.withColumnRenamed("id", "question_id"), items, Ranking(1, CountingCosine))
+    assert rows_of(hits, "question_id", "chunk_id") == [(number, number % 60) for number in range(600)]
+    assert (asked.value, offered.value) == (60, 2 * 60)
+    assert is_plain_scan(items.where("chunk_id > 0").select("embedding")) and not is_plain_scan(items.distinct())
