@@ -5,7 +5,6 @@ Items have a `cell_id` and otherwise only the columns that the ranking uses.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from askframe.functions.ranking import GROUP, GROUPS, Ranking
 from askframe.functions.vectors import is_not_zero, vector_sum
 from askframe.operators.aggregates import one_row
-from askframe.operators.cells import MAX_CELLS, Cells, CellTree, by_cell, learn_tree
+from askframe.operators.cells import Cells, CellTree, by_cell, learn_tree
 from askframe.operators.chunking import document_chunk_ids
 from askframe.operators.joins import Measured, skew_join
 from askframe.operators.matching import best_matches, top_rows
@@ -24,9 +23,13 @@ from askframe.operators.search import DEFAULT_HITS
 from askframe.runtime import materialize, spread
 
 DEFAULT_RECALL = 0.97
+TUNING_QUERIES = 256
 
-_TUNING_QUERIES = 256
-_FIRST_TRIAL_PROBES = 8
+_FIRST_TRIAL_PROBES = 64
+
+
+class RecallUnreachableError(ValueError):
+    """Even probing every cell misses too many exact hits, as when the items were laid out by other cells."""
 
 
 def probe_search(
@@ -41,40 +44,45 @@ def probe_search(
     return best_matches(tree.probe(queries, probes, key), items.withColumnRenamed("cell_id", GROUP), ranking, [key])
 
 
-def search_with_recall(
+def cell_search(
     queries: DataFrame,
     items: DataFrame,
-    tree: CellTree,
     recall: float = DEFAULT_RECALL,
     ranking: Ranking = Ranking(),
     key: str = "question_id",
+    depth: int = 1,
 ) -> DataFrame:
-    """`probe_search` with as many probes as it takes to find the share `recall` of the exact hits. 1 is exact."""
+    """Learn unsaved cells for the items, and probe as many as it takes to find the share `recall` of the exact hits."""
+    tree, assigned = learn_tree(Measured(spread(items)), ranking.order[0], depth=depth)
+    queries, items = materialize(queries.select(key, "embedding")), materialize(by_cell(assigned))
+    return probe_search(queries, items, tree, probes_for(recall, queries, items, tree, ranking, key), ranking, key)
+
+
+def probes_for(
+    recall: float, queries: DataFrame, items: DataFrame, tree: CellTree, ranking: Ranking, key: str = "question_id"
+) -> int:
+    """The probes that are measured to reach `recall` on `TUNING_QUERIES` of the queries.
+
+    At least k are used, since k cells always hold k items. Raises `RecallUnreachableError` if no number does.
+    """
     if not 0 < recall <= 1:
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
-    queries = queries.select(key, "embedding")
-    if recall == 1:
-        return best_matches(queries, items.drop("cell_id"), ranking, [key])
-    queries = materialize(queries)
-    return probe_search(queries, items, tree, _probes_for(recall, queries, items, tree, ranking, key), ranking, key)
-
-
-def _probes_for(recall: float, queries: DataFrame, items: DataFrame, tree: CellTree, ranking: Ranking, key: str) -> int:
-    """Measure the probes needed on a few of the queries. At least k are used, since k cells always hold k items."""
-    trial = Measured(queries.orderBy(F.xxhash64(key)).limit(_TUNING_QUERIES))
-    exact = _exact_hits(trial, items, ranking, key)
-    if not tree.levels:
-        needed = _probes_needed(exact, tree.probe(trial.rows, len(tree.top), key), key)
-        return max(math.ceil(needed.agg(F.percentile("needed", recall)).first()[0] or 0), ranking.k)
-
-    # In a tree, which cells are seen at all depends on the probes, so each setting has to be tried.
-    exact, probes = materialize(exact), max(_FIRST_TRIAL_PROBES, ranking.k)
-    while probes < MAX_CELLS:
-        needed = _probes_needed(exact, tree.probe(trial.rows, probes, key), key)
-        found, wanted = needed.agg(F.count("needed"), F.count("*")).first()
-        if found >= recall * wanted:
+    trial = Measured(queries.orderBy(F.xxhash64(key)).limit(TUNING_QUERIES))
+    exact = _exact_hits(trial, items, ranking, key).select(key, "cell_id").collect()
+    probes, is_narrowed = max(_FIRST_TRIAL_PROBES, ranking.k), False
+    while exact:
+        probed = dict(tree.probe(trial.rows, probes, key).select(key, GROUPS).collect())
+        places = [probed[query].index(cell) + 1 if cell in probed[query] else np.inf for query, cell in exact]
+        needed = max(np.quantile(places, recall, method="higher"), ranking.k)
+        if needed > probes:
+            if max(map(len, probed.values())) < probes:
+                raise RecallUnreachableError(f"probing all cells finds less than {recall} of the exact hits")
+            probes *= 2
+        elif is_narrowed or needed == probes:
             break
-        probes *= 2
+        else:
+            # In a tree, fewer probes also see fewer of the finest cells, so the smaller number is tried in its turn.
+            probes, is_narrowed = int(needed), True
     return probes
 
 
@@ -125,7 +133,12 @@ def recall_curve(
 
 
 def related_documents(
-    chunks: DataFrame, chunk_vectors: DataFrame, dimensions: int, k: int = DEFAULT_HITS, recall: float = DEFAULT_RECALL
+    chunks: DataFrame,
+    chunk_vectors: DataFrame,
+    dimensions: int,
+    k: int = DEFAULT_HITS,
+    recall: float = DEFAULT_RECALL,
+    depth: int = 1,
 ) -> DataFrame:
     """About the k other documents nearest to each, by the mean vector of its distinct chunks.
 
@@ -134,9 +147,8 @@ def related_documents(
     held = skew_join(document_chunk_ids(chunks), chunk_vectors.select("chunk_id", "embedding"), "chunk_id")
     # A cosine does not depend on scale, so the sum stands in for the mean.
     sums = held.groupBy("path").agg(vector_sum("embedding", dimensions).alias("embedding"))
-    tree, documents = learn_tree(Measured(spread(sums.where(is_not_zero("embedding")))), "path")
+    documents = materialize(sums.where(is_not_zero("embedding")))
 
-    others = by_cell(documents).withColumnRenamed("path", "related_path")
-    with_itself = Ranking(k + 1, order=("related_path",))
-    hits = search_with_recall(documents, others, tree, (recall * k + 1) / (k + 1), with_itself, "path")
+    others, with_itself = documents.withColumnRenamed("path", "related_path"), Ranking(k + 1, order=("related_path",))
+    hits = cell_search(documents, others, (recall * k + 1) / (k + 1), with_itself, "path", depth)
     return top_rows(hits.where(F.col("path") != F.col("related_path")), ["path"], ["rank"], k)

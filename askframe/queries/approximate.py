@@ -25,9 +25,9 @@ def _in_given_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cell
     return given.assign(spread(vectors)), given
 
 
-def ann_join(spark: SparkSession, data_dir: str, recall: float = probing.DEFAULT_RECALL) -> DataFrame:
+def ann_join(spark: SparkSession, data_dir: str, recall: float = probing.DEFAULT_RECALL, depth: int = 1) -> DataFrame:
     """Save an index of learned cells, and find in it about the four nearest chunks for every question."""
-    index = CellIndex.build(scratch_path(spark, "cell_index"), chunk_vectors(spark, data_dir))
+    index = CellIndex.build(scratch_path(spark, "cell_index"), chunk_vectors(spark, data_dir), depth=depth)
     return index.search(question_vectors(spark, data_dir), recall=recall)
 
 
@@ -45,7 +45,7 @@ def probe_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cells of similar vectors, and save the index laid out by cell."""
     vectors = chunk_vectors(spark, data_dir)
-    index = CellIndex.build(scratch_path(spark, "cell_index"), vectors, top_cells=CELL_COUNT, rows_per_cell=None)
+    index = CellIndex.build(scratch_path(spark, "cell_index"), vectors, top_cells=CELL_COUNT, folders=CELL_COUNT)
     return index.tree.top.with_cohesion(index.entries).select("chunk_id", "cell_id", "score")
 
 

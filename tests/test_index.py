@@ -4,15 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from askframe.functions.ranking import Ranking
 from askframe.models.embedders import HashingEmbedder
-from askframe.operators import cells as cells_module
 from askframe.operators import reranking
 from askframe.operators.embedding import Index
+from askframe.operators.probing import RecallUnreachableError, probes_for
 from askframe.operators.projection import learn_projection
 from askframe.operators.routing import learn_routes, route
 from askframe.operators.search import knn_join, search
 from askframe.operators.word_vectors import LearnedEmbedder, learn_word_vectors
-from askframe.plans import learned
+from askframe.plans import approximate, learned
 from askframe.plans.approximate import CellIndex, CompressedIndex
 from askframe.plans.index import EmbedderMismatchError, SyncReport, build_index, embed_missing, open_index, sync_index
 from askframe.queries.stored_vectors import chunk_vectors, question_vectors
@@ -80,17 +81,16 @@ def test_paid_embedding_resumes_and_retries_only_what_is_missing(spark, workspac
     assert rows_of(table.read(), *ENTRY) == rows_of(Index.over(chunks).entries, *ENTRY)
 
 
-@pytest.mark.parametrize(
-    ("cells", "pruning"), [(6, "PartitionFilters: [isnotnull(cell_id"), (80, "EqualTo(cell_id,2)")]
-)
-def test_a_reopened_cell_index_searches_alike_and_reads_one_cell_alone(spark, tiny_dir, tmp_path, cells, pruning):
+@pytest.mark.parametrize(("cells", "folders"), [(6, 6), (80, 1)])
+def test_a_reopened_cell_index_searches_alike_and_reads_one_cell_alone(spark, tiny_dir, tmp_path, cells, folders):
     location, questions = str(tmp_path), question_vectors(spark, tiny_dir)
-    built = CellIndex.build(location, chunk_vectors(spark, tiny_dir), cells)
+    built = CellIndex.build(location, chunk_vectors(spark, tiny_dir), cells, folders=folders)
     with stopping_before_commit(Table(spark, f"{location}/entries")):
         CellIndex.build(location, chunk_vectors(spark, tiny_dir), 3)
     reopened = CellIndex.open(spark, location)
     assert rows_of(reopened.search(questions, probes=2)) == rows_of(built.search(questions, probes=2))
-    assert pruning in final_plan(reopened.cell(2))
+    assert "EqualTo(cell_id,2)" in final_plan(reopened.cell(2))
+    assert folders == 1 or all("/_part=2/" in file for file in reopened.cell(2).inputFiles())
 
 
 def share_of_exact_hits(hits, questions, chunks):
@@ -100,11 +100,10 @@ def share_of_exact_hits(hits, questions, chunks):
     return len(set(found) & set(exact)) / len(exact)
 
 
-def test_large_cells_are_split_level_by_level_and_keep_the_recall(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cells_module, "_MAX_CHILDREN", 6)
+def test_large_cells_are_split_level_by_level_and_keep_the_recall(spark, small_dir, tmp_path):
     questions, chunks = question_vectors(spark, small_dir), chunk_vectors(spark, small_dir)
     with session_settings(spark, {BROADCAST_BYTES_SETTING: 200_000, TASK_BYTES_SETTING: 100_000}):
-        CellIndex.build(str(tmp_path), chunks, top_cells=4, rows_per_cell=12)
+        CellIndex.build(str(tmp_path), chunks, top_cells=4, depth=3)
     index = CellIndex.open(spark, str(tmp_path))
 
     sizes = [row["count"] for row in index.entries.groupBy("cell_id").count().collect()]
@@ -112,11 +111,11 @@ def test_large_cells_are_split_level_by_level_and_keep_the_recall(spark, small_d
     assert share_of_exact_hits(index.search(questions, recall=0.9), questions, chunks) >= 0.9
 
 
-@pytest.mark.parametrize("rows_per_cell", [None, 8])
-def test_synced_cells_hold_exactly_the_new_ids_and_move_no_entry(spark, tiny_dir, tmp_path, rows_per_cell):
+@pytest.mark.parametrize("depth", [1, 2])
+def test_synced_cells_hold_exactly_the_new_ids_and_move_no_entry(spark, tiny_dir, tmp_path, depth):
     questions, vectors = question_vectors(spark, tiny_dir), chunk_vectors(spark, tiny_dir)
     old, new = vectors.where("chunk_id < 'c'"), vectors.where("chunk_id > '4'")
-    cells = CellIndex.build(str(tmp_path), old, top_cells=4, rows_per_cell=rows_per_cell)
+    cells = CellIndex.build(str(tmp_path), old, top_cells=4, depth=depth)
     staying = set(rows_of(cells.entries.where("chunk_id > '4'"), "chunk_id", "cell_id"))
     cells.sync(new)
     assert rows_of(cells.entries, "chunk_id", "embedding") == rows_of(new, "chunk_id", "embedding")
@@ -124,17 +123,32 @@ def test_synced_cells_hold_exactly_the_new_ids_and_move_no_entry(spark, tiny_dir
     assert rows_of(cells.search(questions, probes=1000)) == rows_of(knn_join(questions, new))
 
 
-def test_cells_follow_an_index_and_are_learned_again_once_it_has_doubled(spark, workspace, tmp_path):
-    def cells_after_growing_to(count):
+def test_cells_follow_an_index_and_are_only_learned_again_on_request(spark, workspace, tmp_path, caplog):
+    def cells_after_growing_to(count, relearn=False):
         chunks = chunk_table(spark, {"a": ["* * *", *(f"text {number}" for number in range(count))]})
         if not build_index(table, chunks):
             sync_index(table, chunks)
-        cells = CellIndex.following(str(tmp_path / "cells"), open_index(table))
+        cells = CellIndex.following(str(tmp_path / "cells"), open_index(table), relearn=relearn)
         assert cells.entries.count() == count
         return cells.table.version(), cells.table.properties()["learned_rows"]
 
     table = workspace.table("index")
-    assert [cells_after_growing_to(count) for count in (5, 5, 10, 11)] == [(1, "5"), (1, "5"), (2, "5"), (3, "11")]
+    assert [cells_after_growing_to(count) for count in (5, 5, 10, 11)] == [(1, "5"), (1, "5"), (2, "5"), (3, "5")]
+    assert caplog.text.count("have grown") == 1 and cells_after_growing_to(11, relearn=True) == (4, "11")
+
+
+def test_probes_are_measured_once_and_saved(spark, medium_dir, tmp_path, monkeypatch):
+    questions = question_vectors(spark, medium_dir)
+    first = rows_of(CellIndex.build(str(tmp_path), chunk_vectors(spark, medium_dir)).search(questions))
+    monkeypatch.setattr(approximate, "probes_for", None)
+    assert rows_of(CellIndex.open(spark, str(tmp_path)).search(questions)) == first
+
+
+def test_a_recall_that_no_number_of_probes_reaches_is_an_error(spark, tiny_dir, tmp_path):
+    cells = CellIndex.build(str(tmp_path), chunk_vectors(spark, tiny_dir), top_cells=80)
+    astray = cells.entries.selectExpr("chunk_id", "embedding", "if(cell_id % 2 = 0, cell_id, -1) AS cell_id")
+    with pytest.raises(RecallUnreachableError):
+        probes_for(0.97, question_vectors(spark, tiny_dir), astray, cells.tree, Ranking())
 
 
 def test_a_few_questions_read_only_the_cells_they_probe(spark, tiny_dir, tmp_path):
@@ -142,12 +156,10 @@ def test_a_few_questions_read_only_the_cells_they_probe(spark, tiny_dir, tmp_pat
     assert "In(cell_id" in final_plan(cells.search(question_vectors(spark, tiny_dir), probes=2))
 
 
-@pytest.mark.parametrize("cells_from", [100, 10**6])
-def test_a_reopened_compressed_index_searches_and_encodes_later_vectors(spark, tiny_dir, tmp_path, cells_from):
+def test_a_reopened_compressed_index_searches_and_encodes_later_vectors(spark, tiny_dir, tmp_path):
     questions, vectors = question_vectors(spark, tiny_dir), chunk_vectors(spark, tiny_dir)
-    codes = rows_of(CompressedIndex.build(str(tmp_path), vectors, 64, cells_from=cells_from).codes.read())
+    codes = rows_of(CompressedIndex.build(str(tmp_path), vectors, 64).codes.read())
     reopened = CompressedIndex.open(spark, str(tmp_path))
-    assert (reopened.tree is not None) == (cells_from == 100)
     assert reopened.restored().columns == ["chunk_id", "code", "restored"]
     assert share_of_exact_hits(reopened.search(questions, vectors), questions, vectors) >= 0.9
     reopened.add(vectors.selectExpr("concat('later ', chunk_id) AS chunk_id", "embedding"))
@@ -194,3 +206,11 @@ def test_learned_word_vectors_relate_words_that_keep_company_and_survive_saving(
 
     vectors = reopened.embed(pa.array([topic[0] for topic in topics] + [" ".join(topic[1:]) for topic in topics]))
     assert (vectors[:3] @ vectors[3:].T).argmax(axis=1).tolist() == [0, 1, 2]
+
+
+def test_a_word_is_learned_however_many_others_are_more_frequent(spark):
+    commoner = [" ".join(f"w{word}" for word in range(start, 34_000, 50)) for start in range(50)] * 4
+    topics = [f"salary wage bonus {number}" for number in range(12)] + ["stipend salary wage"] * 3
+    model = learn_word_vectors(chunk_table(spark, {"a": commoner + topics}))
+    rare, unseen, topic = model.embed(pa.array(["stipend", "allowance", "salary wage"]))
+    assert rare @ topic > 0.2 > unseen @ topic

@@ -1,5 +1,6 @@
 """The approximate and learned jobs keep their promises, measured against exact NumPy results."""
 
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -149,6 +150,23 @@ def test_reranker_scores_every_held_out_pair(spark, awkward_dir):
     assert all(0 <= row[2] <= 1 for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column", "flipped"),
+    [
+        (learning.train_reranker, "relevance_labels", "relevant", "1 - relevant"),
+        (learning.route_questions, "questions", "folder", "lag(folder) OVER (ORDER BY question_id)"),
+    ],
+)
+def test_flipping_held_out_labels_changes_no_prediction(spark, small_dir, tmp_path, job, table, column, flipped):
+    for name in {"questions", "question_vectors", "doc_chunks", "chunk_vectors"} - {table}:
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    with connect(small_dir) as duck:
+        changed = duck.sql(f"SELECT * REPLACE (if(question_id % 5 = 0, {flipped}, {column}) AS {column}) FROM {table}")
+        changed.write_parquet(f"{tmp_path}/{table}.parquet")
+    before, after = ([row[-1] for row in rows_of(job(spark, folder))] for folder in (small_dir, str(tmp_path)))
+    assert after == pytest.approx(before, abs=1e-6) and before
+
+
 def test_reranked_hits_beat_both_of_their_searches_on_held_out_questions(spark, medium_dir):
     held_out = {pair for pair in relevant_pairs(medium_dir) if pair[0] % 5 == 0}
     reranked, *plain = (
