@@ -10,24 +10,26 @@ from askframe.operators.search import search
 from askframe.plans.library import Library
 from askframe.session import command_session
 from askframe.settings import Settings
-from askframe.sources.inputs import read_rows
+from askframe.sources.inputs import read_questions
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askframe", description="Answer questions from a library of documents.")
     parser.add_argument("config", help="a YAML file like examples/library.yaml")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("ingest", help="load, parse and chunk the source folder")
-    commands.add_parser("index", help="build the index, or sync it with the chunk table")
-    commands.add_parser("refresh", help="answer again the saved questions whose hits changed with the index")
+    ingest = commands.add_parser("ingest", help="load, parse and chunk the new and changed files of the source folder")
+    ingest.add_argument("--rebuild", action="store_true", help="redo all files")
+    index = commands.add_parser("index", help="build the index, or sync it with the chunk table")
+    index.add_argument("--relearn-cells", action="store_true", help="learn the cells for approximate search anew")
+    refresh = commands.add_parser("refresh", help="ingest, index, and answer again the questions whose hits changed")
     commands.add_parser("extract", help="ask the configured fields of every new or changed document")
     commands.add_parser("search", help="show the best chunks for one question").add_argument("question")
     commands.add_parser("ask", help="answer one question").add_argument("question")
     answer = commands.add_parser("answer", help="answer a table of questions and save the answers")
     answer.add_argument("--resume", action="store_true", help="keep the successful answers that are already saved")
     run = commands.add_parser("run", help="ingest, index and answer")
-    for command in (answer, run):
-        command.add_argument("questions", help="a Parquet file or folder with question_id and question")
+    for command in (answer, run, refresh):
+        command.add_argument("questions", help="a catalog table or Parquet path with question and perhaps question_id")
     return parser
 
 
@@ -46,11 +48,13 @@ def _run(library: Library, options: argparse.Namespace) -> None:
     settings = library.settings
     match options.command:
         case "ingest":
-            print(library.ingest())
+            print(library.ingest(options.rebuild))
         case "index":
             library.update_index()
+            library.index(options.relearn_cells)
         case "refresh":
-            print(f"answered {library.refresh_answers()} questions again")
+            reworked = library.rerun(read_questions(library.spark, options.questions))
+            print(f"answered {reworked.count()} questions again")
         case "extract":
             library.extract().show(truncate=60)
         case "search":
@@ -60,6 +64,6 @@ def _run(library: Library, options: argparse.Namespace) -> None:
             row = answer_question(options.question, library.index(), settings.model, parallelism=1, **prompting).first()
             print(row.answer or row.status)
         case "answer" | "run":
-            questions = read_rows(library.spark, options.questions, "questions").select("question_id", "question")
+            questions = read_questions(library.spark, options.questions)
             answers = library.run(questions) if options.command == "run" else library.answer(questions, options.resume)
-            answers.select("question_id", "question", "answer", "status").show(truncate=80)
+            answers.select(*questions.columns, "answer", "status").show(truncate=80)

@@ -62,18 +62,28 @@ def answer_questions(
     k: int = DEFAULT_HITS,
     **prompting: Any,
 ) -> DataFrame:
-    """Add a cited `answer`, its `sources` and a `status` to every row of `question_id, question`.
+    """Add a cited `answer`, its `sources` and a `status` to every row with a `question`.
 
     Each question is answered from its k best chunks. `prompting` takes the options of `answer_from_passages`.
     """
-    hits = retrieve(questions, index, k)
-    return answer_from_hits(questions, hits, index, model=model, parallelism=parallelism, **prompting)
+    return answer_from_passages(with_best_passages(questions, index, k), model, parallelism, **prompting)
 
 
-def answer_from_hits(questions: DataFrame, hits: DataFrame, index: Index, **options: Any) -> DataFrame:
-    """`answer_from_passages` for hits that any search found. Only the texts of those chunks are fetched."""
-    texts = fetch(hits, index.entries.select("chunk_id", "path", "chunked_text"), "chunk_id")
-    return answer_from_passages(with_passages(questions, texts), **options)
+def with_best_passages(questions: DataFrame, index: Index, k: int = DEFAULT_HITS) -> DataFrame:
+    """Add each `question`'s k best chunks as `passages`.
+
+    A `question_id` must be unique and not null. Without that column, each distinct text is searched once.
+    """
+    if "question_id" in questions.columns:
+        return with_hit_passages(questions, retrieve(questions, index, k), index)
+    keyed = questions.withColumn("question_id", F.sha2(F.coalesce("question", F.lit("")), 256))
+    found = with_best_passages(materialize(keyed.dropDuplicates(["question_id"])), index, k)
+    return skew_join(keyed, found.select("question_id", "passages").hint("merge"), "question_id").drop("question_id")
+
+
+def with_hit_passages(questions: DataFrame, hits: DataFrame, index: Index) -> DataFrame:
+    """Add as `passages` the hits that any search found. Only the texts of those chunks are fetched."""
+    return with_passages(questions, fetch(hits, index.entries.select("chunk_id", "path", "chunked_text"), "chunk_id"))
 
 
 def answer_list(questions: Sequence[str], index: Index, model: ChatModel | None = None, **options: Any) -> DataFrame:
@@ -110,7 +120,7 @@ def answer_each_wording_once(questions: DataFrame, index: Index, **options: Any)
         F.count("*").alias("group_size"),
     )
     answers = answer_questions(materialize(groups), index, **options)
-    shared = answers.withColumnRenamed("question_id", "answered_as").drop("question")
+    shared = answers.withColumnRenamed("question_id", "answered_as").drop("question").hint("merge")
     return skew_join(worded, shared, "_wording").drop("_wording")
 
 

@@ -68,7 +68,7 @@ def cite_pages(answers: DataFrame, paged_chunks: DataFrame) -> DataFrame:
     on_several = F.format_string("[%s, pp. %d-%d]", "path", *_PAGES)
     label = F.when(F.col("first_page") == F.col("last_page"), on_one_page).otherwise(on_several)
     rewrite = F.struct(F.format_string("[%s]", "chunk_id").alias("old"), label.alias("new"))
-    rewrites = places.groupBy("question_id").agg(F.collect_list(rewrite).alias("_rewrites"))
+    rewrites = places.groupBy("question_id").agg(F.collect_list(rewrite).alias("_rewrites")).hint("merge")
 
     def rewritten(answer: Column, rewrite: Column) -> Column:
         return F.replace(answer, rewrite["old"], rewrite["new"])

@@ -40,10 +40,22 @@ def ranked_sources(hits: DataFrame) -> DataFrame:
     return hits.groupBy("question_id").agg(in_order["chunk_id"].alias("sources"))
 
 
+def require_question_ids(questions: DataFrame) -> DataFrame:
+    """The questions, such that reading them fails the job if a `question_id` is null or repeated."""
+    if "question_id" not in questions.columns:
+        raise ValueError("this job keeps answers by question_id, which the questions lack")
+    previous = F.lag("question_id").over(Window.partitionBy("question_id").orderBy("question_id"))
+    fault = F.format_string("every question needs its own question_id, but %s is null or repeated", "question_id")
+    is_sound = F.when(F.col("question_id").isNotNull() & previous.isNull(), True).otherwise(F.raise_error(fault))
+    return questions.withColumn("_is_sound", is_sound).where("_is_sound").drop("_is_sound")
+
+
 def with_passages(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Add each question's `passages`; the array is empty without hits."""
-    gathered = hits.groupBy("question_id").agg(ranked_passages())
-    return questions.join(gathered, "question_id", "left").withColumn("passages", F.coalesce("passages", F.array()))
+    # Spark takes gathered texts for far smaller than they are, and would broadcast them.
+    gathered = hits.groupBy("question_id").agg(ranked_passages()).hint("merge")
+    joined = require_question_ids(questions).join(gathered, "question_id", "left")
+    return joined.withColumn("passages", F.coalesce("passages", F.array()))
 
 
 def assemble_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
@@ -74,7 +86,7 @@ def within_budget(questions: DataFrame, hits: DataFrame, vocabulary: Vocabulary,
             F.count_if(~fits).cast("int").alias("dropped"),
         )
     )
-    joined = questions.join(kept, "question_id", "left")
+    joined = questions.join(kept.hint("merge"), "question_id", "left")
     return joined.withColumn("sources", F.coalesce("sources", F.array())).fillna(0, ["tokens", "dropped"])
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import batch_function
 from askframe.functions.status import SUCCESS, succeeded
 from askframe.operators.aggregates import newest
 from askframe.runtime import spread
@@ -19,6 +23,27 @@ HTTP_THROTTLED = 429
 _SECONDS_PER_DAY = 86_400
 
 
+def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def rewritten(text: str | None) -> str | None:
+        try:
+            return text and json.dumps(json.loads(text, parse_constant=refuse))
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+
+
+def _with_body(replies: DataFrame) -> DataFrame:
+    """Add the parsed `_body`. Spark rejects repeated keys, so the few bodies that fail get a second reading."""
+    first = replies.withColumn("_body", _strict_json("response"))
+    failed = F.when(F.col("_body").isNull(), F.col("response"))
+    second = first.withColumn("_retry", batch_function(lambda: _without_repeated_keys, "string")(failed))
+    return second.withColumn("_body", F.coalesce("_body", _strict_json("_retry"))).drop("_retry")
+
+
 def _strict_json(text: str) -> Column:
     """The text as a variant at `$[0]`, or null unless all of it is one valid JSON value.
 
@@ -39,11 +64,12 @@ def _member(path: str, json_type: str) -> Column:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per `reply_id`, with `status`, `answer`, `truncated`, `prompt_tokens` and `completion_tokens` added.
 
-    The status is `HTTP_ERROR` unless the call returned 200, and then `BAD_REPLY` unless its body holds a message.
+    The status is `HTTP_ERROR` unless the call returned 200, and then `BAD_REPLY` unless its body holds a message. Of
+    a repeated key, the last value counts.
     """
     content = _member("choices[0].message.content", "STRING")
     delivered = F.col("http_status").eqNullSafe(HTTP_OK)
-    bodies = spread(replies).withColumn("_body", _strict_json("response"))
+    bodies = _with_body(spread(replies))
     read = bodies.withColumn("answer", F.when(delivered, content))
     answered = F.col("answer").isNotNull()
     columns = {

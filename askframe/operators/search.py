@@ -124,7 +124,7 @@ def rescore(
     """Rank each question's short list of candidates by the true cosine of the full vectors."""
     offered = spread(chunk_vectors.select("chunk_id", F.col("embedding").alias("offered")))
     pairs = fetch(candidates.select("question_id", "chunk_id"), offered, "chunk_id")
-    pairs = pairs.join(question_vectors.select("question_id", "embedding"), "question_id")
+    pairs = pairs.join(question_vectors.select("question_id", "embedding").hint("merge"), "question_id")
     return rank_by_score(pairs.withColumn("score", cosine("embedding", "offered")), k)
 
 

@@ -14,17 +14,17 @@ from askframe.operators.changes import apply_feed
 from askframe.operators.chunking import Splitter, chunk_pages
 from askframe.operators.citations import cite_pages
 from askframe.operators.embedding import Index
-from askframe.operators.generation import generate
 from askframe.operators.profiling import frequent_wordings
 from askframe.operators.replies import successful_calls
 from askframe.plans import answers
-from askframe.plans.approximate import searched_by_cells
+from askframe.plans.approximate import ANSWERING_RECALL, indexed_by_cells
 from askframe.plans.findings import refresh_findings
 from askframe.plans.index import build_index, open_index, sync_index
 from askframe.plans.workspace import Workspace
 from askframe.queries.stored_vectors import questions_with_vectors
-from askframe.runtime import materialize
-from askframe.sources.inputs import read_input
+from askframe.runtime import materialize, scratch_path
+from askframe.sources.inputs import read_input, read_questions
+from askframe.sources.tables import Table
 
 SINGLE_QUESTION = "Which budget does the Head of Treasury review?"
 QUESTION_LIST = (
@@ -33,7 +33,6 @@ QUESTION_LIST = (
     "How many hours of training do new hires complete?",
 )
 NEARLY_IDENTICAL = 0.95
-ANSWERING_RECALL = 0.9
 RECORD_COLUMNS = {
     "effective_date": "date",
     "accountable_owner": "text",
@@ -65,17 +64,19 @@ def answer_questions(spark: SparkSession, data_dir: str, model: ChatModel | None
 def answer_questions_by_cells(spark: SparkSession, data_dir: str, recall: float = ANSWERING_RECALL) -> DataFrame:
     """Answer every question from the nearby cells of a saved index, for libraries too large to score in full."""
     workspace = Workspace.scratch(spark)
-    table = workspace.table("index")
-    build_index(table, read_input(spark, data_dir, "doc_chunks"))
-    index = searched_by_cells(open_index(table), f"{table.location}_cells", recall)
+    index = indexed_by_cells(workspace.table("index"), read_input(spark, data_dir, "doc_chunks"), recall=recall)
     return answers.save_answers(workspace.table("answers"), _questions(spark, data_dir), index)
 
 
-def answer_with_page_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_with_page_citations(
+    spark: SparkSession, data_dir: str, pdf_reader: str = "auto", recall: float = ANSWERING_RECALL
+) -> DataFrame:
     """Answer every question from the stored PDF and text files, citing file and page so that a reader can check."""
-    files = parsing.source_files(read_input(spark, data_dir, "raw_files"), parsing.ALL_FILES).select("path", "content")
+    formats = {".pdf": parsing.pdf_extractor(pdf_reader), **parsing.TEXT_FILES}
+    files = parsing.source_files(read_input(spark, data_dir, "raw_files"), formats).select("path", "content")
     chunks = materialize(chunk_pages(parsing.extract_pages(files).drop("parser_status"), Splitter()))
-    return cite_pages(materialize(answering.answer_questions(_questions(spark, data_dir), Index.over(chunks))), chunks)
+    index = indexed_by_cells(Workspace.scratch(spark).table("index"), chunks, recall=recall)
+    return cite_pages(materialize(answering.answer_questions(_questions(spark, data_dir), index)), chunks)
 
 
 def answer_one_question(spark: SparkSession, data_dir: str, question: str = SINGLE_QUESTION) -> DataFrame:
@@ -88,6 +89,20 @@ def answer_question_list(spark: SparkSession, data_dir: str, questions: Sequence
     return answering.answer_list(questions, _index(spark, data_dir), parallelism=3)
 
 
+def answer_catalog_table(
+    spark: SparkSession,
+    data_dir: str,
+    questions: str = "questions",
+    output: str = "answers",
+    location: str | None = None,
+    model: ChatModel | None = None,
+) -> DataFrame:
+    """Answer a catalog table that needs only a `question` column, and save the answers as an external catalog table."""
+    table = Table(spark, location or scratch_path(spark, "answers"), name=output)
+    answers.save_answers(table, read_questions(spark, questions), _index(spark, data_dir), parallelism=3, model=model)
+    return spark.table(output)
+
+
 def answer_from_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a question table straight from a table of document texts, with no files or tokenizer."""
     documents = read_input(spark, data_dir, "documents").select(F.col("doc_id").cast("string").alias("path"), "text")
@@ -116,9 +131,10 @@ def reuse_similar_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the run that the call log records: keep the answers already paid for, and answer only the rest."""
     questions = _questions(spark, data_dir)
-    table = Workspace.scratch(spark).table("answers")
+    index, table = map(Workspace.scratch(spark).table, ("index", "answers"))
+    build_index(index, read_input(spark, data_dir, "doc_chunks"))
     answers.upsert_replies(table, read_input(spark, data_dir, "model_replies"))
-    answers.resume_answers(table, questions, _index(spark, data_dir))
+    answers.resume_answers(table, questions, open_index(index))
     origin = F.when(F.col("reply_id").isNotNull(), "stored").otherwise("new")
     current = table.read().join(questions, "question_id", "left_semi")
     return current.select("question_id", "answer", "status", origin.alias("origin"))
@@ -131,14 +147,15 @@ def refresh_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     build_index(index, chunks)
     answers.save_answers(table, _questions(spark, data_dir), open_index(index))
     sync_index(index, apply_feed(chunks, read_input(spark, data_dir, "chunk_feed")))
-    reworked = answers.refresh_answers(table, open_index(index)).withColumn("reworked", F.lit(True))
-    return table.read().join(reworked, "question_id", "left").fillna(False, ["reworked"])
+    reworked = answers.refresh_answers(table, _questions(spark, data_dir), open_index(index))
+    marked = reworked.withColumn("reworked", F.lit(True))
+    return table.read().join(marked, "question_id", "left").fillna(False, ["reworked"])
 
 
 def generate_replies(spark: SparkSession, data_dir: str, model: ChatModel = EchoModel()) -> DataFrame:
     """Send every question to a chat model as it is, without retrieval, and save the replies and failures."""
-    replies = generate(_questions(spark, data_dir), model, prompt="question")
-    saved = Workspace.scratch(spark).table("answers").replace(replies)
+    table = Workspace.scratch(spark).table("answers")
+    saved = answers.save_replies(table, _questions(spark, data_dir), model, prompt="question")
     return saved.select("question_id", "reply", outcome_of("status").alias("status"))
 
 

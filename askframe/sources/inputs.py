@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -43,12 +44,14 @@ BYTES_PER_BATCH = 16 * 1024**3
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read `<data_dir>/<table>.parquet`, which may be a file or a folder."""
-    return read_rows(spark, f"{data_dir}/{table}.parquet", table)
+    return spark.read.schema(SCHEMAS[table]).parquet(literal_path(f"{data_dir}/{table}.parquet"))
 
 
-def read_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read any Parquet file or folder with the schema of a standard table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(literal_path(path))
+def read_questions(spark: SparkSession, source: str) -> DataFrame:
+    """The `question`, and the `question_id` if there is one, of a catalog table or else of a Parquet path."""
+    is_table = re.fullmatch(r"\w+(\.\w+){0,2}", source) and spark.catalog.tableExists(source)
+    rows = spark.table(source) if is_table else spark.read.parquet(literal_path(source))
+    return rows.select(*(name for name in rows.columns if name == "question_id"), "question")
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -52,11 +52,16 @@ def test_the_commands_take_a_folder_to_answers_and_records(spark, configure, tmp
     assert "people/leave.pdf" in capsys.readouterr().out
 
     write_files(tmp_path / "source", {"people/new.pdf": pdf_files.from_pages(["How much leave do staff get? 31."])})
-    for command in ("ingest", "index", "refresh"):
-        main([config, command])
+    for command in (["ingest"], ["index"], ["refresh", str(tmp_path / "questions")]):
+        main([config, *command])
     assert capsys.readouterr().out.endswith("answered 1 questions again\n")
     assert rows_of(spark.table("cli_answers"), "top_path", "status") == [("people/new.pdf", "SUCCESS")]
 
+    bare = questions_frame(spark, ["Which law?"] * 2).select("question")
+    bare.write.saveAsTable("bare_questions", path=str(tmp_path / "bare"))
+    main([config, "answer", "default.bare_questions"])
+    assert rows_of(spark.table("cli_answers"), "question", "top_path") == [("Which law?", "legal/terms.pdf")] * 2
+
 
 def test_ready_made_jobs_can_be_listed_and_run(spark, tiny_dir, tmp_path, capsys):
     catalogue.main([])
