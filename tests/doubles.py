@@ -6,7 +6,7 @@ import json
 import time
 from pathlib import Path
 
-from askframe.models.calls import CallPolicy
+from askframe.models.calls import CallPolicy, CallRejected, CallThrottled
 from askframe.models.chat import ChatModel
 from askframe.models.embedders import HashingEmbedder
 
@@ -70,6 +70,30 @@ class LoggedModel(ChatModel):
         return complete
 
 
+class FussyEndpoint:
+    """Throttles each request once and rejects those that contain `poison`. Notes the texts that it does serve."""
+
+    def __init__(self, log: CallLog, poison: str | None = None):
+        self.log, self.poison, self.throttled = log, poison, set()
+
+    def connect(self):
+        return self.post
+
+    def post(self, body):
+        texts = tuple(body.get("input") or [body["messages"][0]["content"]])
+        if texts not in self.throttled:
+            self.throttled.add(texts)
+            raise CallThrottled("throttled by the test")
+        if self.poison and any(self.poison in text for text in texts):
+            raise CallRejected("rejected by the test")
+        for text in texts:
+            self.log.note(text)
+        return {
+            "data": [{"index": index, "embedding": [len(text)]} for index, text in enumerate(texts)],
+            "choices": [{"message": {"content": "re: " + texts[0].splitlines()[-1]}}],
+        }
+
+
 def logged_reader(log: CallLog):
     """A page reader that notes every file it is given."""
 

@@ -110,13 +110,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 @contextmanager
-def stopping_before_commit(table: Table, after: int = 0) -> Iterator[None]:
-    """Expect the job inside to stop once it has written data for this table, `after` that many good commits."""
-    create = Storage.create
+def stopping_before_commit(table: Table | str, after: int = 0) -> Iterator[None]:
+    """Expect the job inside to stop once it has written data for this table or folder, `after` some good commits."""
+    create, location = Storage.create, table if isinstance(table, str) else table.location
     allowed = iter(range(after))
 
     def failing_create(storage: Storage, path: str, content: bytes) -> None:
-        if path.startswith(table.location + "/") and next(allowed, None) is None:
+        if path.startswith(location + "/") and next(allowed, None) is None:
             raise OSError("stopped by the test")
         create(storage, path, content)
 
