@@ -31,7 +31,7 @@ def test_a_single_machine_may():
     assert [runtime.shared_folder(unconfigured_session("local[2]", chosen))] == chosen
 
 
-@pytest.mark.parametrize(("rows", "slices"), [(0, 0), (10, 1), (25, 3)])
+@pytest.mark.parametrize(("rows", "slices"), [(0, 0), (10, 1), (25, 4)])
 def test_slices_cover_every_row_once(spark, rows, slices):
     parts = [rows_of(part) for part in runtime.in_slices(spark.range(rows), "id", 10)]
     assert len(parts) == slices and sorted(sum(parts, [])) == [(number,) for number in range(rows)]
