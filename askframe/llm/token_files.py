@@ -9,22 +9,15 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from askframe.functions.batches import broadcast_bounded, to_lists
 from askframe.llm.frames import sum_before
-from askframe.llm.texts import sliced_function, split_words, whole_text
+from askframe.llm.texts import sliced_function, whole_text
+from askframe.llm.word_encoding import load_word_encoder
 from askframe.sources.storage import literal_path
 
-_ID_LISTS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 16 * 1024**2
-_WORDS_PER_CALL = 4096
-# Encodes differently as a whole and word by word under any tokenizer that keeps white space.
-_SPACING_PROBE = " One  two,\nthree\t'll 45 \r\n"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,41 +50,6 @@ class Layout:
         }
 
 
-class _WordEncoder:
-    """Encodes texts word by word, asking the tokenizer only about words that it does not remember."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts.cast(pa.string()))
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = words.distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return words.concatenate(ids.take(places))
-
-    def _encode(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return to_lists(np.array(encoded.ids, np.int32), lengths)
-
-
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS)
-
-
 def token_ids(tokenizer_file: str | Path, end_id: int, by_word: bool = False, text: Column | str = "text") -> Column:
     """The ids of the whole text under a Hugging Face tokenizer file, followed by `end_id`. Null counts as empty.
 
@@ -99,18 +57,15 @@ def token_ids(tokenizer_file: str | Path, end_id: int, by_word: bool = False, te
     drop white space and never look across it, and is refused for those that visibly do otherwise.
     """
     definition = Path(tokenizer_file).read_text("utf-8")
-    if by_word:
-        tokenizer, probe = _load_tokenizer(definition), pa.array([_SPACING_PROBE])
-        if _WordEncoder(tokenizer)(probe) != _encode_whole(tokenizer, probe):
-            raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
+    if by_word and not load_word_encoder(definition).drops_white_space():
+        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
     shared = broadcast_bounded(definition, len(definition))
 
     def open_encoder() -> Callable[[pa.Array], pa.Array]:
-        tokenizer = _load_tokenizer(shared.value)
-        encode_words = _WordEncoder(tokenizer)
+        encoder = load_word_encoder(shared.value)
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            ids = encode_words(texts) if by_word else _encode_whole(tokenizer, texts)
+            ids = encoder.encode_by_word(texts) if by_word else encoder.encode_whole(texts)
             lengths = ids.value_lengths().to_numpy()
             return to_lists(np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id), lengths + 1)
 
