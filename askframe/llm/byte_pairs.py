@@ -5,16 +5,19 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import string
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from askframe.llm.texts import Words, bounds, cut_bytes, text_bytes
+from askframe.llm.texts import Words, bounds, cut_bytes, is_space, text_bytes
 
-_CACHED_PIECES = 1 << 16
+# A run of Latin-1 letters, perhaps after a space, is one piece and needs no further splitting.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # The bytes that white space outside ASCII can begin with in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -35,7 +38,8 @@ def _require_plain_byte_level(tokenizer: dict) -> None:
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
-        or any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in tokenizer["added_tokens"])
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in tokenizer["added_tokens"])
+        or any(re.search(r"\s", token["content"]) for token in tokenizer["added_tokens"])
     ):
         raise ValueError("only byte-level BPE without a normalizer, a prefix space or affixes is supported")
 
@@ -48,14 +52,13 @@ class BytePairs:
         _require_plain_byte_level(tokenizer)
         ids, alphabet = tokenizer["model"]["vocab"], _byte_alphabet()
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in tokenizer["model"]["merges"]]
-        self._byte_ids = {character: ids[character] for character in alphabet}
+        self._alphabet, self._byte_ids = alphabet, [ids[character] for character in alphabet]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged_ids = [ids[left + right] for left, right in pairs]
         self._added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._merge_cached = lru_cache(_CACHED_PIECES)(self._merge)
 
         spelled = {i: bytes(map(alphabet.get, token)) for token, i in ids.items() if token not in self._added}
         spelled |= {i: token.encode() for token, i in self._added.items()}
@@ -63,39 +66,45 @@ class BytePairs:
         self._spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 2)], pa.large_binary())
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._ends_letters = (np.arange(256) < 0x80) & ~self._is_letter
+        self._ends_letters[list("".join(self._added).encode())] = False
 
     def split(self, texts: pa.Array) -> Words:
         """Cut texts into words with their leading space, only at places where the tokenizer is sure to cut as well."""
         data, edges = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[self._opens_word[data[spaces + 1]]]] = True
-        # A space that ends a text is not followed by the first byte of the next one.
-        is_cut[edges[1:] - 1] = False
         is_cut[edges] = True
+        # The last white space before a word joins the word if it is a space, and otherwise stands alone.
+        gaps = np.flatnonzero(is_space(data) & ~is_cut[1:])
+        gaps = gaps[self._opens_word[data[gaps + 1]]]
+        is_cut[gaps] = is_cut[gaps[data[gaps] != 0x20] + 1] = True
+        is_cut[1:-1] |= self._is_letter.take(data[:-1]) & self._ends_letters.take(data[1:])
         cuts = np.flatnonzero(is_cut)
         coded = cut_bytes(data, cuts).dictionary_encode()
         return Words(coded.indices.to_numpy(), np.searchsorted(cuts, edges), coded.dictionary)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The exact ids of each word of `split`."""
-        return pa.array([self._encode(word.decode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+        is_one_piece = pc.match_substring_regex(words.cast(pa.string()), _ONE_PIECE).to_pylist()
+        encoded = [(self._merge if whole else self._encode)(word) for word, whole in zip(words.tolist(), is_one_piece)]
+        return pa.array(encoded, pa.list_(pa.int32()))
 
-    def _encode(self, word: str) -> list[int]:
+    def _encode(self, word: bytes) -> list[int]:
         ids = []
-        for part in self._added_pattern.split(word):
+        for part in self._added_pattern.split(word.decode()):
             if part in self._added:
                 ids.append(self._added[part])
             else:
                 for piece, _ in self._splitter.pre_tokenize_str(part):
-                    ids += self._merge_cached(piece) if len(piece) < 64 else self._merge(piece)
+                    ids += self._merge(bytes(map(self._alphabet.get, piece)))
         return ids
 
-    def _merge(self, piece: str) -> list[int]:
+    def _merge(self, piece: bytes) -> list[int]:
         """Merge the best-ranked pair, leftmost first, until none is left. A heap keeps long pieces near linear."""
         rank_of, end = self._ranks.get, len(piece)
         # The closing None is the neighbour of both ends, and merged-away places hold None too.
-        ids = [*map(self._byte_ids.get, piece), None]
+        ids = [*map(self._byte_ids.__getitem__, piece), None]
         after, before = list(range(1, end + 2)), list(range(-1, end))
         waiting = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
         heapq.heapify(waiting)
