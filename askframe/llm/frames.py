@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -94,6 +94,18 @@ def sum_before(rows: DataFrame, order: Sequence[str], amount: str, name: str, wi
     return placed.withColumn(name, F.col(name) - F.col(tie)["origin"]).drop(tie)
 
 
+def heaviest_rows(rows: DataFrame, weight: Column, tie: str, count: int) -> DataFrame:
+    """The `count` rows of the greatest positive `weight`, then of the smallest `tie`.
+
+    A plain limit would send that many rows from every partition to one task. A coarse histogram of the weights first
+    finds where the winners end.
+    """
+    rows, level = settle(rows), F.floor(8 * F.log2(weight))
+    histogram = dict(sorted(rows.groupBy(level).count().collect(), reverse=True))
+    lowest = next((value for value, total in zip(histogram, accumulate(histogram.values())) if total >= count), None)
+    return (rows if lowest is None else rows.where(level >= lowest)).orderBy(weight.desc(), tie).limit(count)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None) -> DataFrame:
     """`draw, text, label` for a repeatable random sample of the documents that `labels` (`doc_id, label`) mark 0 or 1.
 
@@ -105,7 +117,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("doc_id", "text"))
     sized = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).distinct()
     fitting = sized if max_bytes is None else sized.where(F.col("size") <= max_bytes)
-    drawn = fitting.join(decided.hint("merge"), "doc_id").orderBy("draw").limit(max_rows)
+    luck = 1 / (F.col("draw") + 2.0**63 + 1)
+    drawn = heaviest_rows(fitting.join(decided.hint("merge"), "doc_id"), luck, "draw", max_rows)
     if max_bytes is not None:
         drawn = drawn.withColumn("size", F.sum("size").over(Window.orderBy("draw"))).where(F.col("size") <= max_bytes)
     chosen = F.broadcast(settle(drawn.select("doc_id", "draw", "label")))

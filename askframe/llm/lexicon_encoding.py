@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from askframe.functions.batches import broadcast_bounded, map_batches
 from askframe.llm.byte_pairs import load_byte_pairs
+from askframe.llm.frames import heaviest_rows
 from askframe.llm.texts import SLICE_BYTES, sliced_function, text_spans, whole_text
 from askframe.llm.transducer import Transducer
 from askframe.runtime import scratch_path
@@ -48,15 +49,9 @@ class BytePairCodec:
                     yield pa.record_batch({"word": words.distinct.cast(pa.binary()), "n": np.bincount(words.codes)})
 
         counts = map_batches(documents.select(whole_text().alias("text")), count_words, "word binary, n bigint")
-        frequent = (
-            counts.where(F.length("word") <= MAX_LEXICON_WORD_BYTES)
-            .groupBy("word")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") > 1)
-            .orderBy(F.desc("n"), "word")
-            .limit(max_words)
-            .repartition(documents.sparkSession.sparkContext.defaultParallelism)
-        )
+        totals = counts.where(F.length("word") <= MAX_LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+        frequent = heaviest_rows(totals.where(F.col("n") > 1), F.col("n"), "word", max_words)
+        frequent = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
         merge = sliced_function(lambda: load_byte_pairs(definition.value).encode_words, "array<int>")
         entries = frequent.select("word", merge("word").alias("ids")).toArrow()
         return Transducer.compile(dict(zip(entries["word"].to_pylist(), entries["ids"].to_pylist())))

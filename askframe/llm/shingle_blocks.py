@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import broadcast_bounded, map_batches, map_groups, places_in_runs, to_lists
-from askframe.llm.frames import shuffle_partitions
+from askframe.llm.frames import heaviest_rows, shuffle_partitions
 from askframe.llm.shingles import ShingleSets, Similarity
 from askframe.llm.texts import SLICE_BYTES, run_places, text_spans
 
 # The most frequent shingles go last in the order and are salted instead of being gathered. Every task gets their list,
 # so it is bounded. Which shingles it names changes the work, never the result.
-MAX_FREQUENT_SHINGLES = 1 << 20
+MAX_FREQUENT = 1 << 20
 MIN_FREQUENT_COUNT = 256
 
 _MIN_REPEATS_IN_SLICE = 3
@@ -79,15 +79,10 @@ class _Frequent(NamedTuple):
 
 
 def _frequent_shingles(summaries: DataFrame) -> _Frequent:
-    frequent = (
-        summaries.select("print", F.inline("repeats"))
-        .groupBy("shingle")
-        .agg((F.sum("n") + _FREQUENT).alias("holders"), F.min("print").alias("leader"))
-        .where(F.col("holders") >= _FREQUENT + MIN_FREQUENT_COUNT)
-        .orderBy(F.desc("holders"), "shingle")
-        .limit(MAX_FREQUENT_SHINGLES)
-        .toArrow()
-    )
+    repeats = summaries.select("print", F.inline("repeats"))
+    counts = repeats.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("print").alias("leader"))
+    heaviest = heaviest_rows(counts.where(F.col("n") >= MIN_FREQUENT_COUNT), F.col("n"), "shingle", MAX_FREQUENT)
+    frequent = heaviest.withColumn("n", F.col("n") + _FREQUENT).toArrow()
     return _Frequent(*(np.append(column.to_numpy(), 0) for column in frequent.sort_by("shingle").columns))
 
 
