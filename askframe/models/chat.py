@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain, islice
 
 from askframe.functions.text import WHITE_SPACE
 from askframe.models.calls import CallPolicy
@@ -43,3 +44,20 @@ class EchoModel(ChatModel):
         if not pieces:
             raise ValueError("the prompt is empty")
         return " ".join(pieces)
+
+
+class KeySentencesModel(ChatModel):
+    """An offline summarizer: replies with the prompt's three distinct sentences that share most words with the rest."""
+
+    model_id = "key-sentences"
+
+    def open(self) -> Complete:
+        return self._key_sentences
+
+    @staticmethod
+    def _key_sentences(prompt: str | None, _max_tokens: int) -> str:
+        parts = (part.strip(WHITE_SPACE) for part in re.split(r"[.!?\n]", prompt or ""))
+        words = {sentence: set(re.findall(r"[^\W_]+", sentence.lower())) for sentence in parts if sentence}
+        holders = Counter(chain.from_iterable(words.values()))
+        best = sorted(words, key=lambda sentence: -sum(holders[word] > 1 for word in words[sentence]))[:3]
+        return "\n".join(sentence for sentence in words if sentence in best)

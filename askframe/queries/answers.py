@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.status import outcome_of
-from askframe.models.chat import ChatModel, EchoModel
+from askframe.models.chat import ChatModel, EchoModel, KeySentencesModel
+from askframe.models.embedders import DEFAULT_EMBEDDER
 from askframe.operators import answering, extraction, parsing
 from askframe.operators.changes import apply_feed
 from askframe.operators.chunking import Splitter, chunk_pages
 from askframe.operators.citations import cite_pages
 from askframe.operators.embedding import Index
+from askframe.operators.probing import DEFAULT_RECALL
 from askframe.operators.profiling import frequent_wordings
 from askframe.operators.replies import successful_calls
+from askframe.operators.summaries import SUMMARY_INSTRUCTION, summarize
 from askframe.plans import answers
-from askframe.plans.approximate import ANSWERING_RECALL, indexed_by_cells
+from askframe.plans.approximate import searched_by_cells, searched_by_champions
 from askframe.plans.findings import refresh_findings
 from askframe.plans.index import build_index, open_index, sync_index
 from askframe.plans.workspace import Workspace
@@ -33,6 +36,7 @@ QUESTION_LIST = (
     "How many hours of training do new hires complete?",
 )
 NEARLY_IDENTICAL = 0.95
+ANSWERING_RECALL = 0.9
 RECORD_COLUMNS = {
     "effective_date": "date",
     "accountable_owner": "text",
@@ -64,18 +68,21 @@ def answer_questions(spark: SparkSession, data_dir: str, model: ChatModel | None
 def answer_questions_by_cells(spark: SparkSession, data_dir: str, recall: float = ANSWERING_RECALL) -> DataFrame:
     """Answer every question from the nearby cells of a saved index, for libraries too large to score in full."""
     workspace = Workspace.scratch(spark)
-    index = indexed_by_cells(workspace.table("index"), read_input(spark, data_dir, "doc_chunks"), recall=recall)
+    build_index(workspace.table("index"), read_input(spark, data_dir, "doc_chunks"))
+    index = searched_by_cells(workspace.table("index"), DEFAULT_EMBEDDER, recall)
     return answers.save_answers(workspace.table("answers"), _questions(spark, data_dir), index)
 
 
 def answer_with_page_citations(
-    spark: SparkSession, data_dir: str, pdf_reader: str = "auto", recall: float = ANSWERING_RECALL
+    spark: SparkSession, data_dir: str, pdf_reader: str = "auto", recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Answer every question from the stored PDF and text files, citing file and page so that a reader can check."""
     formats = {".pdf": parsing.pdf_extractor(pdf_reader), **parsing.TEXT_FILES}
     files = parsing.source_files(read_input(spark, data_dir, "raw_files"), formats).select("path", "content")
-    chunks = materialize(chunk_pages(parsing.extract_pages(files).drop("parser_status"), Splitter()))
-    index = indexed_by_cells(Workspace.scratch(spark).table("index"), chunks, recall=recall)
+    chunks = materialize(chunk_pages(parsing.extract_pages(files, formats).drop("parser_status"), Splitter()))
+    table = Workspace.scratch(spark).table("index")
+    build_index(table, chunks)
+    index = searched_by_champions(table, recall=recall)
     return cite_pages(materialize(answering.answer_questions(_questions(spark, data_dir), index)), chunks)
 
 
@@ -140,14 +147,14 @@ def resume_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("question_id", "answer", "status", origin.alias("origin"))
 
 
-def refresh_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_answers(spark: SparkSession, data_dir: str, recall: float = 1.0) -> DataFrame:
     """Save all answers, sync the index with the change feed, and answer again only where the hits changed."""
     chunks, workspace = read_input(spark, data_dir, "doc_chunks"), Workspace.scratch(spark)
     index, table = workspace.table("index"), workspace.table("answers")
     build_index(index, chunks)
-    answers.save_answers(table, _questions(spark, data_dir), open_index(index))
+    answers.save_answers(table, _questions(spark, data_dir), searched_by_champions(index, recall=recall))
     sync_index(index, apply_feed(chunks, read_input(spark, data_dir, "chunk_feed")))
-    reworked = answers.refresh_answers(table, _questions(spark, data_dir), open_index(index))
+    reworked = answers.refresh_answers(table, _questions(spark, data_dir), searched_by_champions(index, recall=recall))
     marked = reworked.withColumn("reworked", F.lit(True))
     return table.read().join(marked, "question_id", "left").fillna(False, ["reworked"])
 
@@ -182,3 +189,13 @@ def refresh_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_findings(table, apply_feed(chunks, read_input(spark, data_dir, "chunk_feed")), fields)
     reworked = F.col("revision") > first_build
     return table.read().select("path", "field_name", "answer", "status", reworked.alias("reworked"))
+
+
+def summarize_documents(spark: SparkSession, data_dir: str, model: ChatModel | None = None) -> DataFrame:
+    """Summarize every whole document in levels of small calls, by default by picking key sentences, and save that."""
+
+    def reply_to(prompts: DataFrame) -> DataFrame:
+        return answers.save_replies(Table.scratch(spark, "replies"), prompts, model or KeySentencesModel(), "prompt")
+
+    summaries = summarize(read_input(spark, data_dir, "doc_chunks"), reply_to, SUMMARY_INSTRUCTION if model else "")
+    return Table.scratch(spark, "summaries", ["path"]).replace(summaries).drop("status")

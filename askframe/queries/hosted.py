@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from askframe.models.calls import CallPolicy
 from askframe.models.hosted import HOSTED_POLICY, Endpoint, HostedChatModel, HostedEmbedder
 from askframe.operators.extraction import read_fields
+from askframe.operators.probing import DEFAULT_RECALL
 from askframe.plans.answers import save_answers
-from askframe.plans.approximate import ANSWERING_RECALL, indexed_by_cells
+from askframe.plans.approximate import searched_by_champions
 from askframe.plans.findings import refresh_findings
-from askframe.plans.index import embed_missing
+from askframe.plans.index import build_index, embed_missing
 from askframe.plans.workspace import Workspace
 from askframe.sources.inputs import read_input
 
@@ -26,11 +27,12 @@ def answer_questions_with_chat_model(
     model_id: str,
     location: str | None = None,
     policy: CallPolicy = HOSTED_POLICY,
-    recall: float = ANSWERING_RECALL,
+    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
     """Have a chat model answer every question from about its four best chunks, citing them, and save the answers."""
     workspace = _workspace(spark, location)
-    index = indexed_by_cells(workspace.table("index"), read_input(spark, data_dir, "doc_chunks"), recall=recall)
+    build_index(workspace.table("index"), read_input(spark, data_dir, "doc_chunks"))
+    index = searched_by_champions(workspace.table("index"), recall=recall)
     questions = read_input(spark, data_dir, "questions").select("question_id", "question")
     return save_answers(workspace.table("answers"), questions, index, model=HostedChatModel(endpoint, model_id, policy))
 

@@ -77,7 +77,7 @@ def test_the_readme_names_every_ready_made_job():
     assert [name for topic in catalogue.TOPICS for name in catalogue.jobs_of(topic) if f"`{name}`" not in readme] == []
 
 
-def test_a_second_run_sees_changed_files_also_when_searching_by_cells(spark, configure, tmp_path):
+def test_a_second_run_sees_changed_files_also_when_searching_approximately(spark, configure, tmp_path):
     library = Library(spark, Settings.from_yaml(configure(recall=0.9, formats={"pdf": "simple", "text": True})))
     questions = questions_frame(spark, ["Who books travel?", None])
     assert library.run(questions).count() == 2

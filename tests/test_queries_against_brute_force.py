@@ -122,7 +122,10 @@ def test_each_quoted_sentence_stands_on_the_pages_that_it_cites(spark, data_dir)
         duck.register("doc_chunks", arrow_table(chunks, "doc_chunks"))
         expected = sorted(duck.sql(ANSWER_QUESTIONS_SQL).fetchall())
 
-    for row, plain in zip(rows_of(answers.answer_with_page_citations(spark, data_dir)), expected, strict=True):
+    exact = rows_of(answers.answer_with_page_citations(spark, data_dir, recall=1))
+    by_default = rows_of(answers.answer_with_page_citations(spark, data_dir))
+    assert sum(row == exact_row for row, exact_row in zip(by_default, exact, strict=True)) >= 0.88 * len(exact)
+    for row, plain in zip(exact, expected, strict=True):
         assert row[:2] + row[3:] == plain[:2] + plain[3:] and (row[2] is None) == (plain[2] is None)
         if row[2]:
             sentence, path, first, last = re.fullmatch(r"(?s)(.*) \[(.*), pp?\. (\d+)-?(\d*)\]", row[2]).groups()

@@ -6,9 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from askframe.operators.search import retrieve
+from askframe.plans.approximate import searched_by_champions
+from askframe.plans.index import build_index
 from askframe.queries import answers, approximate, chunking, learning, retrieval
 from askframe.queries.answers_sql import ANSWER_QUESTIONS_SQL
 from askframe.queries.indexing_sql import SYNC_INDEX_SQL
+from askframe.sources.inputs import read_input
 from tests.brute_force import unit, usable_vectors, words
 from tests.comparison import connect
 from tests.helpers import rows_of, stored_rows
@@ -62,6 +66,14 @@ def test_answering_by_cells_finds_most_sources_and_answers_alike_from_the_same_o
     assert shared >= answers.ANSWERING_RECALL * sum(len(row[3]) for row in exact)
 
 
+def test_champion_lists_find_most_exact_hits_of_hashed_questions(spark, data_dir, workspace):
+    table, questions = workspace.table("index"), read_input(spark, data_dir, "questions")
+    build_index(table, read_input(spark, data_dir, "doc_chunks"))
+    exact, found = (rows_of(retrieve(questions, searched_by_champions(table, recall=recall))) for recall in (1, 0.97))
+    assert [hit[:2] for hit in found] == [hit[:2] for hit in exact]
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in exact}) >= 0.95 * len(exact)
+
+
 def test_synced_cells_hold_every_current_chunk_with_words(spark, awkward_dir):
     with connect(awkward_dir) as duck:
         synced = duck.sql(SYNC_INDEX_SQL).fetchall()
