@@ -1,7 +1,8 @@
 """A small convolutional network over the bytes of whole texts, in NumPy.
 
-A text is cut into overlapping chunks. In each chunk, filters slide over the embedded bytes and are max-pooled, and a
-dense layer describes the chunk. The mean and the maximum of those descriptions give one probability per text.
+A text is cut into overlapping chunks. In each chunk, filters slide over the embedded bytes and are max-pooled. A
+dense layer describes the chunk from those maxima and from how many of them echo the chunk before, which shows
+repetition of whatever words. The mean and the maximum of the descriptions give one probability per text.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ CHUNK_BYTES, FILTER_BYTES = 128, 5
 STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _PADDING = 256
 _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 24
+# About the largest of a chunk's responses under untrained filters. Inputs centred on it train far better.
+_TYPICAL_MAXIMUM = 2.2
 # This many chunks' responses fit the processor's cache.
-_CHUNKS_PER_PRODUCT = 32
+_CHUNKS_PER_PRODUCT = 64
 
 
 def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +58,10 @@ class ByteNetwork(NamedTuple):
     def untrained(cls, random: np.random.Generator, base_rate: float) -> Self:
         """Random filters under an output layer that gives every text the `base_rate`."""
         window = FILTER_BYTES * _EMBEDDING
-        dense = random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN))
         weights = (
             random.normal(0, 1, (_PADDING + 1, _EMBEDDING)),
             random.normal(0, window**-0.5, (window, _FILTERS)),
-            # Pooled responses are all about equally positive, so centred weights start every unit near its threshold.
-            dense - dense.mean(axis=0),
+            np.vstack([random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)), random.normal(0, 2, _HIDDEN)]),
             np.full(_HIDDEN, 0.1),
             np.zeros(2 * _HIDDEN),
             np.log([base_rate / (1 - base_rate)]),
@@ -71,13 +72,14 @@ class ByteNetwork(NamedTuple):
         """For each text, the probability of label 1."""
         chunks, edges = cut_chunks(texts)
         pooled = np.concatenate([self._responses(block).max(axis=0) for block in _blocks(chunks)])
-        return self._combine(pooled, edges)[-1]
+        return self._combine(_with_echo(pooled, edges), edges)[-1]
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> Self:
         """The gradient of the mean cross-entropy. Of each chunk, only the window that won a filter's pooling counts."""
         chunks, edges = cut_chunks(texts)
         winners, pooled = map(np.concatenate, zip(*(_strongest(self._responses(block)) for block in _blocks(chunks))))
-        hidden, summary, probabilities = self._combine(pooled, edges)
+        features = _with_echo(pooled, edges)
+        hidden, summary, probabilities = self._combine(features, edges)
 
         counts = np.diff(edges)
         owners = np.repeat(np.arange(len(texts)), counts)
@@ -86,7 +88,7 @@ class ByteNetwork(NamedTuple):
         peak_share = is_peak / np.add.reduceat(is_peak, edges[:-1], dtype=np.int64)[owners]
         influence = self.output[:_HIDDEN] / counts[owners, None] + self.output[_HIDDEN:] * peak_share
         at_hidden = (at_logit[owners, None] * influence * (hidden > 0)).astype(self.dense.dtype)
-        at_pooled = at_hidden @ self.dense.T
+        at_pooled = at_hidden @ self.dense[:_FILTERS].T
 
         # How much gradient reaches each symbol at each place of each filter.
         symbols = sliding_window_view(chunks, FILTER_BYTES, axis=1)[np.arange(len(chunks))[:, None], winners]
@@ -97,7 +99,7 @@ class ByteNetwork(NamedTuple):
         return ByteNetwork(
             embedding=np.tensordot(reach, filters, ([0, 1], [0, 1])),
             filters=(reach @ self.embedding).reshape(_FILTERS, -1).T,
-            dense=pooled.T @ at_hidden,
+            dense=features.T @ at_hidden,
             dense_bias=at_hidden.sum(axis=0),
             output=at_logit @ summary,
             output_bias=at_logit.sum(keepdims=True),
@@ -106,11 +108,11 @@ class ByteNetwork(NamedTuple):
     def _responses(self, chunks: np.ndarray) -> np.ndarray:
         """Each filter's response, by window, chunk and filter."""
         windows = self.embedding.take(sliding_window_view(chunks.T, FILTER_BYTES, axis=0), axis=0)
-        return (windows.reshape(STRIDE * len(chunks), -1) @ self.filters).reshape(STRIDE, len(chunks), -1)
+        return windows.reshape(STRIDE, len(chunks), -1) @ self.filters
 
-    def _combine(self, pooled: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _combine(self, features: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The chunks' descriptions, each text's summary of them, and its probability."""
-        hidden = np.maximum(pooled.astype(np.float64) @ self.dense + self.dense_bias, 0)
+        hidden = np.maximum(features @ self.dense + self.dense_bias, 0)
         means = np.add.reduceat(hidden, edges[:-1]) / np.diff(edges)[:, None]
         summary = np.hstack([means, np.maximum.reduceat(hidden, edges[:-1])])
         return hidden, summary, (1 + np.tanh((summary @ self.output + self.output_bias) / 2)) / 2
@@ -120,6 +122,13 @@ def _blocks(chunks: np.ndarray) -> list[np.ndarray]:
     return [chunks[start : start + _CHUNKS_PER_PRODUCT] for start in range(0, len(chunks), _CHUNKS_PER_PRODUCT)]
 
 
+def _with_echo(pooled: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Centre each chunk's maxima, and append the share of them that the text's previous chunk has too."""
+    echo = (np.abs(pooled - np.roll(pooled, 1, axis=0)) < 1e-4).mean(axis=1)
+    echo[edges[:-1]] = 0
+    return np.column_stack([pooled - _TYPICAL_MAXIMUM, echo])
+
+
 def _strongest(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pooled = responses.max(axis=0)
     return (responses == pooled).argmax(axis=0), pooled
@@ -134,7 +143,7 @@ class Training:
     learning_rate: float = 0.01
     weight_decay: float = 0.05
     # A small sample is not passed over more often than this, or the network would learn its wrong labels by heart.
-    max_epochs: int = 12
+    max_epochs: int = 24
     seed: int = 0
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> ByteNetwork:
