@@ -51,6 +51,11 @@ class Workspace:
         """A new, empty workspace in the shared folder."""
         return cls(spark, scratch_path(spark, "workspace"))
 
+    def publish(self) -> None:
+        """Enter all saved tables into the catalog, also those that no write of this session has touched."""
+        for role in TABLE_KEYS:
+            self.table(role).publish()
+
     def table(self, role: str) -> Table:
         """The table with one of the roles in `TABLE_KEYS`, whether or not it exists yet."""
         name = self.names.get(role, role)

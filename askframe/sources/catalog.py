@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 PART = "_part"
 
 
-def publish(
+def register_table(
     spark: SparkSession, name: str, schema: StructType, location: str, parts: Mapping[int, str] | None = None
 ) -> None:
     """Create the external table, or point it at new folders. `parts` gives each partition's own folder.

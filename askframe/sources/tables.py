@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from askframe.operators.joins import Measured
 from askframe.runtime import scratch_path
-from askframe.sources.catalog import PART, publish
+from askframe.sources.catalog import PART, register_table
 from askframe.sources.storage import Storage, literal_path
 
 # Columns of merged changes, which `read` hides: whether a row removes its key, and its rank among the key's changes.
@@ -139,6 +139,15 @@ class Table:
         for folder in set(folders) - set(new_parts):
             self._storage.move_data_files(f"{self.location}/{folder.path}", f"{self.location}/{homes[folder.part]}")
 
+    def publish(self) -> None:
+        """Point the catalog name, if there is one, at the saved rows. Every write does so by itself."""
+        if self.name and (state := self._state()).version:
+            root = self._storage.qualified(self.location)
+            homes = {folder.part: f"{root}/{folder.path}" for folder in state.folders if not folder.removals}
+            shown = [field for field in StructType.fromJson(state.schema) if field.name not in (DELETED, SEQUENCE)]
+            home, parts = (root, homes) if self._saved_part else (homes.get(0, f"{root}/empty"), None)
+            register_table(self.spark, self.name, StructType(shown), home, parts)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to clear."""
         state = self._state()
@@ -199,12 +208,7 @@ class Table:
         after = _State(before.version + 1, folders, schema.jsonValue(), dict(properties))
         saved = after._asdict() | {"key": self.key, "part": self._saved_part}
         self._storage.create(f"{self.location}/{write}/{_MARKER}", json.dumps(saved).encode())
-        if self.name:
-            root = self._storage.qualified(self.location)
-            homes = {folder.part: f"{root}/{folder.path}" for folder in folders if not folder.removals}
-            shown = StructType([field for field in schema if field.name not in (DELETED, SEQUENCE)])
-            home = root if self._saved_part else homes.get(0, f"{root}/{write}/_removals=0")
-            publish(self.spark, self.name, shown, home, homes if self._saved_part else None)
+        self.publish()
         for superseded in set(self._own_writes) - before.writes() - after.writes() - {write}:
             self._storage.remove(f"{self.location}/{superseded}")
             self._own_writes.remove(superseded)
