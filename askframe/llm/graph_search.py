@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from askframe.functions.batches import broadcast_bounded, contiguous, map_batches, to_lists
 from askframe.llm.frames import settle, settle_with, shuffle_partitions, sorted_groups
-from askframe.llm.neighbour_graph import NeighbourGraph, padded_matrix, usable_vectors
+from askframe.llm.neighbour_graph import NeighbourGraph, padded_matrix, shard_count, usable_vectors
 from askframe.llm.texts import spans
 from askframe.operators.joins import skew_join
 from askframe.operators.matching import top_rows
 
 _ENTRY_POINTS = 8
-_NODES_PER_SHARD = 4096
+_QUERIES_PER_TASK = 256
 _VALUES_PER_PRODUCT = 1 << 18
 # A cost is the negated inner product, so that plain sorting puts the nearest node first.
 _BEAM = "array<struct<cost: double, node: bigint>>"
@@ -57,20 +57,23 @@ def search_graph(
     queries, and the beam is doubled for all until it reaches `min_recall`; a beam as wide as the graph is exact.
     """
     asked = settle(usable_vectors(queries))
-    distinct = settle(asked.groupBy("embedding").agg(F.min("vec_id").cast("bigint").alias("query")))
+    firsts = asked.groupBy("embedding").agg(F.min("vec_id").cast("bigint").alias("query"))
+    distinct, totals = settle_with(firsts, count=F.count("*"))
+    tasks = max(math.ceil(totals["count"] / _QUERIES_PER_TASK), queries.sparkSession.sparkContext.defaultParallelism)
     # One more than k, since the query's own id may be among them.
     wanted = k + 1
     truth = settle(_brute_force_limits(graph, distinct.orderBy(F.xxhash64("query")).limit(trial_queries), wanted))
 
     beam = max(beam, wanted)
-    state = _visit(graph, _entry_points(graph, distinct), beam)
+    nothing = {"beam": F.array().cast(_BEAM), "expanded": F.array().cast("array<bigint>")}
+    state = _visit(graph, distinct.withColumns(nothing), _entry_points(graph, distinct), beam, tasks)
     while True:
-        state = _descend(graph, state, beam)
+        state = _descend(graph, state, beam, tasks)
         recall = _recall(state, truth)
         _log.info("a beam of %d reached a recall of %.3f", beam, recall)
         if recall >= min_recall or beam >= graph.size:
             break
-        state, beam = state.withColumn("expanded", F.array().cast("array<bigint>")), 2 * beam
+        state, beam = state.withColumn("expanded", nothing["expanded"]), 2 * beam
 
     # Of the ids that share a vector, only the smallest few can be among anyone's nearest.
     members = top_rows(graph.members, ["node"], ["vec_id"], wanted).drop("rank").hint("merge")
@@ -83,43 +86,38 @@ def search_graph(
 
 
 def _entry_points(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Empty beams whose `candidates` are a few random nodes and, if the graph has it, the query's own vector."""
+    """For each query, the nodes `reached` at first: a few random ones and, if the graph has it, its own vector."""
     seeds = range(min(_ENTRY_POINTS, graph.size))
     draws = [F.pmod(F.xxhash64("query", F.lit(seed)), F.lit(graph.size)) for seed in seeds]
-    return queries.join(graph.vectors.hint("merge"), "embedding", "left").select(
-        "query",
-        "embedding",
-        F.array().cast(_BEAM).alias("beam"),
-        F.array().cast("array<bigint>").alias("expanded"),
-        F.array_distinct(F.array_compact(F.array("node", *draws))).alias("candidates"),
-    )
+    located = queries.join(graph.vectors.hint("merge"), "embedding", "left")
+    return located.select("query", F.array_compact(F.array("node", *draws)).alias("reached"))
 
 
-def _descend(graph: NeighbourGraph, state: DataFrame, beam: int) -> DataFrame:
+def _descend(graph: NeighbourGraph, state: DataFrame, beam: int, tasks: int) -> DataFrame:
     """Expand the better half of a beam's worth of nodes per step, setting each query aside once it is done."""
     frontier = F.slice(F.array_except("beam.node", "expanded"), 1, math.ceil(beam / 2))
     is_active, done = F.size("frontier") > 0, []
     while True:
-        state, totals = settle_with(state.withColumn("frontier", frontier), active=F.count_if(is_active))
+        planned = state.coalesce(tasks).withColumn("frontier", frontier)
+        state, totals = settle_with(planned, active=F.count_if(is_active))
         done.append(state.where(~is_active).drop("frontier"))
         if not totals["active"]:
             return reduce(DataFrame.union, done)
         steps = skew_join(state.select("query", F.explode("frontier").alias("node")), graph.edges.hint("merge"), "node")
-        reached = steps.groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
-        advanced = state.join(reached.hint("merge"), "query").select(
-            "query",
-            "embedding",
-            "beam",
-            F.concat("expanded", "frontier").alias("expanded"),
-            F.array_except("reached", "beam.node").alias("candidates"),
-        )
-        state = _visit(graph, advanced, beam)
-
-
-def _visit(graph: NeighbourGraph, state: DataFrame, beam: int) -> DataFrame:
-    """Score each query's `candidates` and keep the best of them and of its beam."""
-    ceiling = F.coalesce(F.get("beam", beam - 1)["cost"], F.lit(math.inf)).alias("ceiling")
-    scored = _score(graph, state.select("query", "embedding", ceiling, "candidates"))
+        reached = steps.coalesce(tasks).groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
+        active = state.where(is_active).withColumn("expanded", F.concat("expanded", "frontier")).drop("frontier")
+        state = _visit(graph, active, reached, beam, tasks)
+
+
+def _visit(graph: NeighbourGraph, state: DataFrame, reached: DataFrame, beam: int, tasks: int) -> DataFrame:
+    """Score the nodes that each query has `reached`, and keep the best of them and of its beam."""
+    requests = state.join(reached.hint("merge"), "query").select(
+        "query",
+        "embedding",
+        F.coalesce(F.get("beam", beam - 1)["cost"], F.lit(math.inf)).alias("ceiling"),
+        F.array_except("reached", "beam.node").alias("candidates"),
+    )
+    scored = _score(graph, requests.coalesce(tasks))
     found = scored.groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found"))
     merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
     return state.drop("candidates").join(found.hint("merge"), "query", "left").withColumn("beam", merged).drop("found")
@@ -131,7 +129,7 @@ def _score(graph: NeighbourGraph, requests: DataFrame) -> DataFrame:
     A task holds the vectors of one shard at a time and streams the requests past them.
     """
     spark, width = requests.sparkSession, graph.width
-    shards = max(math.ceil(graph.size / _NODES_PER_SHARD), spark.sparkContext.defaultParallelism)
+    shards = shard_count(spark, graph.size)
     tasks = min(shards, 2 * shuffle_partitions(spark))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,13 +8,14 @@ each keeps the best partners that it was offered. Circles are bounded, so a pass
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import map_batches, row_bytes, to_lists
@@ -27,6 +28,7 @@ from askframe.operators.matching import top_rows
 _NODE_BITS = 40
 _NODE_MASK = (1 << _NODE_BITS) - 1
 _UNSCORED = np.iinfo(np.int64).max & ~_NODE_MASK
+_NODES_PER_SHARD = 4096
 _OFFERS_PER_CIRCLE = 6
 _CIRCLES_PER_BATCH = 512
 
@@ -51,6 +53,11 @@ def padded_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def shard_count(spark: SparkSession, nodes: int) -> int:
+    """How many tasks suit a graph. Its passes are many, so they are not cut finer than its size calls for."""
+    return max(math.ceil(nodes / _NODES_PER_SHARD), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
     """Tables in the shared folder, with one node per distinct vector, numbered from 0 by their smallest ids.
@@ -76,16 +83,18 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled: float = 0.2, max_
     numbered = sum_before(distinct, ["vec_id"], "one", "node").select("node", "embedding")
     nodes, totals = settle_with(numbered, size=F.count("*"), width=F.max(F.size("embedding")))
     size, width = totals["size"], totals["width"]
+    tasks = shard_count(vectors.sparkSession, size)
+    nodes = settle(nodes.coalesce(tasks))
 
     state = settle(_with_random_links(_quantized(nodes, width), size, degree))
     for number in range(1, max_passes + 1):
-        offers = _offers(_circles(state, degree, number), degree)
-        state, totals = settle_with(_accept(state, offers, degree), fresh=F.sum(F.size("fresh")))
+        offers = _offers(_circles(state, degree, number), degree, tasks)
+        state, totals = settle_with(_accept(state, offers, degree).coalesce(tasks), fresh=F.sum(F.size("fresh")))
         _log.info("descent pass %d replaced %d links of %d nodes", number, totals["fresh"], size)
         if totals["fresh"] <= settled * size * degree:
             break
     members = skew_join(usable, nodes.hint("merge"), "embedding").select("node", "vec_id")
-    return NeighbourGraph(nodes, settle(_navigable(state, size, degree)), members, size, width)
+    return NeighbourGraph(nodes, settle(_navigable(state, size, degree).coalesce(tasks)), members, size, width)
 
 
 def _quantized(nodes: DataFrame, width: int) -> DataFrame:
@@ -140,7 +149,7 @@ def _circles(state: DataFrame, degree: int, seed: int) -> DataFrame:
     )
 
 
-def _offers(circles: DataFrame, degree: int) -> DataFrame:
+def _offers(circles: DataFrame, degree: int, tasks: int) -> DataFrame:
     """For each `node`, the best `offers` among the links that beat its worst one."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +158,7 @@ def _offers(circles: DataFrame, degree: int) -> DataFrame:
             nodes, counts, links = map(np.concatenate, zip(*several))
             yield pa.record_batch({"node": nodes, "offers": to_lists(links, counts)}).filter(counts > 0)
 
-    gathered = circles.repartition("circle").sortWithinPartitions("circle")
+    gathered = circles.repartition("circle").coalesce(tasks).sortWithinPartitions("circle")
     offers = map_batches(gathered, compare, "node bigint, offers array<bigint>").repartition("node")
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("offers")))), 1, degree)
     return offers.groupBy("node").agg(best.alias("offers"))
