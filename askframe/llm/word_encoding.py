@@ -15,7 +15,7 @@ _ID_LISTS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 12 * 1024**2
 # Latin letters end here, before any character that combines with its neighbour.
 _LATIN_END = 0x250
-_CLOSING_MARKS = ".,"
+_CLOSING_MARKS = ".,;:!?)#$%&*"
 # Encodes differently as a whole and word by word under any tokenizer that keeps white space.
 _SPACING_PROBE = " One  two,\nthree.\t'll 45 \r\n"
 
@@ -24,7 +24,7 @@ class WordEncoder:
     """Remembers the ids of a bounded number of words, and asks the tokenizer about the others.
 
     Most of the tokenizer's time goes into normalizing and splitting. So it is asked once which Latin letters it merely
-    lower-cases and keeps together. *Plain* words, made of those and perhaps a closing mark, go straight to its model.
+    lower-cases and keeps together. *Plain* words, made of those and perhaps closing marks, go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -32,7 +32,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spellings = self._plain_letters()
-        self._plain = f"^[{''.join(map(chr, self._spellings)) or ' '}]+"
+        self._letters = "".join(map(chr, self._spellings)) or " "
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode_whole(self, texts: pa.Array) -> pa.ListArray:
@@ -42,11 +42,10 @@ class WordEncoder:
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         """The same ids, if the tokenizer `drops_white_space`."""
         words = split_words(texts.cast(pa.string()))
-        simplified = pc.ascii_lower(words.distinct)
-        for mark in _CLOSING_MARKS:
-            simplified = pc.replace_substring(simplified, mark, f" {mark}")
-        is_plain = pc.match_substring_regex(words.distinct, f"{self._plain}[{_CLOSING_MARKS}]?$")
-        parts = split_words(pc.if_else(is_plain, simplified, words.distinct))
+        is_plain = pc.match_substring_regex(words.distinct, f"^[{self._letters}]+[{_CLOSING_MARKS}]*$")
+        stems = pc.ascii_lower(pc.ascii_rtrim(words.distinct, _CLOSING_MARKS))
+        separated = pc.binary_join_element_wise(stems, pc.utf8_ltrim(words.distinct, self._letters), " ")
+        parts = split_words(pc.if_else(is_plain, separated, words.distinct))
         return words.concatenate(parts.concatenate(self._look_up(parts.distinct)))
 
     def drops_white_space(self) -> bool:
@@ -54,10 +53,12 @@ class WordEncoder:
         return self.encode_by_word(probe) == self.encode_whole(probe)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes its second argument anew for each call, so that is the smaller side.
+        matches, places = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        tokenize, are_plain = self._tokenizer.model.tokenize, pc.match_substring_regex(new, f"{self._plain}$")
+        tokenize, are_plain = self._tokenizer.model.tokenize, pc.match_substring_regex(new, f"^[{self._letters}]+$")
         encoded = [
             [token.id for token in tokenize(word.translate(self._spellings))] if is_plain else self._encode(word)
             for word, is_plain in zip(new.to_numpy(zero_copy_only=False), are_plain.to_numpy(zero_copy_only=False))
