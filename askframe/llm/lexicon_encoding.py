@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import broadcast_bounded, map_batches
-from askframe.llm.byte_pairs import load_byte_pairs
-from askframe.llm.frames import heaviest_rows
+from askframe.llm.byte_pairs import BytePairs, load_byte_pairs
+from askframe.llm.frames import heaviest_rows, with_fields
 from askframe.llm.texts import SLICE_BYTES, sliced_function, text_spans, whole_text
 from askframe.llm.transducer import Transducer
 from askframe.runtime import scratch_path
@@ -61,21 +62,8 @@ class BytePairCodec:
 
         Words that the lexicon lacks are merged pair by pair, at any length.
         """
-        definition, file_name = self._definition, _distribute(documents.sparkSession, lexicon)
-
-        def open_encoder() -> Callable[[pa.Array], pa.Array]:
-            pairs, mapped = load_byte_pairs(definition.value), Transducer.memory_map(SparkFiles.get(file_name))
-
-            def encode_texts(texts: pa.Array) -> pa.ListArray:
-                words = pairs.split(texts)
-                is_known, looked_up = mapped.look_up(words.distinct)
-                merged = pairs.encode_words(words.distinct.filter(~is_known))
-                places = np.where(is_known, np.arange(len(looked_up)), len(looked_up) + np.cumsum(~is_known) - 1)
-                return words.concatenate(pa.concat_arrays([looked_up, merged]).take(places))
-
-            return encode_texts
-
-        return documents.withColumn("ids", sliced_function(open_encoder, "array<int>")(whole_text()))
+        encode = sliced_function(self._encoder(documents.sparkSession, lexicon), "array<int>")
+        return documents.withColumn("ids", encode(whole_text()))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text of each row's `ids` as `decoded`, special tokens included.
@@ -86,6 +74,28 @@ class BytePairCodec:
         decode = sliced_function(lambda: load_byte_pairs(definition.value).decode, "string")
         return rows.withColumn("decoded", decode("ids"))
 
+    def round_trip(self, documents: DataFrame, lexicon: Transducer) -> DataFrame:
+        """`encode` and then `decode`, in one Python worker per task instead of two."""
+        definition, open_encoder = self._definition, self._encoder(documents.sparkSession, lexicon)
+
+        def open_both() -> Callable[[pa.Array], pa.Array]:
+            encode, decode = open_encoder(), load_byte_pairs(definition.value).decode
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+        return with_fields(documents, sliced_function(open_both, "ids array<int>, decoded string")(whole_text()))
+
+    def _encoder(self, spark: SparkSession, lexicon: Transducer) -> Callable[[], Callable[[pa.Array], pa.ListArray]]:
+        definition, name = self._definition, _distribute(spark, lexicon)
+        return lambda: partial(_encode, load_byte_pairs(definition.value), Transducer.memory_map(SparkFiles.get(name)))
+
+
+def _encode(pairs: BytePairs, lexicon: Transducer, texts: pa.Array) -> pa.ListArray:
+    words = pairs.split(texts)
+    is_known, looked_up = lexicon.look_up(words.distinct)
+    merged = pairs.encode_words(words.distinct.filter(~is_known))
+    places = np.where(is_known, np.arange(len(looked_up)), len(looked_up) + np.cumsum(~is_known) - 1)
+    return words.concatenate(pa.concat_arrays([looked_up, merged]).take(places))
+
 
 def _distribute(spark: SparkSession, lexicon: Transducer) -> str:
     """Put the lexicon in the shared folder, from where every executor, also a replacement, fetches its own copy."""

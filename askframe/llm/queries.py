@@ -125,7 +125,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give digests of the ids and of the text."""
     documents = _documents(spark, data_dir).select("doc_id", "text")
     codec = BytePairCodec(tokenizer_file("byte_bpe_50k.json"))
-    return codec.decode(codec.encode(documents, codec.compile_lexicon(documents))).select(
+    return codec.round_trip(documents, codec.compile_lexicon(documents)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
