@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Let Spark clear its checkpoints from the shared folder once nothing uses them, which matters to long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Slices, batches and learning passes run the same plans again, and need more than the usual 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Plans hold prompts and questions, which should not be served on an open port. The event log has the timings.
