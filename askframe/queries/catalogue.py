@@ -38,24 +38,24 @@ def jobs_of(topic: ModuleType) -> dict[str, Job]:
     }
 
 
-def _listing() -> str:
+def _listing(topics: Sequence[ModuleType]) -> str:
     sections = []
-    for topic in TOPICS:
+    for topic in topics:
         lines = [f"  {name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs_of(topic).items()]
         sections.append("\n".join([inspect.getdoc(topic), *lines]))
     return "\n\n".join(sections)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = TOPICS) -> None:
     """Run the named job and show or save its result; without arguments, list the jobs."""
-    jobs = {name: job for topic in TOPICS for name, job in jobs_of(topic).items()}
+    jobs = {name: job for topic in topics for name, job in jobs_of(topic).items()}
     parser = argparse.ArgumentParser(prog="askframe-job", description="Run a ready-made job, or list them all.")
     parser.add_argument("job", nargs="?", help="the job to run; without one, every job is listed with its purpose")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds the input tables as <table>.parquet")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
     options = parser.parse_args(arguments)
     if options.job is None:
-        print(_listing())
+        print(_listing(topics))
         return
     if options.job not in jobs:
         parser.error(f"there is no job named {options.job}; run without arguments for the list")
