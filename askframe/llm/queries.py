@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.llm.defaults import quality_labels, read_table, standard_mix, tokenizer_file
 from askframe.llm.graph_search import search_graph
 from askframe.llm.host_reputation import host_reputation, judge_urls
 from askframe.llm.jaccard_join import similar_groups
 from askframe.llm.lexicon_encoding import BytePairCodec
 from askframe.llm.line_spread import remove_widespread_lines
-from askframe.llm.mixing import Mix, repeating_weights
 from askframe.llm.neighbour_graph import build_graph
 from askframe.llm.quality_classifier import score_quality, train_quality_network
 from askframe.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -26,7 +24,6 @@ from askframe.llm.token_files import TokenFiles, token_ids
 from askframe.llm.urls import UrlRule, url_path
 from askframe.operators.joins import skew_join
 from askframe.runtime import scratch_path, spread
-from askframe.sources.storage import literal_path
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -39,26 +36,6 @@ END_OF_DOCUMENT_ID = 2
 MIN_QUALITY_SCORE = 0.7
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet` with the columns that it has."""
-    return spark.read.parquet(literal_path(f"{data_dir}/{table}.parquet"))
-
-
-def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`doc_id, label`, where 1 marks a good document and 0 a bad one."""
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A vocabulary file in `folder`, by default the one that the variable TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def standard_mix(documents: DataFrame) -> Mix:
-    """150% of all words, with the sources weighing 3, 1, 2 in turn and none taken more than twice."""
-    return Mix(repeating_weights(documents, (3, 1, 2)), share=1.5, max_epochs=2)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -102,7 +102,8 @@ def block_members(texts: DataFrame, summaries: DataFrame, total_size: int, simil
 
     postings = map_batches(texts.select("text"), post, "bucket int, shingles array<bigint>, prints array<bigint>")
     schema = "print bigint, holders bigint, block bigint, n bigint"
-    counted = map_groups(postings.repartitionById(buckets, "bucket"), ["bucket"], count, schema)
+    tasks = min(buckets, 2 * shuffle_partitions(spark))
+    counted = map_groups(postings.repartitionById(tasks, "bucket"), ["bucket"], count, schema)
     # Each copy of a set reports all its frequent shingles, whereas each other shingle is reported once.
     n = F.when(F.col("holders") >= _FREQUENT, F.max("n")).otherwise(F.sum("n"))
     sizes = summaries.select("print", "size").distinct().hint("merge")

@@ -3,7 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from askframe.llm.queries import tokenizer_file
+from askframe.llm.defaults import tokenizer_file
 from askframe.runtime import materialize
 from tests.helpers import arrow_table, frame
 from tests.llm.corpora import ODD_TEXTS, extras_survive, prose, with_clashing_columns, with_symbols, words_of

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from askframe.llm import queries
+from askframe.llm import defaults, queries
 from askframe.llm.host_reputation import host_reputation, judge_urls
 from askframe.llm.urls import domain_and_suffix
 from tests.helpers import every_plan, frame, rows_of
@@ -102,4 +102,4 @@ def test_the_job_judges_every_page_without_python(spark, small_dir):
     assert not re.search("Python|Pandas|Arrow", every_plan(lambda: queries.url_verdicts(spark, small_dir)))
     judged = queries.url_verdicts(spark, small_dir)
     assert judged.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
-    assert rows_of(judged, "page_id") == rows_of(queries.read_table(spark, small_dir, "pages"), "page_id")
+    assert rows_of(judged, "page_id") == rows_of(defaults.read_table(spark, small_dir, "pages"), "page_id")

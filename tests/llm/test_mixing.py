@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from askframe.llm import queries
+from askframe.llm import defaults, queries
 from askframe.llm.frames import sum_before
 from askframe.llm.mixing import Mix
 from tests.helpers import frame, rows_of, session_settings, stored_rows
@@ -53,7 +53,7 @@ def test_the_job_meets_every_target(spark, small_dir):
 
 def test_odd_rows_are_planned_exactly_and_alike_under_any_partitioning(spark):
     corpus = frame(spark, ROWS, DOCUMENTS)
-    mix = queries.standard_mix(corpus)
+    mix = defaults.standard_mix(corpus)
     plan = mix.plan(corpus)
     assert_exact_plan(plan.collect(), ROWS)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -62,7 +62,7 @@ def test_odd_rows_are_planned_exactly_and_alike_under_any_partitioning(spark):
 
 def test_the_mixed_texts_hold_the_planned_words(spark, either_plan):
     corpus = with_clashing_columns(frame(spark, ROWS, DOCUMENTS), "draw", "size", "epochs", "last")
-    mix = queries.standard_mix(corpus)
+    mix = defaults.standard_mix(corpus)
     planned, given = Counter(), Counter()
     for row in mix.plan(corpus).collect():
         planned[row.doc_id] += row.taken
@@ -84,7 +84,7 @@ def test_a_very_long_text_is_cut_at_the_budget_and_unweighted_sources_give_nothi
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     corpus = frame(spark, [], DOCUMENTS)
-    mix = queries.standard_mix(corpus)
+    mix = defaults.standard_mix(corpus)
     assert mix.plan(corpus).collect() == mix.apply(corpus).collect() == []
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from askframe.llm import queries
+from askframe.llm import neighbour_graph, queries
 from askframe.llm.graph_search import search_graph
 from askframe.llm.neighbour_graph import build_graph
 from tests.helpers import frame, rows_of, stored_rows
@@ -35,7 +35,8 @@ def test_the_job_finds_nearly_all_true_neighbours(spark, medium_dir):
     assert recall_of(rows_of(queries.graph_neighbours(spark, medium_dir)), exact) >= 0.95
 
 
-def test_descent_finds_the_links_and_a_narrow_beam_widens_until_it_has_its_recall(spark):
+def test_descent_finds_the_links_and_a_narrow_beam_widens_until_it_has_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_NODES_PER_SHARD", 40)
     random = np.random.default_rng(0)
     matrix = random.normal(size=(1200, 16)) * random.lognormal(0, 0.3, (1200, 1))
     vectors = dict(enumerate(matrix.tolist()))

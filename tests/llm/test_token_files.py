@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from askframe.llm import queries
+from askframe.llm import defaults, queries
 from askframe.llm.token_files import Layout, TokenFiles, token_ids
 from tests.helpers import every_plan, frame, rows_of, session_settings, stored_rows
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -14,13 +14,13 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def ids_by_library(texts, name=WORD_TOKENIZER):
-    tokenizer = Tokenizer.from_file(str(queries.tokenizer_file(name)))
+    tokenizer = Tokenizer.from_file(str(defaults.tokenizer_file(name)))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
 def written(spark, folder, corpus, layout=Layout()):
     files = TokenFiles(spark, str(folder / "tokens"))
-    files.write(corpus, token_ids(queries.tokenizer_file(WORD_TOKENIZER), 2, by_word=True), layout)
+    files.write(corpus, token_ids(defaults.tokenizer_file(WORD_TOKENIZER), 2, by_word=True), layout)
     return files
 
 
@@ -67,7 +67,7 @@ def test_the_layout_allows_selective_reads(spark, tmp_path, encoding, stored):
 
 
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts(spark):
-    path = queries.tokenizer_file("byte_bpe_50k.json")
+    path = defaults.tokenizer_file("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="word by word"):
         token_ids(path, 2, by_word=True)
     encoded = documents(spark, ODD_TEXTS).select("doc_id", token_ids(path, 2))
