@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import from_matrix, map_batches, map_groups, to_matrix
@@ -27,16 +27,38 @@ def newest(rows: DataFrame, key: Sequence[str], sequence: Column | str) -> DataF
     return rows.groupBy(*key).agg(F.max_by(F.struct(*others), sequence).alias("_newest")).select(*key, "_newest.*")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of the integer `amount` over all rows up to this one in the unique `order`.
+def running_total(
+    rows: DataFrame, order: Sequence[str], amount: str, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of the integer `amount` up to this row in the unique `order`, starting anew for each group `within`.
 
-    The rows are range-partitioned and summed within their ranges. Only one subtotal per partition is collected.
+    The rows are range-partitioned and summed within their ranges, so a group of any size is spread over as many tasks
+    as it needs and nothing is joined on it. Only one row of subtotals per partition is collected.
     """
-    ranged = materialize(materialize(rows).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    subtotals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    offsets = np.cumsum([0] + [subtotals.get(number) or 0 for number in range(max(subtotals, default=0))])
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn(name, F.lit(offsets)[F.col("_range")] + F.sum(amount).over(so_far)).drop("_range")
+    part, ranks = f"{name}_range", [*within, *order]
+    ranged = materialize(materialize(rows).repartitionByRange(*ranks).withColumn(part, F.spark_partition_id()))
+    group = F.struct(*within) if within else F.lit(True)
+    carried = _carried_totals(ranged.select(part, group, amount).toDF("range", "group", "amount"))
+
+    def so_far(key: Sequence[str], by: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*key).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    opens_range = group == F.first(group).over(so_far([part], ranks)) if within else group
+    earlier = F.when(opens_range, F.lit(carried)[F.col(part)]).otherwise(0)
+    total = earlier + F.sum(amount).over(so_far([part, *within], order))
+    return ranged.repartitionById(len(carried), part).withColumn(name, total).drop(part)
+
+
+def _carried_totals(rows: DataFrame) -> np.ndarray:
+    """For each `range` of sorted rows, the `amount` that its first `group` has in the ranges before it."""
+    subtotals = rows.groupBy("range", "group").agg(F.zeroifnull(F.sum("amount")).alias("amount"))
+    ends = subtotals.groupBy("range").agg(F.min("group"), F.max(F.struct("group", "amount"))).collect()
+    carried = np.zeros(max((end.range for end in ends), default=0) + 1, np.int64)
+    open_group, total = None, 0
+    for number, first, (last, amount) in sorted(ends):
+        carried[number] = total if first == open_group else 0
+        open_group, total = last, amount + (total if last == open_group else 0)
+    return carried
 
 
 def sum_arrays(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: Sequence[int]) -> np.ndarray:

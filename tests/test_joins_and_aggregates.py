@@ -78,6 +78,18 @@ def test_running_total_needs_no_single_task_even_when_most_rows_tie(spark):
     assert list(totals) == np.cumsum(amounts).tolist()
 
 
+@pytest.mark.parametrize("count", [0, 3, 3000])
+def test_running_totals_of_hot_groups_span_tasks_without_a_join(spark, count):
+    rows = skewed_rows(spark, count).selectExpr("key", "id", "id % 11 - 2 AS amount")
+    expected = rows.selectExpr("id", "sum(amount) OVER (PARTITION BY key ORDER BY id) AS total")
+    with session_settings(spark, NO_COALESCING):
+        result = running_total(rows, ["id"], "amount", "total", within=["key"])
+        assert "Join" not in final_plan(result)
+        assert rows_of(result, "id", "total") == rows_of(expected)
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("total").alias("rows")).collect()
+    assert all(task.rows < max(count / 4, 4) for task in tasks)
+
+
 @pytest.mark.parametrize("rows", [0, 50_000])
 def test_array_sums_span_tasks_and_slabs(spark, rows):
     def histogram(batch):
