@@ -83,15 +83,9 @@ def sum_before(rows: DataFrame, order: Sequence[str], amount: str, name: str, wi
     The rows are range-sorted, so a group of any size is spread over as many tasks as it needs, and so are ties.
     """
     tie = private_name(rows)
-    ranks = [within, *order, tie] if within else [*order, tie]
-    summed = running_total(rows.withColumn(tie, F.monotonically_increasing_id()), ranks, amount, name)
-    summed = summed.withColumn(name, F.col(name) - F.col(amount)).drop(tie)
-    if within is None:
-        return summed
-    summed = settle(summed)
-    origins = settle(summed.groupBy(within).agg(F.min(name).alias("origin"))).hint("merge")
-    placed = attach(summed, F.col(within), origins, within, tie)
-    return placed.withColumn(name, F.col(name) - F.col(tie)["origin"]).drop(tie)
+    numbered = rows.withColumn(tie, F.monotonically_increasing_id())
+    summed = running_total(numbered, [*order, tie], amount, name, [within] if within else [])
+    return summed.withColumn(name, F.col(name) - F.col(amount)).drop(tie)
 
 
 def heaviest_rows(rows: DataFrame, weight: Column, tie: str, count: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askframe.llm.frames import attach, private_name, settle, settle_with, sum_before
@@ -64,16 +64,16 @@ class Mix:
         copies = cut["epochs"] + F.when(self._draw() < cut["last"]["draw"], 1).otherwise(0)
         whole = rows.where(copies > 0).withColumn(epoch, F.explode(F.sequence(F.lit(0), copies - 1)))
 
-        # Equal rows draw alike, so the budget may end on several of them.
+        # Equal rows draw alike, so the budget may end on any number of them.
         words = F.regexp_extract_all(whole_text(), F.lit(rf"\G[{SPACES}]*{WORD}"), 0)
-        earlier = F.row_number().over(Window.partitionBy("source").orderBy("doc_id")).cast("bigint") - 1
-        room = F.col(f"{name}_room")
+        size, before = f"{name}_size", f"{name}_before"
+        ending = rows.where(self._draw() == cut["last"]["draw"]).withColumn(size, F.size(words))
+        room = F.least(size, cut["last"]["words_left"] - F.col(before))
         partial = (
-            rows.where(self._draw() == cut["last"]["draw"])
-            .withColumn(f"{name}_room", F.least(F.size(words), cut["last"]["words_left"] - earlier * F.size(words)))
+            sum_before(ending, ["doc_id"], size, before, within="source")
             .where(room > 0)
             .withColumns({"text": F.array_join(F.slice(words, 1, room.cast("int")), ""), epoch: cut["epochs"]})
-            .drop(f"{name}_room")
+            .drop(size, before)
         )
         return whole.union(partial).drop(name, f"{name}_epoch")
 

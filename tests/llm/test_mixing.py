@@ -82,6 +82,15 @@ def test_a_very_long_text_is_cut_at_the_budget_and_unweighted_sources_give_nothi
     assert sorted((row.doc_id, row.epoch, len(words_of(row.text))) for row in mixed) == expected
 
 
+def test_a_budget_that_ends_among_many_equal_rows_is_cut_by_several_tasks(spark):
+    corpus = frame(spark, [(7, "three equal words", "hot")] * 1200, DOCUMENTS)
+    mix = Mix(frame(spark, [("hot", 1.0)], WEIGHTS), share=3001 / 3600)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mix.apply(corpus).select("text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.text for row in mixed) == {"three equal words": 1000, "three": 1}
+    assert max(Counter(row.task for row in mixed).values()) < 300
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     corpus = frame(spark, [], DOCUMENTS)
     mix = defaults.standard_mix(corpus)
