@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Any
 
 import numpy as np
@@ -22,7 +23,7 @@ from askframe.operators.contexts import with_passages
 from askframe.operators.embedding import Index, index_entries
 from askframe.operators.generation import generate
 from askframe.operators.joins import fetch, skew_join
-from askframe.operators.matching import best_matches
+from askframe.operators.matching import best_matches, digest_of
 from askframe.operators.search import DEFAULT_HITS, retrieve
 from askframe.runtime import materialize, spread
 from askframe.sources.inputs import questions_frame
@@ -129,15 +130,27 @@ def find_donors(questions: DataFrame, answered: DataFrame, min_score: float) ->
 
     `questions` has `question_id, asked_at, embedding`, and `answered` has `question_id, answered_at`. Returns
     `question_id, donor_id, score` wherever the rounded cosine reaches `min_score`.
+
+    Equal vectors are searched once, as of the last time that one was asked. The donor found is the best for all of
+    them that may use it, so only those asked before its answer, and the donor itself, need a search of their own.
     """
     questions = questions.select("question_id", "asked_at", "embedding")
     first_answers = answered.groupBy("question_id").agg(F.min("answered_at").alias("answered_at"))
     donors = _without_outdone_copies(questions.join(first_answers, "question_id")).select(
-        F.col("question_id").alias("donor_id"), F.unix_micros("answered_at").alias("time"), "embedding"
+        F.col("question_id").alias("donor_id"), F.unix_micros("answered_at").alias("ready"), "embedding"
     )
-    askers = questions.select("question_id", F.unix_micros("asked_at").alias("time"), "embedding")
-    ranking = Ranking(1, order=("donor_id",), min_score=min_score, allowed=_answered_in_time)
-    return best_matches(askers, donors, ranking).drop("rank")
+    donors, digest = materialize(donors), digest_of(["embedding"], "vector")
+    kind = list(digest)
+    askers = questions.select("question_id", F.unix_micros("asked_at").alias("time"), "embedding").withColumns(digest)
+    latest = askers.groupBy(kind).agg(F.max("time").alias("time"), F.first("embedding").alias("embedding"))
+    ranking = Ranking(1, order=("donor_id",), carry=("ready",), min_score=min_score, allowed=_answered_in_time)
+    offered = materialize(skew_join(askers, best_matches(latest, donors, ranking, kind).hint("merge"), kind))
+
+    may_use = (F.col("ready") < F.col("time")) & (F.col("donor_id") != F.col("question_id"))
+    others = offered.where(~may_use).select("question_id", "time", "embedding")
+    found = best_matches(others, donors, replace(ranking, allowed=_other_answered_in_time))
+    columns = ["question_id", "donor_id", "score"]
+    return offered.where(may_use).select(columns).union(found.select(columns))
 
 
 def _without_outdone_copies(donors: DataFrame) -> DataFrame:
@@ -161,5 +174,9 @@ def _without_outdone_copies(donors: DataFrame) -> DataFrame:
 
 
 def _answered_in_time(askers: pa.Table, donors: pa.Table) -> np.ndarray:
-    in_time = donors["time"].to_numpy() < askers["time"].to_numpy()[:, None]
-    return in_time & (donors["donor_id"].to_numpy() != askers["question_id"].to_numpy()[:, None])
+    return donors["ready"].to_numpy() < askers["time"].to_numpy()[:, None]
+
+
+def _other_answered_in_time(askers: pa.Table, donors: pa.Table) -> np.ndarray:
+    is_other = donors["donor_id"].to_numpy() != askers["question_id"].to_numpy()[:, None]
+    return is_other & _answered_in_time(askers, donors)

@@ -110,7 +110,7 @@ def _matches_block_by_block(queries: DataFrame, items: DataFrame, key: list[str]
     """Only queries and winners are shuffled, each once, so the shuffle does not grow with the items."""
     # Whether a pair is allowed may depend on the query's key, so that then tells queries apart as well.
     scored_on = queries.columns if ranking.allowed else queries.drop(*key).columns
-    digest = _digest_of(scored_on)
+    digest = digest_of(scored_on)
     queries, kind = queries.withColumns(digest), list(digest)
     distinct = Measured(queries.select(*kind, *scored_on).dropDuplicates(kind))
     items = items if is_plain_scan(items) else materialize(items)
@@ -134,16 +134,16 @@ def _score_tiles(queries: Measured, items: DataFrame, key: list[str], ranking: R
     return map_groups(tiles, TILE_KEY, score_tile, _found_schema(queries.rows, items, key, ranking))
 
 
-def _digest_of(columns: Sequence[str]) -> dict[str, Column]:
-    """A 128-bit digest that stands in for values which are slow to sort and to compare."""
-    return {f"_digest_{half}": F.xxhash64(F.lit(half), *columns) for half in range(2)}
+def digest_of(columns: Sequence[str], name: str = "_digest") -> dict[str, Column]:
+    """A 128-bit digest, in two columns, that stands in for values which are slow to sort and to compare."""
+    return {f"{name}_{half}": F.xxhash64(F.lit(half), *columns) for half in range(2)}
 
 
 def _without_spare_copies(items: DataFrame, ranking: Ranking) -> DataFrame:
     """Items of one group that are scored on equal values always tie, so only the first k of them can win."""
     if ranking.k is None or ranking.allowed or ranking.distinct:
         return items
-    digest = _digest_of(items.drop(*ranking.item_columns).columns)
+    digest = digest_of(items.drop(*ranking.item_columns).columns)
     return top_rows(items.withColumns(digest), list(digest), ranking.order, ranking.k).select(items.columns)
 
 
