@@ -19,6 +19,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     ingest = commands.add_parser("ingest", help="load, parse and chunk the new and changed files of the source folder")
     ingest.add_argument("--rebuild", action="store_true", help="redo all files")
+    publish = commands.add_parser("publish", help="ingest all files into plain folders and names for other tools")
+    publish.add_argument("location", help="a new base folder for the raw, parsed and chunk tables")
+    publish.add_argument("database", help="the database, or catalog.database, for their names")
     index = commands.add_parser("index", help="build the index, or sync it with the chunk table")
     index.add_argument("--relearn-cells", action="store_true", help="learn the cells for approximate search anew")
     refresh = commands.add_parser("refresh", help="ingest, index, and answer again the questions whose hits changed")
@@ -49,6 +52,8 @@ def _run(library: Library, options: argparse.Namespace) -> None:
     match options.command:
         case "ingest":
             print(library.ingest(options.rebuild))
+        case "publish":
+            print(library.publish(options.location, options.database))
         case "index":
             library.update_index()
             library.index(options.relearn_cells)

@@ -2,15 +2,62 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from askframe.sources.storage import Storage, literal_path
+
 # The partition column of a table that is saved in parts.
 PART = "_part"
 
 
+class ExternalTable:
+    """A catalog table whose Parquet files lie directly at `location`, so that any tool can read the folder as well.
+
+    It only ever removes files that it wrote itself, and so refuses a location that holds any others. Unlike a saved
+    `Table`, it is not replaced in one step: for a moment, a reader may see only some of the rows.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark, self.name, self.location = spark, name, location.rstrip("/")
+        self._storage = Storage(spark, self.location)
+        self._own_files: list[str] = []
+        self._schema: StructType | None = None
+
+    def require_replaceable(self) -> None:
+        """Fail unless everything at the location was written through this object."""
+        if set(self._storage.names(self.location)) - set(self._own_files):
+            raise FileExistsError(f"{self.location} holds files of another run; clear it or choose a new location")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Create the table, or replace its rows and schema once the new rows are complete, and read it back."""
+        self.require_replaceable()
+        draft = f"{self.location}-draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft, mode="errorifexists")
+        for name in self._own_files:
+            self._storage.remove(f"{self.location}/{name}")
+        self._own_files, self._schema = self._storage.move_data_files(draft, self.location), rows.schema
+        self._storage.remove(draft)
+        self.publish()
+        return self.read()
+
+    def publish(self) -> None:
+        """Point the catalog name at the rows written, if any. Every write does so by itself."""
+        if self._schema is not None:
+            register_table(self.spark, self.name, self._schema, self._storage.qualified(self.location))
+
+    def read(self) -> DataFrame:
+        """The rows as the catalog gives them."""
+        return self.spark.table(_table_name(self.name))
+
+    def read_folder(self) -> DataFrame:
+        """The rows of all data files below the location, at any depth, without asking the catalog."""
+        return self.spark.read.parquet(literal_path(self.location), recursiveFileLookup=True)
+
+
 def register_table(
     spark: SparkSession, name: str, schema: StructType, location: str, parts: Mapping[int, str] | None = None
 ) -> None:
@@ -18,7 +65,7 @@ def register_table(
 
     A managed table of that name is refused, since replacing its entry would make the catalog delete its files.
     """
-    table = ".".join(map(_identifier, name.split(".")))
+    table = _table_name(name)
     columns = [(field.name, field.dataType.simpleString()) for field in schema]
     if spark.catalog.tableExists(table):
         kind = spark.catalog.getTable(table).tableType
@@ -38,8 +85,8 @@ def register_table(
         spark.sql(f"ALTER TABLE {table} ADD {places}")
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _table_name(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def _text(value: str) -> str:

@@ -49,16 +49,18 @@ class Storage:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def move_data_files(self, source: str, target: str) -> None:
-        """Move the files that Spark wrote into one folder to another, beside those that are there."""
-        for name in self.names(source):
-            moved = self._path(f"{source}/{name}"), self._path(f"{target}/{name}")
-            if name.startswith("part-") and not self._system.rename(*moved):
+    def move_data_files(self, source: str, target: str) -> list[str]:
+        """Move the files that Spark wrote into one folder to another, beside any that are there, and name them."""
+        names = [name for name in self.names(source) if name.startswith("part-")]
+        self._system.mkdirs(self._path(target))
+        for name in names:
+            if not self._system.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
                 raise OSError(f"could not move {name} from {source} to {target}")
+        return names
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder. Only for one that the caller named and made itself during this run."""
-        self._system.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for one that the caller made itself during this run."""
+        self._system.delete(self._path(path), True)
 
 
 def literal_path(path: str) -> str:

@@ -63,6 +63,15 @@ def test_the_commands_take_a_folder_to_answers_and_records(spark, configure, tmp
     assert rows_of(spark.table("cli_answers"), "question", "top_path") == [("Which law?", "legal/terms.pdf")] * 2
 
 
+def test_the_publish_command_fills_a_database_for_other_tools(spark, configure, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path / 'database'}'")
+    with pytest.raises(ValueError, match="own tables"):
+        main([configure(database="published"), "publish", str(tmp_path / "out"), "published"])
+    main([configure(), "publish", str(tmp_path / "out"), "published"])
+    chunks = rows_of(spark.read.parquet(str(tmp_path / "out" / "chunks")), "path")
+    assert chunks == rows_of(spark.table("published.chunks"), "path") == [("legal/terms.pdf",), ("people/leave.pdf",)]
+
+
 def test_ready_made_jobs_can_be_listed_and_run(spark, tiny_dir, tmp_path, capsys):
     catalogue.main([])
     assert "  skipped_files: Show which files" in capsys.readouterr().out
