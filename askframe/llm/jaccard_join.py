@@ -75,10 +75,16 @@ def similar_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, min_similarity: float = 0.75, width: int = 5) -> DataFrame:
-    """Keep one row of each component of `similar_groups`: one with its smallest id. Rows without an id go."""
+    """Keep one row of each component of `similar_groups`: one with its smallest id. Rows without an id go.
+
+    Of several rows with that id, the one whose text has the most bytes stays. A hash of the whole row breaks ties, so
+    the choice does not depend on the order or the partitioning of the input.
+    """
     groups = similar_groups(documents, min_similarity, width, count_links=False)
     kept = settle(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
-    return documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept.hint("merge"), "doc_id", "left_semi")
+    preference = F.struct(F.octet_length("row.text"), F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy("doc_id").agg(F.max_by("row", preference).alias("row")).select("row.*")
 
 
 def _weighed_members(members: DataFrame, sets: DataFrame, page_shingles: int) -> DataFrame:
