@@ -1,8 +1,9 @@
 """Greedy beam search over a neighbour graph, for a whole table of queries at once.
 
-Each query keeps a beam of the best nodes that it has seen. In each step, Spark joins the best of them that are not yet
-expanded to the graph's edges, and sends the query to the shards that hold those neighbours' vectors for exact scores.
-A query is done when its whole beam is expanded. Neither the graph nor the queries are broadcast or collected.
+Spark pairs every segment of the graph with the queries. A task holds one segment at a time and streams its share of the
+queries past it. There a query keeps a beam of the best nodes that it has seen, and follows the edges of the best that
+are not yet expanded until none is left. Only its winners leave the task, and a window merges those of all segments.
+Neither the graph nor the queries are broadcast or collected.
 """
 
 from __future__ import annotations
@@ -10,26 +11,26 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askframe.functions.batches import broadcast_bounded, contiguous, map_batches, to_lists
-from askframe.llm.frames import settle, settle_with, shuffle_partitions, sorted_groups
-from askframe.llm.neighbour_graph import NeighbourGraph, padded_matrix, shard_count, usable_vectors
-from askframe.llm.texts import spans
+from askframe.functions.batches import broadcast_bounded, contiguous, map_batches, to_matrix
+from askframe.llm.frames import settle, settle_with, sorted_groups
+from askframe.llm.neighbour_graph import NeighbourGraph, padded_matrix, usable_vectors
 from askframe.operators.joins import skew_join
 from askframe.operators.matching import top_rows
+from askframe.runtime import TASKS_PER_CORE
 
 _ENTRY_POINTS = 8
-_QUERIES_PER_TASK = 256
-_VALUES_PER_PRODUCT = 1 << 18
+_MIN_QUERIES_PER_TILE = 256
+_MAX_QUERIES_PER_TILE = 16_384
+_MAX_TASKS = 2**16
 # A cost is the negated inner product, so that plain sorting puts the nearest node first.
-_BEAM = "array<struct<cost: double, node: bigint>>"
+_FOUND = "query bigint, node bigint, cost double"
 
 _log = logging.getLogger(__name__)
 
@@ -54,30 +55,32 @@ def search_graph(
 
     The queries are the `usable_vectors` of a `vec_id, embedding` table, and none finds its own id. Equal vectors are
     searched once. Scores are exact in double precision. Recall is measured by brute force on `trial_queries` of the
-    queries, and the beam is doubled for all until it reaches `min_recall`; a beam as wide as the graph is exact.
+    queries, and the beam is doubled until they reach `min_recall`; then all are searched with it. The segments share
+    the beam between them, and one as wide as the graph is exact.
     """
     asked = settle(usable_vectors(queries))
     firsts = asked.groupBy("embedding").agg(F.min("vec_id").cast("bigint").alias("query"))
     distinct, totals = settle_with(firsts, count=F.count("*"))
-    tasks = max(math.ceil(totals["count"] / _QUERIES_PER_TASK), queries.sparkSession.sparkContext.defaultParallelism)
     # One more than k, since the query's own id may be among them.
     wanted = k + 1
-    truth = settle(_brute_force_limits(graph, distinct.orderBy(F.xxhash64("query")).limit(trial_queries), wanted))
+    started = settle(_with_entry_points(graph, distinct))
+    trial, tried = settle_with(started.orderBy(F.xxhash64("query")).limit(trial_queries), count=F.count("*"))
+    truth = settle(_brute_force_limits(graph, trial, wanted))
 
-    beam = max(beam, wanted)
-    nothing = {"beam": F.array().cast(_BEAM), "expanded": F.array().cast("array<bigint>")}
-    state = _visit(graph, distinct.withColumns(nothing), _entry_points(graph, distinct), beam, tasks)
+    beam = max(beam, wanted * graph.segments)
     while True:
-        state = _descend(graph, state, beam, tasks)
-        recall = _recall(state, truth)
+        best = settle(_nearest_nodes(graph, trial, tried["count"], beam, wanted))
+        recall = _recall(best, truth)
         _log.info("a beam of %d reached a recall of %.3f", beam, recall)
         if recall >= min_recall or beam >= graph.size:
             break
-        state, beam = state.withColumn("expanded", nothing["expanded"]), 2 * beam
+        beam *= 2
+    if tried["count"] < totals["count"]:
+        best = settle(_nearest_nodes(graph, started, totals["count"], beam, wanted))
 
     # Of the ids that share a vector, only the smallest few can be among anyone's nearest.
     members = top_rows(graph.members, ["node"], ["vec_id"], wanted).drop("rank").hint("merge")
-    found = skew_join(state.select("query", F.inline(F.slice("beam", 1, wanted))), members, "node")
+    found = skew_join(best, members, "node")
     nearest = top_rows(found, ["query"], ["cost", "vec_id"], wanted).drop("rank").hint("merge")
     askers = skew_join(asked.withColumnRenamed("vec_id", "query_id"), distinct.hint("merge"), "embedding")
     others = skew_join(askers.drop("embedding"), nearest, "query").where(F.col("vec_id") != F.col("query_id"))
@@ -85,92 +88,89 @@ def search_graph(
     return Neighbours(ranked.select("query_id", "rank", "vec_id", (0.0 - F.col("cost")).alias("score")), recall, beam)
 
 
-def _entry_points(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """For each query, the nodes `reached` at first: a few random ones and, if the graph has it, its own vector."""
-    seeds = range(min(_ENTRY_POINTS, graph.size))
-    draws = [F.pmod(F.xxhash64("query", F.lit(seed)), F.lit(graph.size)) for seed in seeds]
+def _with_entry_points(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """Add where each query starts: a few random `draws` and, if the graph has its vector, its `own` node, else -1."""
+    draws = [F.pmod(F.xxhash64("query", F.lit(seed)), F.lit(max(graph.size, 1))) for seed in range(_ENTRY_POINTS)]
     located = queries.join(graph.vectors.hint("merge"), "embedding", "left")
-    return located.select("query", F.array_compact(F.array("node", *draws)).alias("reached"))
+    own = F.coalesce("node", F.lit(-1))
+    return located.select("query", "embedding", own.alias("own"), F.array(*draws).alias("draws"))
 
 
-def _descend(graph: NeighbourGraph, state: DataFrame, beam: int, tasks: int) -> DataFrame:
-    """Expand the better half of a beam's worth of nodes per step, setting each query aside once it is done."""
-    frontier = F.slice(F.array_except("beam.node", "expanded"), 1, math.ceil(beam / 2))
-    is_active, done = F.size("frontier") > 0, []
-    while True:
-        planned = state.coalesce(tasks).withColumn("frontier", frontier)
-        state, totals = settle_with(planned, active=F.count_if(is_active))
-        done.append(state.where(~is_active).drop("frontier"))
-        if not totals["active"]:
-            return reduce(DataFrame.union, done)
-        steps = skew_join(state.select("query", F.explode("frontier").alias("node")), graph.edges.hint("merge"), "node")
-        reached = steps.coalesce(tasks).groupBy("query").agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
-        active = state.where(is_active).withColumn("expanded", F.concat("expanded", "frontier")).drop("frontier")
-        state = _visit(graph, active, reached, beam, tasks)
-
-
-def _visit(graph: NeighbourGraph, state: DataFrame, reached: DataFrame, beam: int, tasks: int) -> DataFrame:
-    """Score the nodes that each query has `reached`, and keep the best of them and of its beam."""
-    requests = state.join(reached.hint("merge"), "query").select(
-        "query",
-        "embedding",
-        F.coalesce(F.get("beam", beam - 1)["cost"], F.lit(math.inf)).alias("ceiling"),
-        F.array_except("reached", "beam.node").alias("candidates"),
-    )
-    scored = _score(graph, requests.coalesce(tasks))
-    found = scored.groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found"))
-    merged = F.slice(F.sort_array(F.concat("beam", F.coalesce("found", F.array()))), 1, beam)
-    return state.drop("candidates").join(found.hint("merge"), "query", "left").withColumn("beam", merged).drop("found")
-
-
-def _score(graph: NeighbourGraph, requests: DataFrame) -> DataFrame:
-    """`query, found` per query and shard, with the candidates that cost at most its `ceiling`.
-
-    A task holds the vectors of one shard at a time and streams the requests past them.
-    """
-    spark, width = requests.sparkSession, graph.width
-    shards = shard_count(spark, graph.size)
-    tasks = min(shards, 2 * shuffle_partitions(spark))
+def _nearest_nodes(graph: NeighbourGraph, queries: DataFrame, count: int, beam: int, wanted: int) -> DataFrame:
+    """`query, node, cost` for the `wanted` best nodes that each of `count` queries finds in all segments together.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in spans(batch["candidates"].value_lengths().to_numpy(), _VALUES_PER_PRODUCT):
-                yield _by_shard(batch[span], shards)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sorted_groups(batches, "shard"):
-            parts = sorted_groups(shard, "turn")
-            vectors = np.concatenate([padded_matrix(rows["embedding"], width) for rows in next(parts)])
-            for rows in next(parts, ()):
-                for span in spans(rows["candidates"].value_lengths().to_numpy(), _VALUES_PER_PRODUCT // width):
-                    yield _scores_in_shard(rows[span], vectors, shards)
-
-    asked = map_batches(requests, split, requests.withColumn("shard", F.lit(0)).schema).withColumn("turn", F.lit(1))
-    held = graph.vectors.withColumns({"shard": (F.col("node") % shards).cast("int"), "turn": F.lit(0)})
-    both = held.unionByName(asked, allowMissingColumns=True).repartitionById(tasks, "shard")
-    return map_batches(both.sortWithinPartitions("shard", "turn", "node"), answer, f"query bigint, found {_BEAM}")
-
-
-def _by_shard(requests: pa.RecordBatch, shards: int) -> pa.RecordBatch:
-    nodes = requests["candidates"].flatten().to_numpy()
-    keys = np.repeat(np.arange(len(requests)) * shards, requests["candidates"].value_lengths()) + nodes % shards
-    order = np.argsort(keys.astype(np.min_scalar_type(len(requests) * shards)), kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    rows, targets = np.divmod(keys[order[starts]], shards)
-    candidates = to_lists(nodes[order], np.diff(starts, append=len(nodes)))
-    split = requests.drop_columns("candidates").take(rows).append_column("candidates", candidates)
-    return split.append_column("shard", pa.array(targets, pa.int32()))
-
-
-def _scores_in_shard(requests: pa.RecordBatch, vectors: np.ndarray, shards: int) -> pa.RecordBatch:
-    nodes = requests["candidates"].flatten().to_numpy()
-    rows = np.repeat(np.arange(len(requests)), requests["candidates"].value_lengths())
-    asked = padded_matrix(requests["embedding"], vectors.shape[1])
-    costs = -np.einsum("ij,ij->i", asked[rows], vectors[nodes // shards])
-    is_near = costs <= requests["ceiling"].to_numpy()[rows]
-    counts = np.bincount(rows[is_near], minlength=len(requests))
-    found = to_lists(pa.StructArray.from_arrays([costs[is_near], nodes[is_near]], ["cost", "node"]), counts)
-    return pa.record_batch({"query": requests["query"], "found": found}).filter(counts > 0)
+    A tile is one segment with one share of the queries.
+    """
+    segments, width = graph.segments, graph.width
+    to_fill_cores = math.ceil(TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism / segments)
+    shares = max(min(to_fill_cores, count // _MIN_QUERIES_PER_TILE), math.ceil(count / _MAX_QUERIES_PER_TILE), 1)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            sides = sorted_groups(tile, "turn")
+            segment = _Segment(pa.Table.from_batches(next(sides)), segments, width)
+            for asked in next(sides, ()):
+                yield segment.search(asked, math.ceil(beam / segments), wanted)
+
+    def each_of(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    if not graph.size:
+        return queries.sparkSession.createDataFrame([], _FOUND)
+    nodes = graph.vectors.join(graph.edges.hint("merge"), "node")
+    held = nodes.withColumns({"segment": F.col("node") % segments, "share": each_of(shares), "turn": F.lit(0)})
+    own_share = F.pmod(F.xxhash64("query"), F.lit(shares))
+    asking = queries.withColumns({"segment": each_of(segments), "share": own_share, "turn": F.lit(1)})
+    tile_number = (F.col("segment") * shares + F.col("share")).cast("int")
+    both = held.unionByName(asking, allowMissingColumns=True).withColumn("tile", tile_number).drop("segment", "share")
+    tiles = both.repartitionById(min(segments * shares, _MAX_TASKS), "tile")
+    found = map_batches(tiles.sortWithinPartitions("tile", "turn", "node"), search, _FOUND)
+    return top_rows(found, ["query"], ["cost", "node"], wanted).drop("rank")
+
+
+class _Segment:
+    """The rows of one segment, in the order of their nodes. Its edges name places in that order."""
+
+    def __init__(self, rows: pa.Table, segments: int, width: int):
+        self.segments = segments
+        self.nodes = rows["node"].to_numpy()
+        self.vectors = padded_matrix(contiguous(rows["embedding"]), width)
+        neighbours = contiguous(rows["neighbours"])
+        degrees = neighbours.value_lengths().to_numpy()
+        # Rows are filled up with edges back to the node itself, which lead to nothing new.
+        self.edges = np.repeat(np.arange(len(rows), dtype=np.int32)[:, None], degrees.max(), axis=1)
+        self.edges[np.arange(degrees.max()) < degrees[:, None]] = neighbours.flatten().to_numpy() // segments
+
+    def search(self, queries: pa.RecordBatch, beam: int, wanted: int) -> pa.RecordBatch:
+        own, draws = queries["own"].to_numpy(), to_matrix(queries["draws"])
+        is_here = (own >= 0) & (own % self.segments == self.nodes[0])
+        entries = np.column_stack([np.where(is_here, own, draws[:, 0]), draws]) // self.segments % len(self.nodes)
+        vectors = padded_matrix(queries["embedding"], self.vectors.shape[1])
+        places, costs = zip(*(self._walk(vector, start, beam, wanted) for vector, start in zip(vectors, entries)))
+        ids = np.repeat(queries["query"].to_numpy(), list(map(len, places)))
+        nodes = self.nodes[np.concatenate(places)]
+        return pa.record_batch({"query": ids, "node": nodes, "cost": np.concatenate(costs)})
+
+    def _walk(self, vector: np.ndarray, reached: np.ndarray, beam: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """Expand the better half of a beam's worth of nodes per step. Returns the best places and their costs."""
+        is_unseen = np.ones(len(self.nodes), bool)
+        places, costs, is_open = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool)
+        while len(reached):
+            fresh = np.sort(reached[is_unseen[reached]])
+            fresh = np.concatenate([fresh[:1], fresh[1:][fresh[1:] != fresh[:-1]]])
+            is_unseen[fresh] = False
+            places = np.concatenate([places, fresh])
+            costs = np.concatenate([costs, -np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), vector)])
+            is_open = np.concatenate([is_open, np.ones(len(fresh), bool)])
+
+            last = min(beam, len(costs)) - 1
+            kept = np.flatnonzero(~(costs > np.partition(costs, last)[last]))
+            kept = kept[np.lexsort((places[kept], costs[kept]))[:beam]]
+            places, costs, is_open = places[kept], costs[kept], is_open[kept]
+            frontier = np.flatnonzero(is_open)[: math.ceil(beam / 2)]
+            is_open[frontier] = False
+            reached = self.edges[places[frontier]].ravel()
+        return places[:wanted].copy(), costs[:wanted].copy()
 
 
 def _brute_force_limits(graph: NeighbourGraph, trial: DataFrame, wanted: int) -> DataFrame:
@@ -190,10 +190,10 @@ def _brute_force_limits(graph: NeighbourGraph, trial: DataFrame, wanted: int) ->
     return nearest.groupBy("query").agg(F.max("rank").alias("wanted"), F.max("cost").alias("limit"))
 
 
-def _recall(state: DataFrame, truth: DataFrame) -> float:
+def _recall(found: DataFrame, truth: DataFrame) -> float:
     """The share of the true nearest nodes found, not counting each query's first, which is usually itself."""
     limit = F.col("limit") + 1e-12 * F.abs("limit")
-    right = F.size(F.filter(F.slice("beam", 1, F.col("wanted")), lambda entry: entry["cost"] <= limit))
-    tried = state.join(F.broadcast(truth), "query")
-    missed, wanted = tried.agg(F.sum(F.col("wanted") - right), F.sum(F.col("wanted") - 1)).first()
+    tried = found.join(F.broadcast(truth), "query").groupBy("query", "wanted")
+    counted = tried.agg(F.count_if(F.col("cost") <= limit).alias("right"))
+    missed, wanted = counted.agg(F.sum(F.col("wanted") - F.col("right")), F.sum(F.col("wanted") - 1)).first()
     return max(0.0, 1 - missed / wanted) if wanted else 1.0

@@ -3,6 +3,9 @@
 Every node starts with random links. In each pass, Spark joins the nodes to the circles that they belong to, a circle
 being one node's neighbours in both directions. The members of a circle, neighbours of neighbours, are compared, and
 each keeps the best partners that it was offered. Circles are bounded, so a pass is linear in the number of nodes.
+
+A large graph is dealt into segments of a bounded size, and no link leaves its segment. So the number of passes does not
+grow with the table, and a search can walk a segment from start to end within one task.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ _NODE_BITS = 40
 _NODE_MASK = (1 << _NODE_BITS) - 1
 _UNSCORED = np.iinfo(np.int64).max & ~_NODE_MASK
 _NODES_PER_SHARD = 4096
+_NODES_PER_SEGMENT = 65_536
 _OFFERS_PER_CIRCLE = 6
 _CIRCLES_PER_BATCH = 512
 
@@ -63,6 +67,7 @@ class NeighbourGraph:
     """Tables in the shared folder, with one node per distinct vector, numbered from 0 by their smallest ids.
 
     `vectors` has `node, embedding`, `edges` has `node, neighbours`, and `members` has `node, vec_id` for every id.
+    A node's segment is its number modulo `segments`.
     """
 
     vectors: DataFrame
@@ -70,13 +75,14 @@ class NeighbourGraph:
     members: DataFrame
     size: int
     width: int
+    segments: int
 
 
 def build_graph(vectors: DataFrame, degree: int = 24, settled: float = 0.2, max_passes: int = 16) -> NeighbourGraph:
     """Index every one of the `usable_vectors`; shorter ones count as filled with zeros, and none give an empty graph.
 
-    Each node looks for its `degree` nearest, until a pass replaces less than the share `settled` of all links. The
-    finished graph also has the best reverse links, and a ring through all nodes so that each can be reached.
+    Each node looks for its `degree` nearest in its segment, until a pass replaces less than the share `settled` of all
+    links. The finished graph also has the best reverse links, and a ring through each segment that reaches every node.
     """
     usable = settle(usable_vectors(vectors))
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.lit(1).alias("one"))
@@ -84,9 +90,10 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled: float = 0.2, max_
     nodes, totals = settle_with(numbered, size=F.count("*"), width=F.max(F.size("embedding")))
     size, width = totals["size"], totals["width"]
     tasks = shard_count(vectors.sparkSession, size)
+    segments = max(math.ceil(size / _NODES_PER_SEGMENT), 1)
     nodes = settle(nodes.coalesce(tasks))
 
-    state = settle(_with_random_links(_quantized(nodes, width), size, degree))
+    state = settle(_with_random_links(_quantized(nodes, width), size, segments, degree))
     for number in range(1, max_passes + 1):
         offers = _offers(_circles(state, degree, number), degree, tasks)
         state, totals = settle_with(_accept(state, offers, degree).coalesce(tasks), fresh=F.sum(F.size("fresh")))
@@ -94,7 +101,8 @@ def build_graph(vectors: DataFrame, degree: int = 24, settled: float = 0.2, max_
         if totals["fresh"] <= settled * size * degree:
             break
     members = skew_join(usable, nodes.hint("merge"), "embedding").select("node", "vec_id")
-    return NeighbourGraph(nodes, settle(_navigable(state, size, degree).coalesce(tasks)), members, size, width)
+    edges = settle(_navigable(state, size, segments, degree).coalesce(tasks))
+    return NeighbourGraph(nodes, edges, members, size, width, segments)
 
 
 def _quantized(nodes: DataFrame, width: int) -> DataFrame:
@@ -110,10 +118,17 @@ def _quantized(nodes: DataFrame, width: int) -> DataFrame:
     return map_batches(nodes, quantize, "node bigint, scale double, code binary")
 
 
-def _with_random_links(nodes: DataFrame, size: int, degree: int) -> DataFrame:
+def _along_ring(skipped: Column, size: int, segments: int) -> Column:
+    """The node that follows `node` in its segment after `skipped` others. Only a lone node is followed by itself."""
+    segment = F.col("node") % segments
+    count = F.ceil((size - segment) / segments)
+    steps = 1 + F.pmod(skipped, F.greatest(count - 1, F.lit(1)))
+    return (F.col("node") + steps * segments) % (count * segments)
+
+
+def _with_random_links(nodes: DataFrame, size: int, segments: int, degree: int) -> DataFrame:
     def random_link(draw: Column) -> Column:
-        step = 1 + F.pmod(F.xxhash64("node", draw), F.lit(max(size - 1, 1)))
-        return (F.col("node") + step) % max(size, 1) + _UNSCORED
+        return _along_ring(F.xxhash64("node", draw), size, segments) + _UNSCORED
 
     links = F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(degree)), random_link)))
     return nodes.withColumn("links", links).withColumn("fresh", F.col("links"))
@@ -187,10 +202,10 @@ def _accept(state: DataFrame, offers: DataFrame, degree: int) -> DataFrame:
     return merged.select("node", "scale", "code", F.col("better").alias("links"), fresh)
 
 
-def _navigable(state: DataFrame, size: int, degree: int) -> DataFrame:
+def _navigable(state: DataFrame, size: int, segments: int, degree: int) -> DataFrame:
     links = state.select(F.col("node").alias("source"), F.explode("links").alias("link"))
     incoming = top_rows(links.withColumn("node", _target(F.col("link"))), ["node"], ["link", "source"], 2 * degree)
     reverse = incoming.groupBy("node").agg(F.collect_list("source").alias("sources"))
-    ring = F.array((F.col("node") + 1) % max(size, 1))
+    ring = F.array(_along_ring(F.lit(0), size, segments))
     neighbours = F.array_distinct(F.concat(F.transform("links", _target), F.coalesce("sources", F.array()), ring))
     return state.join(reverse.hint("merge"), "node", "left").select("node", neighbours.alias("neighbours"))

@@ -51,6 +51,22 @@ def test_descent_finds_the_links_and_a_narrow_beam_widens_until_it_has_its_recal
     assert found.beam > 11 and found.recall >= 0.998 and recall == pytest.approx(found.recall, abs=0.02)
 
 
+def test_a_large_graph_is_walked_in_bounded_segments_without_a_job_per_step(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_NODES_PER_SEGMENT", 150)
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(502, 8)).tolist()))
+    table = frame(spark, list(vectors.items()), VECTORS)
+    graph = build_graph(table, degree=6)
+    edges = dict(graph.edges.collect())
+    assert graph.segments == 4 and sorted(edges) == sorted(vectors)
+    assert all(other in vectors and other % 4 == node % 4 for node in edges for other in edges[node])
+
+    saved, checkpoint = [], type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda rows: saved.append(rows) or checkpoint(rows))
+    found = search_graph(graph, table, k=5, beam=len(vectors), trial_queries=20)
+    assert recall_of(rows_of(found.hits), nearest_by_brute_force(vectors, vectors, 5)) == found.recall == 1
+    assert len(saved) <= 7
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     usable = {vec_id: [1.0, 1.0] for vec_id in range(10, 300)} | {1: [2.0, 0.0], 2: [-1.0, 0.0], 400: [0.0, 2.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
