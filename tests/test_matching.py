@@ -14,7 +14,7 @@ from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine, scorer_for
 from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
-from askframe.runtime import BROADCAST_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
+from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
 from tests.comparison import assert_same_table, connect
 from tests.helpers import every_plan, rows_of, session_settings
 
@@ -185,3 +185,19 @@ def test_a_task_holds_only_a_small_block_of_a_batch_that_could_be_broadcast(spar
     hits = best_matches(queries, items, Ranking(1, frugal_scorer))
     nearest = np.cos(np.arange(4000)[:, None] - np.arange(3)).argmax(axis=1)
     assert rows_of(hits, "question_id", "chunk_id") == list(enumerate(nearest.tolist()))
+
+
+def test_queries_that_search_most_groups_are_not_repeated_for_every_bin(spark, as_if_large):
+    vector = "array(float(cos(id / 100)), float(sin(id / 100))) AS embedding"
+    queries = spark.range(30).selectExpr("id AS question_id", vector, f"sequence(0L, 199L) AS {GROUPS}")
+    items = spark.range(600).selectExpr("id AS chunk_id", vector, f"id % 300 AS {GROUP}")
+    asked = spark.sparkContext.accumulator(0)
+
+    def counting_scorer(block):
+        asked.add(len(block))
+        return Cosine(block)
+
+    with session_settings(spark, {TASK_BYTES_SETTING: 400}):
+        hits = best_matches(queries, items, Ranking(1, counting_scorer))
+        assert rows_of(hits, "question_id", "chunk_id") == [(number, number) for number in range(30)]
+    assert asked.value <= 30 * spark.sparkContext.defaultParallelism
