@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from askframe.functions.batches import spans
 from askframe.llm.shingles import Similarity
-from askframe.llm.texts import spans
 
 _FAN_OUT = 8
 _SHINGLES_PER_GROUP = 4

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import spans
 from askframe.runtime import ship_package
 
 # A word is a run of anything but ASCII white space.
@@ -47,15 +48,6 @@ def run_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds(lengths)[runs]
 
 
-def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cover all rows with consecutive slices that weigh at most `limit`. A heavier row is a slice of its own."""
-    edges, start = bounds(weights), 0
-    while start < len(weights):
-        stop = max(start + 1, int(np.searchsorted(edges, edges[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def text_spans(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """`spans` over texts or lists of token ids, by their bytes."""
     sizes = pc.multiply(values.value_lengths(), 4) if pa.types.is_list(values.type) else pc.binary_length(values)

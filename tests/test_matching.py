@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 
 from askframe.functions import ranking as ranking_module
 from askframe.functions.batches import from_matrix
+from askframe.functions.bm25 import KeywordScorer
 from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine, scorer_for
+from askframe.operators import keywords
 from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
 from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
 from tests.comparison import assert_same_table, connect
-from tests.helpers import every_plan, rows_of, session_settings
+from tests.helpers import every_plan, frame, rows_of, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
@@ -201,3 +203,30 @@ def test_queries_that_search_most_groups_are_not_repeated_for_every_bin(spark, a
         hits = best_matches(queries, items, Ranking(1, counting_scorer))
         assert rows_of(hits, "question_id", "chunk_id") == [(number, number) for number in range(30)]
     assert asked.value <= 30 * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("k", [2, 20])
+def test_a_large_keyword_batch_does_not_split_a_text_again_for_each_rare_word(spark, monkeypatch, k):
+    dice = np.random.default_rng(k)
+
+    def text(rare, common):
+        return " ".join([f"r{n}" for n in dice.integers(0, 2500, rare)] + [f"c{n}" for n in dice.zipf(2, common)])
+
+    texts = [text(8, 6) for _ in range(1200)] + ["tied c1"] * 4 + ["", "r7 " * 300]
+    rows = [(f"{number:04}", "a.txt", each) for number, each in zip(dice.permutation(len(texts)), texts)]
+    chunks = frame(spark, rows, "chunk_id string, path string, chunked_text string")
+    asked = [text(number % 12, number % 4) for number in range(55)] + ["tied", "Tied?", "r7", "unknown", None]
+    questions = frame(spark, list(enumerate(asked)), "question_id bigint, question string")
+    expected = keywords.keyword_search(questions, chunks, k).toArrow()
+    offered = spark.sparkContext.accumulator(0)
+
+    class CountingScorer(KeywordScorer):
+        def offer(self, items):
+            offered.add(len(items))
+            super().offer(items)
+
+    monkeypatch.setattr(keywords, "KeywordScorer", CountingScorer)
+    monkeypatch.setattr(keywords, "fits_one_block", lambda *_: False)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert_same_table(keywords.keyword_search(questions, chunks, k).toArrow(), expected)
+    assert offered.value <= len(texts)
