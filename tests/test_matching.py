@@ -13,12 +13,12 @@ from askframe.functions.batches import from_matrix
 from askframe.functions.bm25 import KeywordScorer
 from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine, scorer_for
-from askframe.operators import keywords
+from askframe.operators import evaluation, keywords
 from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
 from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
 from tests.comparison import assert_same_table, connect
-from tests.helpers import every_plan, frame, rows_of, session_settings
+from tests.helpers import chunk_table, every_plan, frame, rows_of, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
@@ -230,3 +230,16 @@ def test_a_large_keyword_batch_does_not_split_a_text_again_for_each_rare_word(sp
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
         assert_same_table(keywords.keyword_search(questions, chunks, k).toArrow(), expected)
     assert offered.value <= len(texts)
+
+
+def test_drift_hands_a_task_each_question_once(spark, monkeypatch):
+    questions = frame(spark, [(1, "red"), (2, "green")], "question_id bigint, question string")
+    old, new = (chunk_table(spark, {"a.txt": ["green", text]}) for text in ("red fox", "red"))
+
+    def strict_scorer(asked):
+        if len(asked) > 2:
+            raise MemoryError(f"a task holds {len(asked)} queries for two questions")
+        return Cosine(asked)
+
+    monkeypatch.setattr(evaluation, "Ranking", lambda k: Ranking(k, strict_scorer))
+    assert rows_of(evaluation.retrieval_drift(questions, old, new, k=1), "question_id", "kept") == [(1, 0)]
