@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import map_batches, spans, to_lists
 from askframe.functions.paths import ALL_FOLDERS, folder_of
 from askframe.functions.status import succeeded
 from askframe.functions.text import wording
@@ -20,6 +24,7 @@ from askframe.runtime import spread
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+_SWEPT_BYTES_AT_ONCE = 1024**2
 _QUANTILE_ACCURACY = 1000
 # Tasks' sketches of frequent items are merged in this many groups first, so that no task merges them all.
 _SKETCH_MERGE_GROUPS = 256
@@ -54,16 +59,26 @@ def ingestion_report(staged: DataFrame, splitter: Splitter) -> DataFrame:
 def chunk_size_sweep(documents: DataFrame, splitters: Sequence[Splitter], text: str = "parsed_content") -> DataFrame:
     """One row per splitter: how many chunks and characters it yields, in all and distinct, and the most per document.
 
-    The texts are read once for all splitters, and only digests of the chunks are shuffled.
+    The texts are read once for all splitters, and only digests of the chunks are shuffled. One worker per task splits
+    them all, a few texts at a time, so its memory grows neither with the splitters nor with the chunks of a batch.
     """
+    openers = [each.opener() for each in splitters]
+    names = [f"texts_{number}" for number in range(len(splitters))]
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        functions = [open_task() for open_task in openers]
+        for batch in batches:
+            for span in spans(pc.binary_length(batch[0]).fill_null(0).to_numpy(), _SWEPT_BYTES_AT_ONCE):
+                pages = to_lists(batch[0][span], np.ones(span.stop - span.start, int))
+                yield pa.record_batch([split(pages).field("chunked_text") for split in functions], names)
 
     def setting(splitter: Splitter, *more: Column) -> Column:
         return F.struct(F.lit(splitter.size).alias("chunk_size"), F.lit(splitter.overlap).alias("chunk_overlap"), *more)
 
     settings = ["chunk_size", "chunk_overlap"]
-    splits = F.array(*(setting(each, each.split(text)["chunked_text"].alias("texts")) for each in splitters))
+    splits = F.array(*(setting(each, F.col(name).alias("texts")) for each, name in zip(splitters, names)))
     chunks = (
-        spread(documents.select(text))
+        map_batches(spread(documents.select(text)), split_all, ", ".join(f"{name} array<string>" for name in names))
         .select(splits.alias("splits"))
         .select(F.inline("splits"))
         .withColumn("in_document", F.size("texts"))

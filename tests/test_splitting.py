@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from askframe.functions.splitting import split_text
 from askframe.functions.tokens import Vocabulary, token_count
 from askframe.operators.chunking import Splitter, chunk_pages, chunk_texts, split_documents, split_errors
+from askframe.operators.profiling import chunk_size_sweep
 from tests import brute_force
-from tests.helpers import frame, md5, rows_of
+from tests.helpers import final_plan, frame, md5, rows_of
 
 pieces = st.sampled_from(["a", "bb", "文", "🙂", " ", "\n", "\n\n", "\r", "\xa0", "\x1f"])
 texts = st.lists(pieces, max_size=60).map("".join)
@@ -94,3 +95,17 @@ def test_chunks_know_their_pages(spark):
     paged = frame(spark, [("a", ["", "one", "two", "", "one"])], "path string, pages array<string>")
     chunks = rows_of(chunk_pages(paged, Splitter(9, 0)), "start_offset", "chunked_text", "first_page", "last_page")
     assert chunks == [(1, "one\ntwo", 2, 3), (10, "one", 5, 5)]
+
+
+def test_a_sweep_splits_long_texts_for_all_settings_in_one_worker(spark):
+    long_texts = [" ".join(f"w{word}" for word in range(start, start + 70_000)) for start in (0, 0, 5, 9)]
+    documents = frame(spark, [(text,) for text in [*long_texts, None, ""]], "parsed_content string").coalesce(1)
+    expected = []
+    for size, overlap in [(200, 50), (900, 0)]:
+        split = [[chunk for _, chunk in split_text(text, size, overlap)] for text in long_texts]
+        chunks = [chunk for each in split for chunk in each]
+        counts = len(chunks), len(set(chunks)), sum(map(len, chunks)), sum(map(len, set(chunks)))
+        expected.append((size, overlap, *counts, max(map(len, split))))
+    swept = chunk_size_sweep(documents, [Splitter(200, 50), Splitter(900, 0)])
+    assert rows_of(swept) == expected
+    assert "ArrowEvalPython" not in final_plan(swept)
