@@ -243,3 +243,14 @@ def test_drift_hands_a_task_each_question_once(spark, monkeypatch):
 
     monkeypatch.setattr(evaluation, "Ranking", lambda k: Ranking(k, strict_scorer))
     assert rows_of(evaluation.retrieval_drift(questions, old, new, k=1), "question_id", "kept") == [(1, 0)]
+
+
+def test_a_long_list_stops_taking_segment_maxima_once_its_floors_stand(monkeypatch):
+    dice = np.random.default_rng(2)
+    queries, items = (from_matrix(dice.normal(size=(count, 8)).astype(np.float32)) for count in (10, 4000))
+    queries = pa.table({"question_id": range(10), "embedding": queries})
+    items = pa.table({"owner": [0] * 4000, "chunk_id": dice.permutation(4000), "embedding": items})
+    raise_floors, passes = ranking_module._Leaderboard._raise_floors, []
+    monkeypatch.setattr(ranking_module._Leaderboard, "_raise_floors", lambda *args: passes.append(raise_floors(*args)))
+    assert in_one_task(queries, items, Ranking(20), 200) == every_pair_ranked(queries, items, "cosine", Ranking(20))
+    assert len(passes) <= 5
