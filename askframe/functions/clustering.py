@@ -7,11 +7,12 @@ import numpy as np
 from askframe.functions.vectors import SCORE_STEP, score_steps, unit_rows
 
 _PAIRS_PER_PRODUCT = 2**16
+_PAIRS_PER_SCREENING = 2**18
 _SEEDING_TRIALS = 4
 
 
-def _slabs(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(points, len(points) * len(centres) // _PAIRS_PER_PRODUCT + 1)
+def _slabs(points: np.ndarray, centres: np.ndarray, pairs: int = _PAIRS_PER_PRODUCT) -> list[np.ndarray]:
+    return np.array_split(points, len(points) * len(centres) // pairs + 1)
 
 
 def nearest_by_distance(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -32,7 +33,19 @@ def nearest_by_cosine(points: np.ndarray, centres: np.ndarray, count: int = 1) -
         keys = np.arange(len(centres)) - len(centres) * steps.astype(np.int64)
         return np.sort(keys)[:, :count] % len(centres)
 
-    return np.concatenate([nearest(slab).astype(np.int32) for slab in _slabs(points, centres)])
+    def screened(slab: np.ndarray) -> np.ndarray:
+        """Single precision settles all points but those with two centres about equally near."""
+        ratings, rows = unit_rows(slab, np.float32) @ single.T, np.arange(len(slab))
+        best = ratings.argmax(axis=1)
+        highest = ratings[rows, best]
+        ratings[rows, best] = -np.inf
+        doubtful = highest - ratings.max(axis=1) <= 2 * (SCORE_STEP + (slab.shape[1] + 2) * np.finfo(np.float32).eps)
+        best[doubtful] = nearest(slab[doubtful])[:, 0]
+        return best[:, None]
+
+    single = centres.astype(np.float32)
+    choose, pairs = (screened, _PAIRS_PER_SCREENING) if count == 1 else (nearest, _PAIRS_PER_PRODUCT)
+    return np.concatenate([choose(slab).astype(np.int32) for slab in _slabs(points, centres, pairs)])
 
 
 def member_sums(points: np.ndarray, labels: np.ndarray, centres: int) -> np.ndarray:

@@ -36,15 +36,15 @@ def _features() -> list[Column]:
 def pair_features(
     pairs: DataFrame, questions: DataFrame, chunks: DataFrame, question_vectors: DataFrame, chunk_vectors: DataFrame
 ) -> DataFrame:
-    """Add `features` to the pairs whose question and chunk exist. Null texts and missing vectors are allowed."""
-    texts = fetch(pairs, unique_chunks(chunks).select("chunk_id", "chunked_text"), "chunk_id")
-    texts = skew_join(texts, questions.select("question_id", "question"), "question_id")
-    worded = (
-        with_cosine(texts, question_vectors, chunk_vectors)
-        .withColumn("asked", distinct_words(F.coalesce("question", F.lit(""))))
-        .withColumn("offered", distinct_words("chunked_text"))
-        .withColumn("shared", F.array_intersect("offered", "asked"))
-    )
+    """Add `features` to the pairs whose question and chunk exist. Null texts and missing vectors are allowed.
+
+    A text is split into words once, not once per pair. The chunks' words are joined last, so no pair is shuffled
+    with them.
+    """
+    asked = questions.select("question_id", distinct_words(F.coalesce("question", F.lit(""))).alias("asked"))
+    offered = unique_chunks(chunks).select("chunk_id", distinct_words("chunked_text").alias("offered"))
+    scored = skew_join(with_cosine(pairs, question_vectors, chunk_vectors), asked, "question_id")
+    worded = fetch(scored, offered, "chunk_id").withColumn("shared", F.array_intersect("offered", "asked"))
     features = F.array(*(F.zeroifnull(feature.cast("double")) for feature in _features()))
     return worded.select(*pairs.columns, features.alias("features"))
 
