@@ -254,3 +254,21 @@ def test_a_long_list_stops_taking_segment_maxima_once_its_floors_stand(monkeypat
     monkeypatch.setattr(ranking_module._Leaderboard, "_raise_floors", lambda *args: passes.append(raise_floors(*args)))
     assert in_one_task(queries, items, Ranking(20), 200) == every_pair_ranked(queries, items, "cosine", Ranking(20))
     assert len(passes) <= 5
+
+
+@pytest.mark.parametrize("metric", ["dot", "l2"])
+@pytest.mark.parametrize(
+    ("scale", "offset", "outlier", "precision"),
+    [(1, 0, 1, "f4"), (1e-2, 1e3, 1, "f4"), (1e-30, 0, 1, "f4"), (1e30, 0, 1, "f8"), (1, 0, 1e30, "f8")],
+)
+def test_unscaled_vectors_are_screened_in_single_precision_where_it_is_safe(metric, scale, offset, outlier, precision):
+    dice = np.random.default_rng(4)
+    queries, items = (dice.normal(offset, scale, (count, 16)).astype(np.float32) for count in (6, 300))
+    items[0] *= outlier
+    queries = pa.table({"question_id": range(6), "embedding": from_matrix(queries)})
+    items = pa.table({"owner": [0] * 300, "chunk_id": dice.permutation(300), "embedding": from_matrix(items)})
+    ranking = Ranking(4, scorer_for(metric))
+    assert in_one_task(queries, items, ranking, 100) == every_pair_ranked(queries, items, metric, ranking)
+    scorer = ranking.scorer(queries)
+    scorer.offer(items)
+    assert scorer.screen(np.arange(6))[0].dtype == precision
