@@ -1,11 +1,15 @@
 """What a Python worker holds while it works on a full batch. All texts are made up for the tests."""
 
+import mmap
 import tracemalloc
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from askframe.functions.batches import batch_function
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
 
@@ -48,3 +52,20 @@ def test_a_batch_of_documents_is_split_part_by_part(in_worker):
     split, peak = in_worker(pa.array(pages))
     assert split.field("chunked_text").to_pylist() == pages
     assert peak < 4 * MB
+
+
+def test_a_worker_hands_back_what_its_task_has_freed(in_worker):
+    kept, at_work = [], []
+
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def hungry(values):
+        scratch = [np.ones(4096) for _ in range(4096)]
+        kept.extend(scratch[63::64])
+        at_work.append(resident())
+        return values
+
+    batch_function(lambda: hungry, "bigint")
+    assert in_worker(pa.array([7]))[0].to_pylist() == [7]
+    assert resident() < at_work[0] - 64 * MB
