@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import batch_function
+from askframe.functions.quoting import quoted_answer
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
 
@@ -69,3 +70,11 @@ def test_a_worker_hands_back_what_its_task_has_freed(in_worker):
     batch_function(lambda: hungry, "bigint")
     assert in_worker(pa.array([7]))[0].to_pylist() == [7]
     assert resident() < at_work[0] - 64 * MB
+
+
+def test_long_passages_are_quoted_from_by_weight_not_by_rows(in_worker):
+    passages = [["red hen. " * 500 + f"red fox {number}."] for number in range(2000)]
+    quoted_answer("question", "passages")
+    answers, peak = in_worker(pa.array(["red fox"] * 2000), pa.array([["c"]] * 2000), pa.array(passages))
+    assert answers.to_pylist() == [f"red fox {number} [c]" for number in range(2000)]
+    assert peak < 30 * MB
