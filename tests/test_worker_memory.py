@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askframe.functions.batches import batch_function
+from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
@@ -78,3 +79,14 @@ def test_long_passages_are_quoted_from_by_weight_not_by_rows(in_worker):
     answers, peak = in_worker(pa.array(["red fox"] * 2000), pa.array([["c"]] * 2000), pa.array(passages))
     assert answers.to_pylist() == [f"red fox {number} [c]" for number in range(2000)]
     assert peak < 30 * MB
+
+
+def test_long_questions_are_scored_a_bounded_number_of_postings_at_a_time():
+    words = [f"w{number}" for number in range(400)]
+    scorer = KeywordScorer(pa.table({"words": [words] * 100, "weights": [[1.0] * 400] * 100}), Bm25(), 10)
+    scorer.offer(pa.table({"chunked_text": [" ".join(words[number % 40 :: 40]) for number in range(2000)]}))
+    (ratings, _), screening_peak = with_peak(lambda: scorer.screen(np.arange(100)))
+    scores, scoring_peak = with_peak(lambda: scorer.exact(np.arange(8000) % 100, np.arange(8000) // 4))
+    assert ratings.shape == (100, 2000) and np.allclose(ratings, 10)
+    assert scores.shape == (8000,) and np.allclose(scores, 10)
+    assert max(screening_peak, scoring_peak) < 12 * MB
