@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from askframe.functions.batches import batch_function
+from askframe.functions.batches import batch_function, from_matrix
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
+from askframe.functions.ranking import Ranking, best_in_task
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
 
@@ -90,3 +91,16 @@ def test_long_questions_are_scored_a_bounded_number_of_postings_at_a_time():
     assert ratings.shape == (100, 2000) and np.allclose(ratings, 10)
     assert scores.shape == (8000,) and np.allclose(scores, 10)
     assert max(screening_peak, scoring_peak) < 12 * MB
+
+
+def test_a_task_holds_only_its_winners_while_it_hands_them_out():
+    def vectors(angles):
+        return from_matrix(np.column_stack([np.cos(angles), np.sin(angles)]))
+
+    queries = pa.table({"question_id": range(10_000), "embedding": vectors(np.linspace(0, 0.1, 10_000))})
+    items = pa.table({"chunk_id": range(3), "text": ["x" * 1000] * 3, "embedding": vectors(np.array([1.5, 1, 0.5]))})
+    before = pa.total_allocated_bytes()
+    hits = best_in_task(queries, items.to_batches(1), ["question_id"], Ranking(1, carry=("text",)))
+    first = next(hits)
+    assert pa.total_allocated_bytes() - before < 30 * MB
+    assert pa.Table.from_batches([first, *hits])["chunk_id"].to_pylist() == [2] * 10_000
