@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from askframe.functions.batches import batch_function, from_matrix
+from askframe.functions.batches import batch_function, from_matrix, to_lists
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
 from askframe.functions.ranking import Ranking, best_in_task
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
+from askframe.operators.search import diversify
 
 MB = 1024**2
 
@@ -104,3 +105,13 @@ def test_a_task_holds_only_its_winners_while_it_hands_them_out():
     first = next(hits)
     assert pa.total_allocated_bytes() - before < 30 * MB
     assert pa.Table.from_batches([first, *hits])["chunk_id"].to_pylist() == [2] * 10_000
+
+
+def test_diverse_picks_are_made_for_a_few_questions_at_a_time(spark, in_worker):
+    hits = spark.range(1).selectExpr("id AS question_id", "id AS chunk_id", "1 AS rank", "1D AS score")
+    diversify(hits, spark.range(1).selectExpr("id AS chunk_id", "array(1F) AS embedding"))
+    ranks = (np.arange(20) - np.arange(3000)[:, None]) % 20 + 1
+    vectors = to_lists(from_matrix(np.tile(np.eye(20, 64, dtype=np.float32), (3000, 1))), np.full(3000, 20))
+    picks, peak = in_worker(from_matrix(ranks), from_matrix(1 / ranks), vectors)
+    assert picks.to_pylist() == [[(number + step) % 20 for step in range(4)] for number in range(3000)]
+    assert peak < 8 * MB
