@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from askframe.functions import tokens
 from askframe.functions.batches import batch_function, from_matrix, to_lists
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
@@ -115,3 +116,10 @@ def test_diverse_picks_are_made_for_a_few_questions_at_a_time(spark, in_worker):
     picks, peak = in_worker(from_matrix(ranks), from_matrix(1 / ranks), vectors)
     assert picks.to_pylist() == [[(number + step) % 20 for step in range(4)] for number in range(3000)]
     assert peak < 8 * MB
+
+
+def test_remembered_token_counts_do_not_grow_with_the_library():
+    counts = tokens._Remembered(len)
+    total, peak = with_peak(lambda: sum(counts[f"{number:060}"] for number in range(300_000)))
+    assert total == 60 * 300_000
+    assert peak < 20 * MB
