@@ -14,6 +14,7 @@ from askframe.functions.batches import batch_function, from_matrix, to_lists
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
 from askframe.functions.ranking import Ranking, best_in_task
+from askframe.models.embedders import HashingEmbedder
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
 from askframe.operators.search import diversify
@@ -123,3 +124,12 @@ def test_remembered_token_counts_do_not_grow_with_the_library():
     total, peak = with_peak(lambda: sum(counts[f"{number:060}"] for number in range(300_000)))
     assert total == 60 * 300_000
     assert peak < 20 * MB
+
+
+def test_words_are_hashed_part_by_part():
+    embed = HashingEmbedder().open()
+    repeats = np.arange(10_000) % 300
+    texts = pa.array(["red fox " * count or None for count in repeats])
+    vectors, peak = with_peak(lambda: embed(texts))
+    assert np.array_equal(vectors, repeats[:, None] * embed(pa.array(["red fox"])))
+    assert peak < 35 * MB
