@@ -14,6 +14,7 @@ from askframe.functions.batches import batch_function, from_matrix, to_lists
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
 from askframe.functions.ranking import Ranking, best_in_task
+from askframe.functions.scoring import Cosine
 from askframe.models.embedders import HashingEmbedder
 from askframe.operators.chunking import Splitter
 from askframe.operators.parsing import python_extractor
@@ -133,3 +134,18 @@ def test_words_are_hashed_part_by_part():
     vectors, peak = with_peak(lambda: embed(texts))
     assert np.array_equal(vectors, repeats[:, None] * embed(pa.array(["red fox"])))
     assert peak < 35 * MB
+
+
+def test_a_heavy_batch_of_items_is_scored_in_parts():
+    vectors = np.random.default_rng(5).normal(size=(10_000, 256)).astype(np.float32)
+    queries = pa.table({"question_id": range(10), "embedding": from_matrix(vectors[::1000])})
+    items, offered = pa.record_batch({"chunk_id": range(10_000), "embedding": from_matrix(vectors)}), []
+
+    class WeighingCosine(Cosine):
+        def offer(self, block):
+            offered.append(block.nbytes)
+            super().offer(block)
+
+    hits = pa.Table.from_batches(best_in_task(queries, [items], ["question_id"], Ranking(1, WeighingCosine)))
+    assert hits.sort_by("question_id")["chunk_id"].to_pylist() == list(range(0, 10_000, 1000))
+    assert sum(offered) >= vectors.nbytes and max(offered) <= 6 * MB
