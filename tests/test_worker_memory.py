@@ -149,3 +149,20 @@ def test_a_heavy_batch_of_items_is_scored_in_parts():
     hits = pa.Table.from_batches(best_in_task(queries, [items], ["question_id"], Ranking(1, WeighingCosine)))
     assert hits.sort_by("question_id")["chunk_id"].to_pylist() == list(range(0, 10_000, 1000))
     assert sum(offered) >= vectors.nbytes and max(offered) <= 6 * MB
+
+
+def test_a_scorer_makes_no_copy_of_all_its_queries():
+    vectors = np.random.default_rng(6).normal(size=(8000, 512)).astype(np.float32)
+    queries = pa.table({"embedding": from_matrix(vectors)})
+
+    def score():
+        scorer = Cosine(queries)
+        assert np.shares_memory(scorer.queries, vectors)
+        scorer.offer(queries.slice(0, 1))
+        return scorer.screen(np.arange(10))[0], scorer.exact(np.arange(8000), np.zeros(8000, int))
+
+    (ratings, scores), peak = with_peak(score)
+    directions = vectors / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    assert np.allclose(scores, directions @ directions[0], rtol=0, atol=1e-12)
+    assert np.allclose(ratings[:, 0], scores[:10], rtol=0, atol=1e-5)
+    assert peak < 5 * MB
