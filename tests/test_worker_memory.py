@@ -13,7 +13,7 @@ from askframe.functions import tokens
 from askframe.functions.batches import batch_function, from_matrix, to_lists
 from askframe.functions.bm25 import Bm25, KeywordScorer
 from askframe.functions.quoting import quoted_answer
-from askframe.functions.ranking import Ranking, best_in_task
+from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine
 from askframe.models.embedders import HashingEmbedder
 from askframe.operators.chunking import Splitter
@@ -166,3 +166,14 @@ def test_a_scorer_makes_no_copy_of_all_its_queries():
     assert np.allclose(scores, directions @ directions[0], rtol=0, atol=1e-12)
     assert np.allclose(ratings[:, 0], scores[:10], rtol=0, atol=1e-5)
     assert peak < 5 * MB
+
+
+def test_queries_that_search_many_groups_are_sorted_into_them_part_by_part():
+    angles = np.linspace(0, 1, 10_000)
+    vectors = from_matrix(np.column_stack([np.cos(angles), np.sin(angles)]))
+    groups = (2 * np.arange(400) + np.arange(10_000)[:, None] % 2).astype(np.int32)
+    queries = pa.table({"question_id": range(10_000), "embedding": vectors, GROUPS: from_matrix(groups)})
+    items = pa.record_batch({"chunk_id": [0, 1], "embedding": vectors[:2], GROUP: [10, 799]})
+    hits, peak = with_peak(lambda: pa.Table.from_batches(best_in_task(queries, [items], ["question_id"], Ranking(2))))
+    assert hits.sort_by("question_id")["chunk_id"].to_pylist() == [0, 1] * 5000
+    assert peak < 25 * MB
