@@ -13,12 +13,13 @@ from askframe.functions.batches import from_matrix
 from askframe.functions.bm25 import KeywordScorer
 from askframe.functions.ranking import GROUP, GROUPS, Ranking, best_in_task
 from askframe.functions.scoring import Cosine, scorer_for
-from askframe.operators import evaluation, keywords
+from askframe.operators import evaluation, keywords, matching
+from askframe.operators.joins import Measured
 from askframe.operators.matching import best_matches
 from askframe.queries import answers, answers_sql, approximate, approximate_sql, retrieval, retrieval_sql
 from askframe.runtime import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING, TASKS_PER_CORE, is_plain_scan
 from tests.comparison import assert_same_table, connect
-from tests.helpers import chunk_table, every_plan, frame, rows_of, session_settings
+from tests.helpers import chunk_table, every_plan, final_plan, frame, rows_of, session_settings
 
 
 def every_pair_ranked(queries, items, metric, ranking):
@@ -272,3 +273,19 @@ def test_unscaled_vectors_are_screened_in_single_precision_where_it_is_safe(metr
     scorer = ranking.scorer(queries)
     scorer.offer(items)
     assert scorer.screen(np.arange(6))[0].dtype == precision
+
+
+def test_spare_copies_are_dropped_without_sorting_the_vectors(spark, tmp_path):
+    rows = spark.range(30).selectExpr("nullif(id, 29) AS chunk_id", "array(float(least(id, 20))) AS embedding")
+    rows.write.parquet(str(tmp_path / "items"))
+    kept = matching._without_spare_copies(spark.read.parquet(str(tmp_path / "items")), Ranking(3))
+    assert rows_of(kept, "chunk_id") == [(number,) for number in [None, *range(22)]]
+    assert "Sort" not in final_plan(kept)
+
+
+def test_a_task_sorts_a_bounded_share_of_a_hot_group(spark):
+    rows = spark.range(4000).selectExpr("id AS chunk_id", "array_repeat(0F, 256) AS embedding", f"0 AS {GROUP}")
+    with session_settings(spark, {TASK_BYTES_SETTING: 256 * 1024}):
+        ranged = matching._in_group_ranges(Measured(rows), Ranking())
+    sizes = [size for _, size in rows_of(ranged.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 4000 and max(sizes) < 400
